@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import GRAND_TOTAL, or_zero, total_of
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.running import with_preceding
+from tallyhouse.plans.batches import Batches, newest_batch_date
 from tallyhouse.plans.builders import order_metrics
+from tallyhouse.plans.current import HAS_BUYER_AND_DAY, current_order_facts
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
 SCORE_LEVELS = 5
@@ -75,8 +75,10 @@ def retention_by_cohort(purchases: DataFrame) -> DataFrame:
     )
 
 
-def recency_frequency_revenue(purchases: DataFrame, today: date | None) -> DataFrame:
-    """Each customer's days since the last purchase, number of orders and revenue."""
+def recency_frequency_revenue(batches: Batches) -> DataFrame:
+    """Each buyer's days from the last purchase to the newest batch, order count and revenue."""
+    purchases = current_order_facts(batches).where(HAS_BUYER_AND_DAY)
+    today = newest_batch_date(batches.orders)
     return purchases.groupBy("customer_id").agg(
         F.datediff(F.lit(today), F.max("order_date")).alias("recency_days"),
         F.expr("count(1) AS order_count"),

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.batches import newest_batch_date
 from tallyhouse.plans.builders import order_facts
 from tallyhouse.plans.current import (
     HAS_BUYER_AND_DAY,
@@ -60,9 +59,7 @@ def cohort_retention(spark: SparkSession, archive: str) -> DataFrame:
 
 def customer_rfm_scores(spark: SparkSession, archive: str) -> DataFrame:
     """Every buyer's recency, frequency and spend, each scored from 1 to 5 against all others."""
-    batches = read_batches(spark, archive)
-    purchases = current_order_facts(batches).where(HAS_BUYER_AND_DAY)
-    measures = customers.recency_frequency_revenue(purchases, newest_batch_date(batches.orders))
+    measures = customers.recency_frequency_revenue(read_batches(spark, archive))
     return customers.with_rfm_scores(measures)
 
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampNTZType
+from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
 from tallyhouse.errors import WarehouseError
 from tallyhouse.operators.constraints import require_primary_key
@@ -89,7 +89,13 @@ class Database:
     @contextmanager
     def _staged(self, spec: TableSpec, rows: DataFrame) -> Iterator[tuple[str, int]]:
         rows = rows.withColumns(_helper_columns(spec, of=rows.columns))
-        rows, measured = materialize_measured(align(rows, spec.schema, spec.name))
+        sizes = [F.octet_length(name) for name in _columns_of_type(spec, StringType())]
+        too_long = F.array_max(F.array(F.lit(0), *sizes)) > self.dialect.max_text_bytes
+        rows, measured = materialize_measured(
+            align(rows, spec.schema, spec.name), F.count_if(too_long).alias("too_long")
+        )
+        if measured["too_long"]:
+            raise WarehouseError(f"{spec.name}: {measured['too_long']} row(s) with too long a text")
         if spec.key:
             require_primary_key(rows, spec.key, spec.name)
         staging = f"staging_{uuid.uuid4().hex}"
@@ -103,8 +109,10 @@ class Database:
     def _load_staging(self, spec: TableSpec, staging: str, rows: DataFrame, expected: int) -> None:
         """Load until the count is right: a task lost just after its commit is run again."""
         name = self.dialect.quote(staging)
+        # Timestamps travel as text, because JDBC would shift them by the JVM's time zone.
+        times = _columns_of_type(spec, TimestampNTZType())
         writer = (
-            rows.withColumns({c: F.col(c).cast("string") for c in _timestamps(spec.schema)})
+            rows.withColumns({column: F.col(column).cast("string") for column in times})
             .write.format("jdbc")
             .options(url=self.url, dbtable=name, numPartitions=self.connections, batchsize=10_000)
             .options(**self.dialect.staging_options(spec), **self.properties)
@@ -175,6 +183,5 @@ def _helper_columns(spec: TableSpec, of: Sequence[str] | None = None) -> dict[st
     return {LENGTH_OF + name: F.length(name) for name in names if LENGTH_OF + name in spec.columns}
 
 
-def _timestamps(schema: StructType) -> list[str]:
-    """Timestamps travel as text, because JDBC would shift them by the JVM's time zone."""
-    return [column.name for column in schema if column.dataType == TimestampNTZType()]
+def _columns_of_type(spec: TableSpec, data_type: DataType) -> list[str]:
+    return [name for name, own_type in spec.columns.items() if own_type == data_type]

@@ -61,6 +61,8 @@ class LandingArea:
 
     def batch_dates(self) -> list[date]:
         """The batches that have a folder, oldest first."""
+        if not self.folder.exists():
+            raise WarehouseError(f"there is no landing area at {self.folder.uri}")
         names = self.folder.names()
         return [date.fromisoformat(n) for n in names if re.fullmatch(_BATCH_FOLDER, n)]
 

@@ -71,6 +71,10 @@ class Table:
         self.partition_by: tuple[str, ...] = tuple(definition["partition_by"])
         self._published: dict[int, Version] = {}
 
+    @staticmethod
+    def exists(spark: SparkSession, uri: str) -> bool:
+        return Folder(spark, uri).exists(_DEFINITION)
+
     @classmethod
     def create_if_absent(
         cls, spark: SparkSession, uri: str, spec: TableSpec, on_write: WriteListener | None = None

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tallyhouse.errors import WarehouseError
 from tallyhouse.schemas import WAREHOUSE_TABLES, TableSpec
+from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import Table, WriteListener
 
@@ -26,6 +28,14 @@ class Warehouse:
         """An empty warehouse that lasts until the application ends."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, uri: str) -> Warehouse:
+        """A warehouse that must be there already, so that a mistyped location is an error."""
+        warehouse = cls(spark, uri)
+        if not warehouse.stored_tables():
+            raise WarehouseError(f"there is no warehouse at {uri}")
+        return warehouse
+
     def __getitem__(self, spec: TableSpec) -> Table:
         if spec.name not in self._tables:
             uri = f"{self.uri}/{spec.name}"
@@ -36,9 +46,15 @@ class Warehouse:
         """Create those of the seven staging and warehouse tables that are absent."""
         return [self[spec] for spec in WAREHOUSE_TABLES]
 
+    def stored_tables(self) -> list[Table]:
+        """All tables in the warehouse's folder, whichever job made them."""
+        folder = Folder(self.spark, self.uri)
+        uris = map(folder.path, folder.names())
+        return [Table(self.spark, uri) for uri in uris if Table.exists(self.spark, uri)]
+
     def register_views(self) -> None:
-        """Make the seven tables, as they now stand, available to ``spark.sql`` by name."""
-        for table in self.create_tables():
+        """Make the stored tables, as they now stand, available to ``spark.sql`` by name."""
+        for table in self.stored_tables():
             table.read().createOrReplaceTempView(table.name)
 
     def compact(self, keep: str | None = None) -> None:

@@ -117,15 +117,22 @@ def screen_customer_references(orders: Screened, known_customers: DataFrame) ->
     return Screened(placed.where("has_customer"), orders.set_aside.union(unknown))
 
 
-def load_with_quarantine(landing: LandingArea, warehouse: Warehouse) -> list[BatchOutcome]:
-    """Load all pending batches. Only a missing file or column keeps a batch out.
+def load_with_quarantine(
+    landing: LandingArea,
+    warehouse: Warehouse,
+    gated: bool = False,
+    batch_dates: Sequence[date] | None = None,
+) -> list[BatchOutcome]:
+    """Load the given or all pending batches. Only a missing file or column keeps a batch out.
 
     As no record can fail a batch, the whole backlog is screened and loaded in one pass, and the
     mart is refreshed and checked once.
     """
     warehouse.create_tables()
+    if batch_dates is None:
+        batch_dates = pending_batches(landing, warehouse)
     outcomes, files = [], {}
-    for day in pending_batches(landing, warehouse):
+    for day in batch_dates:
         if missing := landing.missing_files(day):
             outcomes.append(BatchOutcome.skipped(day, missing))
             continue
@@ -134,7 +141,7 @@ def load_with_quarantine(landing: LandingArea, warehouse: Warehouse) -> list[Bat
         except MissingColumnsError as refusal:
             outcomes.append(BatchOutcome(day, BAD_INPUT, str(refusal)))
     if files:
-        outcomes += _load_files(warehouse, files)
+        outcomes += _load_files(warehouse, files, gated)
     mart_rows = warehouse[FINAL_ORDERS].count()
     outcomes = sorted(outcome._replace(mart_rows=mart_rows) for outcome in outcomes)
     record_outcomes(warehouse, outcomes)
@@ -143,7 +150,7 @@ def load_with_quarantine(landing: LandingArea, warehouse: Warehouse) -> list[Bat
 
 
 def _load_files(
-    warehouse: Warehouse, files: Mapping[date, Sequence[DataFrame]]
+    warehouse: Warehouse, files: Mapping[date, Sequence[DataFrame]], gated: bool
 ) -> list[BatchOutcome]:
     spark, newest = warehouse.spark, max(files)
     run = f"{min(files)}..{newest}"
@@ -176,7 +183,7 @@ def _load_files(
     _, report, counts = concurrently(
         spark,
         load.load_items,
-        partial(refresh_mart, warehouse, newest.isoformat()),
+        partial(refresh_mart, warehouse, newest.isoformat(), gated),
         partial(_rows_per_batch, *kept, orphans),
     )
     log.info("mart checks, violations by rule: %s", dict(report.violations))
