@@ -1,32 +1,36 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows.
 
-Adaptive execution splits a skewed join only if both sides come straight from a shuffle. That is
-not so when one side was just aggregated on the join key, the usual case here.
+Adaptive execution splits a skewed join only if both sides come straight from a shuffle and no
+later step reuses its partitioning. That fails whenever an aggregate on the join key is next to
+the join, which is the usual case here.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+HOT_KEY_SETTING = "spark.tallyhouse.hotKeyRows"
 HOT_KEY_ROWS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MAX_HOT_KEYS = 1000
+# Lanes are hashed to tasks, so a task needs several for the load to even out.
+_LANES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of a join column that are too frequent for one task.
+    """The values of a join column that are too frequent for one task, with their numbers of lanes.
 
-    The values only decide how rows are spread over tasks. They never affect a result.
+    These only decide how rows are spread over tasks. They never affect a result.
     """
 
     column: str
-    values: tuple = ()
+    lanes: Mapping[object, int] = field(default_factory=dict)
 
     @classmethod
     def find(cls, rows: DataFrame, column: str, min_rows: int | None = None) -> HotKeys:
@@ -35,13 +39,13 @@ class HotKeys:
         Any cheap DataFrame with the same heavy keys will do, such as the source of the rows to be
         joined. A value beyond the thousand hottest holds under a thousandth of the rows.
         """
-        min_rows = min_rows or int(
-            rows.sparkSession.conf.get("spark.tallyhouse.hotKeyRows", str(HOT_KEY_ROWS))
-        )
+        settings = rows.sparkSession.conf
+        min_rows = min_rows or int(settings.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+        tasks = int(settings.get("spark.sql.shuffle.partitions"))
         hits = min(min_rows, _SAMPLED_ROWS_PER_HOT_KEY)
         counts = rows.select(column).sample(hits / min_rows, seed=0).groupBy(column).count()
         hottest = counts.where(f"count >= {hits}").orderBy(F.desc("count")).take(_MAX_HOT_KEYS)
-        return cls(column, tuple(row[column] for row in hottest))
+        return cls(column, {value: _LANES_PER_TASK * min(n // hits, tasks) for value, n in hottest})
 
     def join(
         self,
@@ -51,22 +55,30 @@ class HotKeys:
         spread_by: Sequence[str],
         also_on: Sequence[str] = (),
     ) -> DataFrame:
-        """Join on the column, dealing the rows of hot values out over all shuffle partitions.
+        """Join on the column, dealing the rows of each hot value out over its lanes.
 
-        ``lookup`` must have few rows per value: those of hot values are copied to each partition.
-        ``spread_by`` names columns that tell the rows of one value apart. ``how`` is an inner or
-        any left join.
+        ``lookup`` should have few rows per value, as they are copied to each lane. ``spread_by``
+        names columns that tell the rows of one value apart. ``how`` is an inner or any left join.
         """
         on = [self.column, *also_on]
-        if not self.values:
+        if not self.lanes:
             return rows.join(lookup, on, how)
-        lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        key = F.col(self.column)
-        hot = key.isNull() | key.isin([value for value in self.values if value is not None])
-        own_lane = F.when(hot, F.pmod(F.xxhash64(*spread_by), F.lit(lanes)).cast("int"))
-        all_lanes = F.sequence(F.lit(0), F.when(hot, lanes - 1).otherwise(0))
+        lanes = self._lanes_of_row()
         return (
-            rows.withColumn("_lane", own_lane.otherwise(0))
-            .join(lookup.withColumn("_lane", F.explode(all_lanes)), [*on, "_lane"], how)
+            rows.withColumn("_lane", F.pmod(F.xxhash64(*spread_by), lanes).cast("int"))
+            .join(
+                lookup.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))),
+                [*on, "_lane"],
+                how,
+            )
             .drop("_lane")
         )
+
+    def _lanes_of_row(self) -> Column:
+        key = F.col(self.column)
+        named = {value: lanes for value, lanes in self.lanes.items() if value is not None}
+        lanes = F.when(key.isNull(), self.lanes.get(None, 1))
+        if named:
+            lanes_of = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values())))
+            lanes = lanes.when(key.isin(*named), lanes_of[key])
+        return lanes.otherwise(1)

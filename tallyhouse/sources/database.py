@@ -43,7 +43,7 @@ class Database:
 
     def create_if_absent(self, spec: TableSpec) -> None:
         if not self._exists(spec.name):
-            self._execute([self.dialect.create_table(spec)])
+            self.execute(self.dialect.create_table(spec))
 
     def describe(self, table: str) -> TableSpec:
         """A table's columns, in order, and its primary key, as the database has them."""
@@ -74,7 +74,7 @@ class Database:
         """Replace all rows of a table, keeping its definition. Returns the number written."""
         spec = self.describe(table)
         with self._staged(spec, rows) as (staging, row_count):
-            self._execute([self.dialect.empty(spec), self.dialect.insert(spec, staging)])
+            self.execute(self.dialect.empty(spec), self.dialect.insert(spec, staging))
         return row_count
 
     def upsert(self, table: str, rows: DataFrame) -> int:
@@ -83,9 +83,16 @@ class Database:
         if not spec.key:
             raise WarehouseError(f"{table} has no primary key to upsert by")
         with self._staged(spec, rows) as (staging, row_count):
-            self._execute([self.dialect.upsert(spec, staging)])
+            self.execute(self.dialect.upsert(spec, staging))
         return row_count
 
+    def execute(self, *statements: str) -> None:
+        """Run statements as one transaction."""
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+
     @contextmanager
     def _staged(self, spec: TableSpec, rows: DataFrame) -> Iterator[tuple[str, int]]:
         rows = rows.withColumns(_helper_columns(spec, of=rows.columns))
@@ -104,7 +111,7 @@ class Database:
             yield staging, measured["row_count"]
         finally:
             if self._exists(staging):
-                self._execute([f"DROP TABLE {self.dialect.quote(staging)}"])
+                self.execute(f"DROP TABLE {self.dialect.quote(staging)}")
 
     def _load_staging(self, spec: TableSpec, staging: str, rows: DataFrame, expected: int) -> None:
         """Load until the count is right: a task lost just after its commit is run again."""
@@ -133,13 +140,6 @@ class Database:
             metadata = connection.getMetaData()
             return metadata.getTables(connection.getCatalog(), None, table, None).next()
 
-    def _execute(self, statements: Sequence[str]) -> None:
-        """Run statements as one transaction."""
-        with self._connection() as connection:
-            for statement in statements:
-                connection.createStatement().execute(statement)
-            connection.commit()
-
     @contextmanager
     def _connection(self):
         java = self.spark._jvm.java

@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import MissingColumnsError
+from tallyhouse.errors import MissingColumnsError, WarehouseError
 from tallyhouse.schemas import FEEDS, Feed, schema_of
 from tallyhouse.session import concurrently
 from tallyhouse.sources.folders import Folder

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
+import csv
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
+from decimal import Decimal
+from itertools import count
 from pathlib import Path
+from textwrap import dedent
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType, StructType
 
+from tallyhouse.plans.batches import Batches
 from tallyhouse.schemas import schema_of
+from tallyhouse.session import small_frame
 from tallyhouse.sources.archive import ARCHIVE_TABLES
+from tallyhouse.sources.tables import Version, WriteListener
 
 _DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -24,6 +34,10 @@ _DUCKDB_TYPES = {
 }
 
 
+def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    return small_frame(spark, rows, StructType.fromDDL(schema))
+
+
 def write_archive(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     """Write an export archive from rows. Tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -47,16 +61,16 @@ def in_order(rows) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [repr(v) for v in row if type(v) is not float])
 
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return in_order(frame.collect())
+def rows_of(result: DataFrame) -> list[tuple]:
+    return in_order(result.collect())
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, archive: str) -> None:
-    """The frame has the statement's columns, types and rows."""
+def assert_matches_sql(returned: DataFrame, sql: str, archive: str) -> None:
+    """The DataFrame has the statement's columns, types and rows."""
     result = duck(archive).execute(sql)
     expected_columns = [(name, str(kind)) for name, kind, *_ in result.description]
-    assert [(c, _DUCKDB_TYPES.get(t, t.upper())) for c, t in frame.dtypes] == expected_columns
-    actual, expected = rows_of(frame), in_order(result.fetchall())
+    assert [(c, _DUCKDB_TYPES.get(t, t.upper())) for c, t in returned.dtypes] == expected_columns
+    actual, expected = rows_of(returned), in_order(result.fetchall())
     for got, wanted in zip(actual, expected):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert len(actual) == len(expected)
@@ -68,6 +82,37 @@ def _same(got, wanted) -> bool:
     return got == wanted
 
 
+def typed_rows(text: str, columns: Mapping[str, DataType]) -> list[tuple]:
+    """Rows of a table from CSV without a header, in which an empty field is null."""
+    parsers = {"string": str, "integer": int, "date": date.fromisoformat, "decimal": Decimal}
+    kinds = [parsers[data_type.typeName()] for data_type in columns.values()]
+    records = csv.reader(dedent(text).strip().splitlines())
+    return in_order([kind(v) if v else None for kind, v in zip(kinds, r)] for r in records)
+
+
+def each_batch(batches: Batches) -> Iterator[tuple[date, Batches]]:
+    """The batches one at a time, oldest first."""
+    tables = (batches.customers, batches.orders, batches.items)
+    days = {row[0] for rows in tables for row in rows.select("batch_date").distinct().collect()}
+    for day in sorted(days):
+        yield day, batches.where(F.col("batch_date") == day)
+
+
+class Stopped(Exception):
+    """Stands for a crash."""
+
+
+def stop_after_write(table_name: str, nth: int = 1) -> WriteListener:
+    """A listener that crashes the job right after its n-th write to a table."""
+    writes = count(1)
+
+    def listener(table: str, version: Version) -> None:
+        if table == table_name and next(writes) == nth:
+            raise Stopped(table)
+
+    return listener
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,0 +1,32 @@
+"""Every job whose result can be stated in SQL returns just that, on ordinary and on awkward data."""
+
+from importlib import import_module
+
+import pytest
+
+from tallyhouse.jobs import AREAS, jobs_of
+from tests.support import assert_matches_sql
+
+
+def jobs_with_sql():
+    for area in AREAS:
+        if area != "models":
+            statements = vars(import_module(f"tallyhouse.{area}.sql"))
+            for name, job in jobs_of(area).items():
+                if sql := statements.get(f"{name.upper()}_SQL"):
+                    yield pytest.param(job, sql, id=name)
+
+
+pytestmark = pytest.mark.parametrize("job, sql", list(jobs_with_sql()))
+
+
+def test_on_sample_data(spark, job, sql, small_archive):
+    assert_matches_sql(job(spark, small_archive), sql, small_archive)
+
+
+def test_on_awkward_rows_with_large_scale_plans(spark, job, sql, awkward_archive, at_scale):
+    assert_matches_sql(job(spark, awkward_archive), sql, awkward_archive)
+
+
+def test_on_empty_tables(spark, job, sql, empty_archive):
+    assert_matches_sql(job(spark, empty_archive), sql, empty_archive)
