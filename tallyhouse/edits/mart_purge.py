@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.skew import HotKeys
 from tallyhouse.schemas import FACT_ORDER, FINAL_ORDERS, ORDER_KEY
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
@@ -21,7 +20,7 @@ def purge_mart(mart: Table, requests: DataFrame, known_customers: DataFrame) ->
     rows = mart.read()
     deleted = _first_requests(requests, "order")
     detached = _first_requests(requests, "customer").join(known_customers, "customer_id", "left_semi")
-    hot_customers = HotKeys.find(mart.written_rows(), "customer_id")
+    hot_customers = mart.hot_keys("customer_id")
     touched = materialize(
         hot_customers.join(rows.join(deleted, "order_id", "left"), detached, "left", ORDER_KEY)
         .selectExpr(

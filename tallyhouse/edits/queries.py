@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,42 +11,47 @@ from tallyhouse.edits.key_chains import final_ids
 from tallyhouse.edits.mart_purge import purge_mart
 from tallyhouse.edits.relations import CUSTOMER_ORDERS, ORDER_ITEMS, Relation
 from tallyhouse.edits.replay import replay
+from tallyhouse.incremental.mart import current_dimension_and_facts
 from tallyhouse.plans.builders import item_facts, order_mart
-from tallyhouse.plans.current import current_dimension, current_order_facts, sold_items
-from tallyhouse.schemas import DIM_CUSTOMER, FACT_ORDER, FACT_ORDER_ITEM, FINAL_ORDERS
+from tallyhouse.plans.current import current_customers, current_orders, sold_items
+from tallyhouse.schemas import CUSTOMERS, FACT_ORDER, FACT_ORDER_ITEM, FINAL_ORDERS, TableSpec
 from tallyhouse.session import concurrently
 from tallyhouse.sources.archive import read_batches, read_table
 from tallyhouse.warehouse.catalog import Warehouse
 
+# Edits do not involve any totals, so these jobs store customers and orders without them.
+_CUSTOMERS = TableSpec("customers", CUSTOMERS.columns, CUSTOMERS.key)
+_ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "order_status")
+_ORDERS = TableSpec("orders", {c: FACT_ORDER.columns[c] for c in _ORDER_COLUMNS}, FACT_ORDER.key)
+_CUSTOMER_ORDERS = replace(CUSTOMER_ORDERS, parent=_CUSTOMERS, child=_ORDERS)
+_ORDER_ITEMS = replace(ORDER_ITEMS, parent=_ORDERS)
+
 
 def delete_customers_set_null(spark: SparkSession, archive: str) -> DataFrame:
     """Delete customers on request and return the orders, which stay but lose their customer id."""
-    orders = _after_removals(spark, archive, CUSTOMER_ORDERS)
-    return orders.select("order_id", "customer_id", "order_date", "order_status")
+    return _after_removals(spark, archive, _CUSTOMER_ORDERS)
 
 
 def delete_orders_cascade(spark: SparkSession, archive: str) -> DataFrame:
     """Delete orders on request, along with their items, and return the items that remain."""
-    return _after_removals(spark, archive, ORDER_ITEMS)
+    return _after_removals(spark, archive, _ORDER_ITEMS)
 
 
 def rekey_customers_cascade(spark: SparkSession, archive: str) -> DataFrame:
     """Change customer ids where that keeps them unique, and return the orders, which follow."""
-    orders = _after_key_changes(spark, archive, CUSTOMER_ORDERS)
-    return orders.select("order_id", "customer_id", "order_status")
+    return _after_key_changes(spark, archive, _CUSTOMER_ORDERS).drop("order_date")
 
 
 def rekey_orders_cascade(spark: SparkSession, archive: str) -> DataFrame:
     """Change order ids where that keeps them unique, and return the items, which follow."""
-    return _after_key_changes(spark, archive, ORDER_ITEMS)
+    return _after_key_changes(spark, archive, _ORDER_ITEMS)
 
 
 def mart_removal_purge(spark: SparkSession, archive: str) -> DataFrame:
     """Purge requested orders and customers from the stored mart, and list the rows touched."""
     batches, mart = read_batches(spark, archive), Warehouse.temporary(spark)[FINAL_ORDERS]
-    mart.replace(
-        order_mart(current_order_facts(batches), current_dimension(batches), batches.hot_customers)
-    )
+    dimension, facts = current_dimension_and_facts(batches)
+    mart.replace(order_mart(facts, dimension, batches.hot_customers))
     return purge_mart(mart, read_table(spark, archive, "removal_requests"), batches.customers)
 
 
@@ -85,8 +91,8 @@ def _with_current_rows(spark: SparkSession, archive: str, relation: Relation) ->
     """A temporary warehouse in which the relation's two tables hold each key's latest row."""
     warehouse, batches = Warehouse.temporary(spark), read_batches(spark, archive)
     builders = {
-        DIM_CUSTOMER.name: current_dimension,
-        FACT_ORDER.name: current_order_facts,
+        _CUSTOMERS.name: current_customers,
+        _ORDERS.name: current_orders,
         FACT_ORDER_ITEM.name: lambda batches: item_facts(sold_items(batches)),
     }
     parent, child = warehouse[relation.parent], warehouse[relation.child]

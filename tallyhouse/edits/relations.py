@@ -61,7 +61,7 @@ class Relation:
 
     def _stored(self, warehouse: Warehouse, run: str) -> tuple[Reference, Reference]:
         parent, child = warehouse[self.parent], warehouse[self.child]
-        hot = HotKeys.find(child.written_rows(before=run), self.column)
+        hot = child.hot_keys(self.column, before=run)
         return (
             Reference(parent.read(before=run), parent.key, HotKeys(self.column)),
             Reference(child.read(before=run), child.key, hot),

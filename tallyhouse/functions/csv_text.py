@@ -15,7 +15,8 @@ _BYTE_ORDER_MARK = "\ufeff"
 _QUOTED = r'"(?:[^"]++|"")*+"?+'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf"(?:{_QUOTED})?+{_BARE}"
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_PLAIN_LINE = r'[^"\r\n]*+'
+_RECORD = rf"({_PLAIN_LINE}|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
 
 def csv_records(content: Column | str) -> Column:
@@ -24,10 +25,9 @@ def csv_records(content: Column | str) -> Column:
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD)), "")
 
 
-def csv_header(content: Column | str) -> Column:
-    """The fields of a CSV text's first record, found without scanning the rest; none if empty."""
-    record = F.regexp_extract(content, rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+{_RECORD}", 1)
-    return F.when(record != "", csv_fields(record)).otherwise(F.array())
+def first_csv_record(content: Column | str) -> Column:
+    """A CSV text's first record, found without scanning the rest; empty text if it has none."""
+    return F.regexp_extract(content, rf"\A{_BYTE_ORDER_MARK}?+(?:\r?\n)*+{_RECORD}", 1)
 
 
 def csv_fields(record: Column) -> Column:

@@ -45,22 +45,23 @@ class Parsed:
     null_words: tuple[str, ...] = ()
 
     def value(self, column: str) -> Column:
-        return F.expr(f"CASE WHEN {self._matches(column)} THEN {self._converted(column)} END")
+        return F.expr(self._value(column))
 
     def fault(self, column: str) -> Column:
-        means_null = " OR ".join(f"{column} = '{word}'" for word in self.null_words) or "false"
+        sound = [f"{self._value(column)} IS NOT NULL"]
+        sound += [f"{column} = '{word}'" for word in self.null_words]
         return F.expr(
-            f"""CASE WHEN {means_null} THEN NULL
+            f"""CASE WHEN {" OR ".join(sound)} THEN NULL
                      WHEN {column} = '' THEN 'missing'
-                     WHEN NOT {self._matches(column)} THEN 'malformed'
-                     WHEN {self._converted(column)} IS NULL THEN '{self.unconvertible}' END"""
+                     WHEN {self._matches(column)} THEN '{self.unconvertible}'
+                     ELSE 'malformed' END"""
         )
 
     def _matches(self, column: str) -> str:
         return rf"regexp_like({column}, r'\A{self.pattern}\z')"
 
-    def _converted(self, column: str) -> str:
-        return self.conversion.format(text=column)
+    def _value(self, column: str) -> str:
+        return f"CASE WHEN {self._matches(column)} THEN {self.conversion.format(text=column)} END"
 
 
 Form = Text | Parsed

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql.types import DateType, LongType, StringType
 
 from tallyhouse.functions.money import GRAND_TOTAL
-from tallyhouse.operators.skew import HotKeys
 from tallyhouse.plans.batches import Batches
 from tallyhouse.plans.builders import order_metrics
 from tallyhouse.plans.current import current_order_facts
@@ -40,7 +39,7 @@ def refresh_lifetime_metrics(warehouse: Warehouse, batches: Batches, run: str) -
     )
     facts.upsert(current_order_facts(batches), run, check_key=False)
 
-    hot_customers = HotKeys.find(facts.written_rows(), "customer_id")
+    hot_customers = facts.hot_keys("customer_id")
     orders = hot_customers.join(facts.read(), touched, "left_semi", spread_by=ORDER_KEY)
     metrics = orders.groupBy("customer_id").agg(*order_metrics())
     rows = touched.join(metrics, "customer_id", "left").fillna(0)

@@ -6,11 +6,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tallyhouse.operators.keyed import changed_rows, upserted
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.keyed import changed_rows, latest, upserted
 from tallyhouse.plans.batches import Batches
-from tallyhouse.plans.builders import order_mart
-from tallyhouse.plans.current import current_dimension, current_order_facts
+from tallyhouse.plans.builders import customer_dimension, order_facts, order_mart
+from tallyhouse.plans.current import current_customers
 from tallyhouse.schemas import DIM_CUSTOMER, FACT_ORDER, FINAL_ORDERS, ORDER_KEY
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
@@ -19,8 +18,14 @@ from tallyhouse.warehouse.catalog import Warehouse
 
 def apply_batches_to_mart(warehouse: Warehouse, batches: Batches, run: str) -> DataFrame:
     """Take in new batches, refusing none, and return the mart rows that they add or change."""
-    customers, orders = current_dimension(batches), current_order_facts(batches)
-    return propagate_to_mart(warehouse, customers, orders, run)
+    return propagate_to_mart(warehouse, *current_dimension_and_facts(batches), run)
+
+
+def current_dimension_and_facts(batches: Batches) -> tuple[DataFrame, DataFrame]:
+    """Each customer's and each order's latest row, from a single join of orders and items."""
+    facts = order_facts(batches.orders, batches.items)
+    facts = materialize(facts.select(*FACT_ORDER.columns, "batch_date"))
+    return customer_dimension(current_customers(batches), facts), latest(facts, ORDER_KEY)
 
 
 def propagate_to_mart(
@@ -40,12 +45,15 @@ def propagate_to_mart(
     new_customers.publish(snapshot=False, run=run)
     new_orders.publish(snapshot=False, run=run)
 
-    hot_customers = HotKeys.find(facts.written_rows(), "customer_id")
+    hot_customers = facts.hot_keys("customer_id")
     old_orders = hot_customers.join(
         facts.read(before=run), new_customers.read(), "left_semi", spread_by=ORDER_KEY
     )
     touched = upserted(old_orders, new_orders.read(), ORDER_KEY)
     fresh = order_mart(touched, dimension.read(), hot_customers)
+    if mart.is_empty(before=run):
+        mart.upsert(fresh, run, check_key=False)
+        return mart.read().selectExpr("*", "'insert' AS change")
     changes = materialize(changed_rows(fresh, mart.read(before=run), ORDER_KEY))
     mart.upsert(changes, run, check_key=False)
     return changes

@@ -9,8 +9,7 @@ from tallyhouse.incremental.change_feed import ORDER_CHANGES, record_changes
 from tallyhouse.incremental.lifetime import CUSTOMER_LIFETIME, refresh_lifetime_metrics
 from tallyhouse.incremental.mart import apply_batches_to_mart
 from tallyhouse.incremental.parked_items import PARKED_ITEMS, load_items_with_retry
-from tallyhouse.plans.batches import is_newest_batch
-from tallyhouse.schemas import ITEM_KEY, ORDER_KEY
+from tallyhouse.schemas import CUSTOMERS, ITEM_KEY, ITEMS, ORDER_KEY, ORDERS
 from tallyhouse.sources.archive import read_batches, read_table
 from tallyhouse.warehouse.catalog import Warehouse
 
@@ -44,7 +43,7 @@ def mart_incremental_refresh(spark: SparkSession, archive: str) -> DataFrame:
 def orphan_item_retry(spark: SparkSession, archive: str) -> DataFrame:
     """Every item that came before its order: when it was parked, and what became of it."""
     warehouse = Warehouse.temporary(spark)
-    earlier, newest = read_batches(spark, archive).split_newest()
+    earlier, newest = read_batches(spark, archive).split_newest([ORDERS, ITEMS])
     load_items_with_retry(warehouse, earlier, run="earlier")
     load_items_with_retry(warehouse, newest, run="newest")
     return (
@@ -63,8 +62,8 @@ def orphan_item_retry(spark: SparkSession, archive: str) -> DataFrame:
 
 def customer_address_history(spark: SparkSession, archive: str) -> DataFrame:
     """Every period in which a customer's address stood, which the dimension overwrites."""
-    warehouse, customers = Warehouse.temporary(spark), read_table(spark, archive, "customer_batches")
-    newest = is_newest_batch(customers)
-    merge_addresses(warehouse, customers.where(~newest), run="earlier")
-    merge_addresses(warehouse, customers.where(newest), run="newest")
+    warehouse = Warehouse.temporary(spark)
+    earlier, newest = read_batches(spark, archive).split_newest([CUSTOMERS])
+    merge_addresses(warehouse, earlier.customers, run="earlier")
+    merge_addresses(warehouse, newest.customers, run="newest")
     return warehouse[ADDRESS_HISTORY].read()

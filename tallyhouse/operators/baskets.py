@@ -72,11 +72,19 @@ class Baskets:
         Sets grow by one item per step, and only from two frequent sets of one basket that differ
         in their last item. Unlike an FP-tree, every step can spill to disk.
         """
-        counts = self.members.groupBy("item").count().where(f"count >= {min_baskets}")
-        frequent = materialize(counts.selectExpr("CAST(array() AS ARRAY<STRING>) AS prefix", "item"))
-        held = self.members.join(frequent, "item").join(self.sizes.where("size > 1"), "basket")
+        frequent, measured = materialize_measured(
+            self.members.groupBy("item").count().where(f"count >= {min_baskets}")
+        )
+        held = (
+            self.members.join(frequent, "item")
+            .join(self.sizes.where("size > 1"), "basket")
+            .withColumn("prefix", F.expr("CAST(array() AS ARRAY<STRING>)"))
+            .withColumn("choices", F.lit(measured["row_count"]))
+        )
         found: list[DataFrame] = []
         while True:
+            # A basket cannot extend a prefix in more ways than there are frequent choices.
+            held = held.withColumn("size", F.least("size", "choices"))
             grown = materialize(
                 _pairs_within(held, ["basket", "prefix"]).selectExpr(
                     "basket", "size", "array_append(prefix, item_a) AS prefix", "item_b AS item"
@@ -91,7 +99,9 @@ class Baskets:
             # A set one larger would have that many frequent subsets of this size.
             if measured["row_count"] < len(found) + 2:
                 return reduce(DataFrame.union, found)
-            held = grown.join(frequent, ["prefix", "item"], "left_semi")
+            choices = frequent.groupBy("prefix").agg(F.expr("count(1) AS choices"))
+            extensible = frequent.join(choices.where("choices > 1"), "prefix")
+            held = grown.join(extensible, ["prefix", "item"])
 
 
 def _pairs_within(members: DataFrame, group: Sequence[str]) -> DataFrame:

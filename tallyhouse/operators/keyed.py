@@ -12,12 +12,14 @@ from tallyhouse.errors import MissingColumnsError
 
 
 def latest(rows: DataFrame, key: Sequence[str], by: str = "batch_date") -> DataFrame:
-    """The row of each key with the greatest ``by``.
+    """The row of each key with the greatest ``by``, which is never null.
 
-    Spark keeps one row per key in each map task before it shuffles, so copies cause no skew.
+    With one row per key and batch, the number of batches bounds each window, and a map task has
+    nothing to combine. So this sorts once, where a filter on ``row_number`` would sort twice.
+    Where rows may come in many copies, drop those first.
     """
-    newest_first = Window.partitionBy(*key).orderBy(F.desc(by))
-    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    successor = F.lead(by).over(Window.partitionBy(*key).orderBy(by))
+    return rows.withColumn("_successor", successor).where("_successor IS NULL").drop("_successor")
 
 
 def align(rows: DataFrame, schema: StructType, target: str) -> DataFrame:

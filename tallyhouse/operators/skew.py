@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_SETTING = "spark.tallyhouse.hotKeyRows"
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS = 100_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 50
 _MAX_HOT_KEYS = 1000
@@ -33,14 +33,16 @@ class HotKeys:
     lanes: Mapping[object, int] = field(default_factory=dict)
 
     @classmethod
-    def find(cls, rows: DataFrame, column: str, min_rows: int | None = None) -> HotKeys:
-        """Estimate the hot values from a sample of one column.
+    def find(cls, rows: DataFrame, column: str, row_count: int | None = None) -> HotKeys:
+        """Estimate the hot values from a sample of one column, unless ``row_count`` rules them out.
 
         Any cheap DataFrame with the same heavy keys will do, such as the source of the rows to be
         joined. A value beyond the thousand hottest holds under a thousandth of the rows.
         """
         settings = rows.sparkSession.conf
-        min_rows = min_rows or int(settings.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+        min_rows = int(settings.get(HOT_KEY_SETTING, str(HOT_KEY_ROWS)))
+        if row_count is not None and row_count < min_rows:
+            return cls(column)
         tasks = int(settings.get("spark.sql.shuffle.partitions"))
         hits = min(min_rows, _SAMPLED_ROWS_PER_HOT_KEY)
         counts = rows.select(column).sample(hits / min_rows, seed=0).groupBy(column).count()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import cached_property, reduce
 
@@ -10,33 +10,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.schemas import CUSTOMERS, FEEDS, ITEMS, ORDERS, Feed
 
 
-@dataclass(frozen=True)
 class Batches:
     """Customers, orders and items of any number of batches, told apart by ``batch_date``.
 
     A key comes at most once in a batch, and again in later ones, changed or not.
     """
 
-    customers: DataFrame
-    orders: DataFrame
-    items: DataFrame
+    def __init__(self, rows_of: Callable[[Feed], DataFrame]):
+        """``rows_of`` is asked only for the feeds that are used."""
+        self.rows_of = rows_of
+
+    @classmethod
+    def of(cls, customers: DataFrame, orders: DataFrame, items: DataFrame) -> Batches:
+        return cls(lambda feed: (customers, orders, items)[FEEDS.index(feed)])
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self.rows_of(CUSTOMERS)
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self.rows_of(ORDERS)
+
+    @cached_property
+    def items(self) -> DataFrame:
+        return self.rows_of(ITEMS)
 
     def where(self, condition: Column) -> Batches:
-        return Batches(
-            self.customers.where(condition),
-            self.orders.where(condition),
-            self.items.where(condition),
-        )
+        return Batches(lambda feed: self.rows_of(feed).where(condition))
 
     def through(self, day: date) -> Batches:
         """What had been sent by the end of a day."""
         return self.where(F.col("batch_date") <= day)
 
-    def split_newest(self) -> tuple[Batches, Batches]:
-        """All batches but the newest, and the newest."""
-        newest = is_newest_batch(self.customers, self.orders, self.items)
+    def split_newest(self, feeds: Sequence[Feed] = FEEDS) -> tuple[Batches, Batches]:
+        """All batches before the newest one of the given feeds, and that newest one."""
+        newest = is_newest_batch(*map(self.rows_of, feeds))
         return self.where(~newest), self.where(newest)
 
     @cached_property

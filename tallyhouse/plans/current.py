@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.keyed import latest
 from tallyhouse.plans.batches import Batches
-from tallyhouse.plans.builders import customer_dimension, order_facts, with_order_days
+from tallyhouse.plans.builders import order_facts, with_order_days
 from tallyhouse.schemas import CUSTOMER_KEY, ITEM_KEY, ORDER_KEY
 
 HAS_BUYER_AND_DAY = "customer_id IS NOT NULL AND order_date IS NOT NULL"
@@ -28,11 +28,6 @@ def current_order_facts(batches: Batches) -> DataFrame:
     return order_facts(latest(batches.orders, ORDER_KEY), batches.items)
 
 
-def current_dimension(batches: Batches) -> DataFrame:
-    """Each customer once, with the metrics of the batch that last sent it."""
-    return customer_dimension(current_customers(batches), order_facts(batches.orders, batches.items))
-
-
 def current_items(batches: Batches) -> DataFrame:
     """Each item once, whether or not its order was ever sent."""
     return latest(batches.items, ITEM_KEY)

@@ -43,6 +43,12 @@ ARCHIVE_TABLES: Mapping[str, Mapping[str, DataType]] = {
     },
 }
 
+_BATCH_TABLES = {
+    CUSTOMERS.name: "customer_batches",
+    ORDERS.name: "order_batches",
+    ITEMS.name: "order_item_batches",
+}
+
 
 def read_table(spark: SparkSession, archive: str, name: str) -> DataFrame:
     """One table of the archive, read with its declared schema."""
@@ -56,8 +62,4 @@ def read_raw(spark: SparkSession, archive: str, feed: Feed) -> DataFrame:
 
 def read_batches(spark: SparkSession, archive: str) -> Batches:
     """All typed batches of the archive."""
-    return Batches(
-        customers=read_table(spark, archive, "customer_batches"),
-        orders=read_table(spark, archive, "order_batches"),
-        items=read_table(spark, archive, "order_item_batches"),
-    )
+    return Batches(lambda feed: read_table(spark, archive, _BATCH_TABLES[feed.name]))

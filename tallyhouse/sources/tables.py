@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from tallyhouse.errors import WarehouseError
 from tallyhouse.operators.constraints import require_primary_key
 from tallyhouse.operators.keyed import align, latest, upserted
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import write_measured
@@ -114,6 +115,11 @@ class Table:
         """The rows along with some that they overwrote. Unlike ``read`` this is a plain scan."""
         return self._scan(*self._live(before)).drop(_VERSION)
 
+    def hot_keys(self, column: str, before: str | None = None) -> HotKeys:
+        """The values of a column that too many rows share for an unsalted join."""
+        row_count = sum(version.row_count for version in self._since_snapshot(before))
+        return HotKeys.find(self.written_rows(before), column, row_count)
+
     def is_empty(self, before: str | None = None) -> bool:
         return not self._live(before)
 

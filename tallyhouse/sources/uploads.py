@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from tallyhouse.functions.csv_text import csv_fields, csv_header, csv_records
+from tallyhouse.functions.csv_text import csv_fields, csv_records, first_csv_record
 from tallyhouse.schemas import TableSpec
 
 REFUSED_UPLOADS = TableSpec(
@@ -70,7 +70,11 @@ def audit_headers(files: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    return files.select("file_id", "content", csv_header("content").alias("header"))
+    # As a generated column the line is found once, not again in each filter that is pushed down.
+    line = F.col("line")
+    return files.withColumn("line", F.explode(F.array(first_csv_record("content")))).withColumn(
+        "header", F.when(line != "", csv_fields(line)).otherwise(F.array())
+    )
 
 
 def _missing(names: Sequence[str]) -> Column:

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
-from tallyhouse.operators.keyed import latest, not_older, unseen_rows
+from tallyhouse.operators.keyed import not_older, unseen_rows
 from tallyhouse.plans.builders import with_order_days
 from tallyhouse.schemas import ORDER_KEY, ORDERS, TableSpec
 from tallyhouse.session import concurrently
@@ -48,5 +48,5 @@ def upsert_current_orders(warehouse: Warehouse, arrived: MicroBatch) -> None:
     """Let each order row replace the stored one, unless that is from a later batch."""
     table = warehouse[CURRENT_ORDERS]
     later = table.written_rows().where(F.col("batch_date") > arrived.first_batch)
-    winners = not_older(latest(arrived.of(ORDERS), ORDER_KEY), later, ORDER_KEY)
+    winners = not_older(arrived.latest_of(ORDERS), later, ORDER_KEY)
     table.upsert(with_order_days(winners), arrived.run, check_key=False)

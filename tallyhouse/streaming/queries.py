@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.batches import is_newest_batch
-from tallyhouse.schemas import CUSTOMERS, FEEDS, FINAL_ORDERS, ITEMS, ORDERS, Feed
+from tallyhouse.schemas import FEEDS, FINAL_ORDERS, ITEMS, ORDERS, Feed
 from tallyhouse.session import concurrently
 from tallyhouse.sources.archive import read_batches, read_raw, read_table
 from tallyhouse.sources.landing import LandingArea
@@ -71,14 +71,9 @@ def stream_order_sessions(spark: SparkSession, archive: str) -> DataFrame:
 
 
 def _replay(spark: SparkSession, archive: str, feeds: Sequence[Feed], job: StreamJob) -> Warehouse:
-    batches = read_batches(spark, archive)
-    rows = {CUSTOMERS.name: batches.customers, ORDERS.name: batches.orders, ITEMS.name: batches.items}
     inbox, warehouse = Inbox(spark, scratch_folder(spark, "inbox")), Warehouse.temporary(spark)
     checkpoint = scratch_folder(spark, "checkpoint")
-    newest = is_newest_batch(*(rows[feed.name] for feed in feeds))
-    for delivery in (~newest, newest):
-        concurrently(
-            spark, *(partial(inbox.deliver, feed, rows[feed.name].where(delivery)) for feed in feeds)
-        )
+    for delivery in read_batches(spark, archive).split_newest(feeds):
+        concurrently(spark, *(partial(inbox.deliver, f, delivery.rows_of(f)) for f in feeds))
         start_stream(inbox.watch(feeds), job, warehouse, checkpoint).awaitTermination()
     return warehouse

@@ -31,6 +31,11 @@ class MicroBatch:
         """The typed rows of one of an inbox's feeds."""
         return self.rows.where(F.col("feed") == feed.name).select(*feed.batch_columns)
 
+    def latest_of(self, feed: Feed) -> DataFrame:
+        """The latest of each key's rows, however often they were delivered."""
+        row = F.max_by(F.struct(*feed.batch_columns), "batch_date").alias("row")
+        return self.of(feed).groupBy(*feed.key).agg(row).select("row.*")
+
     @property
     def same_batches(self) -> Column:
         """A condition that lets a scan skip the stored rows of other batches."""

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType
 
 from tallyhouse.functions.money import GRAND_TOTAL, TOTAL
-from tallyhouse.operators.keyed import latest
 from tallyhouse.plans.builders import order_facts
 from tallyhouse.schemas import ORDER_KEY, ORDERS, TableSpec
 from tallyhouse.streaming.runner import MicroBatch
@@ -61,7 +60,7 @@ def update_daily_revenue(warehouse: Warehouse, arrived: MicroBatch, items: DataF
         "order_revenue AS former_revenue",
     )
     changes = contributions.draft().write(
-        order_facts(latest(arrived.of(ORDERS), ORDER_KEY), items.where(arrived.same_batches))
+        order_facts(arrived.latest_of(ORDERS), items.where(arrived.same_batches))
         .join(former, "order_id", "left")
         .where("former_batch IS NULL OR former_batch < batch_date")
     )

@@ -68,7 +68,7 @@ class LandingLoad:
             return BatchOutcome(day, BAD_INPUT, "; ".join(refusals))
 
         staged = (warehouse[feed.staging].read() for feed in FEEDS)
-        batch = Batches(*(rows.withColumn("batch_date", F.lit(day)) for rows in staged))
+        batch = Batches.of(*(rows.withColumn("batch_date", F.lit(day)) for rows in staged))
         load = BatchLoad(warehouse, batch, day.isoformat(), single_batch=True)
         customers, orders = load.load_customers_and_orders()
         if load.refused_batches:

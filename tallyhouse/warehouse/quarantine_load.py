@@ -165,7 +165,7 @@ def _load_files(
     )
     orders = screen_customer_references(orders, known_customers)
     kept = (customers.kept, orders.kept, items.kept)
-    load = BatchLoad(warehouse, Batches(*kept), run)
+    load = BatchLoad(warehouse, Batches.of(*kept), run)
 
     def stage(feed: Feed, rows: DataFrame) -> int:
         last_file = rows.where(F.col("batch_date") == newest)

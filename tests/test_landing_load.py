@@ -286,11 +286,14 @@ def test_fields_are_bound_by_header_name(spark, land, landing, quoted_line_break
     assert rows_of(records) == [("", "", "", "", "RJ"), ("c1", "", "7", ' a "b" \\', "SP")]
 
 
-def test_parts_with_another_column_order_are_not_misread(land, landing):
-    swapped = export(CUSTOMERS, "c4,u4,1,a,SP\n").replace("city,customer_state", "state,customer_city")
-    land(MARCH, {f"{CUSTOMER_FILE}/1.csv": FIRST_BATCH[CUSTOMER_FILE], f"{CUSTOMER_FILE}/2.csv": swapped})
-    with pytest.raises(Exception, match="header does not conform"):
-        landing.read(MARCH, CUSTOMERS).collect()
+@pytest.mark.parametrize("other_header", ["state,customer_city", "city,customer_state,note"])
+def test_parts_with_different_headers_are_refused(land, landing, warehouse, other_header):
+    files = dict(FIRST_BATCH)
+    other_part = export(CUSTOMERS, "c4,u4,1,a,SP\n").replace("city,customer_state", other_header)
+    files[f"{CUSTOMER_FILE}/1.csv"] = files.pop(CUSTOMER_FILE)
+    land(MARCH, {**files, f"{CUSTOMER_FILE}/2.csv": other_part})
+    [outcome] = LandingLoad(landing, warehouse).run()
+    assert outcome.outcome == "bad_input" and "share one header" in outcome.cause
 
 
 def test_a_mistyped_landing_area_is_an_error(landing, warehouse):

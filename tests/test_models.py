@@ -78,7 +78,7 @@ def without_later_outcomes(batches: Batches) -> Batches:
     earlier = F.col("order_purchase_timestamp").cast("date") < DELIVERY_CUTOFF
     outcomes = ("order_status", "order_approved_at", "order_delivered_carrier_date")
     hidden = {name: F.when(earlier, F.col(name)) for name in (*outcomes, ARRIVED.split()[0])}
-    return Batches(batches.customers, batches.orders.withColumns(hidden), batches.items)
+    return Batches.of(batches.customers, batches.orders.withColumns(hidden), batches.items)
 
 
 def test_late_deliveries(spark, medium_archive):

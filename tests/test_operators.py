@@ -13,8 +13,8 @@ from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.graph import connected_components, follow_chains
 from tallyhouse.operators.referential import judge_key_changes
 from tallyhouse.operators.running import with_preceding
-from tallyhouse.operators.skew import HotKeys
-from tests.support import frame, in_order, rows_of
+from tallyhouse.operators.skew import HOT_KEY_SETTING, HotKeys
+from tests.support import frame, in_order, rows_of, settings
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -35,7 +35,8 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
 
 
 def test_hot_keys_are_found_and_spread_over_tasks(spark, skewed):
-    hot = HotKeys.find(skewed, "key", min_rows=40)
+    with settings(spark, {HOT_KEY_SETTING: "40"}):
+        hot = HotKeys.find(skewed, "key")
     assert list(hot.lanes) == ["hot", None]
     joined = hot.join(skewed, frame(spark, "key string", [("hot",)]), "left", spread_by=["id"])
     tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()

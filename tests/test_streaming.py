@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tallyhouse.schemas import CUSTOMERS, FACT_ORDER, FEEDS, FINAL_ORDERS, ITEMS, ORDERS
+from tallyhouse.schemas import FACT_ORDER, FEEDS, FINAL_ORDERS, ITEMS, ORDERS
 from tallyhouse.sources.archive import read_batches, read_raw
 from tallyhouse.sources.landing import LandingArea
 from tallyhouse.streaming import joins, orders, sessions, sql, tallies
@@ -45,12 +45,10 @@ def scramble(spark, batches, drain, tmp_path):
 
     def run(feeds, job, crash_after, redeliver=False) -> None:
         inbox = Inbox(spark, str(tmp_path / "inbox"))
-        tables = [(CUSTOMERS, batches.customers), (ORDERS, batches.orders), (ITEMS, batches.items)]
         for delivery in [*range(DELIVERIES), *[0] * redeliver]:
-            for feed, rows in tables:
-                if feed in feeds:
-                    dealt_to = F.pmod(F.xxhash64(*rows.columns), F.lit(DELIVERIES))
-                    inbox.deliver(feed, rows.where(dealt_to == delivery))
+            for feed in feeds:
+                dealt_to = F.pmod(F.xxhash64(*feed.batch_columns), F.lit(DELIVERIES))
+                inbox.deliver(feed, batches.rows_of(feed).where(dealt_to == delivery))
             drain(inbox.watch(feeds), job, crash_after if delivery == 1 else None)
 
     return run
