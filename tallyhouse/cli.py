@@ -18,7 +18,7 @@ from tallyhouse.session import get_session
 from tallyhouse.sources.landing import LandingArea
 from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.landing_load import LandingLoad
-from tallyhouse.warehouse.quarantine_load import load_with_quarantine
+from tallyhouse.warehouse.quarantine_load import QuarantineLoad
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -49,7 +49,11 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--gated", action="store_true", help="publish only a mart that passes")
     load.add_argument("--quarantine", action="store_true", help="set bad records aside and go on")
     load.add_argument(
-        "--batch", type=date.fromisoformat, metavar="DATE", help="load just this batch, even again"
+        "--batch",
+        type=date.fromisoformat,
+        action="append",
+        metavar="DATE",
+        help="load this batch, even again, instead of the pending ones",
     )
     load.add_argument(
         "--single-line", action="store_true", help="no field has a line break: split large files"
@@ -78,11 +82,8 @@ def _load(arguments: argparse.Namespace) -> int:
     spark = get_session()
     landing = LandingArea(spark, arguments.landing, quoted_line_breaks=not arguments.single_line)
     warehouse = Warehouse(spark, arguments.warehouse)
-    batch_dates = [arguments.batch] if arguments.batch else None
-    if arguments.quarantine:
-        outcomes = load_with_quarantine(landing, warehouse, arguments.gated, batch_dates)
-    else:
-        outcomes = LandingLoad(landing, warehouse, arguments.gated).run(batch_dates)
+    load = QuarantineLoad if arguments.quarantine else LandingLoad
+    outcomes = load(landing, warehouse, arguments.gated).run(arguments.batch)
     for ended in outcomes:
         print(f"{ended.batch_date}  {ended.outcome:<16}  {ended.cause or ''}".rstrip())
     return int(any(ended.failed for ended in outcomes))

@@ -9,7 +9,9 @@ from tallyhouse.schemas import FACT_ORDER, FINAL_ORDERS, ORDER_KEY
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.sources.tables import Table
 
-CUSTOMER_COLUMNS = ["customer_id", *(c for c in FINAL_ORDERS.columns if c not in FACT_ORDER.columns)]
+CUSTOMER_COLUMNS = [
+    name for name in FINAL_ORDERS.columns if name == "customer_id" or name not in FACT_ORDER.columns
+]
 
 
 def purge_mart(mart: Table, requests: DataFrame, known_customers: DataFrame) -> DataFrame:
@@ -19,7 +21,8 @@ def purge_mart(mart: Table, requests: DataFrame, known_customers: DataFrame) ->
     """
     rows = mart.read()
     deleted = _first_requests(requests, "order")
-    detached = _first_requests(requests, "customer").join(known_customers, "customer_id", "left_semi")
+    named = _first_requests(requests, "customer")
+    detached = named.join(known_customers, "customer_id", "left_semi")
     hot_customers = mart.hot_keys("customer_id")
     touched = materialize(
         hot_customers.join(rows.join(deleted, "order_id", "left"), detached, "left", ORDER_KEY)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -90,15 +91,14 @@ def _after_key_changes(spark: SparkSession, archive: str, relation: Relation) ->
 def _with_current_rows(spark: SparkSession, archive: str, relation: Relation) -> Warehouse:
     """A temporary warehouse in which the relation's two tables hold each key's latest row."""
     warehouse, batches = Warehouse.temporary(spark), read_batches(spark, archive)
-    builders = {
-        _CUSTOMERS.name: current_customers,
-        _ORDERS.name: current_orders,
-        FACT_ORDER_ITEM.name: lambda batches: item_facts(sold_items(batches)),
+    current_rows = {
+        _CUSTOMERS: current_customers,
+        _ORDERS: current_orders,
+        FACT_ORDER_ITEM: lambda batches: item_facts(sold_items(batches)),
     }
-    parent, child = warehouse[relation.parent], warehouse[relation.child]
-    concurrently(
-        spark,
-        lambda: parent.replace(builders[parent.name](batches)),
-        lambda: child.replace(builders[child.name](batches)),
-    )
+
+    def store(spec: TableSpec) -> None:
+        warehouse[spec].replace(current_rows[spec](batches))
+
+    concurrently(spark, partial(store, relation.parent), partial(store, relation.child))
     return warehouse

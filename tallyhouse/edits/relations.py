@@ -79,5 +79,7 @@ class Relation:
             draft.publish(snapshot=True, run=run)
 
 
-CUSTOMER_ORDERS = Relation("customer", DIM_CUSTOMER, FACT_ORDER, "customer_id", delete_cascades=False)
+CUSTOMER_ORDERS = Relation(
+    "customer", DIM_CUSTOMER, FACT_ORDER, "customer_id", delete_cascades=False
+)
 ORDER_ITEMS = Relation("order", FACT_ORDER, FACT_ORDER_ITEM, "order_id", delete_cascades=True)

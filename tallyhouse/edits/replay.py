@@ -100,11 +100,12 @@ def _mentions(batches: Batches) -> DataFrame:
         (batches.items, "order", False),
     ]
     named = (
-        rows.selectExpr(f"'{entity}' AS entity", f"{entity}_id AS id", "batch_date", f"{own} AS own")
+        rows.select(F.lit(entity), f"{entity}_id", "batch_date", F.lit(own))
         for rows, entity, own in places
     )
     return (
         reduce(DataFrame.union, named)
+        .toDF(*_ID, "batch_date", "own")
         .where("id IS NOT NULL")
         .groupBy(*_ID, "batch_date")
         .agg(F.expr("bool_or(own) AS sends"))

@@ -32,7 +32,7 @@ _NORMAL_RANGE = 3.29
 
 
 def score_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each order's three partial scores, the greatest as ``score``, and its signal as ``reason``."""
+    """Each order's partial scores, the greatest as ``score``, and its signal as ``reason``."""
     items = materialize(items.select(*ITEM_KEY, "product_id", "price"))
     signals = materialize(_signals(orders, items))
     names = [name for group in SIGNALS.values() for name in group]

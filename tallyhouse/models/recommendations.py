@@ -63,8 +63,9 @@ def recommend(batches: Batches, offers: int = 10) -> DataFrame:
             ),
         )
         .where("owned = 0")
-        .select("customer_id", F.row_number().over(best_first).alias("place"), "product_id", "score")
+        .withColumn("place", F.row_number().over(best_first))
         .where(f"place <= {offers}")
+        .select("customer_id", "place", "product_id", "score")
     )
 
 

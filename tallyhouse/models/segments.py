@@ -30,7 +30,8 @@ def with_segments(customers: DataFrame, segments: int = 5, seed: int = 0) -> Dat
     def standardised(name: str) -> Column:
         return (logs[name] - measured[f"mean_{name}"]) / (measured[f"spread_{name}"] or 1.0)
 
-    points = customers.withColumn("features", array_to_vector(F.array(*map(standardised, MEASURES))))
+    features = array_to_vector(F.array(*map(standardised, MEASURES)))
+    points = customers.withColumn("features", features)
     model = KMeans(k=segments, seed=seed, maxIter=100, tol=1e-2).fit(points)
     centre_revenues = [centre[MEASURES.index("revenue")] for centre in model.clusterCenters()]
     by_revenue = sorted(range(len(centre_revenues)), key=centre_revenues.__getitem__)

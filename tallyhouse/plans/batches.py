@@ -25,7 +25,7 @@ class Batches:
 
     @classmethod
     def of(cls, customers: DataFrame, orders: DataFrame, items: DataFrame) -> Batches:
-        return cls(lambda feed: (customers, orders, items)[FEEDS.index(feed)])
+        return cls({CUSTOMERS: customers, ORDERS: orders, ITEMS: items}.get)
 
     @cached_property
     def customers(self) -> DataFrame:

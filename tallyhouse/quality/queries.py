@@ -7,6 +7,7 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.plans.current import current_customers, current_orders
 from tallyhouse.plans.records import lenient_items
@@ -73,12 +74,12 @@ def lenient_order_items(spark: SparkSession, archive: str) -> DataFrame:
 def case_colliding_keys(spark: SparkSession, archive: str) -> DataFrame:
     """Landed ids that differ only in case, which a case-insensitive database takes for one."""
     ids = (
-        read_raw(spark, archive, feed).selectExpr(f"'{entity}' AS entity", f"{entity}_id AS spelling")
+        read_raw(spark, archive, feed).select(F.lit(entity), f"{entity}_id")
         for entity in ("customer", "order")
         for feed in FEEDS
         if f"{entity}_id" in feed.forms
     )
-    return case_collisions(reduce(DataFrame.union, ids))
+    return case_collisions(reduce(DataFrame.union, ids).toDF("entity", "spelling"))
 
 
 def foreign_key_violations(spark: SparkSession, archive: str) -> DataFrame:

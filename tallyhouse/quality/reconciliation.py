@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tallyhouse.functions.money import TOTAL, or_zero, total_of
 from tallyhouse.operators.constraints import first_sent
 from tallyhouse.plans.batches import Batches
 from tallyhouse.plans.builders import CUSTOMER_IN_BATCH, ORDER_IN_BATCH, item_totals, order_facts
+from tallyhouse.schemas import ITEM_KEY, ORDER_KEY
 
 
 def order_total_gaps(batches: Batches) -> DataFrame:
     """The orders whose stored count or revenue is not that of their current items."""
     item_batches = (
-        _with_is_latest(batches.items, "order_id, order_item_id")
+        _with_is_latest(batches.items, ITEM_KEY)
         .groupBy(*ORDER_IN_BATCH)
         .agg(
             F.expr("count(1) AS sent"),
@@ -25,7 +29,7 @@ def order_total_gaps(batches: Batches) -> DataFrame:
     )
     orders = batches.orders.groupBy("order_id").agg(F.expr("max(batch_date) AS order_batch"))
 
-    def summed(measure: str, where: str, data_type):
+    def summed(measure: str, where: str, data_type: DataType | str) -> Column:
         return or_zero(F.expr(f"sum({measure}) FILTER (WHERE {where})"), data_type)
 
     stored_revenue = summed("sent_amount", "batch_date = order_batch", TOTAL)
@@ -52,7 +56,7 @@ def customer_metric_gaps(batches: Batches) -> DataFrame:
     ``stale`` tells that orders have come since the customer was last sent.
     """
     order_batches = (
-        order_facts(_with_is_latest(batches.orders, "order_id"), batches.items)
+        order_facts(_with_is_latest(batches.orders, ORDER_KEY), batches.items)
         .groupBy(*CUSTOMER_IN_BATCH)
         .agg(
             F.expr("count(1) AS sent"),
@@ -86,7 +90,7 @@ def control_totals(batches: Batches) -> DataFrame:
     an *orphan*. Matched money reaches the dimension only if the batch also has the customer.
     """
     same_batch = batches.orders.selectExpr(*ORDER_IN_BATCH, "customer_id", "true AS matched")
-    kind = "CASE WHEN matched THEN 'matched' WHEN first_batch < batch_date THEN 'late' ELSE 'orphan' END"
+    kind = "if(matched, 'matched', if(first_batch < batch_date, 'late', 'orphan'))"
     per_customer = (
         item_totals(batches.items)
         .join(same_batch, ORDER_IN_BATCH, "left")
@@ -109,6 +113,7 @@ def control_totals(batches: Batches) -> DataFrame:
     )
 
 
-def _with_is_latest(rows: DataFrame, key: str) -> DataFrame:
+def _with_is_latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """A key has one row per batch at most, which bounds each window."""
-    return rows.selectExpr("*", f"batch_date = max(batch_date) OVER (PARTITION BY {key}) AS is_latest")
+    last_sent = F.max("batch_date").over(Window.partitionBy(*key))
+    return rows.withColumn("is_latest", F.col("batch_date") == last_sent)

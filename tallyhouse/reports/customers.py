@@ -29,9 +29,8 @@ def activity_per_month(purchases: DataFrame) -> DataFrame:
     return (
         purchases.groupBy("customer_id")
         .agg(F.collect_set(month_of("order_date")).alias("months"))
-        .selectExpr(
-            "months", "explode(array_union(months, transform(months, m -> add_months(m, 1)))) AS month"
-        )
+        .withColumn("next_months", F.expr("transform(months, month -> add_months(month, 1))"))
+        .withColumn("month", F.explode(F.array_union("months", "next_months")))
         .selectExpr(
             "month",
             "array_contains(months, month) AS active",

@@ -70,7 +70,7 @@ def heavy_sellers(items: DataFrame, min_share: float = 0.0045) -> DataFrame:
             f"approx_top_k(product_id, {most}, {TRACKED_IDS}) AS products",
             f"approx_top_k(seller_id, {most}, {TRACKED_IDS}) AS sellers",
         )
-        .selectExpr("total_units", "stack(2, 'product', products, 'seller', sellers) AS (entity, top)")
+        .selectExpr("*", "stack(2, 'product', products, 'seller', sellers) AS (entity, top)")
         .selectExpr("entity", "inline(top) AS (entity_id, approx_units)", "total_units")
         .where(f"entity_id <> '' AND approx_units >= {min_share} * total_units")
     )

@@ -49,7 +49,7 @@ def delivery_times(orders: DataFrame) -> DataFrame:
         .agg(
             F.expr("count(1) AS orders"),
             F.expr("count(order_estimated_delivery_date) AS promised"),
-            F.expr("count_if(delivered_date > CAST(order_estimated_delivery_date AS DATE)) AS late"),
+            F.expr("count_if(delivered_date > date(order_estimated_delivery_date)) AS late"),
         )
     )
     whole = Window.partitionBy(*group)

@@ -36,12 +36,13 @@ def trailing_revenue(orders: DataFrame) -> DataFrame:
     A customer's purchase day keeps it in the window until its next purchase day takes over, so
     the distinct count becomes a plain sum. Everything after that is bounded by the calendar.
     """
-    next_day = "lead(order_date) OVER (PARTITION BY customer_id ORDER BY order_date)"
+    next_day = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    days_to_next = F.datediff(next_day, "order_date")
     spans = materialize(
         orders.where("order_date IS NOT NULL")
         .groupBy("customer_id", "order_date")
         .agg(F.expr("sum(order_revenue) AS amount"))
-        .selectExpr("*", f"least(datediff({next_day}, order_date), {LONG_WINDOW_DAYS}) AS days_held")
+        .withColumn("days_held", F.least(days_to_next, F.lit(LONG_WINDOW_DAYS)))
         .groupBy("order_date", "days_held")
         .agg(F.expr("sum(amount) AS amount"), F.expr("count(customer_id) AS customers"))
     )
@@ -100,7 +101,8 @@ def revenue_by_state_then(batches: Batches) -> DataFrame:
     The ``moved`` columns cover the orders whose customer lives in another state now.
     """
     # Orders and customers have one row per batch at most, which bounds each window and join key.
-    dated = batches.orders.selectExpr("*", "min(batch_date) OVER (PARTITION BY order_id) AS sent_on")
+    in_time = Window.partitionBy("order_id").orderBy("batch_date")
+    dated = batches.orders.withColumn("sent_on", F.min("batch_date").over(in_time))
     sales = (
         order_facts(latest(dated, ORDER_KEY), batches.items)
         .groupBy(F.col("customer_id").alias("buyer_id"), "sent_on")

@@ -20,7 +20,7 @@ def schema_of(columns: Mapping[str, DataType]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TableSpec:
     """What a stored table is created with. A table without a key can only be appended to."""
 
@@ -34,7 +34,7 @@ class TableSpec:
         return schema_of(self.columns)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Feed:
     """One of the exports that make up a batch: its file, its fields and its key."""
 

@@ -44,9 +44,9 @@ ARCHIVE_TABLES: Mapping[str, Mapping[str, DataType]] = {
 }
 
 _BATCH_TABLES = {
-    CUSTOMERS.name: "customer_batches",
-    ORDERS.name: "order_batches",
-    ITEMS.name: "order_item_batches",
+    CUSTOMERS: "customer_batches",
+    ORDERS: "order_batches",
+    ITEMS: "order_item_batches",
 }
 
 
@@ -62,4 +62,4 @@ def read_raw(spark: SparkSession, archive: str, feed: Feed) -> DataFrame:
 
 def read_batches(spark: SparkSession, archive: str) -> Batches:
     """All typed batches of the archive."""
-    return Batches(lambda feed: read_table(spark, archive, _BATCH_TABLES[feed.name]))
+    return Batches(lambda feed: read_table(spark, archive, _BATCH_TABLES[feed]))

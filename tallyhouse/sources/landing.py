@@ -40,7 +40,7 @@ EVERY_FILE = {"maxFileAge": "36500d"}
 # What Spark says when it meets a part whose header is not that of the export's first part.
 HEADER_MISMATCH = "CSV header"
 
-RECORDS_PER_PART = 1_000_000
+RECORDS_PER_PART = 200_000
 
 _BATCH_FOLDER = r"\d{4}-\d\d-\d\d"
 

@@ -138,10 +138,11 @@ class Table:
         Rows that lack a column or break the key are refused and leave the table as it was. Turn
         ``check_key`` off for rows that are unique by construction.
         """
-        draft = self.draft().write(rows)
-        if check_key and draft.row_count:
-            require_primary_key(draft.read(), self.key, self.name)
-        return draft.publish(snapshot=False, run=run)
+        if check_key:
+            if rows.isEmpty():
+                return 0
+            require_primary_key(align(rows, self.schema, self.name), self.key, self.name)
+        return self.draft().write(rows).publish(snapshot=False, run=run)
 
     def append(self, rows: DataFrame, run: str) -> int:
         """Add rows to a table without a key. A repeated run replaces what it added before."""

@@ -19,7 +19,15 @@ from tallyhouse.plans.builders import (
     item_totals,
     with_item_totals,
 )
-from tallyhouse.schemas import CUSTOMER_KEY, CUSTOMERS, ITEM_KEY, ITEMS, ORDER_KEY, ORDERS, TableSpec
+from tallyhouse.schemas import (
+    CUSTOMER_KEY,
+    CUSTOMERS,
+    ITEM_KEY,
+    ITEMS,
+    ORDER_KEY,
+    ORDERS,
+    TableSpec,
+)
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.streaming.runner import MicroBatch
@@ -55,15 +63,13 @@ MATCHED_ITEMS = TableSpec("matched_items", {**_ITEM_COLUMNS, **_ORDER_COLUMNS})
 
 def match_items_to_orders(warehouse: Warehouse, arrived: MicroBatch) -> None:
     """Append each item row once its order row of the same batch is in; until then it waits."""
+    arrived = arrived.stored()
     orders, waiting, run = warehouse[MATCHABLE_ORDERS], warehouse[UNMATCHED_ITEMS], arrived.run
     new_orders = arrived.of(ORDERS).select(*orders.columns)
     known = new_orders.union(orders.read(before=run).where(arrived.same_batches))
     items = item_facts(arrived.of(ITEMS)).select(*waiting.columns).union(waiting.read(before=run))
-    placed = materialize(
-        HotKeys.find(items, "order_id").join(
-            items, known.selectExpr("*", "true AS matched"), "left", ITEM_KEY, also_on=["batch_date"]
-        )
-    )
+    hot_orders, marked = HotKeys.find(items, "order_id"), known.withColumn("matched", F.lit(True))
+    placed = materialize(hot_orders.join(items, marked, "left", ITEM_KEY, also_on=["batch_date"]))
     concurrently(
         warehouse.spark,
         partial(orders.append, new_orders, run),
@@ -78,6 +84,7 @@ def update_mart(warehouse: Warehouse, arrived: MicroBatch) -> None:
     A new row bears on the order row and customer row of its own batch only, and these matter only
     if no later batch has sent the same order or customer.
     """
+    arrived = arrived.stored()
     new_customers, new_orders, new_items = map(arrived.of, (CUSTOMERS, ORDERS, ITEMS))
     concurrently(
         warehouse.spark,
@@ -85,9 +92,8 @@ def update_mart(warehouse: Warehouse, arrived: MicroBatch) -> None:
         partial(warehouse[ORDER_ROWS].append, new_orders, arrived.run),
         partial(warehouse[PARTIAL_ITEM_TOTALS].append, item_totals(new_items), arrived.run),
     )
-    from_then_on = F.col("batch_date") >= arrived.first_batch
-    customer_rows = warehouse[CUSTOMER_ROWS].read().where(from_then_on)
-    order_rows = warehouse[ORDER_ROWS].read().where(from_then_on)
+    customer_rows = warehouse[CUSTOMER_ROWS].read().where(arrived.same_or_later_batches)
+    order_rows = warehouse[ORDER_ROWS].read().where(arrived.same_or_later_batches)
     totals = (
         warehouse[PARTIAL_ITEM_TOTALS]
         .read()

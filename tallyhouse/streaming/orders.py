@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType
 
 from tallyhouse.operators.keyed import not_older, unseen_rows
@@ -13,7 +12,7 @@ from tallyhouse.schemas import ORDER_KEY, ORDERS, TableSpec
 from tallyhouse.session import concurrently
 from tallyhouse.streaming.runner import MicroBatch
 from tallyhouse.warehouse.catalog import Warehouse
-from tallyhouse.warehouse.quarantine_load import QUARANTINE, parse_records, quarantine_rows
+from tallyhouse.warehouse.screening import QUARANTINE, parse_records, quarantine_rows
 
 LANDED_ORDERS = TableSpec("landed_orders", {"batch_date": DateType(), **ORDERS.columns})
 
@@ -33,7 +32,8 @@ CURRENT_ORDERS = TableSpec(
 
 def ingest_order_records(warehouse: Warehouse, arrived: MicroBatch) -> None:
     """Append the well-formed raw records that are not stored yet, and quarantine the others."""
-    landed, parsed = warehouse[LANDED_ORDERS], parse_records(arrived.rows, ORDERS)
+    arrived = MicroBatch(parse_records(arrived.rows, ORDERS), arrived.run).stored()
+    landed, parsed = warehouse[LANDED_ORDERS], arrived.rows
     good = parsed.where("faults = ''").select(*landed.columns)
     stored = landed.read(before=arrived.run).where(arrived.same_batches)
     bad = quarantine_rows(parsed.where("faults <> ''"), ORDERS, "ill_formed")
@@ -47,6 +47,6 @@ def ingest_order_records(warehouse: Warehouse, arrived: MicroBatch) -> None:
 def upsert_current_orders(warehouse: Warehouse, arrived: MicroBatch) -> None:
     """Let each order row replace the stored one, unless that is from a later batch."""
     table = warehouse[CURRENT_ORDERS]
-    later = table.written_rows().where(F.col("batch_date") > arrived.first_batch)
+    later = table.written_rows().where(arrived.same_or_later_batches)
     winners = not_older(arrived.latest_of(ORDERS), later, ORDER_KEY)
     table.upsert(with_order_days(winners), arrived.run, check_key=False)

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.schemas import Feed, schema_of
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.landing import EVERY_FILE
-from tallyhouse.sources.scratch import scratch_folder, scratch_scope, write_measured
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.warehouse.catalog import Warehouse
 
 
@@ -24,8 +23,10 @@ class MicroBatch:
 
     rows: DataFrame
     run: str
-    first_batch: date
-    last_batch: date
+
+    def stored(self) -> MicroBatch:
+        """The same rows as Parquet. Spark reads the source anew, and whole, for every use."""
+        return MicroBatch(materialize(self.rows), self.run)
 
     def of(self, feed: Feed) -> DataFrame:
         """The typed rows of one of an inbox's feeds."""
@@ -39,7 +40,15 @@ class MicroBatch:
     @property
     def same_batches(self) -> Column:
         """A condition that lets a scan skip the stored rows of other batches."""
-        return F.col("batch_date").between(self.first_batch, self.last_batch)
+        return F.col("batch_date").between(*self._span)
+
+    @property
+    def same_or_later_batches(self) -> Column:
+        return F.col("batch_date") >= self._span[0]
+
+    @cached_property
+    def _span(self) -> Row:
+        return self.rows.agg(F.min("batch_date"), F.max("batch_date")).collect()[0]
 
 
 StreamJob = Callable[[Warehouse, MicroBatch], None]
@@ -90,13 +99,7 @@ def start_stream(
         run = f"{stream_id}/{number}"
         warehouse.compact(keep=run)
         with scratch_scope():
-            # Jobs read the rows several times, and plan better when they know their size.
-            arrived = scratch_folder(spark, "micro-batch")
-            span = F.expr("min(batch_date) AS first"), F.expr("max(batch_date) AS last")
-            measured = write_measured(rows, arrived, *span)
-            if measured["row_count"]:
-                stored = spark.read.schema(rows.schema).parquet(arrived)
-                job(warehouse, MicroBatch(stored, run, measured["first"], measured["last"]))
+            job(warehouse, MicroBatch(rows, run))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = source.writeStream.foreachBatch(apply).trigger(**trigger)

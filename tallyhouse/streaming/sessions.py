@@ -16,7 +16,11 @@ SESSION_GAP_SECONDS = 30 * 60
 
 PURCHASES = TableSpec(
     "purchases",
-    {name: ORDERS.columns[name] for name in ("order_id", "customer_id", "order_purchase_timestamp")},
+    {
+        "order_id": StringType(),
+        "customer_id": StringType(),
+        "order_purchase_timestamp": TimestampNTZType(),
+    },
 )
 
 # A session that a late purchase has merged into an earlier one stays behind with a count of 0.

@@ -52,7 +52,8 @@ BATCH_QUALITY = TableSpec(
 
 def update_daily_revenue(warehouse: Warehouse, arrived: MicroBatch, items: DataFrame) -> None:
     """Book each order's newest row into its day, and take its former row out of that one's."""
-    contributions, daily, run = warehouse[ORDER_CONTRIBUTIONS], warehouse[DAILY_REVENUE], arrived.run
+    contributions, daily = warehouse[ORDER_CONTRIBUTIONS], warehouse[DAILY_REVENUE]
+    run = arrived.run
     former = contributions.read(before=run).selectExpr(
         "order_id",
         "batch_date AS former_batch",

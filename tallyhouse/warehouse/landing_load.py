@@ -12,6 +12,7 @@ from tallyhouse.plans.batches import Batches
 from tallyhouse.schemas import FEEDS, FINAL_ORDERS
 from tallyhouse.session import concurrently
 from tallyhouse.sources.landing import LandingArea
+from tallyhouse.sources.scratch import scratch_scope
 from tallyhouse.warehouse.batch_load import BatchLoad, refresh_mart
 from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.load_log import (
@@ -55,7 +56,8 @@ class LandingLoad:
             if files:
                 outcome = BatchOutcome.skipped(day, files)
             else:
-                outcome = self._load(day, [file for file in checked if file.batch_date == day])
+                with scratch_scope():
+                    outcome = self._load(day, [file for file in checked if file.batch_date == day])
             outcomes.append(outcome._replace(mart_rows=self.warehouse[FINAL_ORDERS].count()))
             record_outcomes(self.warehouse, outcomes[-1:])
             self.warehouse.compact()

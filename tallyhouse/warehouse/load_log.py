@@ -64,8 +64,9 @@ def record_outcomes(warehouse: Warehouse, outcomes: Sequence[BatchOutcome]) -> N
     for ended in outcomes:
         level = logging.INFO if ended.outcome == LOADED else logging.WARNING
         log.log(level, "batch %s: %s (%s)", ended.batch_date, ended.outcome, ended.cause or "ok")
-    rows = small_frame(warehouse.spark, outcomes, LOAD_LOG.schema).coalesce(1)
-    warehouse[LOAD_LOG].upsert(rows, check_key=False)
+    if outcomes:
+        rows = small_frame(warehouse.spark, outcomes, LOAD_LOG.schema)
+        warehouse[LOAD_LOG].upsert(rows, check_key=False)
 
 
 def pending_batches(landing: LandingArea, warehouse: Warehouse) -> list[date]:

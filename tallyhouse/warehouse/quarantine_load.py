@@ -3,34 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, MapType, StringType
 
 from tallyhouse.errors import MissingColumnsError
-from tallyhouse.operators.constraints import first_sent
-from tallyhouse.operators.skew import HotKeys
 from tallyhouse.plans.batches import Batches
 from tallyhouse.plans.current import since_always
-from tallyhouse.plans.records import record_faults, typed_fields
-from tallyhouse.schemas import (
-    DIM_CUSTOMER,
-    FEEDS,
-    FINAL_ORDERS,
-    ITEMS,
-    ORDER_KEY,
-    ORDERS,
-    Feed,
-    TableSpec,
-)
+from tallyhouse.schemas import CUSTOMERS, DIM_CUSTOMER, FEEDS, FINAL_ORDERS, ITEMS, ORDERS, Feed
 from tallyhouse.session import concurrently
 from tallyhouse.sources.landing import LandingArea
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.warehouse.batch_load import BatchLoad, refresh_mart
 from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.load_log import (
@@ -41,166 +28,121 @@ from tallyhouse.warehouse.load_log import (
     pending_batches,
     record_outcomes,
 )
-
-log = logging.getLogger(__name__)
-
-QUARANTINE = TableSpec(
-    "quarantine",
-    {
-        "batch_date": DateType(),
-        "file_name": StringType(),
-        "reason": StringType(),
-        "faults": StringType(),
-        "raw_fields": MapType(StringType(), StringType()),
-    },
+from tallyhouse.warehouse.screening import (
+    QUARANTINE,
+    Screened,
+    quarantine_rows,
+    screen_customer_references,
+    screen_records,
 )
 
+log = logging.getLogger(__name__)
 
-class Screened(NamedTuple):
-    """Typed records that may be loaded, and quarantine rows for the others."""
-
-    kept: DataFrame
-    set_aside: DataFrame
-
-
-def parse_records(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Typed records that keep their ``raw`` fields and say what ``faults`` these have."""
-    return raw.select(
-        "batch_date",
-        *typed_fields(feed),
-        record_faults(feed).alias("faults"),
-        F.array(*feed.forms).alias("raw"),
-    )
-
-
-def quarantine_rows(records: DataFrame, feed: Feed, reason: str) -> DataFrame:
-    """Parsed records as rows of the quarantine table."""
-    return records.select(
-        "batch_date",
-        F.lit(feed.file_name).alias("file_name"),
-        F.lit(reason).alias("reason"),
-        "faults",
-        F.map_from_arrays(F.lit(list(feed.forms)), "raw").alias("raw_fields"),
-    )
-
-
-def screen_records(raw: DataFrame, feed: Feed) -> Screened:
-    """Set aside ill-formed records, count copies once, and set aside keys that still conflict."""
-    parsed = materialize(parse_records(raw, feed))
-    sound = parsed.where("faults = ''")
-    key = ["batch_date", *feed.key]
-    values = F.struct(*(name for name in feed.forms if name not in feed.key))
-    per_key = materialize(
-        sound.groupBy(*key)
-        .agg(F.min(values).alias("low"), F.max(values).alias("high"), F.min("raw").alias("raw"))
-        .selectExpr(*key, "low.*", "'' AS faults", "raw", "low <> high AS conflicting")
-    )
-    conflicts = sound.join(per_key.where("conflicting").select(*key), key, "left_semi")
-    return Screened(
-        per_key.where("NOT conflicting").drop("conflicting"),
-        quarantine_rows(parsed.where("faults <> ''"), feed, "ill_formed").union(
-            quarantine_rows(conflicts, feed, "conflicting_key")
-        ),
-    )
-
-
-def screen_customer_references(orders: Screened, known_customers: DataFrame) -> Screened:
-    """Also set aside the orders whose customer had not come by their batch."""
-    arrivals = first_sent(known_customers, "customer_id")
-    hot_customers = HotKeys.find(orders.kept, "customer_id")
-    placed = materialize(
-        hot_customers.join(orders.kept, arrivals, "left", spread_by=ORDER_KEY).selectExpr(
-            *orders.kept.columns, "coalesce(first_batch <= batch_date, false) AS has_customer"
-        )
-    )
-    unknown = quarantine_rows(placed.where("NOT has_customer"), ORDERS, "unknown_customer")
-    return Screened(placed.where("has_customer"), orders.set_aside.union(unknown))
+RawBatch = Mapping[Feed, DataFrame]
 
 
-def load_with_quarantine(
-    landing: LandingArea,
-    warehouse: Warehouse,
-    gated: bool = False,
-    batch_dates: Sequence[date] | None = None,
-) -> list[BatchOutcome]:
-    """Load the given or all pending batches. Only a missing file or column keeps a batch out.
+class QuarantineLoad:
+    """Loads landed batches, of which only a missing file or column keeps one out.
 
-    As no record can fail a batch, the whole backlog is screened and loaded in one pass, and the
-    mart is refreshed and checked once.
+    As no record can fail a batch, the whole backlog is screened and loaded in one pass. The mart
+    is refreshed, checked and counted once, and a failed check is logged on the newest batch. A
+    load that was stopped is simply started again.
     """
-    warehouse.create_tables()
-    if batch_dates is None:
-        batch_dates = pending_batches(landing, warehouse)
-    outcomes, files = [], {}
-    for day in batch_dates:
-        if missing := landing.missing_files(day):
-            outcomes.append(BatchOutcome.skipped(day, missing))
-            continue
+
+    def __init__(self, landing: LandingArea, warehouse: Warehouse, gated: bool = False):
+        self.spark = warehouse.spark
+        self.landing = landing
+        self.warehouse = warehouse
+        self.gated = gated
+
+    def run(self, batch_dates: Sequence[date] | None = None) -> list[BatchOutcome]:
+        """Load the given batches, or else all that are pending."""
+        self.warehouse.create_tables()
+        if batch_dates is None:
+            batch_dates = pending_batches(self.landing, self.warehouse)
+        opened = concurrently(self.spark, *(partial(self._open, day) for day in batch_dates))
+        outcomes = [result for result in opened if isinstance(result, BatchOutcome)]
+        backlog = {day: raw for day, raw in zip(batch_dates, opened) if isinstance(raw, Mapping)}
+        if backlog:
+            with scratch_scope():
+                outcomes += self._load(backlog)
+
+        mart_rows = self.warehouse[FINAL_ORDERS].count()
+        outcomes = sorted(outcome._replace(mart_rows=mart_rows) for outcome in outcomes)
+        record_outcomes(self.warehouse, outcomes)
+        self.warehouse.compact()
+        return outcomes
+
+    def _open(self, day: date) -> RawBatch | BatchOutcome:
+        """A batch's raw records, or the outcome that says why it has none."""
+        if missing := self.landing.missing_files(day):
+            return BatchOutcome.skipped(day, missing)
         try:
-            files[day] = concurrently(landing.spark, *(partial(landing.read, day, f) for f in FEEDS))
+            return {feed: self.landing.read(day, feed) for feed in FEEDS}
         except MissingColumnsError as refusal:
-            outcomes.append(BatchOutcome(day, BAD_INPUT, str(refusal)))
-    if files:
-        outcomes += _load_files(warehouse, files, gated)
-    mart_rows = warehouse[FINAL_ORDERS].count()
-    outcomes = sorted(outcome._replace(mart_rows=mart_rows) for outcome in outcomes)
-    record_outcomes(warehouse, outcomes)
-    warehouse.compact()
-    return outcomes
-
-
-def _load_files(
-    warehouse: Warehouse, files: Mapping[date, Sequence[DataFrame]], gated: bool
-) -> list[BatchOutcome]:
-    spark, newest = warehouse.spark, max(files)
-    run = f"{min(files)}..{newest}"
-
-    def screen(at: int) -> Screened:
-        dated = (raw[at].withColumn("batch_date", F.lit(day)) for day, raw in files.items())
-        return screen_records(reduce(DataFrame.union, dated), FEEDS[at])
-
-    customers, orders, items = concurrently(spark, *(partial(screen, at) for at in range(3)))
-    known_customers = since_always(warehouse[DIM_CUSTOMER].keys(before=run)).union(
-        customers.kept.select("customer_id", "batch_date")
-    )
-    orders = screen_customer_references(orders, known_customers)
-    kept = (customers.kept, orders.kept, items.kept)
-    load = BatchLoad(warehouse, Batches.of(*kept), run)
-
-    def stage(feed: Feed, rows: DataFrame) -> int:
-        last_file = rows.where(F.col("batch_date") == newest)
-        return warehouse[feed.staging].replace(last_file, newest.isoformat())
-
-    def quarantine() -> DataFrame:
+            return BatchOutcome(day, BAD_INPUT, str(refusal))
+
+    def _load(self, backlog: Mapping[date, RawBatch]) -> list[BatchOutcome]:
+        # Named by its first batch, a restarted run keeps its name even if more have landed since.
+        run, newest = f"from {min(backlog)}", max(backlog)
+        screened = self._screen(backlog, run)
+        kept = Batches(lambda feed: screened[feed].kept)
+        load = BatchLoad(self.warehouse, kept, run, check_customers=False)
+
+        orphans, *_ = concurrently(
+            self.spark,
+            partial(self._quarantine, screened, load),
+            load.load_customers_and_orders,
+            *(partial(self._stage, feed, kept, newest) for feed in FEEDS),
+        )
+        counted = {feed.name: kept.rows_of(feed) for feed in FEEDS} | {"orphans": orphans}
+        report, rows, _ = concurrently(
+            self.spark,
+            partial(refresh_mart, self.warehouse, newest.isoformat(), self.gated),
+            partial(_rows_per_batch, counted),
+            load.load_items,
+        )
+        log.info("mart checks, violations by rule: %s", report.violations)
+
+        def outcome(day: date) -> BatchOutcome:
+            failure = report.first_failure if day == newest else None
+            return BatchOutcome(
+                day,
+                QUALITY_FAILED if failure else LOADED,
+                cause=failure,
+                customers_written=rows[day, CUSTOMERS.name],
+                orders_written=rows[day, ORDERS.name],
+                items_written=rows[day, ITEMS.name] - rows[day, "orphans"],
+                orphan_items=rows[day, "orphans"],
+            )
+
+        return [outcome(day) for day in backlog]
+
+    def _screen(self, backlog: Mapping[date, RawBatch], run: str) -> dict[Feed, Screened]:
+        def screen(feed: Feed) -> Screened:
+            dated = (raw[feed].withColumn("batch_date", F.lit(day)) for day, raw in backlog.items())
+            return screen_records(reduce(DataFrame.union, dated), feed)
+
+        screened = dict(zip(FEEDS, concurrently(self.spark, *(partial(screen, f) for f in FEEDS))))
+        known_customers = since_always(self.warehouse[DIM_CUSTOMER].keys(before=run)).union(
+            screened[CUSTOMERS].kept.select("customer_id", "batch_date")
+        )
+        return screened | {ORDERS: screen_customer_references(screened[ORDERS], known_customers)}
+
+    def _stage(self, feed: Feed, kept: Batches, day: date) -> None:
+        rows = kept.rows_of(feed).where(F.col("batch_date") == day)
+        self.warehouse[feed.staging].replace(rows, day.isoformat())
+
+    def _quarantine(self, screened: Mapping[Feed, Screened], load: BatchLoad) -> DataFrame:
+        """Store all that was set aside, and return the orphan items among it."""
         orphans = materialize(load.placed_items().where("is_orphan"))
-        set_aside = [screened.set_aside for screened in (customers, orders, items)]
+        set_aside = [records.set_aside for records in screened.values()]
         set_aside.append(quarantine_rows(orphans, ITEMS, "unknown_order"))
-        warehouse[QUARANTINE].append(reduce(DataFrame.union, set_aside), run)
+        self.warehouse[QUARANTINE].append(reduce(DataFrame.union, set_aside), load.run)
         return orphans
 
-    staging = (partial(stage, feed, rows) for feed, rows in zip(FEEDS, kept))
-    orphans, *_ = concurrently(spark, quarantine, load.load_customers_and_orders, *staging)
-    _, report, counts = concurrently(
-        spark,
-        load.load_items,
-        partial(refresh_mart, warehouse, newest.isoformat(), gated),
-        partial(_rows_per_batch, *kept, orphans),
-    )
-    log.info("mart checks, violations by rule: %s", dict(report.violations))
-
-    def outcome(day: date) -> BatchOutcome:
-        n_customers, n_orders, n_items, n_orphans = counts.get(day, (0, 0, 0, 0))
-        failure = report.first_failure if day == newest else None
-        ended = QUALITY_FAILED if failure else LOADED
-        return BatchOutcome(
-            day, ended, failure, n_customers, n_orders, n_items - n_orphans, n_orphans
-        )
-
-    return [outcome(day) for day in files]
-
 
-def _rows_per_batch(*tables: DataFrame) -> dict[date, tuple[int, ...]]:
-    tagged = (rows.select("batch_date", F.lit(at).alias("at")) for at, rows in enumerate(tables))
-    counts = [F.expr(f"count_if(at = {at})") for at in range(len(tables))]
-    rows = reduce(DataFrame.union, tagged).groupBy("batch_date").agg(*counts).collect()
-    return {row[0]: tuple(row[1:]) for row in rows}
+def _rows_per_batch(tables: Mapping[str, DataFrame]) -> Counter[tuple[date, str]]:
+    named = (rows.select("batch_date", F.lit(name).alias("name")) for name, rows in tables.items())
+    counts = reduce(DataFrame.union, named).groupBy("batch_date", "name").count().collect()
+    return Counter({(day, name): count for day, name, count in counts})

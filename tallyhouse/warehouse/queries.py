@@ -10,7 +10,7 @@ import logging
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,7 +43,7 @@ from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.landing_load import LandingLoad, load_landing_area
 from tallyhouse.warehouse.load_log import LOAD_LOG
 from tallyhouse.warehouse.preflight import ACCEPTED, preflight
-from tallyhouse.warehouse.quarantine_load import load_with_quarantine
+from tallyhouse.warehouse.quarantine_load import QuarantineLoad
 from tallyhouse.warehouse.staging import check_files
 
 log = logging.getLogger(__name__)
@@ -108,7 +108,7 @@ def warehouse_load_restart(spark: SparkSession, archive: str) -> DataFrame:
 def warehouse_load_quarantine(spark: SparkSession, archive: str) -> DataFrame:
     """Load every landed batch, setting bad records aside, and return the order fact."""
     warehouse = Warehouse.temporary(spark)
-    load_with_quarantine(_restored_landing(spark, archive), warehouse)
+    QuarantineLoad(_restored_landing(spark, archive), warehouse).run()
     return warehouse[FACT_ORDER].read()
 
 
@@ -156,10 +156,11 @@ def create_warehouse_tables(spark: SparkSession, archive: str) -> DataFrame:
     warehouse, batches = Warehouse.temporary(spark), read_batches(spark, archive)
     warehouse.create_tables()
 
-    def stage_newest(feed: Feed, rows: DataFrame):
-        return lambda: warehouse[feed.staging].replace(rows.where(is_newest_batch(rows)))
+    def stage_newest(feed: Feed) -> None:
+        rows = batches.rows_of(feed)
+        warehouse[feed.staging].replace(rows.where(is_newest_batch(rows)))
 
-    concurrently(spark, *map(stage_newest, FEEDS, (batches.customers, batches.orders, batches.items)))
+    concurrently(spark, *(partial(stage_newest, feed) for feed in FEEDS))
     described = [
         (table.name, len(table.columns), ",".join(table.key), table.count())
         for table in Warehouse(spark, warehouse.uri).create_tables()

@@ -163,7 +163,8 @@ GROUP BY ALL
 STAGE_CUSTOMERS_SQL = f"""
 WITH {_LANDED}
 SELECT * EXCLUDE ok FROM typed_customers
-WHERE batch_date IN (SELECT batch_date FROM files WHERE table_name = 'stg_customers' AND NOT refused)
+WHERE batch_date IN (
+    SELECT batch_date FROM files WHERE table_name = 'stg_customers' AND NOT refused)
 """
 
 STAGE_ORDERS_SQL = f"""

@@ -61,21 +61,20 @@ class OneByOne:
     def __init__(self, archive: str, as_of: date):
         self.customers, self.orders, self.items = {}, {}, defaultdict(dict)
         self.used = set()
-        fetch = duck(archive).execute
-        events = [
-            (datetime.combine(row[-1], time.min), step, 0, apply, row[:-1])
-            for step, (table, apply) in enumerate(
-                [
-                    ("customer_batches", self.send_customer),
-                    ("order_batches", self.send_order),
-                    ("order_item_batches", self.send_item),
-                ]
-            )
-            for row in fetch(f"FROM {table}").fetchall()
-        ]
-        for step, table, apply in [(3, "removal_requests", self.remove), (4, "key_changes", self.change)]:
-            events += [(r[-1], step, r[0], apply, r[1:-1]) for r in fetch(f"FROM {table}").fetchall()]
-        for moment, _, _, apply, fields in sorted(events, key=lambda event: event[:3]):
+        handlers = {
+            "customer_batches": self.send_customer,
+            "order_batches": self.send_order,
+            "order_item_batches": self.send_item,
+            "removal_requests": self.remove,
+            "key_changes": self.change,
+        }
+        events = []
+        for step, (table, apply) in enumerate(handlers.items()):
+            for *fields, moment in duck(archive).execute(f"FROM {table}").fetchall():
+                if table.endswith("_batches"):
+                    moment = datetime.combine(moment, time.min)
+                events.append(((moment, step, fields[0]), apply, fields))
+        for (moment, *_), apply, fields in sorted(events, key=lambda event: event[0]):
             if moment.date() <= as_of:
                 apply(*fields)
 
@@ -92,10 +91,10 @@ class OneByOne:
         if order in self.orders:
             self.items[order][number] = (product, seller, price or 0)
 
-    def remove(self, entity, old):
+    def remove(self, number, entity, old):
         self.move(entity, old, None)
 
-    def change(self, entity, old, new):
+    def change(self, number, entity, old, new):
         if None not in (old, new) and old != new and (entity, new) not in self.used:
             self.used.add((entity, new))
             self.move(entity, old, new)
@@ -113,7 +112,11 @@ class OneByOne:
 
 @pytest.mark.parametrize(
     "which, as_of",
-    [("awkward_archive", date.max), ("awkward_archive", date(2024, 8, 1)), ("medium_archive", date.max)],
+    [
+        ("awkward_archive", date.max),
+        ("awkward_archive", date(2024, 8, 1)),
+        ("medium_archive", date.max),
+    ],
 )
 def test_a_replay_equals_applying_each_event_in_turn(spark, warehouse, request, which, as_of):
     archive = request.getfixturevalue(which)
@@ -127,7 +130,9 @@ def test_a_replay_equals_applying_each_event_in_turn(spark, warehouse, request,
         orders = rows_of(warehouse[spec].read().select("order_id", "customer_id", "order_status"))
         assert orders == in_order((key, *row) for key, row in expected.orders.items())
     assert rows_of(warehouse[FACT_ORDER_ITEM].read()) == in_order(
-        (order, number, *row) for order, rows in expected.items.items() for number, row in rows.items()
+        (order, number, *row)
+        for order, rows in expected.items.items()
+        for number, row in rows.items()
     )
 
 

@@ -19,7 +19,8 @@ def exact(archive: str, statement: str) -> list[tuple]:
 
 
 def test_active_customers(spark, archive):
-    estimated = {row[:2]: row[2:] for row in queries.approx_active_customers(spark, archive).collect()}
+    rows = queries.approx_active_customers(spark, archive).collect()
+    estimated = {row[:2]: row[2:] for row in rows}
     starts = {g: f"date_trunc('{g}', order_date)::DATE" for g in ("day", "month", "year")}
     for grain, start in {**starts, "all": "NULL::DATE"}.items():
         counts = f"SELECT {start}, count(*), count(DISTINCT customer_id) FROM purchases GROUP BY 1"
@@ -49,7 +50,8 @@ def test_best_sellers(spark, archive):
     estimated = {row[:2]: row[2:] for row in queries.approx_best_sellers(spark, archive).collect()}
     [(n,)] = exact(archive, "SELECT count(*) FROM cur_items")
     for entity in ("product", "seller"):
-        for name, units in exact(archive, f"SELECT {entity}_id, count(*) FROM cur_items GROUP BY 1"):
+        counts = f"SELECT {entity}_id, count(*) FROM cur_items GROUP BY 1"
+        for name, units in exact(archive, counts):
             either_way = (entity, name) in estimated and units >= 0.004 * n
             if name and (units >= 0.005 * n or either_way):
                 assert estimated.pop((entity, name)) == (pytest.approx(units, abs=0.001 * n), n)

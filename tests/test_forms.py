@@ -12,6 +12,8 @@ from hypothesis import strategies as st
 from tallyhouse.functions.forms import INTEGER, MONEY, OPTIONAL_TIME, TIME, ZIP, Text
 from tests.support import frame, settings
 
+NEARLY_A_TIME = r"[012][059]0[04]-[01][0-3]-[0-3][019] [02][0-4]:[056]0:[056]9"
+
 few_large_examples = search_settings(max_examples=8, deadline=None, derandomize=True, database=None)
 
 
@@ -84,13 +86,7 @@ def test_money_agrees_with_decimal_arithmetic(spark, texts):
 
 
 @few_large_examples
-@given(
-    st.lists(
-        st.from_regex(r"[012][059]0[04]-[01][0-3]-[0-3][019] [02][0-4]:[056]0:[056]9", fullmatch=True),
-        min_size=50,
-        max_size=80,
-    )
-)
+@given(st.lists(st.from_regex(NEARLY_A_TIME, fullmatch=True), min_size=50, max_size=80))
 def test_times_agree_with_the_calendar(spark, texts):
     def expected(text: str):
         try:

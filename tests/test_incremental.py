@@ -54,8 +54,9 @@ def test_parked_items_reach_the_fact_but_never_over_a_newer_row(spark, warehouse
         load_items_with_retry(warehouse, batches, run)
     every_sold_item = f"WITH {CURRENT_STATE_CTES} SELECT {ITEM_COLUMNS} FROM sold_items"
     assert_matches_sql(warehouse[FACT_ORDER_ITEM].read(), every_sold_item, awkward_archive)
+    parked = warehouse[PARKED_ITEMS].read()
     assert_matches_sql(
-        warehouse[PARKED_ITEMS].read().select(*ITEM_KEY, "parked_on", "released_on", "price", "state"),
+        parked.select(*ITEM_KEY, "parked_on", "released_on", "price", "state"),
         f"SELECT * EXCLUDE days_parked FROM ({sql.ORPHAN_ITEM_RETRY_SQL})",
         awkward_archive,
     )

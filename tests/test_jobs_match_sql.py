@@ -1,4 +1,4 @@
-"""Every job whose result can be stated in SQL returns just that, on ordinary and on awkward data."""
+"""Every job whose result can be stated in SQL returns just that, on ordinary and awkward data."""
 
 from importlib import import_module
 

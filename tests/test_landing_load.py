@@ -21,7 +21,8 @@ from tallyhouse.sources.landing import LandingArea
 from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.landing_load import LandingLoad, load_landing_area
 from tallyhouse.warehouse.load_log import BatchOutcome
-from tallyhouse.warehouse.quarantine_load import QUARANTINE, load_with_quarantine
+from tallyhouse.warehouse.quarantine_load import QuarantineLoad
+from tallyhouse.warehouse.screening import QUARANTINE
 from tests.support import Stopped, rows_of, stop_after_write, typed_rows
 
 MARCH, APRIL = date(2024, 3, 31), date(2024, 4, 30)
@@ -252,12 +253,12 @@ def test_quarantine_keeps_each_bad_record_with_its_reason(spark, land, landing,
         ITEM_FILE: "o2,2,p1,s1,2024-03-03,free,1\n",
     }
     land(MARCH, {name: text + extra[name] for name, text in FIRST_BATCH.items()})
-    land(APRIL, SECOND_BATCH)
+    crashing = Warehouse(spark, warehouse.uri, stop_after_write(FACT_ORDER.name))
     with pytest.raises(Stopped):
-        crashing = Warehouse(spark, warehouse.uri, stop_after_write(FACT_ORDER.name))
-        load_with_quarantine(landing, crashing)
+        QuarantineLoad(landing, crashing).run()
 
-    outcomes = load_with_quarantine(landing, warehouse)
+    land(APRIL, SECOND_BATCH)
+    outcomes = QuarantineLoad(landing, warehouse).run()
     assert [outcome[1:7] for outcome in outcomes] == [
         ("loaded", None, 3, 3, 3, 1),
         ("loaded", None, 1, 2, 3, 0),
@@ -272,7 +273,7 @@ def test_quarantine_keeps_each_bad_record_with_its_reason(spark, land, landing,
         (MARCH, "unknown_customer", "", "o5"),
         (MARCH, "unknown_order", "", "99.00"),
     ]
-    assert load_with_quarantine(landing, warehouse) == []
+    assert QuarantineLoad(landing, warehouse).run() == []
 
 
 @pytest.mark.parametrize("quoted_line_breaks", [True, False])
@@ -301,7 +302,7 @@ def test_a_mistyped_landing_area_is_an_error(landing, warehouse):
         LandingLoad(landing, warehouse).run()
 
 
-def test_the_command_line_loads_checks_and_queries(spark, land, landing, warehouse, tmp_path, capsys):
+def test_the_commands_load_check_and_query(spark, land, landing, warehouse, tmp_path, capsys):
     land(MARCH, edited(ITEM_FILE, "7.00", "-7.00"))
     where = ["--warehouse", warehouse.uri]
     assert main(["check", *where]) == 1

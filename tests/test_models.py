@@ -33,7 +33,9 @@ def error_against_median(actual: pd.Series, predicted: pd.Series) -> float:
 
 
 @pytest.mark.parametrize("name", jobs_of("models"))
-def test_odd_rows_give_finite_scores_and_no_rows_give_none(spark, awkward_archive, empty_archive, name):
+def test_odd_rows_give_finite_scores_and_no_rows_give_none(
+    spark, awkward_archive, empty_archive, name
+):
     job = jobs_of("models")[name]
     result = job(spark, awkward_archive)
     scores = result.select([c for c, kind in result.dtypes if kind == "double" or c == "segment"])
@@ -67,7 +69,8 @@ def test_repeat_purchases(spark, medium_archive):
 
     scored = result.toPandas()
     assert area_under_roc(scored.bought_again, scored.probability) >= 0.75
-    assert ((scored.probability - scored.bought_again) ** 2).mean() < scored.bought_again.var(ddof=0)
+    squared_error = ((scored.probability - scored.bought_again) ** 2).mean()
+    assert squared_error < scored.bought_again.var(ddof=0)
 
     known = read_batches(spark, medium_archive).through(SALES_CUTOFF)
     blind = repeat_purchase_scores(known, SALES_CUTOFF)
@@ -148,7 +151,8 @@ def test_forecast(spark, data_dir):
     facts = f"""
         WITH {CURRENT_STATE_CTES}
         SELECT customer_state, order_date, count(order_id) AS actual_orders
-        FROM (SELECT DISTINCT customer_state, DATE '2024-10-01' + unnest(range(28))::INT AS order_date
+        FROM (SELECT DISTINCT customer_state,
+                     DATE '2024-10-01' + unnest(range(28))::INT AS order_date
               FROM customer_batches WHERE batch_date <= '2024-10-01' AND customer_state IS NOT NULL)
         LEFT JOIN (FROM cur_orders JOIN cur_customers USING (customer_id))
              USING (customer_state, order_date)

@@ -30,7 +30,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     lookup = frame(spark, "key string, label int", [("hot", 1), ("k1", 2), (None, 3), ("none", 4)])
-    salted = HotKeys("key", {"hot": 9, None: 4, "k1": 2}).join(skewed, lookup, how, spread_by=["id"])
+    hot = HotKeys("key", {"hot": 9, None: 4, "k1": 2})
+    salted = hot.join(skewed, lookup, how, spread_by=["id"])
     assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
 
 

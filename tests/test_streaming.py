@@ -12,7 +12,7 @@ from tallyhouse.sources.landing import LandingArea
 from tallyhouse.streaming import joins, orders, sessions, sql, tallies
 from tallyhouse.streaming.runner import Inbox, start_stream
 from tallyhouse.warehouse.catalog import Warehouse
-from tallyhouse.warehouse.quarantine_load import QUARANTINE
+from tallyhouse.warehouse.screening import QUARANTINE
 from tests.awkward import ILL_FORMED
 from tests.support import assert_matches_sql, stop_after_write
 

@@ -18,7 +18,8 @@ NAMES = list(CUSTOMERS.forms)
 
 def made_up_file(dice: random.Random) -> str:
     header = dice.sample(NAMES, dice.choice([4, 5, 5, 5]))
-    header += dice.choices(["", "note", "Customer_ID", " customer_city", *NAMES], k=dice.randint(0, 2))
+    extras = ["", "note", "Customer_ID", " customer_city", *NAMES]
+    header += dice.choices(extras, k=dice.randint(0, 2))
     values = ["", " ", "NULL", "a,b", '"', '""', "x\ny", "x\r\n\r\ny", "\\", "🏠", "\ufeff", "\t"]
     text = io.StringIO()
     ending = dice.choice(["\n", "\r\n"])
