@@ -38,6 +38,7 @@ class Relation:
         removed = (
             self._addressed(requests)
             .selectExpr(f"entity_id AS {self.column}")
+            .distinct()
             .intersect(warehouse[self.parent].keys(before=run))
         )
         follow = children.without if self.delete_cascades else children.detached_from

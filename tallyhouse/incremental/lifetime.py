@@ -33,7 +33,8 @@ def refresh_lifetime_metrics(warehouse: Warehouse, batches: Batches, run: str) -
     former_rows = facts.read(before=run).join(batches.orders, "order_id", "left_semi")
     buyers = batches.orders.select("customer_id").union(former_rows.select("customer_id"))
     touched = (
-        buyers.intersect(lifetime.keys(before=run))
+        buyers.distinct()
+        .intersect(lifetime.keys(before=run))
         .union(batches.customers.select("customer_id"))
         .distinct()
     )

@@ -73,35 +73,47 @@ class Baskets:
         in their last item. Unlike an FP-tree, every step can spill to disk.
         """
         frequent, measured = materialize_measured(
-            self.members.groupBy("item").count().where(f"count >= {min_baskets}")
+            self.frequent_pairs(min_baskets).selectExpr(
+                "array(item_a) AS prefix", "item_b AS item", "baskets"
+            )
+        )
+        levels, held = [frequent], self._held_pairs(frequent)
+        # A frequent set of n items has n frequent subsets that are one smaller.
+        while measured["row_count"] >= len(levels) + 2:
+            choices = frequent.groupBy("prefix").agg(F.expr("count(1) AS choices"))
+            extensible = frequent.join(choices.where("choices > 1"), "prefix")
+            held = materialize(_grow(held.join(extensible, ["prefix", "item"])))
+            frequent, measured = materialize_measured(
+                held.groupBy("prefix", "item")
+                .agg(F.expr("count(1) AS baskets"))
+                .where(f"baskets >= {min_baskets}")
+            )
+            levels.append(frequent)
+        sets = reduce(DataFrame.union, levels)
+        return sets.selectExpr("array_append(prefix, item) AS items", "baskets")
+
+    def _held_pairs(self, frequent_pairs: DataFrame) -> DataFrame:
+        """Each basket's pairs of those items that could be in a frequent set of three."""
+        linked, measured = materialize_measured(
+            frequent_pairs.selectExpr("explode(array_append(prefix, item)) AS item")
+            .groupBy("item")
+            .count()
+            .where("count > 1")
         )
-        held = (
-            self.members.join(frequent, "item")
-            .join(self.sizes.where("size > 1"), "basket")
+        return _grow(
+            self.members.join(linked, "item")
+            .join(self.sizes.where("size > 2"), "basket")
             .withColumn("prefix", F.expr("CAST(array() AS ARRAY<STRING>)"))
             .withColumn("choices", F.lit(measured["row_count"]))
         )
-        found: list[DataFrame] = []
-        while True:
-            # A basket cannot extend a prefix in more ways than there are frequent choices.
-            held = held.withColumn("size", F.least("size", "choices"))
-            grown = materialize(
-                _pairs_within(held, ["basket", "prefix"]).selectExpr(
-                    "basket", "size", "array_append(prefix, item_a) AS prefix", "item_b AS item"
-                )
-            )
-            frequent, measured = materialize_measured(
-                grown.groupBy("prefix", "item").count().where(f"count >= {min_baskets}")
-            )
-            found.append(
-                frequent.selectExpr("array_append(prefix, item) AS items", "count AS baskets")
-            )
-            # A set one larger would have that many frequent subsets of this size.
-            if measured["row_count"] < len(found) + 2:
-                return reduce(DataFrame.union, found)
-            choices = frequent.groupBy("prefix").agg(F.expr("count(1) AS choices"))
-            extensible = frequent.join(choices.where("choices > 1"), "prefix")
-            held = grown.join(extensible, ["prefix", "item"])
+
+
+def _grow(held: DataFrame) -> DataFrame:
+    """Join in twos each basket's sets of one ``prefix``, which number ``choices`` at most."""
+    bounded = held.withColumn("size", F.least("size", "choices"))
+    return _pairs_within(bounded, ["basket", "prefix"]).selectExpr(
+        "basket", "size", "array_append(prefix, item_a) AS prefix", "item_b AS item"
+    )
 
 
 def _pairs_within(members: DataFrame, group: Sequence[str]) -> DataFrame:

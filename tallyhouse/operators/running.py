@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.session import small_frame
 from tallyhouse.sources.scratch import materialize
 
 
@@ -25,46 +27,51 @@ def with_preceding(
     A plain window would sort a whole group in one task. Here the rows are cut into ranges of
     equal size, the window runs within each range, and what earlier ranges hold is added on.
     """
-    maxima = maxima or {}
-    measures = {**sums, **maxima}
-
-    def folded(name: str, value: Column | str) -> Column:
-        return F.sum(value) if name in sums else F.max(value)
-
-    def preceding(groups: Sequence[str], order: Sequence[Column | str]):
-        window = Window.partitionBy(*groups).orderBy(*order)
-        return window.rowsBetween(Window.unboundedPreceding, -1)
+    measures = {name: F.sum(value) for name, value in sums.items()}
+    measures |= {name: F.max(value) for name, value in (maxima or {}).items()}
 
     # Range boundaries come from a sample, so the assignment is stored before it is used twice.
-    ranged = materialize(
-        rows.repartitionByRange(*partition_by, *order_by).withColumn(
-            "_range", F.spark_partition_id()
-        )
-    ).withColumn("_group", F.struct(F.lit(0), *partition_by))
-    piece = ["_group", "_range"]
+    in_ranges = rows.repartitionByRange(*partition_by, *order_by)
+    ranged = materialize(in_ranges.withColumn("_range", F.spark_partition_id()))
 
-    # Only a range's first group can have begun earlier: at most one carry per range.
-    carries = (
-        ranged.groupBy(*piece)
-        .agg(*(folded(name, value).alias(name) for name, value in measures.items()))
-        .select(
-            *piece,
-            F.max("_range").over(preceding(["_group"], ["_range"])).alias("_earlier_range"),
-            *(
-                folded(name, name).over(preceding(["_group"], ["_range"])).alias(f"_carry_{name}")
-                for name in measures
-            ),
-        )
-        .where("_earlier_range IS NOT NULL")
+    # Only a range's last group can go on in the next, so one row per range is collected and sent.
+    last_groups = (
+        ranged.groupBy("_range", *partition_by)
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .groupBy("_range")
+        .agg(F.max(F.struct(*partition_by, *measures)).alias("last"))
+        .select("_range", "last.*")
     )
+    ends = sorted(last_groups.collect(), key=lambda end: end["_range"])
+    carries = small_frame(rows.sparkSession, _carries(ends, partition_by, sums), last_groups.schema)
+
+    piece = F.struct("_range", *partition_by)
+    earlier = Window.partitionBy("_range", *partition_by).orderBy(*order_by)
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
 
     def overall(name: str) -> Column:
-        within = folded(name, measures[name]).over(preceding(piece, order_by))
-        carried = F.col(f"_carry_{name}")
+        within, carried = measures[name].over(earlier), F.col("_carry")[name]
         if name in sums:
             return F.coalesce(within, F.lit(0)) + F.coalesce(carried, F.lit(0))
         return F.greatest(within, carried)
 
-    return ranged.join(F.broadcast(carries), piece, "left").select(
-        *rows.columns, *(overall(name).alias(name) for name in measures)
+    carries = carries.select(piece.alias("_piece"), F.struct(*measures).alias("_carry"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        ranged.repartitionById(tasks, "_range")
+        .join(F.broadcast(carries), piece == F.col("_piece"), "left")
+        .select(*rows.columns, *(overall(name).alias(name) for name in measures))
     )
+
+
+def _carries(ends: Sequence[Row], group: Sequence[str], summed: Collection[str]) -> Iterator[tuple]:
+    """For each range, the group that the range before it ends with and that group's totals."""
+    before: dict = {}
+    for end, following in pairwise(ends):
+        carry = end.asDict() | {"_range": following["_range"]}
+        if before and all(before[name] == carry[name] for name in group):
+            for name in carry.keys() - {"_range", *group}:
+                known = [value for value in (before[name], carry[name]) if value is not None]
+                carry[name] = (sum if name in summed else max)(known) if known else None
+        yield tuple(carry.values())
+        before = carry

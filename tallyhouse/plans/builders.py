@@ -2,7 +2,8 @@
 
 Revenue is the sum of item prices. Freight is not revenue, and orders of every status count.
 An order row is valued by the items sent in its own batch. The builders give one row per key and
-batch, and keep ``batch_date``; which of those rows is stored is the loader's business.
+batch, and keep ``batch_date``; which of those rows is stored is the loader's business. Sums stay
+wide until they are stored, so that a report does not fail on a total that a table cannot hold.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import PRICE, TOTAL, or_zero
+from tallyhouse.functions.money import GRAND_TOTAL, PRICE, or_zero
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.schemas import FINAL_ORDERS, ITEM_KEY, ORDER_KEY
 
@@ -41,7 +42,7 @@ def order_facts(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 def with_item_totals(orders: DataFrame, totals: DataFrame) -> DataFrame:
     """The same as ``order_facts``, from item totals that are already at hand."""
-    subtotal = or_zero("items_subtotal", TOTAL)
+    subtotal = or_zero("items_subtotal", GRAND_TOTAL)
     return (
         with_order_days(orders)
         .join(totals, ORDER_IN_BATCH, "left")
@@ -80,7 +81,7 @@ def customer_dimension(customers: DataFrame, facts: DataFrame) -> DataFrame:
         "first_order_date",
         "last_order_date",
         or_zero("total_orders", "int").alias("total_orders"),
-        or_zero("total_revenue", TOTAL).alias("total_revenue"),
+        or_zero("total_revenue", GRAND_TOTAL).alias("total_revenue"),
         "batch_date",
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import GRAND_TOTAL, or_zero, total_of
+from tallyhouse.functions.money import GRAND_TOTAL, TOTAL, or_zero, total_of
 from tallyhouse.functions.times import month_of
 from tallyhouse.operators.running import with_preceding
 from tallyhouse.plans.batches import Batches, newest_batch_date
@@ -148,6 +148,6 @@ def order_sequence(purchases: DataFrame) -> DataFrame:
         "customer_id",
         F.expr("earlier_orders + 1 AS order_number"),
         F.expr("datediff(order_date, previous_day) AS days_since_previous"),
-        "order_revenue",
+        F.col("order_revenue").cast(TOTAL),
         F.expr("earlier_revenue + order_revenue").cast(GRAND_TOTAL).alias("revenue_to_date"),
     )

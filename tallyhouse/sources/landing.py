@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -86,13 +87,11 @@ class LandingArea:
             multiLine=self.quoted_line_breaks,
             enforceSchema=not self.folder.is_folder(name),
         ).csv(self.folder.path(name))
-        header = records.columns
+        header = _header_names(records.columns)
         if not header:
             return records.selectExpr(*(f"'' AS {field}" for field in feed.forms))
 
-        # Spark tells repeated header names apart by appending their position.
-        position = {column.removesuffix(str(at)): at for at, column in enumerate(header)}
-        position.update({column: at for at, column in enumerate(header)})
+        position = {column: at for at, column in enumerate(header)}
         missing = [field for field in feed.forms if field not in position]
         if missing:
             raise MissingColumnsError(name, missing)
@@ -148,6 +147,13 @@ class LandingArea:
         self.restore({feed.file_name: records}, files)
 
 
+def _header_names(columns: Sequence[str]) -> list[str]:
+    """The names as the file has them. Spark appends its position to a name that is repeated."""
+    stems = [column.removesuffix(str(at)) for at, column in enumerate(columns)]
+    renamed = Counter(stem.lower() for stem, column in zip(stems, columns) if stem != column)
+    return [stem if renamed[stem.lower()] > 1 else column for stem, column in zip(stems, columns)]
+
+
 def required_file_status(listing: DataFrame) -> DataFrame:
     """For each batch in a file listing and each required file: is it there, and is the batch whole?
 

@@ -54,7 +54,8 @@ def write_measured(
     """Write rows as Parquet and return ``row_count`` and other aggregates, taken on the way."""
     observation = Observation()
     observed = rows.observe(observation, F.expr("count(1) AS row_count"), *measures)
-    observed.write.mode("append").partitionBy(*partition_by).parquet(path)
+    writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.mode("append").partitionBy(*partition_by).parquet(path)
     return observation.get
 
 

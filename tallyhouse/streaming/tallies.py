@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType, StringType
 
-from tallyhouse.functions.money import GRAND_TOTAL, TOTAL
+from tallyhouse.functions.money import GRAND_TOTAL
 from tallyhouse.plans.builders import order_facts
 from tallyhouse.schemas import ORDER_KEY, ORDERS, TableSpec
 from tallyhouse.streaming.runner import MicroBatch
@@ -23,9 +23,9 @@ ORDER_CONTRIBUTIONS = TableSpec(
         "order_id": StringType(),
         "batch_date": DateType(),
         "order_date": DateType(),
-        "order_revenue": TOTAL,
+        "order_revenue": GRAND_TOTAL,
         "former_date": DateType(),
-        "former_revenue": TOTAL,
+        "former_revenue": GRAND_TOTAL,
     },
     ORDER_KEY,
 )

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.warehouse.catalog import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import settings, write_archive
+from tests.support import AS_AT_SCALE, settings, write_archive
 
 # A zone with daylight saving, so that any dependence on one shows.
 TIME_ZONE = "America/New_York"
@@ -67,12 +67,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def at_scale(spark):
-    """Make small inputs take the paths of large ones: salted joins, shuffles, many ranges."""
-    large = {
-        "spark.tallyhouse.hotKeyRows": "3",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "3",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_AT_SCALE):
         yield

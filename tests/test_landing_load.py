@@ -189,6 +189,7 @@ def test_a_load_stopped_after_any_write_is_finished_by_a_restart(spark, land, la
     "feed, old, new, cause",
     [
         (ITEMS, "price", "cost", "missing columns price"),
+        (ITEMS, "price", "price5", "missing columns price"),
         (CUSTOMERS, "01037", "abc", "customer_zip_code_prefix: malformed"),
         (CUSTOMERS, "NULL", "null", "customer_zip_code_prefix: malformed"),
         (CUSTOMERS, "PE", "PERNAMBUCO!", "customer_state: too_long"),

@@ -45,7 +45,7 @@ def test_hot_keys_are_found_and_spread_over_tasks(spark, skewed):
 
 
 @pytest.mark.parametrize("groups", [["key"], []])
-def test_running_totals_equal_a_plain_window(skewed, groups):
+def test_running_totals_equal_a_plain_window(spark, skewed, groups):
     order, value = [F.desc("id")], F.col("value")
     earlier = Window.partitionBy(*groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     expected = skewed.select(
@@ -54,7 +54,9 @@ def test_running_totals_equal_a_plain_window(skewed, groups):
         F.coalesce(F.sum(value).over(earlier), F.lit(0)),
         F.max(value).over(earlier),
     )
-    actual = with_preceding(skewed, groups, order, {"n": F.lit(1), "sum": value}, {"max": value})
+    sums, maxima = {"n": F.lit(1), "sum": value}, {"max": value}
+    with settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        actual = with_preceding(skewed, groups, order, sums, maxima)
     assert rows_of(actual) == rows_of(expected)
 
 
