@@ -112,10 +112,12 @@ def _run(arguments: argparse.Namespace) -> int:
 
 def _jobs(arguments: argparse.Namespace) -> int:
     """List the jobs."""
+    lines = []
     for area in AREAS:
-        print(area)
+        lines.append(area)
         for name, job in jobs_of(area).items():
-            print(f"  {name:<32}{job.__doc__.splitlines()[0]}")
+            lines.append(f"  {name:<32}{job.__doc__.splitlines()[0]}")
+    sys.stdout.write("\n".join(lines) + "\n")
     return 0
 
 
@@ -123,5 +125,5 @@ def _deliver(result: DataFrame, output: str | None) -> int:
     if output:
         result.write.parquet(output)
     else:
-        result.show()
+        result.show(truncate=60)
     return 0

@@ -1,5 +1,5 @@
 """Jobs that bring stored tables up to date with new batches, writing only what changes.
 
-Each takes any number of batches newer than those it has seen, and a ``run`` name under which it
-is safe to repeat.
+Those that write to a warehouse take any number of batches newer than the ones it has seen, and a
+``run`` name under which they are safe to repeat.
 """

@@ -15,10 +15,16 @@ from pyspark.sql.types import StructType
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# A load runs the same few dozen plans for every batch, so their generated code is worth keeping.
+SESSION_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "tallyhouse") -> SparkSession:
     """The running session, or a new one. Master and sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

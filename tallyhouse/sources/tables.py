@@ -154,10 +154,10 @@ class Table:
         self.folder.make(_folder_name(number))
         return Draft(self, number)
 
-    def compact(self, keep: str | None = None, above: int = MAX_UPSERTS_PER_SNAPSHOT) -> None:
+    def compact(self, keep: str | None = None) -> None:
         """Fold the upserts into a snapshot once there are many, unless run ``keep`` is underway."""
-        versions = self._live(None)
-        if self.key and len(versions) > above + 1 and versions == self._live(keep):
+        upserts = self._live(None)[1:]
+        if self.key and len(upserts) > MAX_UPSERTS_PER_SNAPSHOT and upserts == self._live(keep)[1:]:
             self.replace(self.read())
 
     def last_version(self) -> Version | None:

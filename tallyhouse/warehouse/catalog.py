@@ -49,8 +49,10 @@ class Warehouse:
     def stored_tables(self) -> list[Table]:
         """All tables in the warehouse's folder, whichever job made them."""
         folder = Folder(self.spark, self.uri)
-        uris = map(folder.path, folder.names())
-        return [Table(self.spark, uri) for uri in uris if Table.exists(self.spark, uri)]
+        for name in folder.names():
+            if name not in self._tables and Table.exists(self.spark, folder.path(name)):
+                self._tables[name] = Table(self.spark, folder.path(name), self.on_write)
+        return list(self._tables.values())
 
     def register_views(self) -> None:
         """Make the stored tables, as they now stand, available to ``spark.sql`` by name."""
@@ -58,6 +60,6 @@ class Warehouse:
             table.read().createOrReplaceTempView(table.name)
 
     def compact(self, keep: str | None = None) -> None:
-        """Compact the tables in use that have gathered many upserts; see ``Table.compact``."""
-        for table in self._tables.values():
+        """Compact the tables that have gathered many upserts; see ``Table.compact``."""
+        for table in self.stored_tables():
             table.compact(keep)

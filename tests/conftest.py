@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.session import SESSION_SETTINGS
 from tallyhouse.warehouse.catalog import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import AS_AT_SCALE, settings, write_archive
@@ -23,8 +24,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", TIME_ZONE)
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", f"{java_options} -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")

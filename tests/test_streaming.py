@@ -25,8 +25,9 @@ def batches(spark, awkward_archive):
 
 
 @pytest.fixture
-def drain(spark, warehouse, tmp_path):
+def drain(spark, warehouse, tmp_path, monkeypatch):
     """Runs a stream until it is idle, if asked after a first try that crashes behind a write."""
+    monkeypatch.setattr("tallyhouse.sources.tables.MAX_UPSERTS_PER_SNAPSHOT", 0)
 
     def run(source, job, crash_after=None) -> None:
         checkpoint = str(tmp_path / "checkpoint")

@@ -88,12 +88,14 @@ def test_a_repeated_append_counts_once(warehouse, spec, rows):
     assert [row[0] for row in rows_of(events.read())] == ["first", "second", "third"]
 
 
-def test_compaction_keeps_the_rows_and_spares_a_run_underway(table, rows):
+def test_compaction_keeps_the_rows_and_spares_a_run_underway(warehouse, table, rows, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.tables.MAX_UPSERTS_PER_SNAPSHOT", 2)
+    reopened = Warehouse(warehouse.spark, warehouse.uri)
     for weight in (3.0, 4.0, 5.0):
         table.upsert(rows(("a", 2, weight)), run=str(weight))
-    table.compact(keep="5.0", above=2)
+    reopened.compact(keep="5.0")
     assert table.obsolete_folders() == []
-    table.compact(above=2)
+    reopened.compact()
     assert len(table.obsolete_folders()) == 4
     assert rows_of(table.written_rows()) == [("a", 1, 1.0), ("a", 2, 5.0)]
 
