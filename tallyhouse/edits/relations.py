@@ -5,22 +5,20 @@ Both tables are rewritten whole, so that the rows they now consist of hold no tr
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyhouse.operators.referential import Reference, judge_key_changes
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.schemas import DIM_CUSTOMER, FACT_ORDER, FACT_ORDER_ITEM, TableSpec
 from tallyhouse.session import concurrently
-from tallyhouse.sources.scratch import materialize_measured
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse.catalog import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class Relation:
@@ -45,17 +43,17 @@ class Relation:
         self._rewrite(warehouse, parents.without(removed), follow(removed), run)
 
     def rekey(self, warehouse: Warehouse, changes: DataFrame, run: str) -> DataFrame:
-        """Change parent ids in both tables, all at once. Returns the refused changes."""
+        """Change parent ids in both tables, all at once. Reports and returns the refusals."""
         parents, children = self._stored(warehouse, run)
-        judged, measured = materialize_measured(
-            judge_key_changes(self._addressed(changes), warehouse[self.parent].keys(before=run)),
-            F.expr("count(refusal) AS refused"),
+        judged = materialize(
+            judge_key_changes(self._addressed(changes), warehouse[self.parent].keys(before=run))
         )
         accepted = judged.where("refusal IS NULL")
         self._rewrite(warehouse, parents.rekeyed(accepted), children.rekeyed(accepted), run)
-        if measured["refused"]:
-            log.warning("%d %s id change(s) refused", measured["refused"], self.entity)
-        return judged.where("refusal IS NOT NULL")
+        refusals = TableSpec(
+            f"refused_{self.entity}_id_changes", dict.fromkeys(judged.columns, StringType())
+        )
+        return warehouse.report(refusals, judged.where("refusal IS NOT NULL"))
 
     def _addressed(self, edits: DataFrame) -> DataFrame:
         return edits.where(F.col("entity") == self.entity)

@@ -54,5 +54,5 @@ def changed_periods(history: DataFrame, customers: DataFrame) -> DataFrame:
 def merge_addresses(warehouse: Warehouse, customers: DataFrame, run: str) -> int:
     """Merge new customer rows into the stored history. Returns the number of periods written."""
     history = warehouse[ADDRESS_HISTORY]
-    periods = changed_periods(history.read(before=run), customers)
-    return history.upsert(periods, run, check_key=False)
+    stored = history.read_matching(customers, "customer_id", before=run)
+    return history.upsert(changed_periods(stored, customers), run, check_key=False)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql.types import DateType, LongType, StringType
 
 from tallyhouse.functions.money import GRAND_TOTAL
 from tallyhouse.plans.batches import Batches
 from tallyhouse.plans.builders import order_metrics
 from tallyhouse.plans.current import current_order_facts
-from tallyhouse.schemas import CUSTOMER_KEY, FACT_ORDER, ORDER_KEY, TableSpec
+from tallyhouse.schemas import CUSTOMER_KEY, FACT_ORDER, TableSpec
+from tallyhouse.session import concurrently
+from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse.catalog import Warehouse
 
 CUSTOMER_LIFETIME = TableSpec(
@@ -30,7 +34,7 @@ def refresh_lifetime_metrics(warehouse: Warehouse, batches: Batches, run: str) -
     Touched are the customers that are sent, that get an order, or that lose one to another.
     """
     facts, lifetime = warehouse[FACT_ORDER], warehouse[CUSTOMER_LIFETIME]
-    former_rows = facts.read(before=run).join(batches.orders, "order_id", "left_semi")
+    former_rows = facts.read_matching(batches.orders, "order_id", before=run)
     buyers = batches.orders.select("customer_id").union(former_rows.select("customer_id"))
     touched = (
         buyers.distinct()
@@ -38,10 +42,13 @@ def refresh_lifetime_metrics(warehouse: Warehouse, batches: Batches, run: str) -
         .union(batches.customers.select("customer_id"))
         .distinct()
     )
-    facts.upsert(current_order_facts(batches), run, check_key=False)
+    touched, _ = concurrently(
+        warehouse.spark,
+        partial(materialize, touched),
+        partial(facts.upsert, current_order_facts(batches), run, check_key=False),
+    )
 
-    hot_customers = facts.hot_keys("customer_id")
-    orders = hot_customers.join(facts.read(), touched, "left_semi", spread_by=ORDER_KEY)
+    orders = facts.read_matching(touched, "customer_id")
     metrics = orders.groupBy("customer_id").agg(*order_metrics())
     rows = touched.join(metrics, "customer_id", "left").fillna(0)
     return lifetime.upsert(rows, run, check_key=False)

@@ -37,23 +37,23 @@ def propagate_to_mart(
     customer's row has changed.
     """
     dimension, facts, mart = warehouse[DIM_CUSTOMER], warehouse[FACT_ORDER], warehouse[FINAL_ORDERS]
-    new_customers, new_orders = concurrently(
+    drafts = concurrently(
         warehouse.spark,
         partial(dimension.draft().write, customers),
         partial(facts.draft().write, orders),
     )
-    new_customers.publish(snapshot=False, run=run)
-    new_orders.publish(snapshot=False, run=run)
-
+    for draft in drafts:
+        draft.publish(snapshot=False, run=run)
     hot_customers = facts.hot_keys("customer_id")
-    old_orders = hot_customers.join(
-        facts.read(before=run), new_customers.read(), "left_semi", spread_by=ORDER_KEY
-    )
-    touched = upserted(old_orders, new_orders.read(), ORDER_KEY)
-    fresh = order_mart(touched, dimension.read(), hot_customers)
     if mart.is_empty(before=run):
-        mart.upsert(fresh, run, check_key=False)
+        mart.upsert(order_mart(facts.read(), dimension.read(), hot_customers), run, check_key=False)
         return mart.read().selectExpr("*", "'insert' AS change")
-    changes = materialize(changed_rows(fresh, mart.read(before=run), ORDER_KEY))
+
+    new_customers, new_orders = (draft.read() for draft in drafts)
+    old_orders = facts.read_matching(new_customers, "customer_id", before=run)
+    touched = materialize(upserted(old_orders, new_orders, ORDER_KEY))
+    fresh = order_mart(touched, dimension.read_matching(touched, "customer_id"), hot_customers)
+    stored = mart.read_matching(touched, "order_id", before=run)
+    changes = materialize(changed_rows(fresh, stored, ORDER_KEY))
     mart.upsert(changes, run, check_key=False)
     return changes

@@ -41,13 +41,13 @@ def align(rows: DataFrame, schema: StructType, target: str) -> DataFrame:
 
 
 def upserted(
-    stored: DataFrame, batch: DataFrame, key: Sequence[str], batch_keys: DataFrame | None = None
+    stored: DataFrame, batch: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
 ) -> DataFrame:
     """The batch's rows, and the stored rows whose key the batch does not have.
 
-    Pass ``batch_keys`` where the same keys can be had more cheaply than by computing the batch.
+    If the batch is a filtered one, ``replacing`` gives the keys that it had before.
     """
-    keys = (batch if batch_keys is None else batch_keys).select(*key)
+    keys = (batch if replacing is None else replacing).select(*key)
     return batch.unionByName(stored.join(keys, list(key), "left_anti")).select(*stored.columns)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable
 from functools import reduce
 
@@ -26,8 +25,6 @@ from tallyhouse.sources.uploads import (
 )
 from tallyhouse.warehouse.catalog import Warehouse
 
-log = logging.getLogger(__name__)
-
 
 def landing_file_check(spark: SparkSession, archive: str) -> DataFrame:
     """Which of its three required files each batch has, and whether it is ready to load."""
@@ -37,12 +34,10 @@ def landing_file_check(spark: SparkSession, archive: str) -> DataFrame:
 def read_csv_by_header(spark: SparkSession, archive: str) -> DataFrame:
     """The records of all uploaded customer lists, each bound by its own header.
 
-    Files that lack a column give no records; they are listed in a table that the log names.
+    Files that lack a column give no records, and are reported.
     """
     files, names = read_table(spark, archive, "customer_csv_files"), list(CUSTOMERS.forms)
-    report = Warehouse.temporary(spark)[REFUSED_UPLOADS]
-    if refused := report.replace(refused_files(files, names)):
-        log.warning("%d upload(s) lack a column; see %s", refused, report.folder.uri)
+    Warehouse.temporary(spark).report(REFUSED_UPLOADS, refused_files(files, names))
     return records_by_header(files, names)
 
 

@@ -89,7 +89,7 @@ def status_snapshots(order_rows: DataFrame) -> DataFrame:
             F.expr("sum(sign * order_revenue) AS amount"),
             F.expr("count_if(sign > 0) AS arrivals"),
         ),
-        F.expr("concat_ws(',', collect_set(CAST(booked_on AS STRING))) AS batch_dates"),
+        F.expr("collect_set(booked_on) AS batch_dates"),
     )
     so_far = Window.partitionBy("order_status").orderBy("booked_on")
     until_next_booking = "day -> day >= booked_on AND (next_booking IS NULL OR day < next_booking)"
@@ -102,7 +102,7 @@ def status_snapshots(order_rows: DataFrame) -> DataFrame:
             }
         )
         .where("order_count > 0")
-        .withColumn("days", F.split(F.lit(measured["batch_dates"]), ",").try_cast("array<date>"))
+        .withColumn("days", F.lit(list(measured["batch_dates"])).cast("array<date>"))
         .selectExpr("*", f"explode(filter(days, {until_next_booking})) AS snapshot_date")
         .selectExpr(
             "snapshot_date",

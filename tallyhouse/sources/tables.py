@@ -98,14 +98,17 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The rows as of this call; later writes do not affect the returned DataFrame."""
-        versions = self._live(before)
-        if len(versions) < 2 or not self.key:
-            return self._scan(*versions).drop(_VERSION)
-        oldest, *later = versions
-        changes = self._scan(*later)
-        if len(later) > 1:
-            changes = latest(changes, self.key, by=_VERSION)
-        return upserted(self._scan(oldest), changes, self.key, self._scan(*later)).drop(_VERSION)
+        return self._current(before, keep=lambda rows: rows)
+
+    def read_matching(self, wanted: DataFrame, column: str, before: str | None = None) -> DataFrame:
+        """The rows that share their value in a column with some wanted row.
+
+        They are picked right at the scan, so a small batch does not shuffle a large table.
+        """
+        values = wanted.select(column).distinct()
+        hot = HotKeys(column) if self.key == (column,) else self.hot_keys(column, before)
+        spread_by = self.key or self.columns
+        return self._current(before, lambda rows: hot.join(rows, values, "left_semi", spread_by))
 
     def keys(self, before: str | None = None) -> DataFrame:
         """The stored keys, some of them repeated."""
@@ -176,6 +179,14 @@ class Table:
             if last and number < last.number and number not in needed
         ]
 
+    def _current(self, before: str | None, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        versions = self._live(before)
+        if len(versions) < 2 or not self.key:
+            return keep(self._scan(*versions)).select(*self.columns)
+        oldest, later = self._scan(versions[0]), self._scan(*versions[1:])
+        newest = latest(later, self.key, by=_VERSION) if len(versions) > 2 else later
+        return upserted(keep(oldest), keep(newest), self.key, later).select(*self.columns)
+
     def _numbers(self) -> list[int]:
         names = (name.partition("=") for name in self.folder.names())
         return [int(number) for prefix, _, number in names if prefix == _VERSION]

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,15 +41,15 @@ class MicroBatch:
     @property
     def same_batches(self) -> Column:
         """A condition that lets a scan skip the stored rows of other batches."""
-        return F.col("batch_date").between(*self._span)
+        return F.col("batch_date").isin(self._batch_dates)
 
     @property
     def same_or_later_batches(self) -> Column:
-        return F.col("batch_date") >= self._span[0]
+        return F.col("batch_date") >= min(self._batch_dates, default=date.max)
 
     @cached_property
-    def _span(self) -> Row:
-        return self.rows.agg(F.min("batch_date"), F.max("batch_date")).collect()[0]
+    def _batch_dates(self) -> list[date]:
+        return [row.batch_date for row in self.rows.select("batch_date").distinct().collect()]
 
 
 StreamJob = Callable[[Warehouse, MicroBatch], None]

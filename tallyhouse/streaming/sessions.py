@@ -34,19 +34,21 @@ SESSIONS = TableSpec(
     },
     key=("customer_id", "session_start"),
 )
+_NOT_MERGED = "purchase_count > 0"
 
 
-def current_sessions(warehouse: Warehouse, before: str | None = None) -> DataFrame:
-    return warehouse[SESSIONS].read(before).where("purchase_count > 0")
+def current_sessions(warehouse: Warehouse) -> DataFrame:
+    return warehouse[SESSIONS].read().where(_NOT_MERGED)
 
 
 def update_sessions(warehouse: Warehouse, arrived: MicroBatch) -> None:
     """Merge the purchases not seen before into the stored sessions, however late they are."""
-    purchases, run = warehouse[PURCHASES], arrived.run
+    purchases, sessions, run = warehouse[PURCHASES], warehouse[SESSIONS], arrived.run
     sent = arrived.of(ORDERS).select(*purchases.columns).dropna()
-    new = purchases.draft().write(unseen_rows(sent, purchases.read(before=run)))
-    changed = changed_sessions(current_sessions(warehouse, before=run), new.read())
-    warehouse[SESSIONS].upsert(changed, run, check_key=False)
+    seen = purchases.read_matching(sent, "order_id", before=run)
+    new = purchases.draft().write(unseen_rows(sent, seen))
+    stored = sessions.read_matching(new.read(), "customer_id", before=run).where(_NOT_MERGED)
+    sessions.upsert(changed_sessions(stored, new.read()), run, check_key=False)
     new.publish(snapshot=False, run=run)
 
 
@@ -62,11 +64,8 @@ def changed_sessions(sessions: DataFrame, new_purchases: DataFrame) -> DataFrame
         F.max(time).alias("session_end"),
         F.expr("count(1) AS purchase_count"),
     )
-    buyers = new_purchases.select("customer_id").distinct()
-    spans = (
-        sessions.join(buyers, "customer_id", "left_semi")
-        .selectExpr(*SESSIONS.columns, "false AS is_new")
-        .union(slots.selectExpr(*SESSIONS.columns, "true"))
+    spans = sessions.selectExpr(*SESSIONS.columns, "false AS is_new").union(
+        slots.selectExpr(*SESSIONS.columns, "true")
     )
     in_time = Window.partitionBy("customer_id").orderBy("session_start", "is_new")
     earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)

@@ -54,7 +54,7 @@ def update_daily_revenue(warehouse: Warehouse, arrived: MicroBatch, items: DataF
     """Book each order's newest row into its day, and take its former row out of that one's."""
     contributions, daily = warehouse[ORDER_CONTRIBUTIONS], warehouse[DAILY_REVENUE]
     run = arrived.run
-    former = contributions.read(before=run).selectExpr(
+    former = contributions.read_matching(arrived.of(ORDERS), "order_id", before=run).selectExpr(
         "order_id",
         "batch_date AS former_batch",
         "order_date AS former_date",

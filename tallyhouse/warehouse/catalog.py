@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import WarehouseError
 from tallyhouse.schemas import WAREHOUSE_TABLES, TableSpec
@@ -10,6 +12,10 @@ from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.tables import Table, WriteListener
 
+log = logging.getLogger(__name__)
+
+_EXAMPLES_LOGGED = 10
+
 
 class Warehouse:
     """``warehouse[spec]`` is the stored table of that name, created on first use if absent.
@@ -59,6 +65,14 @@ class Warehouse:
         for table in self.stored_tables():
             table.read().createOrReplaceTempView(table.name)
 
+    def report(self, spec: TableSpec, findings: DataFrame) -> DataFrame:
+        """Store all findings as a table, warn with the first few, and return them as stored."""
+        table = self[spec]
+        if count := table.replace(findings):
+            examples = [tuple(row) for row in table.read().take(_EXAMPLES_LOGGED)]
+            log.warning("%d finding(s) in %s, such as %s", count, table.folder.uri, examples)
+        return table.read()
+
     def compact(self, keep: str | None = None) -> None:
         """Compact the tables that have gathered many upserts; see ``Table.compact``."""
         for table in self.stored_tables():

@@ -44,6 +44,7 @@ from tallyhouse.warehouse.landing_load import LandingLoad, load_landing_area
 from tallyhouse.warehouse.load_log import LOAD_LOG
 from tallyhouse.warehouse.preflight import ACCEPTED, preflight
 from tallyhouse.warehouse.quarantine_load import QuarantineLoad
+from tallyhouse.warehouse.screening import QUARANTINE
 from tallyhouse.warehouse.staging import check_files
 
 log = logging.getLogger(__name__)
@@ -107,9 +108,15 @@ def warehouse_load_restart(spark: SparkSession, archive: str) -> DataFrame:
 
 def warehouse_load_quarantine(spark: SparkSession, archive: str) -> DataFrame:
     """Load every landed batch, setting bad records aside, and return the order fact."""
-    warehouse = Warehouse.temporary(spark)
-    QuarantineLoad(_restored_landing(spark, archive), warehouse).run()
-    return warehouse[FACT_ORDER].read()
+    return _loaded_with_quarantine(spark, archive)[FACT_ORDER].read()
+
+
+def quarantine_summary(spark: SparkSession, archive: str) -> DataFrame:
+    """How many records of each landed file a tolerant load sets aside, by reason."""
+    set_aside = _loaded_with_quarantine(spark, archive)[QUARANTINE].read()
+    return set_aside.groupBy("batch_date", "file_name", "reason").agg(
+        F.expr("count(1) AS record_count")
+    )
 
 
 def load_preflight(spark: SparkSession, archive: str) -> DataFrame:
@@ -138,10 +145,10 @@ def staging_full_refresh(spark: SparkSession, archive: str) -> DataFrame:
     days = landing.batch_dates()
     complete = [day for day in days if not landing.missing_files(day)]
     files = check_files(landing, warehouse, complete, FEEDS)
-    checked = {(file.batch_date, file.feed.name): file for file in files}
+    checked = {(file.batch_date, file.feed): file for file in files}
 
     def refresh(day: date, feed: Feed) -> tuple:
-        file, table = checked.get((day, feed.name)), warehouse[feed.staging]
+        file, table = checked.get((day, feed)), warehouse[feed.staging]
         action = "skipped" if file is None else "replaced" if file.stage() else "refused"
         held = table.last_version()
         return day, table.name, action, table.count(), held and date.fromisoformat(held.run)
@@ -250,6 +257,12 @@ def _loaded_from_landing(spark: SparkSession, archive: str, gated: bool = False)
     return warehouse
 
 
+def _loaded_with_quarantine(spark: SparkSession, archive: str) -> Warehouse:
+    warehouse = Warehouse.temporary(spark)
+    QuarantineLoad(_restored_landing(spark, archive), warehouse).run()
+    return warehouse
+
+
 def _stage_each_export(spark: SparkSession, archive: str, feed: Feed) -> DataFrame:
     raw, warehouse = read_raw(spark, archive, feed), Warehouse.temporary(spark)
     landing = LandingArea.temporary(spark)

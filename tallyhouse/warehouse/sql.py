@@ -131,26 +131,54 @@ FROM listed LEFT JOIN files USING (batch_date) LEFT JOIN strays USING (batch_dat
 GROUP BY batch_date, missing_files
 """
 
-WAREHOUSE_LOAD_QUARANTINE_SQL = f"""
-WITH {_LANDED},
+_SCREENED = f"""{_LANDED},
 complete AS (SELECT batch_date FROM listed WHERE missing_files = 0),
-kept_customers AS (
-    FROM (SELECT DISTINCT * FROM typed_customers WHERE ok AND batch_date IN (FROM complete))
-    QUALIFY count(*) OVER (PARTITION BY batch_date, customer_id) = 1
-),
-unique_orders AS (
-    FROM (SELECT DISTINCT * FROM typed_orders WHERE ok AND batch_date IN (FROM complete))
-    QUALIFY count(*) OVER (PARTITION BY batch_date, order_id) = 1
+distinct_customers AS (
+    SELECT *, count(*) OVER (PARTITION BY batch_date, customer_id) > 1 AS conflicting
+    FROM (SELECT *, count(*) AS copies FROM typed_customers WHERE ok GROUP BY ALL)
+    WHERE batch_date IN (FROM complete)
 ),
-kept_items AS (
-    FROM (SELECT DISTINCT * FROM typed_items WHERE ok)
-    QUALIFY count(*) OVER (PARTITION BY batch_date, order_id, order_item_id) = 1
+distinct_orders AS (
+    SELECT *, count(*) OVER (PARTITION BY batch_date, order_id) > 1 AS conflicting,
+           EXISTS (FROM distinct_customers c WHERE NOT c.conflicting
+                   AND c.customer_id = o.customer_id AND c.batch_date <= o.batch_date) AS has_parent
+    FROM (SELECT *, count(*) AS copies FROM typed_orders WHERE ok GROUP BY ALL) o
+    WHERE batch_date IN (FROM complete)
 ),
-stored AS (
-    FROM unique_orders o
-    SEMI JOIN kept_customers c ON c.customer_id = o.customer_id AND c.batch_date <= o.batch_date
-    QUALIFY o.batch_date = max(o.batch_date) OVER (PARTITION BY order_id)
+kept_orders AS (FROM distinct_orders WHERE has_parent AND NOT conflicting),
+distinct_items AS (
+    SELECT *, count(*) OVER (PARTITION BY batch_date, order_id, order_item_id) > 1 AS conflicting,
+           EXISTS (FROM kept_orders o
+                   WHERE o.order_id = i.order_id AND o.batch_date <= i.batch_date) AS has_parent
+    FROM (SELECT *, count(*) AS copies FROM typed_items WHERE ok GROUP BY ALL) i
+    WHERE batch_date IN (FROM complete)
+)"""
+
+QUARANTINE_SUMMARY_SQL = f"""
+WITH {_SCREENED},
+set_aside (batch_date, feed, reason, records) AS (
+    SELECT batch_date, table_name[5:], 'ill_formed', count(DISTINCT record)
+    FROM fields WHERE reason IS NOT NULL AND batch_date IN (FROM complete) GROUP BY ALL
+    UNION ALL
+    SELECT batch_date, 'customers', 'conflicting_key', copies
+    FROM distinct_customers WHERE conflicting
+    UNION ALL
+    SELECT batch_date, 'orders', if(conflicting, 'conflicting_key', 'unknown_customer'),
+           if(conflicting, copies, 1)
+    FROM distinct_orders WHERE conflicting OR NOT has_parent
+    UNION ALL
+    SELECT batch_date, 'order_items', if(conflicting, 'conflicting_key', 'unknown_order'),
+           if(conflicting, copies, 1)
+    FROM distinct_items WHERE conflicting OR NOT has_parent
 )
+SELECT batch_date, feed || '_data.csv' AS file_name, reason, sum(records)::BIGINT AS record_count
+FROM set_aside GROUP BY ALL
+"""
+
+WAREHOUSE_LOAD_QUARANTINE_SQL = f"""
+WITH {_SCREENED},
+stored AS (FROM kept_orders QUALIFY batch_date = max(batch_date) OVER (PARTITION BY order_id)),
+kept_items AS (FROM distinct_items WHERE NOT conflicting)
 SELECT order_id, customer_id, order_purchase_timestamp::DATE AS order_date, order_status,
        count(order_item_id)::INT AS num_items,
        coalesce(sum(price), 0)::DECIMAL(12, 2) AS items_subtotal,

@@ -19,14 +19,13 @@ TIME_ZONE = "America/New_York"
 
 @pytest.fixture(scope="session")
 def spark():
-    java_options = f"-Duser.timezone={TIME_ZONE} -XX:TieredStopAtLevel=1"
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", TIME_ZONE)
         .config(map=SESSION_SETTINGS)
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"{java_options} -XX:ReservedCodeCacheSize=512m")
+        .config("spark.driver.extraJavaOptions", f"-Duser.timezone={TIME_ZONE}")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

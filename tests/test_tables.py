@@ -81,6 +81,13 @@ def test_a_run_can_read_the_table_as_it_was_before(table, rows):
         assert rows_of(table.read(before="second")) == [("a", 1, 1.0), ("a", 2, 2.0)]
 
 
+def test_matching_rows_are_found_by_their_current_values(table, rows):
+    table.upsert(rows(("a", 1, 7.0), ("b", 1, 1.0), ("c", 1, 1.0)))
+    table.upsert(rows(("c", 1, 7.0)))
+    wanted = rows(("x", 0, 1.0), ("y", 0, 1.0), ("z", 0, 2.0))
+    assert rows_of(table.read_matching(wanted, "weight")) == [("a", 2, 2.0), ("b", 1, 1.0)]
+
+
 def test_a_repeated_append_counts_once(warehouse, spec, rows):
     events = warehouse[TableSpec("events", spec.columns)]
     for run in ("first", "second", "second", "third"):
