@@ -10,21 +10,19 @@ The result is that of replaying all events in time order, under these rules:
 * An id change reaches the children. Ids are never reused: a change is refused if a batch has
   sent its new id, or an earlier change has asked for it.
 
-No event is applied singly, though. Each id's time is cut at its edits, and each stretch is
-followed through the id changes to its *fate*: the id it has in the end, or the removal that ends
-it. Rows sent for stretches of the same fate are versions of the same stored row.
+No event is applied singly, though: ``Fates`` tells at once where every row that was sent ends up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graph import follow_chains
+from tallyhouse.edits.fates import Fates
 from tallyhouse.operators.keyed import latest
 from tallyhouse.plans.batches import Batches
 from tallyhouse.plans.builders import customer_dimension, item_facts, order_facts
@@ -41,8 +39,6 @@ from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse.batch_load import refresh_mart
 from tallyhouse.warehouse.catalog import Warehouse
 
-_ID = ["entity", "id"]
-
 
 def replay(
     warehouse: Warehouse,
@@ -53,29 +49,17 @@ def replay(
 ) -> None:
     """Fill an empty warehouse with the dimension, facts and mart as of the end of a day."""
     batches = batches.through(as_of)
-    mentions = materialize(_mentions(batches))
-    fates = materialize(_fates(mentions, _edits(removals, key_changes, mentions, as_of)))
-
-    def with_fate(rows: DataFrame, entity: str) -> DataFrame:
-        """Add ``<entity>_fate``: that of the row which had this id when the batch came."""
-        own = fates.where(F.col("entity") == entity).selectExpr(
-            f"id AS {entity}_id", "batch_date", f"fate AS {entity}_fate"
-        )
-        return rows.join(own, [f"{entity}_id", "batch_date"], "left")
-
-    def with_stored_parent(children: DataFrame, parents: DataFrame, entity: str) -> DataFrame:
-        """The children without a reference, and those whose parent had been sent by then."""
-        fate = f"{entity}_fate"
-        arrivals = materialize(parents.groupBy(fate).agg(F.min("batch_date").alias("stored_on")))
-        placed = with_fate(children, entity).join(arrivals, fate, "left")
-        return placed.where(f"{entity}_id IS NULL OR stored_on <= batch_date").drop("stored_on")
-
-    facts = order_facts(batches.orders, batches.items)
-    customers = with_fate(customer_dimension(batches.customers, facts), "customer")
-    orders = with_stored_parent(facts, with_fate(batches.customers, "customer"), "customer")
-    orders = materialize(with_fate(orders, "order"))
-    items = with_stored_parent(item_facts(batches.items), orders, "order")
-    orders = orders.withColumn("customer_id", F.col("customer_fate.final_id"))
+    facts = order_facts(batches.orders, batches.items).select(*FACT_ORDER.columns, "batch_date")
+    facts, fates = concurrently(
+        warehouse.spark,
+        partial(materialize, facts),
+        partial(Fates, batches, removals, key_changes, as_of),
+    )
+    customers = fates.of(customer_dimension(batches.customers, facts), "customer")
+    orders = fates.with_stored_parent(facts, fates.of(batches.customers, "customer"), "customer")
+    orders = fates.of(orders, "order").withColumn("customer_id", F.col("customer_fate.final_id"))
+    orders = materialize(orders.drop("customer_fate"))
+    items = fates.with_stored_parent(item_facts(batches.items), orders, "order")
 
     concurrently(
         warehouse.spark,
@@ -89,95 +73,3 @@ def replay(
 def _survivors(rows: DataFrame, entity: str, key: Sequence[str]) -> DataFrame:
     final = rows.withColumn(f"{entity}_id", F.col(f"{entity}_fate.final_id"))
     return latest(final.where(f"{entity}_id IS NOT NULL"), key)
-
-
-def _mentions(batches: Batches) -> DataFrame:
-    """Each id in each batch that names it, and whether the batch ``sends`` its row."""
-    places = [
-        (batches.customers, "customer", True),
-        (batches.orders, "customer", False),
-        (batches.orders, "order", True),
-        (batches.items, "order", False),
-    ]
-    named = (
-        rows.select(F.lit(entity), f"{entity}_id", "batch_date", F.lit(own))
-        for rows, entity, own in places
-    )
-    return (
-        reduce(DataFrame.union, named)
-        .toDF(*_ID, "batch_date", "own")
-        .where("id IS NOT NULL")
-        .groupBy(*_ID, "batch_date")
-        .agg(F.expr("bool_or(own) AS sends"))
-    )
-
-
-def _edits(
-    removals: DataFrame, key_changes: DataFrame, mentions: DataFrame, as_of: date
-) -> DataFrame:
-    """The edits that vacate an id: removals, and the changes to a ``new_id`` that are allowed."""
-    removed = removals.selectExpr(
-        "entity",
-        "entity_id AS id",
-        "struct(requested_at AS time, 0 AS kind, request_id AS number) AS moment",
-        "CAST(NULL AS STRING) AS new_id",
-    )
-    first_sent = (
-        mentions.where("sends")
-        .groupBy("entity", F.col("id").alias("new_id"))
-        .agg(F.expr("min(batch_date) AS first_sent"))
-    )
-    moment = "struct(changed_at AS time, 1 AS kind, change_id AS number)"
-    changed = (
-        key_changes.where("old_id <> new_id")
-        .groupBy("entity", "new_id")
-        .agg(F.expr(f"min_by(old_id, {moment}) AS id"), F.expr(f"min({moment}) AS moment"))
-        .join(first_sent, ["entity", "new_id"], "left")
-        .where("first_sent IS NULL OR first_sent > CAST(moment.time AS DATE)")
-    )
-    edits = removed.union(changed.select(*removed.columns))
-    dated = edits.withColumn("day", F.expr("CAST(moment.time AS DATE)"))
-    return materialize(dated.where(F.col("id").isNotNull() & (F.col("day") <= as_of)))
-
-
-def _fates(mentions: DataFrame, edits: DataFrame) -> DataFrame:
-    """The fate of each mention: that of the next edit of its id, or else to keep the id."""
-    daily = (
-        _edit_fates(edits)
-        .groupBy(*_ID, "day")
-        .agg(F.expr("min_by(fate, moment) AS next_fate"))
-        .withColumn("is_edit", F.lit(True))
-    )
-    timeline = daily.union(mentions.selectExpr(*_ID, "batch_date", "NULL", "false"))
-    # An id has at most one mention and one edit per day, which bounds each window.
-    backwards = Window.partitionBy(*_ID).orderBy(F.desc("day"), F.desc("is_edit"))
-    return (
-        timeline.withColumn("next_fate", F.last("next_fate", ignorenulls=True).over(backwards))
-        .where("NOT is_edit")
-        .selectExpr(
-            *_ID,
-            "day AS batch_date",
-            "coalesce(next_fate, struct(id AS final_id, CAST(NULL AS BIGINT) AS removal)) AS fate",
-        )
-    )
-
-
-def _edit_fates(edits: DataFrame) -> DataFrame:
-    """Each edit with the fate of the row that it meets, found at the end of its chain of edits."""
-    arrivals = edits.selectExpr("entity", "new_id AS id", "moment AS source")
-    successors = (
-        edits.join(arrivals, _ID)
-        .where("moment > source")
-        .groupBy("source")
-        .agg(F.expr("min(moment) AS target"))
-    )
-    last_edits = follow_chains(successors).selectExpr("source AS moment", "target")
-    outcomes = edits.selectExpr(
-        "moment AS last_edit",
-        "struct(new_id AS final_id, if(new_id IS NULL, moment.number, NULL) AS removal) AS fate",
-    )
-    return (
-        edits.join(last_edits, "moment", "left")
-        .withColumn("last_edit", F.coalesce("target", "moment"))
-        .join(outcomes, "last_edit")
-    )

@@ -14,7 +14,7 @@ from tallyhouse.streaming.runner import Inbox, start_stream
 from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.screening import QUARANTINE
 from tests.awkward import ILL_FORMED
-from tests.support import assert_matches_sql, stop_after_write
+from tests.support import assert_matches_sql, rows_of, stop_after_write
 
 DELIVERIES = 3
 
@@ -94,6 +94,22 @@ def test_sessions(scramble, warehouse, awkward_archive):
     assert warehouse[sessions.SESSIONS].count() > current.count(), "no session was ever merged"
 
 
+def test_a_running_stream_takes_files_one_by_one(spark, batches, warehouse, tmp_path):
+    inbox, newest_first = Inbox(spark, str(tmp_path / "inbox")), batches.split_newest()[::-1]
+    source = inbox.watch([ORDERS], maxFilesPerTrigger="1")
+    checkpoint = str(tmp_path / "checkpoint")
+    stream = start_stream(source, orders.upsert_current_orders, warehouse, checkpoint, "1 second")
+    try:
+        for delivery in newest_first:
+            inbox.deliver(ORDERS, delivery.orders)
+        inbox.deliver(ORDERS, batches.orders.where("false"))
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    stored = warehouse[orders.CURRENT_ORDERS].read().select("order_id", "batch_date")
+    assert rows_of(stored) == rows_of(batches.orders.groupBy("order_id").agg(F.max("batch_date")))
+
+
 def test_files_delivered_again_add_no_orders(spark, drain, warehouse, awkward_archive, tmp_path):
     landing = LandingArea(spark, str(tmp_path / "landing"))
     landing.restore_feed(ORDERS, read_raw(spark, awkward_archive, ORDERS))

@@ -7,7 +7,12 @@ import pytest
 from tallyhouse.errors import MissingColumnsError, PrimaryKeyError, WarehouseError
 from tallyhouse.schemas import TableSpec
 from tallyhouse.session import concurrently
-from tallyhouse.sources.scratch import materialize, scratch_folder, scratch_scope
+from tallyhouse.sources.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_folder,
+    scratch_scope,
+)
 from tallyhouse.sources.tables import Table
 from tallyhouse.warehouse.catalog import Warehouse
 from tests.support import frame, rows_of
@@ -121,3 +126,15 @@ def test_a_scope_removes_only_its_own_scratch_folders(spark, rows):
         assert Path(inside.removeprefix("file:")).is_dir()
     assert not Path(inside.removeprefix("file:")).exists()
     assert rows_of(outside) == [("a", 1, 1.0)]
+
+
+def test_scratch_goes_to_the_shared_folder_which_a_cluster_must_name(spark, tmp_path, monkeypatch):
+    shared = {SHARED_FOLDER_SETTING: str(tmp_path)}
+    monkeypatch.setattr(spark.conf, "get", shared.get)
+    assert Path(scratch_folder(spark, "test")).parent == tmp_path
+
+    shared.clear()
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(WarehouseError, match=SHARED_FOLDER_SETTING):
+        scratch_folder(spark, "test")
