@@ -55,9 +55,6 @@ def _parser() -> argparse.ArgumentParser:
         metavar="DATE",
         help="load this batch, even again, instead of the pending ones",
     )
-    load.add_argument(
-        "--single-line", action="store_true", help="no field has a line break: split large files"
-    )
 
     check = command("check", _check)
     check.add_argument("--warehouse", required=True, metavar="URI")
@@ -80,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
 def _load(arguments: argparse.Namespace) -> int:
     """Load the pending batches of a landing area into a warehouse."""
     spark = get_session()
-    landing = LandingArea(spark, arguments.landing, quoted_line_breaks=not arguments.single_line)
+    landing = LandingArea(spark, arguments.landing)
     warehouse = Warehouse(spark, arguments.warehouse)
     load = QuarantineLoad if arguments.quarantine else LandingLoad
     outcomes = load(landing, warehouse, arguments.gated).run(arguments.batch)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 _BYTE_ORDER_MARK = "\ufeff"
 
 # A quote is special only where it opens a field; a carriage return only before a line feed.
-_QUOTED = r'"(?:[^"]++|"")*+"?+'
+_OPEN_QUOTE = r'"(?:[^"]++|"")*+'
+_QUOTED = rf'{_OPEN_QUOTE}"?+'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf"(?:{_QUOTED})?+{_BARE}"
 _PLAIN_LINE = r'[^"\r\n]*+'
@@ -38,6 +39,12 @@ def csv_fields(record: Column) -> Column:
     )
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open for the next line."""
+    closed_field = rf'(?:{_OPEN_QUOTE}"|(?!")){_BARE}'
+    return line.contains('"') & line.rlike(rf"\A(?:{closed_field},)*+{_OPEN_QUOTE}\z")
+
+
 def _unquoted(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -31,6 +31,10 @@ class Folder:
     def is_folder(self, name: str) -> bool:
         return self._files.getFileStatus(self._at(name)).isDirectory()
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._files.getContentSummary(self._at(name)).getLength()
+
     def names(self, name: str = "") -> list[str]:
         """The entries of this folder or a subfolder, sorted; none if it does not exist."""
         entries = self._files.listStatus(self._at(name)) if self.exists(name) else []

@@ -8,22 +8,27 @@ An export is a UTF-8 file with a header, or a folder of that name whose parts sh
 
 from __future__ import annotations
 
+import csv
+import logging
 import re
 import uuid
-from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tallyhouse.errors import MissingColumnsError, WarehouseError
+from tallyhouse.functions.csv_text import ends_inside_quotes
 from tallyhouse.schemas import FEEDS, Feed, schema_of
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, small_frame
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import scratch_folder
 
+log = logging.getLogger(__name__)
+
 REQUIRED_FILES = tuple(feed.file_name for feed in FEEDS)
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the field.
@@ -34,6 +39,8 @@ CSV_FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Left at its default, this would swallow a NUL character next to a quote.
+_READ_FORMAT = {**CSV_FORMAT, "charToEscapeQuoteEscaping": '"'}
 
 # A file stream would otherwise ignore a file that is dated a week before the newest one.
 EVERY_FILE = {"maxFileAge": "36500d"}
@@ -42,21 +49,18 @@ EVERY_FILE = {"maxFileAge": "36500d"}
 HEADER_MISMATCH = "CSV header"
 
 RECORDS_PER_PART = 200_000
+SMALL_PART_BYTES = 128 * 2**20
 
 _BATCH_FOLDER = r"\d{4}-\d\d-\d\d"
+_BLANK = r"\A[\x00- ]++\z"
 
 
 class LandingArea:
-    """Reads batches from a landing area.
-
-    With ``quoted_line_breaks`` a file cannot be split between tasks, so large exports should come
-    in parts. Turn it off for exports known to have none, and single files are split as usual.
-    """
+    """Reads batches from a landing area."""
 
-    def __init__(self, spark: SparkSession, uri: str, quoted_line_breaks: bool = True):
+    def __init__(self, spark: SparkSession, uri: str):
         self.spark = spark
         self.folder = Folder(spark, uri)
-        self.quoted_line_breaks = quoted_line_breaks
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> LandingArea:
@@ -79,23 +83,31 @@ class LandingArea:
         """An export's records as text, bound by header name. Fields are never null.
 
         Other columns are ignored, and of a name given twice the last counts. A file without even
-        a header has no records.
+        a header has no records. Parts, and files with line breaks in fields, must keep to one kind
+        of line ending. If that is CRLF, such a line break is read as LF.
         """
         name = f"{batch_date}/{feed.file_name}"
-        records = self.spark.read.options(
-            **CSV_FORMAT,
-            multiLine=self.quoted_line_breaks,
-            enforceSchema=not self.folder.is_folder(name),
-        ).csv(self.folder.path(name))
-        header = _header_names(records.columns)
-        if not header:
-            return records.selectExpr(*(f"'' AS {field}" for field in feed.forms))
-
+        first_line = self._first_line(name)
+        if first_line is None:
+            return small_frame(self.spark, [], schema_of(feed.raw_columns))
+        header = next(csv.reader([first_line.text]))
         position = {column: at for at, column in enumerate(header)}
         missing = [field for field in feed.forms if field not in position]
         if missing:
             raise MissingColumnsError(name, missing)
-        return records.toDF(*(f"_{at}" for at in range(len(header)))).selectExpr(
+
+        # Spark can hold every part to this header only if its names make a valid schema.
+        by_position = [f"_{at}" for at in range(len(header))]
+        distinct = len({column.lower() for column in header if column}) == len(header)
+        by_line = self._is_read_by_line(name)
+        records = self.spark.read.options(**_READ_FORMAT).csv(
+            self.folder.path(name),
+            schema_of(dict.fromkeys(header if distinct else by_position, StringType())),
+            multiLine=not by_line,
+            lineSep=None if by_line or first_line.carriage_return else "\n",
+            enforceSchema=not distinct,
+        )
+        return records.toDF(*by_position).selectExpr(
             *(f"coalesce(_{position[field]}, '') AS {field}" for field in feed.forms)
         )
 
@@ -106,7 +118,7 @@ class LandingArea:
         """
         records = (
             self.spark.readStream.schema(schema_of(feed.raw_columns))
-            .options(**CSV_FORMAT, multiLine=self.quoted_line_breaks, enforceSchema=False)
+            .options(**_READ_FORMAT, multiLine=True, enforceSchema=False)
             .options(**EVERY_FILE)
             .csv(self.folder.path(f"????-??-??/{feed.file_name}"))
         )
@@ -146,12 +158,37 @@ class LandingArea:
         files = records.select("batch_date", F.lit(feed.file_name)).distinct().collect()
         self.restore({feed.file_name: records}, files)
 
+    def _first_line(self, name: str) -> Row | None:
+        """The ``text`` of an export's header line, and whether a ``carriage_return`` ends it."""
+        lines = self.spark.read.text(self.folder.path(name), lineSep="\n")
+        return (
+            lines.where("_metadata.file_block_start = 0")
+            .select(
+                F.substring_index("value", "\r", 1).alias("text"),
+                F.col("value").contains("\r").alias("carriage_return"),
+            )
+            .where("text <> ''")
+            .first()
+        )
+
+    def _is_read_by_line(self, name: str) -> bool:
+        """Whether to take each line of an export for a record, which a parallel scan finds out.
 
-def _header_names(columns: Sequence[str]) -> list[str]:
-    """The names as the file has them. Spark appends its position to a name that is repeated."""
-    stems = [column.removesuffix(str(at)) for at, column in enumerate(columns)]
-    renamed = Counter(stem.lower() for stem, column in zip(stems, columns) if stem != column)
-    return [stem if renamed[stem.lower()] > 1 else column for stem, column in zip(stems, columns)]
+        Spark can then split files and take any mix of line endings, but no field can hold a line
+        break. A folder of small parts needs no splitting and is spared the scan.
+        """
+        lines = self.spark.read.text(self.folder.path(name))
+        if self.folder.is_folder(name) and (
+            self.folder.size(name) <= SMALL_PART_BYTES
+            or lines.where(F.col("_metadata.file_size") > SMALL_PART_BYTES).isEmpty()
+        ):
+            return False
+        # Reading by line would also take a record of nothing but spaces for an empty line.
+        if lines.where(ends_inside_quotes(lines.value) | lines.value.rlike(_BLANK)).isEmpty():
+            return True
+        if self.folder.size(name) > SMALL_PART_BYTES:
+            log.warning("%s cannot be split between tasks; send it in smaller parts", name)
+        return False
 
 
 def required_file_status(listing: DataFrame) -> DataFrame:

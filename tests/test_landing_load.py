@@ -1,10 +1,13 @@
 """The whole load, from CSV files. All customers and orders here are made up, as are the faults."""
 
+import random
+from collections import Counter
 from datetime import date
 from decimal import Decimal
 from textwrap import dedent
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
 from tallyhouse.errors import WarehouseError
@@ -16,14 +19,16 @@ from tallyhouse.schemas import (
     FINAL_ORDERS,
     ITEMS,
     ORDERS,
+    schema_of,
 )
+from tallyhouse.session import small_frame
 from tallyhouse.sources.landing import LandingArea
 from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.landing_load import LandingLoad, load_landing_area
 from tallyhouse.warehouse.load_log import BatchOutcome
 from tallyhouse.warehouse.quarantine_load import QuarantineLoad
 from tallyhouse.warehouse.screening import QUARANTINE
-from tests.support import Stopped, rows_of, stop_after_write, typed_rows
+from tests.support import Stopped, in_order, rows_of, settings, stop_after_write, typed_rows
 
 MARCH, APRIL = date(2024, 3, 31), date(2024, 4, 30)
 CUSTOMER_FILE, ORDER_FILE, ITEM_FILE = (feed.file_name for feed in (CUSTOMERS, ORDERS, ITEMS))
@@ -277,17 +282,51 @@ def test_quarantine_keeps_each_bad_record_with_its_reason(spark, land, landing,
     assert QuarantineLoad(landing, warehouse).run() == []
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_fields_are_bound_by_header_name(spark, land, landing, quoted_line_breaks):
+@pytest.mark.parametrize("name", [CUSTOMER_FILE, f"{CUSTOMER_FILE}/part.csv"])
+def test_fields_are_bound_by_header_name(land, landing, name):
     text = (
         "\ufeffcustomer_state,customer_city,a.b,customer_city,customer_zip_code_prefix,"
         'customer_unique_id,customer_id\r\nSP,old,x," a ""b"" \\",7,,c1,surplus\r\n\r\nRJ\r\n'
     )
-    land(MARCH, {CUSTOMER_FILE: text})
-    records = LandingArea(spark, landing.folder.uri, quoted_line_breaks).read(MARCH, CUSTOMERS)
+    land(MARCH, {name: text})
+    records = landing.read(MARCH, CUSTOMERS)
     assert rows_of(records) == [("", "", "", "", "RJ"), ("c1", "", "7", ' a "b" \\', "SP")]
 
 
+@pytest.mark.parametrize(
+    "odd_record, odd_row, can_split",
+    [
+        ('5" disk,"a,""b",,,', ('5" disk', 'a,"b', "", "", ""), True),
+        ('5" disk,"a\nb,c\n",,,', ('5" disk', "a\nb,c\n", "", "", ""), False),
+        ('"a""\rb"', ('a"\rb', "", "", "", ""), False),
+        ("crlf,,,,SP\r", ("crlf", "", "", "", "SP"), True),
+        (" ", (" ", "", "", "", ""), False),
+    ],
+)
+@pytest.mark.parametrize("name", [CUSTOMER_FILE, f"{CUSTOMER_FILE}/part.csv"])
+def test_a_large_file_is_split_only_if_that_changes_no_record(
+    spark, land, landing, monkeypatch, name, odd_record, odd_row, can_split
+):
+    monkeypatch.setattr("tallyhouse.sources.landing.SMALL_PART_BYTES", 1000)
+    plain = 'c,u,1,"x, y",SP\n' * 200
+    land(MARCH, {name: f"{export(CUSTOMERS)}{plain}{odd_record}\n{plain}"})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        records = landing.read(MARCH, CUSTOMERS)
+        assert rows_of(records) == in_order([odd_row] + [("c", "u", "1", "x, y", "SP")] * 400)
+        assert (records.rdd.getNumPartitions() > 1) == can_split
+
+
+def test_any_text_survives_being_laid_out_and_read_again(spark, landing):
+    dice, characters = random.Random(0), '"",,\r\n\\ \t#\0\ufeffa🏠'
+    records = [
+        tuple("".join(dice.choices(characters, k=dice.randint(0, 4))) for _ in CUSTOMERS.forms)
+        for _ in range(5000)
+    ]
+    raw = small_frame(spark, records, schema_of(CUSTOMERS.raw_columns))
+    landing.restore_feed(CUSTOMERS, raw.withColumn("batch_date", F.lit(MARCH)))
+    assert Counter(rows_of(landing.read(MARCH, CUSTOMERS))) == Counter(records)
+
+
 @pytest.mark.parametrize("other_header", ["state,customer_city", "city,customer_state,note"])
 def test_parts_with_different_headers_are_refused(land, landing, warehouse, other_header):
     files = dict(FIRST_BATCH)
