@@ -15,6 +15,7 @@ HAS_PRODUCT = "product_id <> ''"
 
 
 def current_customers(batches: Batches) -> DataFrame:
+    """Each customer once."""
     return latest(batches.customers, CUSTOMER_KEY)
 
 

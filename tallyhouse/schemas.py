@@ -45,6 +45,7 @@ class Feed:
 
     @property
     def raw_columns(self) -> dict[str, DataType]:
+        """The fields as they land: all text."""
         return dict.fromkeys(self.forms, StringType())
 
     @property
@@ -53,6 +54,7 @@ class Feed:
 
     @property
     def batch_columns(self) -> dict[str, DataType]:
+        """The typed fields and the batch that they came in."""
         return {**self.columns, "batch_date": DateType()}
 
     @property

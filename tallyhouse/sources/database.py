@@ -8,7 +8,7 @@ load, and a task that runs twice cannot double rows.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -68,7 +68,8 @@ class Database:
                 upperBound=str(high),
                 numPartitions=self.connections,
             )
-        return align(reader.load(), spec.schema, table).drop(*_helper_columns(spec))
+        helpers = _helper_columns(spec, of=spec.columns)
+        return align(reader.load(), spec.schema, table).drop(*helpers)
 
     def refresh(self, table: str, rows: DataFrame) -> int:
         """Replace all rows of a table, keeping its definition. Returns the number written."""
@@ -178,9 +179,9 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
                 raise
 
 
-def _helper_columns(spec: TableSpec, of: Sequence[str] | None = None) -> dict[str, Column]:
-    names = spec.columns if of is None else of
-    return {LENGTH_OF + name: F.length(name) for name in names if LENGTH_OF + name in spec.columns}
+def _helper_columns(spec: TableSpec, of: Iterable[str]) -> dict[str, Column]:
+    """The length columns that the table keeps for any of the given columns."""
+    return {LENGTH_OF + name: F.length(name) for name in of if LENGTH_OF + name in spec.columns}
 
 
 def _columns_of_type(spec: TableSpec, data_type: DataType) -> list[str]:

@@ -45,6 +45,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether the executors are threads of the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 

@@ -38,6 +38,7 @@ _NOT_MERGED = "purchase_count > 0"
 
 
 def current_sessions(warehouse: Warehouse) -> DataFrame:
+    """The stored sessions, without those that were merged away."""
     return warehouse[SESSIONS].read().where(_NOT_MERGED)
 
 

@@ -61,6 +61,7 @@ class BatchOutcome(NamedTuple):
 
 
 def record_outcomes(warehouse: Warehouse, outcomes: Sequence[BatchOutcome]) -> None:
+    """Report how batches ended, and mark them as over in the load log."""
     for ended in outcomes:
         level = logging.INFO if ended.outcome == LOADED else logging.WARNING
         log.log(level, "batch %s: %s (%s)", ended.batch_date, ended.outcome, ended.cause or "ok")
