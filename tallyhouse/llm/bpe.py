@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.documents import map_values, utf8
+from tallyhouse.llm.documents import map_slices, utf8
 
 # Pre-tokens: contractions, then runs of letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -61,9 +61,9 @@ class ByteBpe:
 
         def start():
             codec = _Codec(self)
-            return lambda texts: [np.frombuffer(ids, PACKED_ID) for ids in codec.encode(texts)]
+            return lambda texts: [_unpacked(ids) for ids in codec.encode(texts)]
 
-        return map_values(utf8(text), start, "array<int>")
+        return map_slices(start, "array<int>", utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that token ids stand for; null if one is null or not in the vocabulary."""
@@ -72,7 +72,7 @@ class ByteBpe:
             codec = _Codec(self)
             return lambda id_lists: [codec.decode(id_list) for id_list in id_lists]
 
-        return map_values(F.coalesce(ids, F.array().cast("array<int>")), start, "binary")
+        return map_slices(start, "binary", F.coalesce(ids, F.array().cast("array<int>")))
 
     def round_trip(self, text: Column | str, packed: bool = False) -> Column:
         """A text's ``token_ids`` and the bytes ``decoded`` from them, in one visit to Python.
@@ -84,13 +84,13 @@ class ByteBpe:
             codec = _Codec(self)
 
             def both(packed_ids: bytes) -> tuple:
-                ids = np.frombuffer(packed_ids, PACKED_ID).astype(np.int32)
+                ids = _unpacked(packed_ids)
                 return packed_ids if packed else ids, codec.decode(ids.tolist())
 
             return lambda texts: [both(packed_ids) for packed_ids in codec.encode(texts)]
 
         ids_type = "binary" if packed else "array<int>"
-        return map_values(utf8(text), start, f"struct<token_ids: {ids_type}, decoded: binary>")
+        return map_slices(start, f"struct<token_ids: {ids_type}, decoded: binary>", utf8(text))
 
 
 def sentencepiece_model(ranks: Mapping[bytes, int]) -> bytes:
@@ -145,6 +145,10 @@ class _Codec:
         self._known_characters += sum(map(len, pre_tokens))
 
 
+def _unpacked(ids: bytes) -> np.ndarray:
+    return np.frombuffer(ids, PACKED_ID).astype(np.int32)
+
+
 def _as_piece(token: bytes) -> str:
     return token.decode("latin-1").translate(_BYTE_TO_CHARACTER)
 

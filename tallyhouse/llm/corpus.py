@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.bpe import ByteBpe
 
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
+# The weights of the sources in order of their names, repeating.
+SOURCE_WEIGHTS = (1, 2, 3)
 
 
 def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:

@@ -45,34 +45,48 @@ def without_repeats(keyed_rows: DataFrame) -> DataFrame:
     return keyed_rows.withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """The name, with as many underscores added as set it apart from the table's columns."""
+    while name in map(str.lower, rows.columns):
+        name += "_"
+    return name
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for null."""
     return F.coalesce(text, F.lit("")).cast("binary")
 
 
-def slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
-    """Cut texts or lists into runs of about a million elements, never within a value."""
-    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    filled = np.cumsum(measure(values).fill_null(0).to_numpy()) // _SLICE_LENGTH
-    return pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(values)])
-
-
-def map_values(
-    values: Column, start: Callable[[], Callable[[list], Sequence]], result_type: str
+def map_slices(
+    start: Callable[[], Callable[..., Sequence]], result_type: str, *columns: Column | str
 ) -> Column:
     """Compute a column in Python, from slices small enough to keep a worker's memory flat.
 
-    ``start`` is called once per task. It returns the function from a list of values, which are
-    texts or lists, to as many results.
+    ``start`` is called once per task. It returns a function that takes a list of values of each
+    column and returns as many results. The first column, of texts or lists, sizes the slices.
     """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     @F.arrow_udf(spark_type)
-    def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def in_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         compute = start()
         for batch in batches:
-            for begin, end in slice_bounds(batch):
-                yield pa.array(compute(batch[begin:end].to_pylist()), arrow_type)
+            arrays = batch if isinstance(batch, tuple) else (batch,)
+            for begin, end in _slice_bounds(arrays[0]):
+                values = (array[begin:end].to_pylist() for array in arrays)
+                yield pa.array(compute(*values), arrow_type)
 
-    return in_slices(values)
+    return in_slices(*columns)
+
+
+def map_rows(compute: Callable, result_type: str, *columns: Column | str) -> Column:
+    """``map_slices`` for a function that takes one row's values, such as a whole text."""
+    return map_slices(lambda: lambda *lists: list(map(compute, *lists)), result_type, *columns)
+
+
+def _slice_bounds(values: pa.Array) -> Iterator[tuple[int, int]]:
+    """Cut texts or lists into runs of about a million elements, never within a value."""
+    measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+    filled = np.cumsum(measure(values).fill_null(0).to_numpy()) // _SLICE_LENGTH
+    return pairwise([0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(values)])

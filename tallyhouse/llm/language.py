@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import unit_rows
-from tallyhouse.llm.documents import map_values, utf8
+from tallyhouse.llm.documents import map_slices, utf8
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 3
@@ -101,7 +101,7 @@ class LanguageIdentifier:
             return lambda texts: [self._nearest(*counter.count(text)) for text in texts]
 
         fields = "language: string, nearest: string, similarity: double, rejected: boolean"
-        return map_values(utf8(text), start, f"struct<{fields}>")
+        return map_slices(start, f"struct<{fields}>", utf8(text))
 
     def _nearest(self, features: np.ndarray, counts: np.ndarray) -> tuple[str, str, float, bool]:
         if not len(features) or not self.languages:
@@ -189,7 +189,7 @@ def _sample(labelled: DataFrame, size: int) -> DataFrame:
         counter = _GramCounter()
         return lambda texts: [counter.count(text) for text in texts]
 
-    grams = map_values(F.col("text"), start, "struct<features: array<long>, counts: array<long>>")
+    grams = map_slices(start, "struct<features: array<long>, counts: array<long>>", "text")
     return (
         labelled.withColumn("lot", F.xxhash64("text") / 2.0**64 + 0.5)
         .where(F.col("lot") <= share)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.byte_network import CHUNK_BYTES, ByteNetwork, cut_chunks, train
-from tallyhouse.llm.documents import map_values, utf8
+from tallyhouse.llm.documents import map_rows, map_slices, utf8
 
 ACCEPTED_FROM = 0.5
 
@@ -58,11 +58,10 @@ class QualityClassifier:
             .where("label IN (0, 1)")
             .join(documents.select("doc_id"), "doc_id", "left_semi")
         )
-        chunks = map_values(utf8("text"), lambda: lambda texts: [*map(excerpt, texts)], "binary")
         examples = sampled(
             documents.select("doc_id", "text")
             .join(F.broadcast(sampled(agreed)), "doc_id")
-            .select("doc_id", "label", chunks.alias("chunks"))
+            .select("doc_id", "label", map_rows(excerpt, "binary", utf8("text")).alias("chunks"))
             .distinct()
         ).collect()
         texts = [np.frombuffer(row.chunks, np.uint16).reshape(-1, CHUNK_BYTES) for row in examples]
@@ -70,7 +69,7 @@ class QualityClassifier:
 
     def score(self, text: Column | str) -> Column:
         """The probability of label 1, from every byte of the text. Null scores as empty."""
-        return map_values(utf8(text), lambda: self.network.probabilities, "double")
+        return map_slices(lambda: self.network.probabilities, "double", utf8(text))
 
     def accepted(self, documents: DataFrame, threshold: float = ACCEPTED_FROM) -> DataFrame:
         """The rows that score at least the threshold, unchanged, repeated ones included."""
