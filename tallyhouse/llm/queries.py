@@ -2,13 +2,35 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bpe import PACKED_ID
-from tallyhouse.llm.corpus import held_out, multilingual_tokenizer, read_table, training_labels
+from tallyhouse.llm.corpus import (
+    SOURCE_WEIGHTS,
+    held_out,
+    multilingual_tokenizer,
+    read_table,
+    training_labels,
+)
 from tallyhouse.llm.language import LanguageIdentifier
+from tallyhouse.llm.lines import remove_repeated_lines
+from tallyhouse.llm.mixing import plan_mix, repeating_weights
+from tallyhouse.llm.neighbours import NeighbourIndex
+from tallyhouse.llm.passages import remove_repeated_passages
+from tallyhouse.llm.pii import replace_personal_data
 from tallyhouse.llm.quality import ACCEPTED_FROM, QualityClassifier
+from tallyhouse.llm.simhash import near_duplicate_groups
+from tallyhouse.llm.top_k import quantised, top_k_inner_products
+
+NEIGHBOURS = 5
+QUERY_EVERY = 50
+TARGET_RECALL = 0.98
+SURROGATE_KEY_SETTING = "spark.tallyhouse.pii.secret"
+
+log = logging.getLogger(__name__)
 
 
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
@@ -49,3 +71,54 @@ def token_digests(spark: SparkSession, corpus: str, tokenizer_dir: str | None =
             F.sha2("coded.decoded", 256).alias("decoded_sha256"),
         )
     )
+
+
+def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
+    """The words that a mix of the sources takes from each document, and the shards they go to."""
+    documents = read_table(spark, corpus, "documents")
+    return plan_mix(documents, repeating_weights(documents, SOURCE_WEIGHTS), trim=True).usage()
+
+
+def simhash_groups(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's SimHash in hexadecimal, and the least id of its near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, corpus, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def line_dedup(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's text without the runs of lines that came earlier, and how many lines went."""
+    return remove_repeated_lines(read_table(spark, corpus, "documents").select("doc_id", "text"))
+
+
+def passage_dedup(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's text without the passages of 50 words or more that came earlier."""
+    return remove_repeated_passages(read_table(spark, corpus, "documents").select("doc_id", "text"))
+
+
+def pii_surrogates(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and where they stand."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "")
+    if not key:
+        log.warning("%s is not set, so anyone can test guesses of originals", SURROGATE_KEY_SETTING)
+    documents = read_table(spark, corpus, "documents").select("doc_id", "text")
+    replaced = replace_personal_data(documents, key.encode())
+    return replaced.select("doc_id", "text", F.size("entities").alias("n_entities"), "entities")
+
+
+def approximate_neighbours(spark: SparkSession, corpus: str) -> DataFrame:
+    """The five nearest vectors by cosine that hashing finds for every fiftieth id."""
+    embeddings = read_table(spark, corpus, "embeddings")
+    index = NeighbourIndex.build(embeddings)
+    probes = index.probes_for(TARGET_RECALL, NEIGHBOURS)
+    return index.search(_query_set(embeddings), NEIGHBOURS, probes)
+
+
+def exact_top_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """The five highest inner products of quantised vectors for every fiftieth id."""
+    embeddings = read_table(spark, corpus, "embeddings")
+    vectors = embeddings.select("vec_id", quantised("embedding").alias("embedding"))
+    return top_k_inner_products(_query_set(vectors), vectors, NEIGHBOURS)
+
+
+def _query_set(vectors: DataFrame) -> DataFrame:
+    return vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
