@@ -17,6 +17,14 @@ class MissingColumnsError(WarehouseError):
         self.columns = list(columns)
 
 
+class UnreadableFileError(WarehouseError):
+    """A file cannot be read exactly, because of its encoding, its quoting or its header."""
+
+
+class LimitError(WarehouseError):
+    """Rows hold a text that is too long, or a number that is too large, for their table."""
+
+
 class IllFormedFieldError(WarehouseError):
     """A file holds values that do not have their declared form."""
 

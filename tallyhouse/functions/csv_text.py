@@ -16,6 +16,7 @@ _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _QUOTED = rf'{_OPEN_QUOTE}"?+'
 _BARE = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf"(?:{_QUOTED})?+{_BARE}"
+_UP_TO_RETURN = r"[^,\r]*+"
 _PLAIN_LINE = r'[^"\r\n]*+'
 _RECORD = rf"({_PLAIN_LINE}|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
@@ -41,10 +42,19 @@ def csv_fields(record: Column) -> Column:
 
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a line that starts a record leaves a quoted field open for the next line."""
-    closed_field = rf'(?:{_OPEN_QUOTE}"|(?!")){_BARE}'
-    return line.contains('"') & line.rlike(rf"\A(?:{closed_field},)*+{_OPEN_QUOTE}\z")
+    closed_field = rf'(?:{_OPEN_QUOTE}"|(?!")){_UP_TO_RETURN}'
+    return line.contains('"') & line.rlike(rf"\A(?:{closed_field}[,\r])*+{_OPEN_QUOTE}\z")
+
+
+def records_of_line(line: Column) -> Column:
+    """The records of a text without unquoted line feeds, in which carriage returns may end some."""
+    field = rf"(?:{_QUOTED})?+{_UP_TO_RETURN}"
+    records = F.regexp_extract_all(line, F.lit(rf"({field}(?:,{field})*+)(?:\r|\z)"))
+    return F.when(line.contains("\r"), records).otherwise(F.array(line))
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Text after the closing quote belongs to the field as it stands."""
+    inner, rest = (F.regexp_extract(field, r'(?s)"((?:[^"]++|"")*+)"?+(.*)', n) for n in (1, 2))
+    unquoted = F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest)
+    return F.when(field.startswith('"'), unquoted).otherwise(field)

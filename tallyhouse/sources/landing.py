@@ -8,27 +8,23 @@ An export is a UTF-8 file with a header, or a folder of that name whose parts sh
 
 from __future__ import annotations
 
-import csv
-import logging
 import re
 import uuid
 from collections.abc import Iterable, Mapping
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType
 
-from tallyhouse.errors import MissingColumnsError, WarehouseError
-from tallyhouse.functions.csv_text import ends_inside_quotes
+from tallyhouse.errors import WarehouseError
 from tallyhouse.schemas import FEEDS, Feed, schema_of
 from tallyhouse.session import concurrently, small_frame
+from tallyhouse.sources.csv_files import read_csv
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import scratch_folder
 
-log = logging.getLogger(__name__)
-
 REQUIRED_FILES = tuple(feed.file_name for feed in FEEDS)
 
 # RFC 4180: a quote is escaped by doubling it, and spaces belong to the field.
@@ -39,20 +35,14 @@ CSV_FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Left at its default, this would swallow a NUL character next to a quote.
-_READ_FORMAT = {**CSV_FORMAT, "charToEscapeQuoteEscaping": '"'}
 
 # A file stream would otherwise ignore a file that is dated a week before the newest one.
 EVERY_FILE = {"maxFileAge": "36500d"}
 
-# What Spark says when it meets a part whose header is not that of the export's first part.
-HEADER_MISMATCH = "CSV header"
-
 RECORDS_PER_PART = 200_000
-SMALL_PART_BYTES = 128 * 2**20
 
 _BATCH_FOLDER = r"\d{4}-\d\d-\d\d"
-_BLANK = r"\A[\x00- ]++\z"
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 class LandingArea:
@@ -80,50 +70,20 @@ class LandingArea:
         return [name for name in REQUIRED_FILES if name not in present]
 
     def read(self, batch_date: date, feed: Feed) -> DataFrame:
-        """An export's records as text, bound by header name. Fields are never null.
-
-        Other columns are ignored, and of a name given twice the last counts. A file without even
-        a header has no records. Parts, and files with line breaks in fields, must keep to one kind
-        of line ending. If that is CRLF, such a line break is read as LF.
-        """
+        """An export's records as text, bound by header name: see ``read_csv``."""
         name = f"{batch_date}/{feed.file_name}"
-        first_line = self._first_line(name)
-        if first_line is None:
-            return small_frame(self.spark, [], schema_of(feed.raw_columns))
-        header = next(csv.reader([first_line.text]))
-        position = {column: at for at, column in enumerate(header)}
-        missing = [field for field in feed.forms if field not in position]
-        if missing:
-            raise MissingColumnsError(name, missing)
-
-        # Spark can hold every part to this header only if its names make a valid schema.
-        by_position = [f"_{at}" for at in range(len(header))]
-        distinct = len({column.lower() for column in header if column}) == len(header)
-        by_line = self._is_read_by_line(name)
-        records = self.spark.read.options(**_READ_FORMAT).csv(
-            self.folder.path(name),
-            schema_of(dict.fromkeys(header if distinct else by_position, StringType())),
-            multiLine=not by_line,
-            lineSep=None if by_line or first_line.carriage_return else "\n",
-            enforceSchema=not distinct,
-        )
-        return records.toDF(*by_position).selectExpr(
-            *(f"coalesce(_{position[field]}, '') AS {field}" for field in feed.forms)
-        )
+        return read_csv(self.spark, [self.folder.path(name)], list(feed.forms), name)
 
-    def watch(self, feed: Feed) -> DataFrame:
-        """A stream of a feed's records as its files land, with the ``batch_date`` of their folder.
+    def watch(self, feed: Feed, **options: str) -> DataFrame:
+        """A stream of the ``path`` and ``batch_date`` of a feed's files as they land.
 
-        A stream has one schema, so a file whose header is not the feed's stops it with an error.
+        The files are not opened here, so that ``read_landed`` can split them between tasks.
         """
-        records = (
-            self.spark.readStream.schema(schema_of(feed.raw_columns))
-            .options(**_READ_FORMAT, multiLine=True, enforceSchema=False)
-            .options(**EVERY_FILE)
-            .csv(self.folder.path(f"????-??-??/{feed.file_name}"))
-        )
-        folder = F.regexp_extract("_metadata.file_path", rf".*/({_BATCH_FOLDER})/", 1)
-        return records.withColumn("batch_date", folder.cast("date")).fillna("")
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        pattern = self.folder.path(f"????-??-??/{feed.file_name}")
+        folder = F.regexp_extract("path", rf".*/({_BATCH_FOLDER})/", 1)
+        files = reader.options(**EVERY_FILE, **options).load(pattern)
+        return files.select("path", folder.cast("date").alias("batch_date"))
 
     def restore(
         self, records: Mapping[str, DataFrame], files: Iterable[tuple[date, str | None]]
@@ -158,37 +118,15 @@ class LandingArea:
         files = records.select("batch_date", F.lit(feed.file_name)).distinct().collect()
         self.restore({feed.file_name: records}, files)
 
-    def _first_line(self, name: str) -> Row | None:
-        """The ``text`` of an export's header line, and whether a ``carriage_return`` ends it."""
-        lines = self.spark.read.text(self.folder.path(name), lineSep="\n")
-        return (
-            lines.where("_metadata.file_block_start = 0")
-            .select(
-                F.substring_index("value", "\r", 1).alias("text"),
-                F.col("value").contains("\r").alias("carriage_return"),
-            )
-            .where("text <> ''")
-            .first()
-        )
 
-    def _is_read_by_line(self, name: str) -> bool:
-        """Whether to take each line of an export for a record, which a parallel scan finds out.
-
-        Spark can then split files and take any mix of line endings, but no field can hold a line
-        break. A folder of small parts needs no splitting and is spared the scan.
-        """
-        lines = self.spark.read.text(self.folder.path(name))
-        if self.folder.is_folder(name) and (
-            self.folder.size(name) <= SMALL_PART_BYTES
-            or lines.where(F.col("_metadata.file_size") > SMALL_PART_BYTES).isEmpty()
-        ):
-            return False
-        # Reading by line would also take a record of nothing but spaces for an empty line.
-        if lines.where(ends_inside_quotes(lines.value) | lines.value.rlike(_BLANK)).isEmpty():
-            return True
-        if self.folder.size(name) > SMALL_PART_BYTES:
-            log.warning("%s cannot be split between tasks; send it in smaller parts", name)
-        return False
+def read_landed(files: DataFrame, feed: Feed) -> DataFrame:
+    """The records, with their ``batch_date``, of one micro-batch of ``LandingArea.watch``."""
+    spark = files.sparkSession
+    batches = [small_frame(spark, [], schema_of({**feed.raw_columns, "batch_date": DateType()}))]
+    for day, paths in files.groupBy("batch_date").agg(F.collect_list("path")).collect():
+        records = read_csv(spark, paths, list(feed.forms), f"{day}/{feed.file_name}")
+        batches.append(records.withColumn("batch_date", F.lit(day)))
+    return reduce(DataFrame.union, batches)
 
 
 def required_file_status(listing: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyhouse.operators.keyed import not_older, unseen_rows
 from tallyhouse.plans.builders import with_order_days
 from tallyhouse.schemas import ORDER_KEY, ORDERS, TableSpec
 from tallyhouse.session import concurrently
+from tallyhouse.sources.landing import read_landed
 from tallyhouse.streaming.runner import MicroBatch
 from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.screening import QUARANTINE, parse_records, quarantine_rows
@@ -31,8 +32,9 @@ CURRENT_ORDERS = TableSpec(
 
 
 def ingest_order_records(warehouse: Warehouse, arrived: MicroBatch) -> None:
-    """Append the well-formed raw records that are not stored yet, and quarantine the others."""
-    arrived = MicroBatch(parse_records(arrived.rows, ORDERS), arrived.run).stored()
+    """Append the landed files' well-formed records that are new, and quarantine the others."""
+    records = parse_records(read_landed(arrived.rows, ORDERS), ORDERS)
+    arrived = MicroBatch(records, arrived.run).stored()
     landed, parsed = warehouse[LANDED_ORDERS], arrived.rows
     good = parsed.where("faults = ''").select(*landed.columns)
     stored = landed.read(before=arrived.run).where(arrived.same_batches)
