@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructField, StructType
 
 from tallyhouse.errors import MissingColumnsError
 
@@ -40,6 +40,30 @@ def align(rows: DataFrame, schema: StructType, target: str) -> DataFrame:
     )
 
 
+def align_within_limits(
+    rows: DataFrame, schema: StructType, target: str, max_lengths: Mapping[str, int]
+) -> DataFrame:
+    """Like ``align``, with ``_over_limit``: the first column whose value does not fit, or null.
+
+    An amount that is too large becomes null, where a cast would fail the job or hide the fact.
+    """
+    given = {field.name: field.dataType for field in rows.schema}
+    narrowed = {
+        field.name: f"try_cast(`{field.name}` AS {field.dataType.simpleString()})"
+        for field in schema
+        if isinstance(field.dataType, DecimalType)
+        and given.get(field.name, field.dataType) != field.dataType
+    }
+    tests = {name: f"length(`{name}`) > {limit}" for name, limit in max_lengths.items()}
+    tests |= {name: f"`{name}` IS NOT NULL AND {cast} IS NULL" for name, cast in narrowed.items()}
+    broken = [f"if({test}, '{name}', NULL)" for name, test in tests.items()]
+    wide = [StructField(f.name, given[f.name]) if f.name in narrowed else f for f in schema]
+    return align(rows, StructType(wide), target).selectExpr(
+        *(f"{narrowed.get(name, f'`{name}`')} AS `{name}`" for name in schema.names),
+        f"coalesce({', '.join([*broken, 'string(NULL)'])}) AS _over_limit",
+    )
+
+
 def upserted(
     stored: DataFrame, batch: DataFrame, key: Sequence[str], replacing: DataFrame | None = None
 ) -> DataFrame:

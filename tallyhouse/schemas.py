@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql.types import DataType, DateType, IntegerType, StringType, StructField, StructType
 
@@ -22,12 +22,16 @@ def schema_of(columns: Mapping[str, DataType]) -> StructType:
 
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """What a stored table is created with. A table without a key can only be appended to."""
+    """What a stored table is created with. A table without a key can only be appended to.
+
+    ``max_lengths`` limits text columns, in code points.
+    """
 
     name: str
     columns: Mapping[str, DataType]
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    max_lengths: Mapping[str, int] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
@@ -123,6 +127,7 @@ DIM_CUSTOMER = TableSpec(
         "total_revenue": TOTAL,
     },
     CUSTOMER_KEY,
+    max_lengths={"customer_id": 50, "customer_unique_id": 50, "city": 255, "state": 10},
 )
 
 FACT_ORDER = TableSpec(
@@ -138,6 +143,7 @@ FACT_ORDER = TableSpec(
         "delivered_date": DateType(),
     },
     ORDER_KEY,
+    max_lengths={"order_id": 50, "customer_id": 50, "order_status": 50},
 )
 
 FACT_ORDER_ITEM = TableSpec(
@@ -150,6 +156,7 @@ FACT_ORDER_ITEM = TableSpec(
         "price": PRICE,
     },
     ITEM_KEY,
+    max_lengths={"order_id": 50, "product_id": 50, "seller_id": 50},
 )
 
 FINAL_ORDERS = TableSpec(
@@ -172,6 +179,12 @@ FINAL_ORDERS = TableSpec(
         "total_revenue": TOTAL,
     },
     ORDER_KEY,
+    max_lengths={
+        **FACT_ORDER.max_lengths,
+        "customer_unique_id": 50,
+        "customer_city": 255,
+        "customer_state": 10,
+    },
 )
 
 WAREHOUSE_TABLES = (

@@ -24,18 +24,26 @@ from tallyhouse.schemas import TableSpec
 from tallyhouse.sources.dialects import LENGTH_OF, Dialect, dialect_of
 from tallyhouse.sources.scratch import materialize_measured, runs_in_one_process
 
+URL_SETTING = "spark.tallyhouse.jdbc.url"
+CONNECTIONS_SETTING = "spark.tallyhouse.jdbc.connections"
+CONNECTIONS = 4
+
 _STAGING_ATTEMPTS = 3
 _DERBY_DATABASE_DROPPED = "08006"
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC connection. ``connections`` is the most that Spark opens at once."""
+    """A database that the application and its executors reach by a JDBC URL."""
 
     spark: SparkSession
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    connections: int = 4
+
+    @property
+    def connections(self) -> int:
+        """The most that Spark opens at once."""
+        return int(self.spark.conf.get(CONNECTIONS_SETTING, str(CONNECTIONS)))
 
     @property
     def dialect(self) -> Dialect:

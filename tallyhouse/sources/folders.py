@@ -22,6 +22,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(uri).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def full_uri(self) -> str:
+        """With scheme and absolute path. A catalog would take a relative one to be its own."""
+        return self._files.makeQualified(self._at("")).toString()
+
     def path(self, name: str) -> str:
         return f"{self.uri}/{name}"
 

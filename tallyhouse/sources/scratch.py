@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -50,12 +50,20 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 
 
 def write_measured(
-    rows: DataFrame, path: str, *measures: Column, partition_by: tuple[str, ...] = ()
+    rows: DataFrame,
+    path: str,
+    *measures: Column,
+    partition_by: Sequence[str] = (),
+    unwritten: Sequence[str] = (),
 ) -> dict:
-    """Write rows as Parquet and return ``row_count`` and other aggregates, taken on the way."""
+    """Write rows as Parquet and return ``row_count`` and other aggregates, taken on the way.
+
+    The columns ``unwritten`` only serve those aggregates.
+    """
     observation = Observation()
     observed = rows.observe(observation, F.expr("count(1) AS row_count"), *measures)
-    writer = observed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer = observed.drop(*unwritten).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.mode("append").partitionBy(*partition_by).parquet(path)
     return observation.get
 

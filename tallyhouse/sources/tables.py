@@ -10,6 +10,8 @@ folder. So each write goes into a new numbered folder, which counts once its mar
 
 An upsert thus writes only its own rows, and readers take the newest row of each key. Published
 folders are never changed or removed. A table has one writer at a time.
+
+A large snapshot is bucketed by its key, so that reading the table shuffles only the upserts.
 """
 
 from __future__ import annotations
@@ -18,15 +20,19 @@ import json
 import logging
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.errors import WarehouseError
+from tallyhouse.errors import LimitError, WarehouseError
 from tallyhouse.operators.constraints import require_primary_key
-from tallyhouse.operators.keyed import align, latest, upserted
+from tallyhouse.operators.keyed import align, align_within_limits, latest, upserted
+from tallyhouse.operators.sieve import sieved
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.schemas import TableSpec
+from tallyhouse.sources.buckets import buckets_for, read_bucketed, write_bucketed
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import write_measured
 
@@ -37,6 +43,7 @@ MAX_UPSERTS_PER_SNAPSHOT = 12
 _DEFINITION = "_table.json"
 _MARKER = "_published.json"
 _VERSION = "_version"
+_FOLDED_UPSERTS = "folded upserts"
 
 
 @dataclass(frozen=True)
@@ -47,6 +54,7 @@ class Version:
     snapshot: bool
     row_count: int
     run: str | None
+    buckets: int = 1
 
 
 WriteListener = Callable[[str, Version], None]
@@ -70,6 +78,7 @@ class Table:
         self.schema = StructType.fromJson(definition["schema"])
         self.key: tuple[str, ...] = tuple(definition["key"])
         self.partition_by: tuple[str, ...] = tuple(definition["partition_by"])
+        self.max_lengths: dict[str, int] = definition.get("max_lengths", {})
         self._published: dict[int, Version] = {}
 
     @staticmethod
@@ -88,6 +97,7 @@ class Table:
                 "schema": spec.schema.jsonValue(),
                 "key": spec.key,
                 "partition_by": spec.partition_by,
+                "max_lengths": spec.max_lengths,
             }
             folder.write_text(_DEFINITION, json.dumps(definition))
         return cls(spark, uri, on_write)
@@ -108,11 +118,16 @@ class Table:
         values = wanted.select(column).distinct()
         hot = HotKeys(column) if self.key == (column,) else self.hot_keys(column, before)
         spread_by = self.key or self.columns
-        return self._current(before, lambda rows: hot.join(rows, values, "left_semi", spread_by))
 
-    def keys(self, before: str | None = None) -> DataFrame:
-        """The stored keys, some of them repeated."""
-        return self.written_rows(before).select(*self.key)
+        def matching(rows: DataFrame) -> DataFrame:
+            return hot.join(_candidates(rows, wanted, column), values, "left_semi", spread_by)
+
+        return self._current(before, matching)
+
+    def keys(self, before: str | None = None, wanted: DataFrame | None = None) -> DataFrame:
+        """The stored keys, some of them repeated; of a large table, little more than the wanted."""
+        keys = self.written_rows(before).select(*self.key)
+        return keys if wanted is None else _candidates(keys, wanted, self.key[0])
 
     def written_rows(self, before: str | None = None) -> DataFrame:
         """The rows along with some that they overwrote. Unlike ``read`` this is a plain scan."""
@@ -126,6 +141,11 @@ class Table:
     def is_empty(self, before: str | None = None) -> bool:
         return not self._live(before)
 
+    def has_every_key_written(self) -> bool:
+        """Whether rows were only ever added or overwritten, never replaced as a whole."""
+        versions = self._since_snapshot(None)
+        return not any(version.snapshot and version.run != _FOLDED_UPSERTS for version in versions)
+
     def count(self) -> int:
         """The number of rows; counted only if the published row counts do not give it."""
         counts = [version.row_count for version in self._since_snapshot(None) if version.row_count]
@@ -133,13 +153,13 @@ class Table:
 
     def replace(self, rows: DataFrame, run: str | None = None) -> int:
         """Replace all rows, also with none, and return the number written."""
-        return self.draft().write(rows).publish(snapshot=True, run=run)
+        return self.draft(bucketed=True).write(rows).publish(snapshot=True, run=run)
 
     def upsert(self, rows: DataFrame, run: str | None = None, check_key: bool = True) -> int:
         """Insert new keys, overwrite existing ones whole, and return the number of rows written.
 
-        Rows that lack a column or break the key are refused and leave the table as it was. Turn
-        ``check_key`` off for rows that are unique by construction.
+        Rows that lack a column, break the key or exceed a limit are refused and leave the table as
+        it was. Turn ``check_key`` off for rows that are unique by construction.
         """
         if check_key:
             if rows.isEmpty():
@@ -147,21 +167,30 @@ class Table:
             require_primary_key(align(rows, self.schema, self.name), self.key, self.name)
         return self.draft().write(rows).publish(snapshot=False, run=run)
 
-    def append(self, rows: DataFrame, run: str) -> int:
+    def append(self, rows: DataFrame, run: str | None = None) -> int:
         """Add rows to a table without a key. A repeated run replaces what it added before."""
         return self.draft().write(rows).publish(snapshot=False, run=run)
 
-    def draft(self) -> Draft:
-        """Reserve the next version, to write it and check it before anyone can read it."""
+    def draft(self, bucketed: bool | None = None) -> Draft:
+        """Reserve the next version, to write it and check it before anyone can read it.
+
+        It is ``bucketed``, if large, when upserts will follow it: by default, if it is the first.
+        """
         number = max(self._numbers(), default=0) + 1
         self.folder.make(_folder_name(number))
-        return Draft(self, number)
+        return Draft(self, number, self.is_empty() if bucketed is None else bucketed)
 
     def compact(self, keep: str | None = None) -> None:
-        """Fold the upserts into a snapshot once there are many, unless run ``keep`` is underway."""
-        upserts = self._live(None)[1:]
-        if self.key and len(upserts) > MAX_UPSERTS_PER_SNAPSHOT and upserts == self._live(keep)[1:]:
-            self.replace(self.read())
+        """Fold many upserts or appends into a snapshot, unless run ``keep`` is underway."""
+        additions = self._live(None)[1:]
+        if len(additions) > MAX_UPSERTS_PER_SNAPSHOT and additions == self._live(keep)[1:]:
+            self._fold()
+
+    def snapshot_folder(self) -> str:
+        """A plain Parquet folder of exactly the current rows, which is written if there is none."""
+        if len(self._since_snapshot(None)) != 1:
+            self._fold()
+        return f"{self.folder.full_uri}/{_folder_name(self.last_version().number)}"
 
     def last_version(self) -> Version | None:
         return next(self._newest_first(), None)
@@ -179,6 +208,9 @@ class Table:
             if last and number < last.number and number not in needed
         ]
 
+    def _fold(self) -> None:
+        self.replace(self.read(), _FOLDED_UPSERTS if self.has_every_key_written() else None)
+
     def _current(self, before: str | None, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
         versions = self._live(before)
         if len(versions) < 2 or not self.key:
@@ -220,17 +252,23 @@ class Table:
         if not numbers:
             nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema]
             return self.spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
         paths = [self.folder.path(_folder_name(number)) for number in numbers]
+        first = self._published.get(numbers[0])
+        if len(numbers) == 1 and first and first.buckets > 1:
+            rows = read_bucketed(self.spark, paths[0], self.schema, self.key, first.buckets)
+            return rows.withColumn(_VERSION, F.lit(first.number))
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.uri)
         return reader.parquet(*paths).select(*schema.names)
 
 
 class Draft:
     """A version of a table that readers do not see until it is published."""
 
-    def __init__(self, table: Table, number: int):
+    def __init__(self, table: Table, number: int, bucketed: bool):
         self.table = table
         self.number = number
+        self.bucketed = bucketed and bool(table.key) and not table.partition_by
+        self.buckets = 1
         self.measures: dict = {}
 
     @property
@@ -238,14 +276,18 @@ class Draft:
         return self.measures["row_count"]
 
     def write(self, rows: DataFrame, *measures: Column) -> Draft:
-        """Fit rows to the table's columns and write them, taking aggregates on the way."""
-        table = self.table
-        self.measures = write_measured(
-            align(rows, table.schema, table.name),
-            table.folder.path(_folder_name(self.number)),
-            *measures,
-            partition_by=table.partition_by,
-        )
+        """Fit rows to the table's columns and limits and write them, taking aggregates too."""
+        table, path = self.table, self.table.folder.path(_folder_name(self.number))
+        fitted = align_within_limits(rows, table.schema, table.name, table.max_lengths)
+        self.buckets = buckets_for(fitted) if self.bucketed else 1
+        if self.buckets > 1:
+            write = partial(write_bucketed, fitted, path, table.key, self.buckets)
+        else:
+            write = partial(write_measured, fitted, path, partition_by=table.partition_by)
+        over_limit = F.expr("sort_array(collect_set(_over_limit)) AS _over_limit")
+        self.measures = dict(write(*measures, over_limit, unwritten=["_over_limit"]))
+        if columns := self.measures.pop("_over_limit"):
+            raise LimitError(f"{table.name}: a value is over the limit of {', '.join(columns)}")
         return self
 
     def read(self) -> DataFrame:
@@ -258,7 +300,7 @@ class Draft:
             raise WarehouseError(f"{table.name} was written to after this draft was begun")
         log.info("%s: %d rows written", table.name, self.row_count)
         if snapshot or self.row_count:
-            version = Version(self.number, snapshot, self.row_count, run)
+            version = Version(self.number, snapshot, self.row_count, run, self.buckets)
             marker = f"{_folder_name(self.number)}/{_MARKER}"
             table.folder.write_text(marker, json.dumps(asdict(version)))
             if table.on_write:
@@ -266,5 +308,10 @@ class Draft:
         return self.row_count
 
 
+def _candidates(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Rows that include all with a wanted value. Less than a bucket is not worth sieving."""
+    return sieved(rows, wanted, column) if buckets_for(rows) > 1 else rows
+
+
 def _folder_name(number: int) -> str:
     return f"{_VERSION}={number}"

@@ -8,21 +8,27 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import IllFormedFieldError, MissingColumnsError, PrimaryKeyError
+from tallyhouse.errors import (
+    IllFormedFieldError,
+    MissingColumnsError,
+    PrimaryKeyError,
+    UnreadableFileError,
+)
 from tallyhouse.operators.constraints import require_primary_key
 from tallyhouse.plans.records import record_faults, typed_fields
 from tallyhouse.schemas import Feed
 from tallyhouse.session import concurrently
-from tallyhouse.sources.landing import HEADER_MISMATCH, LandingArea
+from tallyhouse.sources.landing import LandingArea
 from tallyhouse.sources.tables import Draft
 from tallyhouse.warehouse.catalog import Warehouse
 
 log = logging.getLogger(__name__)
 
+_REFUSALS = (UnreadableFileError, MissingColumnsError, IllFormedFieldError, PrimaryKeyError)
+
 
 @dataclass(frozen=True)
 class CheckedFile:
@@ -51,7 +57,7 @@ def check_files(
     the typed key columns alone.
     """
     checks = [
-        partial(_check_file, landing, batch_date, feed, warehouse[feed.staging].draft())
+        partial(_check_file, landing, batch_date, feed, warehouse[feed.staging].draft(bucketed=False))
         for batch_date in batch_dates
         for feed in feeds
     ]
@@ -61,13 +67,8 @@ def check_files(
 def _check_file(landing: LandingArea, batch_date: date, feed: Feed, draft: Draft) -> CheckedFile:
     try:
         _type_strictly(landing, batch_date, feed, draft)
-    except (MissingColumnsError, IllFormedFieldError, PrimaryKeyError) as refusal:
+    except _REFUSALS as refusal:
         return CheckedFile(batch_date, feed, draft, str(refusal))
-    except Py4JJavaError as failure:
-        if HEADER_MISMATCH not in str(failure):
-            raise
-        refusal = f"{batch_date}/{feed.file_name}: its parts do not share one header"
-        return CheckedFile(batch_date, feed, draft, refusal)
     return CheckedFile(batch_date, feed, draft, None)
 
 

@@ -26,9 +26,10 @@ from tallyhouse.session import small_frame
 from tallyhouse.sources.archive import ARCHIVE_TABLES
 from tallyhouse.sources.tables import Version, WriteListener
 
-# Makes small inputs take the paths of large ones: salted joins, shuffles and several ranges.
+# Makes small inputs take the paths of large ones: salted joins, shuffles, ranges and buckets.
 AS_AT_SCALE = {
     "spark.tallyhouse.hotKeyRows": "3",
+    "spark.tallyhouse.bucketBytes": "1000",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",

@@ -3,9 +3,11 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tallyhouse.errors import MissingColumnsError, PrimaryKeyError, WarehouseError
-from tallyhouse.schemas import TableSpec
+from tallyhouse.errors import LimitError, MissingColumnsError, PrimaryKeyError, WarehouseError
+from tallyhouse.operators.sieve import sieved
+from tallyhouse.schemas import WAREHOUSE_TABLES, TableSpec
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import (
     SHARED_FOLDER_SETTING,
@@ -13,7 +15,7 @@ from tallyhouse.sources.scratch import (
     scratch_folder,
     scratch_scope,
 )
-from tallyhouse.sources.tables import Table
+from tallyhouse.sources.tables import MAX_UPSERTS_PER_SNAPSHOT, Table
 from tallyhouse.warehouse.catalog import Warehouse
 from tests.support import frame, rows_of
 
@@ -112,6 +114,65 @@ def test_compaction_keeps_the_rows_and_spares_a_run_underway(warehouse, table, r
     assert rows_of(table.written_rows()) == [("a", 1, 1.0), ("a", 2, 5.0)]
 
 
+def test_a_table_that_is_only_appended_to_is_read_from_few_folders(warehouse, spec, rows):
+    events = warehouse[TableSpec("events", spec.columns)]
+    for number in range(50):
+        warehouse.compact(keep=str(number))
+        events.append(rows(("a", number, 1.0)), str(number))
+    assert sorted(row.line for row in events.read().collect()) == list(range(50))
+    folders = {Path(file).parent for file in events.read().inputFiles()}
+    assert len(folders) <= MAX_UPSERTS_PER_SNAPSHOT + 2
+
+
+@pytest.mark.parametrize("limited", WAREHOUSE_TABLES[3:], ids=lambda spec: spec.name)
+def test_every_write_enforces_the_declared_lengths(spark, warehouse, limited):
+    values = dict.fromkeys(limited.columns) | {c: "🏠" * n for c, n in limited.max_lengths.items()}
+    fitting = spark.range(1).withColumns({name: F.lit(value) for name, value in values.items()})
+    assert warehouse[limited].replace(fitting) == 1
+    table, version = Warehouse(spark, warehouse.uri)[limited], warehouse[limited].last_version()
+    for column in limited.max_lengths:
+        with pytest.raises(LimitError, match=f"{limited.name}: .* of {column}$"):
+            table.upsert(fitting.withColumn(column, F.lit(values[column] + " ")), check_key=False)
+    assert table.last_version() == version
+
+
+def shuffled_rows(result) -> int:
+    """Run a query and count the rows that its shuffles write."""
+    result.collect()
+    pending, total = [result._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while pending:
+        node = pending.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        children = node.children()
+        pending += [children.apply(at) for at in range(children.size())]
+        pending += [node.plan()] if node.nodeName().endswith("QueryStage") else []
+    return total
+
+
+def test_a_large_table_is_read_and_searched_without_being_shuffled(
+    spark, at_scale, warehouse, spec, rows
+):
+    many = spark.range(5000).selectExpr("string(id) AS id", "1 AS line", "id / 2 AS weight")
+    by_id = TableSpec("by_id", spec.columns, ("id",))
+    warehouse[by_id].upsert(many)
+    warehouse[by_id].upsert(rows(("7", 2, 9.0), ("new", 2, 9.0)))
+
+    table, wanted = Warehouse(spark, warehouse.uri)[by_id], rows(("7", 0, 9.0), ("8", 0, 3.5))
+    assert table.read().count() == 5001
+    assert rows_of(table.read_matching(wanted, "id")) == [("7", 2, 9.0), ("8", 1, 4.0)]
+    assert [row[0] for row in rows_of(table.read_matching(wanted, "weight"))] == ["18", "7", "new"]
+    for result in (table.read(), *(table.read_matching(wanted, c) for c in ("id", "weight"))):
+        assert 0 < shuffled_rows(result) < 50
+    assert not [table for table in spark.catalog.listTables() if "tallyhouse" in table.name]
+
+
+def test_a_crowded_sieve_loses_no_row(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.sieve.SIEVE_WORDS", 4)
+    passed = {row.id for row in sieved(spark.range(1000), spark.range(0, 1000, 10), "id").collect()}
+    assert set(range(0, 1000, 10)) < passed and len(passed) < 600
+
+
 def test_a_draft_that_was_overtaken_cannot_be_published(table, rows):
     draft = table.draft().write(rows(("b", 1, 1.0)))
     table.upsert(rows(("c", 1, 1.0)))
