@@ -8,16 +8,18 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.errors import WarehouseError
 from tallyhouse.jobs import AREAS, all_jobs, jobs_of
 from tallyhouse.quality.gate import check_mart
 from tallyhouse.schemas import FINAL_ORDERS
 from tallyhouse.session import get_session
+from tallyhouse.sources.database import URL_SETTING, Database
 from tallyhouse.sources.landing import LandingArea
 from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.landing_load import LandingLoad
+from tallyhouse.warehouse.publishing import CatalogTarget, DatabaseTarget, Target
 from tallyhouse.warehouse.quarantine_load import QuarantineLoad
 
 
@@ -48,12 +50,17 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--warehouse", required=True, metavar="URI")
     load.add_argument("--gated", action="store_true", help="publish only a mart that passes")
     load.add_argument("--quarantine", action="store_true", help="set bad records aside and go on")
+    load.add_argument(
+        "--publish",
+        metavar="TABLE",
+        help=f"hand each mart to this table of the catalog, or of the database at {URL_SETTING}",
+    )
     load.add_argument(
         "--batch",
         type=date.fromisoformat,
         action="append",
         metavar="DATE",
-        help="load this batch, even again, instead of the pending ones",
+        help="load this batch, even again, unless a later one is in",
     )
 
     check = command("check", _check)
@@ -80,12 +87,18 @@ def _load(arguments: argparse.Namespace) -> int:
     landing = LandingArea(spark, arguments.landing)
     warehouse = Warehouse(spark, arguments.warehouse)
     load = QuarantineLoad if arguments.quarantine else LandingLoad
-    outcomes = load(landing, warehouse, arguments.gated).run(arguments.batch)
+    target = _target(spark, arguments.publish) if arguments.publish else None
+    outcomes = load(landing, warehouse, arguments.gated, target).run(arguments.batch)
     for ended in outcomes:
         print(f"{ended.batch_date}  {ended.outcome:<16}  {ended.cause or ''}".rstrip())
     return int(any(ended.failed for ended in outcomes))
 
 
+def _target(spark: SparkSession, name: str) -> Target:
+    url = spark.conf.get(URL_SETTING, None)
+    return DatabaseTarget(Database(spark, url), name) if url else CatalogTarget(spark, name)
+
+
 def _check(arguments: argparse.Namespace) -> int:
     """Put a warehouse's mart to the quality gate."""
     report = check_mart(Warehouse.existing(get_session(), arguments.warehouse)[FINAL_ORDERS].read())

@@ -19,9 +19,10 @@ class Batches:
     A key comes at most once in a batch, and again in later ones, changed or not.
     """
 
-    def __init__(self, rows_of: Callable[[Feed], DataFrame]):
-        """``rows_of`` is asked only for the feeds that are used."""
+    def __init__(self, rows_of: Callable[[Feed], DataFrame], item_count: int | None = None):
+        """``rows_of`` is asked only for the feeds that are used. ``item_count`` may save a scan."""
         self.rows_of = rows_of
+        self.item_count = item_count
 
     @classmethod
     def of(cls, customers: DataFrame, orders: DataFrame, items: DataFrame) -> Batches:
@@ -59,7 +60,7 @@ class Batches:
     @cached_property
     def hot_orders(self) -> HotKeys:
         """Orders with too many items for one task."""
-        return HotKeys.find(self.items, "order_id")
+        return HotKeys.find(self.items, "order_id", self.item_count)
 
 
 def newest_batch_date(*tables: DataFrame) -> date | None:

@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import LimitError
 from tallyhouse.plans.batches import Batches
-from tallyhouse.schemas import FEEDS, FINAL_ORDERS
+from tallyhouse.schemas import FEEDS, FINAL_ORDERS, ITEMS
 from tallyhouse.session import concurrently
 from tallyhouse.sources.landing import LandingArea
 from tallyhouse.sources.scratch import scratch_scope
@@ -21,9 +22,10 @@ from tallyhouse.warehouse.load_log import (
     QUALITY_FAILED,
     UNKNOWN_CUSTOMER,
     BatchOutcome,
-    pending_batches,
+    batches_to_load,
     record_outcomes,
 )
+from tallyhouse.warehouse.publishing import Target
 from tallyhouse.warehouse.staging import CheckedFile, check_files
 
 
@@ -34,20 +36,26 @@ class LandingLoad:
     that was stopped is simply started again.
 
     With ``gated``, a mart that fails its checks is not published and readers keep the last good
-    one; the facts keep what was written.
+    one; the facts keep what was written. Each published mart also goes to ``target``, if given.
     """
 
-    def __init__(self, landing: LandingArea, warehouse: Warehouse, gated: bool = False):
+    def __init__(
+        self,
+        landing: LandingArea,
+        warehouse: Warehouse,
+        gated: bool = False,
+        target: Target | None = None,
+    ):
         self.landing = landing
         self.warehouse = warehouse
         self.gated = gated
+        self.target = target
 
     def run(self, batch_dates: Sequence[date] | None = None) -> list[BatchOutcome]:
         """Load the given batches, or else all that are pending."""
         self.warehouse.create_tables()
-        if batch_dates is None:
-            batch_dates = pending_batches(self.landing, self.warehouse)
-        missing = {day: self.landing.missing_files(day) for day in sorted(batch_dates)}
+        batch_dates = batches_to_load(self.landing, self.warehouse, batch_dates)
+        missing = {day: self.landing.missing_files(day) for day in batch_dates}
         complete = [day for day, files in missing.items() if not files]
         checked = check_files(self.landing, self.warehouse, complete, FEEDS)
 
@@ -69,24 +77,35 @@ class LandingLoad:
         if refusals:
             return BatchOutcome(day, BAD_INPUT, "; ".join(refusals))
 
-        staged = (warehouse[feed.staging].read() for feed in FEEDS)
-        batch = Batches.of(*(rows.withColumn("batch_date", F.lit(day)) for rows in staged))
+        batch = Batches(
+            lambda feed: warehouse[feed.staging].read().withColumn("batch_date", F.lit(day)),
+            item_count=warehouse[ITEMS.staging].count(),
+        )
         load = BatchLoad(warehouse, batch, day.isoformat(), single_batch=True)
-        customers, orders = load.load_customers_and_orders()
+        try:
+            customers, orders = load.load_customers_and_orders()
+        except LimitError as refusal:
+            return BatchOutcome(day, BAD_INPUT, str(refusal))
         if load.refused_batches:
             cause = f"{load.refused_batches[day]} order(s) of customers that are not stored"
             return BatchOutcome(day, UNKNOWN_CUSTOMER, cause, customers)
 
         items, report = concurrently(
-            spark, load.load_items, lambda: refresh_mart(warehouse, load.run, self.gated)
+            spark,
+            load.load_items,
+            lambda: refresh_mart(warehouse, load.run, self.gated, self.target),
         )
         outcome = QUALITY_FAILED if report.first_failure else LOADED
         return BatchOutcome(day, outcome, report.first_failure, customers, orders, *items)
 
 
 def load_landing_area(
-    spark: SparkSession, landing_uri: str, warehouse_uri: str, gated: bool = False
+    spark: SparkSession,
+    landing_uri: str,
+    warehouse_uri: str,
+    gated: bool = False,
+    target: Target | None = None,
 ) -> list[BatchOutcome]:
     """Load all pending batches of a landing area into a warehouse, both given as URIs."""
     landing, warehouse = LandingArea(spark, landing_uri), Warehouse(spark, warehouse_uri)
-    return LandingLoad(landing, warehouse, gated).run()
+    return LandingLoad(landing, warehouse, gated, target).run()

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
+from tallyhouse.errors import WarehouseError
 from tallyhouse.schemas import TableSpec
 from tallyhouse.session import small_frame
 from tallyhouse.sources.landing import LandingArea
@@ -59,6 +60,10 @@ class BatchOutcome(NamedTuple):
     def failed(self) -> bool:
         return self.outcome not in (LOADED, SKIPPED)
 
+    @property
+    def wrote_rows(self) -> bool:
+        return self.outcome not in (SKIPPED, BAD_INPUT)
+
 
 def record_outcomes(warehouse: Warehouse, outcomes: Sequence[BatchOutcome]) -> None:
     """Report how batches ended, and mark them as over in the load log."""
@@ -70,14 +75,23 @@ def record_outcomes(warehouse: Warehouse, outcomes: Sequence[BatchOutcome]) -> N
         warehouse[LOAD_LOG].upsert(rows, check_key=False)
 
 
-def pending_batches(landing: LandingArea, warehouse: Warehouse) -> list[date]:
-    """The landed batches after the last one that was finished, oldest first.
+def batches_to_load(
+    landing: LandingArea, warehouse: Warehouse, asked_for: Sequence[date] | None
+) -> list[date]:
+    """The batches asked for, or else those after the last one that was finished; oldest first.
 
-    A skipped batch is tried again, as its file may have come since, but not once a later batch
-    is in: it would then overwrite newer rows.
+    A skipped batch is tried again, as its file may have come since. No batch is loaded once a
+    later one has written rows, as it would overwrite them.
     """
-    table, last = warehouse[LOAD_LOG], None
-    if not table.is_empty():
-        finished = table.written_rows().where(F.col("outcome") != SKIPPED)
-        last = finished.agg(F.max("batch_date")).collect()[0][0]
-    return [day for day in landing.batch_dates() if last is None or day > last]
+    table = warehouse[LOAD_LOG]
+    ended = [] if table.is_empty() else [BatchOutcome(*r) for r in table.written_rows().collect()]
+    if asked_for is None:
+        last = max((e.batch_date for e in ended if e.outcome != SKIPPED), default=date.min)
+        return [day for day in landing.batch_dates() if day > last]
+    newest = max((e.batch_date for e in ended if e.wrote_rows), default=date.min)
+    if min(asked_for, default=newest) < newest:
+        raise WarehouseError(
+            f"batch {min(asked_for)} would overwrite rows of batch {newest}; send the records that"
+            " still apply in a new batch, or load the landing area into a new warehouse"
+        )
+    return sorted(set(asked_for))

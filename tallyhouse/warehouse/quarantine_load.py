@@ -11,7 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import MissingColumnsError
+from tallyhouse.errors import LimitError, MissingColumnsError, UnreadableFileError
 from tallyhouse.plans.batches import Batches
 from tallyhouse.plans.current import since_always
 from tallyhouse.schemas import CUSTOMERS, DIM_CUSTOMER, FEEDS, FINAL_ORDERS, ITEMS, ORDERS, Feed
@@ -25,15 +25,17 @@ from tallyhouse.warehouse.load_log import (
     LOADED,
     QUALITY_FAILED,
     BatchOutcome,
-    pending_batches,
+    batches_to_load,
     record_outcomes,
 )
+from tallyhouse.warehouse.publishing import Target
 from tallyhouse.warehouse.screening import (
     QUARANTINE,
     Screened,
     quarantine_rows,
     screen_customer_references,
     screen_records,
+    screen_totals,
 )
 
 log = logging.getLogger(__name__)
@@ -42,24 +44,30 @@ RawBatch = Mapping[Feed, DataFrame]
 
 
 class QuarantineLoad:
-    """Loads landed batches, of which only a missing file or column keeps one out.
+    """Loads landed batches, of which only a missing or unreadable file or column keeps one out.
 
     As no record can fail a batch, the whole backlog is screened and loaded in one pass. The mart
     is refreshed, checked and counted once, and a failed check is logged on the newest batch. A
     load that was stopped is simply started again.
     """
 
-    def __init__(self, landing: LandingArea, warehouse: Warehouse, gated: bool = False):
+    def __init__(
+        self,
+        landing: LandingArea,
+        warehouse: Warehouse,
+        gated: bool = False,
+        target: Target | None = None,
+    ):
         self.spark = warehouse.spark
         self.landing = landing
         self.warehouse = warehouse
         self.gated = gated
+        self.target = target
 
     def run(self, batch_dates: Sequence[date] | None = None) -> list[BatchOutcome]:
         """Load the given batches, or else all that are pending."""
         self.warehouse.create_tables()
-        if batch_dates is None:
-            batch_dates = pending_batches(self.landing, self.warehouse)
+        batch_dates = batches_to_load(self.landing, self.warehouse, batch_dates)
         opened = concurrently(self.spark, *(partial(self._open, day) for day in batch_dates))
         outcomes = [result for result in opened if isinstance(result, BatchOutcome)]
         backlog = {day: raw for day, raw in zip(batch_dates, opened) if isinstance(raw, Mapping)}
@@ -79,26 +87,30 @@ class QuarantineLoad:
             return BatchOutcome.skipped(day, missing)
         try:
             return {feed: self.landing.read(day, feed) for feed in FEEDS}
-        except MissingColumnsError as refusal:
+        except (UnreadableFileError, MissingColumnsError) as refusal:
             return BatchOutcome(day, BAD_INPUT, str(refusal))
 
     def _load(self, backlog: Mapping[date, RawBatch]) -> list[BatchOutcome]:
         # Named by its first batch, a restarted run keeps its name even if more have landed since.
         run, newest = f"from {min(backlog)}", max(backlog)
         screened = self._screen(backlog, run)
-        kept = Batches(lambda feed: screened[feed].kept)
-        load = BatchLoad(self.warehouse, kept, run, check_customers=False)
+        try:
+            load = self._load_customers_and_orders(screened, run)
+        except LimitError:
+            # This is rare, so the totals are screened only once a table has refused them.
+            screened[ORDERS] = screen_totals(screened[ORDERS], screened[ITEMS].kept)
+            load = self._load_customers_and_orders(screened, run)
 
+        kept = load.batches
         orphans, *_ = concurrently(
             self.spark,
-            partial(self._quarantine, screened, load),
-            load.load_customers_and_orders,
+            partial(self._quarantine, screened, load, list(backlog)),
             *(partial(self._stage, feed, kept, newest) for feed in FEEDS),
         )
         counted = {feed.name: kept.rows_of(feed) for feed in FEEDS} | {"orphans": orphans}
         report, rows, _ = concurrently(
             self.spark,
-            partial(refresh_mart, self.warehouse, newest.isoformat(), self.gated),
+            partial(refresh_mart, self.warehouse, newest.isoformat(), self.gated, self.target),
             partial(_rows_per_batch, counted),
             load.load_items,
         )
@@ -129,16 +141,29 @@ class QuarantineLoad:
         )
         return screened | {ORDERS: screen_customer_references(screened[ORDERS], known_customers)}
 
+    def _load_customers_and_orders(self, screened: Mapping[Feed, Screened], run: str) -> BatchLoad:
+        kept = Batches.of(*(screened[feed].kept for feed in FEEDS))
+        load = BatchLoad(self.warehouse, kept, run, check_customers=False)
+        load.load_customers_and_orders()
+        return load
+
     def _stage(self, feed: Feed, kept: Batches, day: date) -> None:
         rows = kept.rows_of(feed).where(F.col("batch_date") == day)
         self.warehouse[feed.staging].replace(rows, day.isoformat())
 
-    def _quarantine(self, screened: Mapping[Feed, Screened], load: BatchLoad) -> DataFrame:
-        """Store all that was set aside, and return the orphan items among it."""
+    def _quarantine(
+        self, screened: Mapping[Feed, Screened], load: BatchLoad, days: list[date]
+    ) -> DataFrame:
+        """Store what was set aside in place of these batches' earlier rows; return the orphans."""
         orphans = materialize(load.placed_items().where("is_orphan"))
         set_aside = [records.set_aside for records in screened.values()]
         set_aside.append(quarantine_rows(orphans, ITEMS, "unknown_order"))
-        self.warehouse[QUARANTINE].append(reduce(DataFrame.union, set_aside), load.run)
+        table, rows = self.warehouse[QUARANTINE], reduce(DataFrame.union, set_aside)
+        redone = F.col("batch_date").isin(days)
+        if table.read().where(redone).isEmpty():
+            table.append(rows)
+        else:
+            table.replace(table.read().where(~redone).union(rows))
         return orphans
 
 

@@ -7,8 +7,9 @@ Each starts from an empty, temporary warehouse. To keep one, use ``load_landing_
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from datetime import date
 from functools import partial, reduce
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.errors import QualityGateError
+from tallyhouse.errors import QualityGateError, WarehouseError
 from tallyhouse.operators.keyed import latest
 from tallyhouse.plans.batches import is_newest_batch
 from tallyhouse.schemas import (
@@ -34,7 +35,7 @@ from tallyhouse.schemas import (
 )
 from tallyhouse.session import concurrently, small_frame
 from tallyhouse.sources.archive import read_batches, read_raw, read_table
-from tallyhouse.sources.database import Database, embedded_database
+from tallyhouse.sources.database import URL_SETTING, Database, embedded_database
 from tallyhouse.sources.landing import REQUIRED_FILES, LandingArea
 from tallyhouse.sources.scratch import materialize, scratch_folder
 from tallyhouse.sources.tables import Version
@@ -43,14 +44,13 @@ from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.landing_load import LandingLoad, load_landing_area
 from tallyhouse.warehouse.load_log import LOAD_LOG
 from tallyhouse.warehouse.preflight import ACCEPTED, preflight
+from tallyhouse.warehouse.publishing import CatalogTarget, Target
 from tallyhouse.warehouse.quarantine_load import QuarantineLoad
 from tallyhouse.warehouse.screening import QUARANTINE
 from tallyhouse.warehouse.staging import check_files
 
 log = logging.getLogger(__name__)
 
-DATABASE_URL_SETTING = "spark.tallyhouse.jdbc.url"
-
 
 def warehouse_load(spark: SparkSession, archive: str) -> DataFrame:
     """Load every landed batch through staging into the warehouse, and return the order mart."""
@@ -88,16 +88,9 @@ def warehouse_load_restart(spark: SparkSession, archive: str) -> DataFrame:
     landing, verdicts = concurrently(
         spark, lambda: _restored_landing(spark, archive), lambda: load_preflight(spark, archive)
     )
-    accepted = verdicts.where(F.col("verdict") == ACCEPTED)
-    last_accepted = accepted.agg(F.max("batch_date").cast("string")).collect()[0][0]
-
-    def stop_as_planned(table: str, written: Version) -> None:
-        if table == FACT_ORDER.name and written.run == last_accepted:
-            raise _PlannedStop
-
-    stopped = Warehouse(spark, scratch_folder(spark, "warehouse"), on_write=stop_as_planned)
-    with suppress(_PlannedStop):
-        LandingLoad(landing, stopped).run()
+    with_orders = read_raw(spark, archive, ORDERS).select("batch_date").distinct()
+    accepted = verdicts.where(F.col("verdict") == ACCEPTED).join(with_orders, "batch_date")
+    stopped = _stopped_after_orders(landing, accepted.agg(F.max("batch_date")).collect()[0][0])
 
     reopened = Warehouse(spark, stopped.uri)
     restarted = LandingLoad(landing, reopened)
@@ -201,6 +194,19 @@ def load_final_orders(spark: SparkSession, archive: str) -> DataFrame:
     return warehouse[FINAL_ORDERS].read()
 
 
+def publish_final_orders(
+    spark: SparkSession, archive: str, target: Target | None = None
+) -> DataFrame:
+    """Publish the mart as a plain table after each load, and read it as an outside tool would."""
+    target = target or CatalogTarget(spark, f"{FINAL_ORDERS.name}_{uuid.uuid4().hex}")
+    warehouse = Warehouse.temporary(spark)
+    for load in _backlog_then_newest(warehouse, archive):
+        load.load_customers_and_orders()
+        refresh_mart(warehouse)
+        target.publish(warehouse[FINAL_ORDERS])
+    return target.read()
+
+
 def validate_final_orders(spark: SparkSession, archive: str) -> DataFrame:
     """Build the mart from the typed batches, put it to the quality gate, and report each rule."""
     report = refresh_mart(_loaded_from_batches(spark, archive))
@@ -238,6 +244,26 @@ def sql_database_upsert(
         return materialize(target.read(spec.name, split_by="batch_date"))
 
 
+def _stopped_after_orders(landing: LandingArea, day: date | None) -> Warehouse:
+    """A load stopped right after the last orders that it writes, which should be those of a day."""
+
+    def stop_as_planned(table: str, written: Version) -> None:
+        if table == FACT_ORDER.name and written.run == str(day):
+            raise _PlannedStop
+
+    spark = landing.spark
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), stop_as_planned)
+    try:
+        outcomes = LandingLoad(landing, warehouse).run()
+    except _PlannedStop:
+        return warehouse
+    # A dry run cannot foresee a total that is too large, but this unbroken load has shown it.
+    last = max((ended.batch_date for ended in outcomes if ended.orders_written), default=None)
+    if last and last == day:
+        raise WarehouseError(f"the load wrote the orders of {day} without stopping")
+    return _stopped_after_orders(landing, last) if last else warehouse
+
+
 def _raw_files(spark: SparkSession, archive: str) -> dict[str, DataFrame]:
     return {feed.file_name: read_raw(spark, archive, feed) for feed in FEEDS}
 
@@ -294,7 +320,7 @@ def _loaded_from_batches(spark: SparkSession, archive: str, with_items: bool = F
 @contextmanager
 def _connected(spark: SparkSession, database: Database | None) -> Iterator[Database]:
     """The given database, else the one that the session names, else an embedded one."""
-    url = spark.conf.get(DATABASE_URL_SETTING, None)
+    url = spark.conf.get(URL_SETTING, None)
     if database or url:
         yield database or Database(spark, url)
     else:

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, MapType, StringType
 
+from tallyhouse.functions.money import TOTAL
 from tallyhouse.operators.constraints import broken_keys, missing_parents
 from tallyhouse.operators.skew import HotKeys
+from tallyhouse.plans.builders import CUSTOMER_IN_BATCH, order_facts
 from tallyhouse.plans.records import record_faults, typed_fields
 from tallyhouse.schemas import ORDER_KEY, ORDERS, Feed, TableSpec
 from tallyhouse.sources.scratch import materialize, materialize_measured
@@ -88,11 +90,26 @@ def screen_records(raw: DataFrame, feed: Feed) -> Screened:
 
 def screen_customer_references(orders: Screened, known_customers: DataFrame) -> Screened:
     """Also set aside the orders whose customer had not come by their batch."""
-    strangers = materialize(missing_parents(orders.kept, known_customers, "customer_id"))
+    strangers = missing_parents(orders.kept, known_customers, "customer_id")
+    return _without_orders_of(orders, strangers, "unknown_customer")
+
+
+def screen_totals(orders: Screened, items: DataFrame) -> Screened:
+    """Also set aside the orders whose total, or else their customer's, is too large to store."""
+    reason, too_large = "total_out_of_range", F.col("order_revenue").try_cast(TOTAL).isNull()
+    valued = materialize(order_facts(orders.kept, items))
+    fitting = valued.where(~too_large)
+    spent = fitting.groupBy(*CUSTOMER_IN_BATCH).agg(F.sum("order_revenue").alias("order_revenue"))
+    set_aside = orders.set_aside.union(quarantine_rows(valued.where(too_large), ORDERS, reason))
+    rest = Screened(fitting.select(*orders.kept.columns), set_aside)
+    return _without_orders_of(rest, spent.where(too_large), reason)
+
+
+def _without_orders_of(orders: Screened, customers_in_batch: DataFrame, reason: str) -> Screened:
+    customers = materialize(customers_in_batch)
     hot_customers = HotKeys.find(orders.kept, "customer_id")
-    kept, unknown = (
-        hot_customers.join(orders.kept, strangers, how, ORDER_KEY, also_on=["batch_date"])
+    kept, theirs = (
+        hot_customers.join(orders.kept, customers, how, ORDER_KEY, also_on=["batch_date"])
         for how in ("left_anti", "left_semi")
     )
-    set_aside = quarantine_rows(unknown, ORDERS, "unknown_customer")
-    return Screened(kept, orders.set_aside.union(set_aside))
+    return Screened(kept, orders.set_aside.union(quarantine_rows(theirs, ORDERS, reason)))

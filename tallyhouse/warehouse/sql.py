@@ -272,6 +272,8 @@ WITH {_STORED}
 SELECT {MART_COLUMNS} FROM fact LEFT JOIN cur_customers USING (customer_id)
 """
 
+PUBLISH_FINAL_ORDERS_SQL = LOAD_FINAL_ORDERS_SQL
+
 VALIDATE_FINAL_ORDERS_SQL = f"""
 WITH {_STORED},
 rules (rule_no, rule, violations) AS (

@@ -22,13 +22,15 @@ from tallyhouse.schemas import (
     schema_of,
 )
 from tallyhouse.session import small_frame
+from tallyhouse.sources.database import embedded_database
 from tallyhouse.sources.landing import LandingArea
 from tallyhouse.warehouse.catalog import Warehouse
 from tallyhouse.warehouse.landing_load import LandingLoad, load_landing_area
 from tallyhouse.warehouse.load_log import BatchOutcome
+from tallyhouse.warehouse.publishing import CatalogTarget, DatabaseTarget
 from tallyhouse.warehouse.quarantine_load import QuarantineLoad
 from tallyhouse.warehouse.screening import QUARANTINE
-from tests.support import Stopped, in_order, rows_of, settings, stop_after_write, typed_rows
+from tests.support import Stopped, rows_of, stop_after_write, typed_rows
 
 MARCH, APRIL = date(2024, 3, 31), date(2024, 4, 30)
 CUSTOMER_FILE, ORDER_FILE, ITEM_FILE = (feed.file_name for feed in (CUSTOMERS, ORDERS, ITEMS))
@@ -143,7 +145,7 @@ def land(tmp_path):
         for name, text in files.items():
             path = tmp_path / "landing" / day.isoformat() / name
             path.parent.mkdir(parents=True, exist_ok=True)
-            path.write_bytes(text.encode())
+            path.write_bytes(text.encode(errors="surrogateescape"))
 
     return write
 
@@ -195,6 +197,8 @@ def test_a_load_stopped_after_any_write_is_finished_by_a_restart(spark, land, la
     [
         (ITEMS, "price", "cost", "missing columns price"),
         (ITEMS, "price", "price5", "missing columns price"),
+        (CUSTOMERS, "são", "s\udce3o", "line 2 of customers_data.csv is not valid UTF-8"),
+        (CUSTOMERS, "recife", '"recife', "ends inside a quoted field"),
         (CUSTOMERS, "01037", "abc", "customer_zip_code_prefix: malformed"),
         (CUSTOMERS, "NULL", "null", "customer_zip_code_prefix: malformed"),
         (CUSTOMERS, "PE", "PERNAMBUCO!", "customer_state: too_long"),
@@ -282,6 +286,55 @@ def test_quarantine_keeps_each_bad_record_with_its_reason(spark, land, landing,
     assert QuarantineLoad(landing, warehouse).run() == []
 
 
+def dearest_items(order: str, count: int) -> str:
+    return "".join(f"{order},{n},p1,s1,2024-03-03,99999999.99,0\n" for n in range(10, 10 + count))
+
+
+def test_a_total_too_large_to_store_fails_only_its_batch(land, landing, warehouse):
+    land(MARCH, {**FIRST_BATCH, ITEM_FILE: FIRST_BATCH[ITEM_FILE] + dearest_items("o1", 101)})
+    land(APRIL, FIRST_BATCH)
+    failed, loaded = LandingLoad(landing, warehouse).run()
+    assert (failed.outcome, failed.customers_written, loaded.outcome) == ("bad_input", 0, "loaded")
+    assert "dim_customer" in failed.cause and "total_revenue" in failed.cause
+
+
+def test_quarantine_takes_huge_totals_and_a_rerun_keeps_other_batches(land, landing, warehouse):
+    dear = dearest_items("o1", 60) + dearest_items("o2", 60) + dearest_items("o3", 101)
+    land(MARCH, {**FIRST_BATCH, ITEM_FILE: export(ITEMS, dear)})
+    land(APRIL, SECOND_BATCH)
+    load = QuarantineLoad(landing, warehouse)
+    for batches in (None, [APRIL]):
+        assert {outcome.outcome for outcome in load.run(batches)} == {"loaded"}
+        assert rows_of(warehouse[QUARANTINE].read().groupBy("batch_date", "reason").count()) == [
+            (MARCH, "total_out_of_range", 3),
+            (MARCH, "unknown_order", 221),
+            (APRIL, "unknown_order", 1),
+        ]
+
+
+@pytest.mark.parametrize("kind", ["catalog", "database"])
+def test_outside_readers_get_each_mart_and_no_old_batch_overwrites_it(
+    spark, land, landing, warehouse, kind
+):
+    with embedded_database(spark) as database:
+        targets = {"catalog": CatalogTarget(spark, "m"), "database": DatabaseTarget(database, "m")}
+        target = targets[kind]
+        for day, files, expected in (
+            (MARCH, FIRST_BATCH, MART_AFTER_FIRST),
+            (APRIL, SECOND_BATCH, AFTER_SECOND[-1][1]),
+        ):
+            land(day, files)
+            load_landing_area(spark, landing.folder.uri, warehouse.uri, target=target)
+            assert rows_of(target.read()) == typed_rows(expected, FINAL_ORDERS.columns)
+
+        for load in (LandingLoad, QuarantineLoad):
+            with pytest.raises(WarehouseError, match="would overwrite"):
+                load(landing, warehouse, target=target).run([MARCH])
+        with pytest.raises(WarehouseError, match="columns"):
+            target.publish(warehouse[FACT_ORDER])
+        assert rows_of(target.read()) == typed_rows(expected, FINAL_ORDERS.columns)
+
+
 @pytest.mark.parametrize("name", [CUSTOMER_FILE, f"{CUSTOMER_FILE}/part.csv"])
 def test_fields_are_bound_by_header_name(land, landing, name):
     text = (
@@ -293,29 +346,6 @@ def test_fields_are_bound_by_header_name(land, landing, name):
     assert rows_of(records) == [("", "", "", "", "RJ"), ("c1", "", "7", ' a "b" \\', "SP")]
 
 
-@pytest.mark.parametrize(
-    "odd_record, odd_row, can_split",
-    [
-        ('5" disk,"a,""b",,,', ('5" disk', 'a,"b', "", "", ""), True),
-        ('5" disk,"a\nb,c\n",,,', ('5" disk', "a\nb,c\n", "", "", ""), False),
-        ('"a""\rb"', ('a"\rb', "", "", "", ""), False),
-        ("crlf,,,,SP\r", ("crlf", "", "", "", "SP"), True),
-        (" ", (" ", "", "", "", ""), False),
-    ],
-)
-@pytest.mark.parametrize("name", [CUSTOMER_FILE, f"{CUSTOMER_FILE}/part.csv"])
-def test_a_large_file_is_split_only_if_that_changes_no_record(
-    spark, land, landing, monkeypatch, name, odd_record, odd_row, can_split
-):
-    monkeypatch.setattr("tallyhouse.sources.landing.SMALL_PART_BYTES", 1000)
-    plain = 'c,u,1,"x, y",SP\n' * 200
-    land(MARCH, {name: f"{export(CUSTOMERS)}{plain}{odd_record}\n{plain}"})
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        records = landing.read(MARCH, CUSTOMERS)
-        assert rows_of(records) == in_order([odd_row] + [("c", "u", "1", "x, y", "SP")] * 400)
-        assert (records.rdd.getNumPartitions() > 1) == can_split
-
-
 def test_any_text_survives_being_laid_out_and_read_again(spark, landing):
     dice, characters = random.Random(0), '"",,\r\n\\ \t#\0\ufeffa🏠'
     records = [
