@@ -10,11 +10,23 @@ from tallyhouse.functions.money import GRAND_TOTAL
 from tallyhouse.plans.batches import Batches
 from tallyhouse.plans.builders import order_metrics
 from tallyhouse.plans.current import current_order_facts
-from tallyhouse.schemas import CUSTOMER_KEY, FACT_ORDER, TableSpec
+from tallyhouse.schemas import CUSTOMER_KEY, ORDER_KEY, TableSpec
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse.catalog import Warehouse
 
+# The order fact would refuse a total that the lifetime metrics can hold.
+ORDER_VALUES = TableSpec(
+    "order_values",
+    {
+        "order_id": StringType(),
+        "customer_id": StringType(),
+        "order_date": DateType(),
+        "order_revenue": GRAND_TOTAL,
+    },
+    ORDER_KEY,
+)
+
 CUSTOMER_LIFETIME = TableSpec(
     "customer_lifetime",
     {
@@ -33,12 +45,12 @@ def refresh_lifetime_metrics(warehouse: Warehouse, batches: Batches, run: str) -
 
     Touched are the customers that are sent, that get an order, or that lose one to another.
     """
-    facts, lifetime = warehouse[FACT_ORDER], warehouse[CUSTOMER_LIFETIME]
+    facts, lifetime = warehouse[ORDER_VALUES], warehouse[CUSTOMER_LIFETIME]
     former_rows = facts.read_matching(batches.orders, "order_id", before=run)
     buyers = batches.orders.select("customer_id").union(former_rows.select("customer_id"))
     touched = (
         buyers.distinct()
-        .intersect(lifetime.keys(before=run))
+        .intersect(lifetime.keys(before=run, wanted=buyers))
         .union(batches.customers.select("customer_id"))
         .distinct()
     )

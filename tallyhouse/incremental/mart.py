@@ -10,7 +10,7 @@ from tallyhouse.operators.keyed import changed_rows, latest, upserted
 from tallyhouse.plans.batches import Batches
 from tallyhouse.plans.builders import customer_dimension, order_facts, order_mart
 from tallyhouse.plans.current import current_customers
-from tallyhouse.schemas import DIM_CUSTOMER, FACT_ORDER, FINAL_ORDERS, ORDER_KEY
+from tallyhouse.schemas import CUSTOMER_KEY, DIM_CUSTOMER, FACT_ORDER, FINAL_ORDERS, ORDER_KEY
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse.catalog import Warehouse
@@ -50,7 +50,9 @@ def propagate_to_mart(
         return mart.read().selectExpr("*", "'insert' AS change")
 
     new_customers, new_orders = (draft.read() for draft in drafts)
-    old_orders = facts.read_matching(new_customers, "customer_id", before=run)
+    former = dimension.read_matching(new_customers, "customer_id", before=run)
+    changed_customers = changed_rows(new_customers, former, CUSTOMER_KEY)
+    old_orders = facts.read_matching(changed_customers, "customer_id", before=run)
     touched = materialize(upserted(old_orders, new_orders, ORDER_KEY))
     fresh = order_mart(touched, dimension.read_matching(touched, "customer_id"), hot_customers)
     stored = mart.read_matching(touched, "order_id", before=run)

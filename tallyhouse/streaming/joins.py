@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
@@ -30,6 +31,7 @@ from tallyhouse.schemas import (
 )
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.tables import Table
 from tallyhouse.streaming.runner import MicroBatch
 from tallyhouse.warehouse.catalog import Warehouse
 
@@ -57,24 +59,33 @@ _ORDER_COLUMNS = {"customer_id": StringType(), "order_status": StringType()}
 MATCHABLE_ORDERS = TableSpec(
     "matchable_orders", {"order_id": StringType(), "batch_date": DateType(), **_ORDER_COLUMNS}
 )
-UNMATCHED_ITEMS = TableSpec("unmatched_items", _ITEM_COLUMNS)
+EARLY_ITEMS = TableSpec("early_items", _ITEM_COLUMNS)
 MATCHED_ITEMS = TableSpec("matched_items", {**_ITEM_COLUMNS, **_ORDER_COLUMNS})
 
 
 def match_items_to_orders(warehouse: Warehouse, arrived: MicroBatch) -> None:
-    """Append each item row once its order row of the same batch is in; until then it waits."""
+    """Append each item row once its order row of the same batch is in.
+
+    An item that comes before it is stored once, and meets only orders that come later. So a
+    micro-batch reads the stored rows of its own batch dates alone, and rewrites none.
+    """
     arrived = arrived.stored()
-    orders, waiting, run = warehouse[MATCHABLE_ORDERS], warehouse[UNMATCHED_ITEMS], arrived.run
-    new_orders = arrived.of(ORDERS).select(*orders.columns)
-    known = new_orders.union(orders.read(before=run).where(arrived.same_batches))
-    items = item_facts(arrived.of(ITEMS)).select(*waiting.columns).union(waiting.read(before=run))
-    hot_orders, marked = HotKeys.find(items, "order_id"), known.withColumn("matched", F.lit(True))
-    placed = materialize(hot_orders.join(items, marked, "left", ITEM_KEY, also_on=["batch_date"]))
+    orders, early, run = warehouse[MATCHABLE_ORDERS], warehouse[EARLY_ITEMS], arrived.run
+
+    def with_stored(new_rows: DataFrame, table: Table, flag: str) -> DataFrame:
+        stored = table.read(before=run).where(arrived.same_batches).selectExpr("*", "false")
+        return new_rows.selectExpr(*table.columns, f"true AS {flag}").union(stored)
+
+    known = with_stored(arrived.of(ORDERS), orders, "new_order")
+    items = with_stored(item_facts(arrived.of(ITEMS)), early, "new_item")
+    hot_orders = HotKeys.find(items, "order_id")
+    placed = materialize(hot_orders.join(items, known, "left", ITEM_KEY, also_on=["batch_date"]))
+    matched = placed.where("new_order IS NOT NULL AND (new_order OR new_item)")
     concurrently(
         warehouse.spark,
-        partial(orders.append, new_orders, run),
-        partial(warehouse[MATCHED_ITEMS].append, placed.where("matched"), run),
-        partial(waiting.replace, placed.where("matched IS NULL"), run),
+        partial(orders.append, arrived.of(ORDERS), run),
+        partial(warehouse[MATCHED_ITEMS].append, matched, run),
+        partial(early.append, placed.where("new_item AND new_order IS NULL"), run),
     )
 
 

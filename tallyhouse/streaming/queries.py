@@ -21,6 +21,10 @@ from tallyhouse.streaming import joins, orders, sessions, tallies
 from tallyhouse.streaming.runner import Inbox, StreamJob, start_stream
 from tallyhouse.warehouse.catalog import Warehouse
 
+# A backlog is taken in micro-batches of at most this size per feed.
+TRIGGER_BYTES_SETTING = "spark.tallyhouse.triggerBytes"
+TRIGGER_BYTES = 64 * 2**30
+
 
 def stream_landing_orders(spark: SparkSession, archive: str) -> DataFrame:
     """Ingest order files as they land: type the good records, drop copies, quarantine the bad."""
@@ -73,7 +77,9 @@ def stream_order_sessions(spark: SparkSession, archive: str) -> DataFrame:
 def _replay(spark: SparkSession, archive: str, feeds: Sequence[Feed], job: StreamJob) -> Warehouse:
     inbox, warehouse = Inbox(spark, scratch_folder(spark, "inbox")), Warehouse.temporary(spark)
     checkpoint = scratch_folder(spark, "checkpoint")
+    trigger_bytes = spark.conf.get(TRIGGER_BYTES_SETTING, str(TRIGGER_BYTES))
     for delivery in read_batches(spark, archive).split_newest(feeds):
         concurrently(spark, *(partial(inbox.deliver, f, delivery.rows_of(f)) for f in feeds))
-        start_stream(inbox.watch(feeds), job, warehouse, checkpoint).awaitTermination()
+        source = inbox.watch(feeds, maxBytesPerTrigger=trigger_bytes)
+        start_stream(source, job, warehouse, checkpoint).awaitTermination()
     return warehouse

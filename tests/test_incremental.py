@@ -1,8 +1,10 @@
 """Incremental jobs equal a full recomputation, over several runs that are each repeated."""
 
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
-from tallyhouse.incremental import sql
+from tallyhouse.incremental import queries, sql
 from tallyhouse.incremental.address_history import ADDRESS_HISTORY, merge_addresses
 from tallyhouse.incremental.lifetime import CUSTOMER_LIFETIME, refresh_lifetime_metrics
 from tallyhouse.incremental.mart import apply_batches_to_mart
@@ -12,7 +14,7 @@ from tallyhouse.schemas import FACT_ORDER_ITEM, FINAL_ORDERS, ITEM_KEY
 from tallyhouse.sources.archive import read_batches
 from tallyhouse.streaming.sql import STREAM_FINAL_ORDERS_SQL
 from tests.awkward import BATCH_DATES
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, rows_of, write_archive
 
 
 def runs(spark, archive):
@@ -60,3 +62,16 @@ def test_parked_items_reach_the_fact_but_never_over_a_newer_row(spark, warehouse
         f"SELECT * EXCLUDE days_parked FROM ({sql.ORPHAN_ITEM_RETRY_SQL})",
         awkward_archive,
     )
+
+
+def test_an_order_too_dear_for_the_fact_stops_neither_lifetimes_nor_retries(spark, tmp_path):
+    (early, day), price = BATCH_DATES[:2], Decimal("99999999.99")
+    items = [("o", number, "p", "s", None, price, None, day) for number in range(101)]
+    tables = {
+        "customer_batches": [("c", None, None, None, None, day)],
+        "order_batches": [("o", "c", *[None] * 6, day)],
+        "order_item_batches": [*items, (*items[0][:-1], early)],
+    }
+    archive = write_archive(tmp_path, tables)
+    assert rows_of(queries.customer_lifetime_refresh(spark, archive))[0][-1] == 101 * price
+    assert rows_of(queries.orphan_item_retry(spark, archive))[0][-1] == "superseded"
