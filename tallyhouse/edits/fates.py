@@ -2,138 +2,128 @@
 
 An id's time is cut at its edits, and each stretch is followed through the id changes to its
 *fate*: the ``final_id`` that it has in the end, or the ``removal`` that ends it. Rows of the same
-fate are versions of the same stored row.
+fate are versions of the same stored row. A stretch that ends because another row takes the id held
+no row, and has neither.
 """
 
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.graph import follow_chains
-from tallyhouse.plans.batches import Batches
+from tallyhouse.edits.rulings import CHANGED, REMOVED, SENT, rule_on_changes
+from tallyhouse.operators.graph import connected_components
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.sources.scratch import materialize
 
-_ID = ["entity", "id"]
+ENTITIES = ("customer", "order")
+
+_EVENT = ("id", "time", "kind", "number", "new_id")
+
+
+class Requests:
+    """The removals and id changes asked for by the end of a day."""
+
+    def __init__(self, removals: DataFrame, key_changes: DataFrame, as_of: date):
+        asked = (
+            removals.selectExpr("entity", "entity_id", "requested_at", f"{REMOVED}", "request_id")
+            .withColumn("new_id", F.lit(None))
+            .union(
+                key_changes.select(
+                    "entity", "old_id", "changed_at", F.lit(CHANGED), "change_id", "new_id"
+                )
+            )
+            .toDF("entity", *_EVENT)
+            .where(F.col("time").cast("date") <= as_of)
+        )
+        whole = F.col("entity").isin(*ENTITIES) & F.expr(
+            f"id IS NOT NULL AND (kind = {REMOVED} OR new_id IS NOT NULL)"
+        )
+        self.complete, self.incomplete = asked.where(whole), asked.where(~whole)
+
+    @cached_property
+    def linked_ids(self) -> DataFrame:
+        """Each ``entity`` and ``id`` that a change names, with its ``component`` of linked ids."""
+        links = self.complete.where(f"kind = {CHANGED}").selectExpr(
+            "struct(entity, id) AS a", "struct(entity, new_id AS id) AS b"
+        )
+        linked = connected_components(links).selectExpr("node.*", "component.id AS component")
+        return materialize(linked)
 
 
 class Fates:
-    """Worked out only for the ids that some edit names. Every other row keeps its id."""
+    """The fates of one entity's rows, worked out only for the ids that some edit names.
 
-    def __init__(self, batches: Batches, removals: DataFrame, key_changes: DataFrame, as_of: date):
-        named = removals.selectExpr("entity", "entity_id AS id").union(
-            key_changes.selectExpr("entity", "explode(array(old_id, new_id))")
+    ``sent`` are the rows that batches stored.
+    """
+
+    def __init__(self, entity: str, sent: DataFrame, requests: Requests):
+        self._key, self._fate, self._sent = f"{entity}_id", f"{entity}_fate", sent
+        own = F.col("entity") == entity
+        self._asked = requests.complete.where(own)
+        sendings = sent.selectExpr(
+            self._key, "CAST(batch_date AS TIMESTAMP_NTZ)", f"{SENT}", "0L", "NULL"
         )
-        mentions = materialize(_mentions(batches, named.distinct()))
-        edits = _edits(removals, key_changes, mentions, as_of)
-        self._fates = materialize(_fates_of_next_edits(mentions, edits))
-
-    def of(self, rows: DataFrame, entity: str) -> DataFrame:
-        """Add ``<entity>_fate``: that of the row which had ``<entity>_id`` when the batch came."""
-        key, fate = f"{entity}_id", f"{entity}_fate"
-        edited = self._fates.where(F.col("entity") == entity)
-        unchanged = f"struct({key} AS final_id, CAST(NULL AS BIGINT) AS removal)"
-        return rows.join(
-            edited.selectExpr(f"id AS {key}", "batch_date", "fate"), [key, "batch_date"], "left"
-        ).selectExpr(*rows.columns, f"coalesce(fate, {unchanged}) AS {fate}")
-
-    def with_stored_parent(self, children: DataFrame, parents: DataFrame, entity: str) -> DataFrame:
-        """The children without a parent id, and those whose parent had been sent by then.
-
-        ``parents`` come with their fate, and the children are given it.
+        events = self._asked.select(*_EVENT).union(sendings)
+        rulings = materialize(rule_on_changes(events.join(requests.linked_ids.where(own), "id")))
+        self._changes = self._asked.where(f"kind = {CHANGED}").join(rulings, "number")
+        self._ends = materialize(self._first_edit_of_each_day())
+
+    def of(self, rows: DataFrame) -> DataFrame:
+        """Add ``<entity>_fate``: that of the row which had ``<entity>_id`` when the batch came.
+
+        An id must come only once per batch.
         """
-        fate = f"{entity}_fate"
-        arrivals = materialize(parents.groupBy(fate).agg(F.min("batch_date").alias("stored_on")))
-        placed = self.of(children, entity).join(arrivals, fate, "left")
-        return placed.where(f"{entity}_id IS NULL OR stored_on <= batch_date").drop("stored_on")
-
-
-def _mentions(batches: Batches, ids: DataFrame) -> DataFrame:
-    """Each of the ids in each batch that names it, and whether the batch ``sends`` its row."""
-    places = [
-        (batches.customers, "customer", True),
-        (batches.orders, "customer", False),
-        (batches.orders, "order", True),
-        (batches.items, "order", False),
-    ]
-    named = (
-        rows.select(F.lit(entity), f"{entity}_id", "batch_date", F.lit(own))
-        for rows, entity, own in places
-    )
-    return (
-        reduce(DataFrame.union, named)
-        .toDF(*_ID, "batch_date", "own")
-        .groupBy(*_ID, "batch_date")
-        .agg(F.expr("bool_or(own) AS sends"))
-        .join(materialize(ids), _ID, "left_semi")
-    )
-
-
-def _edits(
-    removals: DataFrame, key_changes: DataFrame, mentions: DataFrame, as_of: date
-) -> DataFrame:
-    """The edits that vacate an id: removals, and the changes to a ``new_id`` that are allowed."""
-    removed = removals.selectExpr(
-        "entity",
-        "entity_id AS id",
-        "struct(requested_at AS time, 0 AS kind, request_id AS number) AS moment",
-        "CAST(NULL AS STRING) AS new_id",
-    )
-    first_sent = (
-        mentions.where("sends")
-        .groupBy("entity", F.col("id").alias("new_id"))
-        .agg(F.expr("min(batch_date) AS first_sent"))
-    )
-    moment = "struct(changed_at AS time, 1 AS kind, change_id AS number)"
-    changed = (
-        key_changes.where("old_id <> new_id")
-        .groupBy("entity", "new_id")
-        .agg(F.expr(f"min_by(old_id, {moment}) AS id"), F.expr(f"min({moment}) AS moment"))
-        .join(first_sent, ["entity", "new_id"], "left")
-        .where("first_sent IS NULL OR first_sent > CAST(moment.time AS DATE)")
-    )
-    edits = removed.union(changed.select(*removed.columns))
-    dated = edits.withColumn("day", F.expr("CAST(moment.time AS DATE)"))
-    return materialize(dated.where(F.col("id").isNotNull() & (F.col("day") <= as_of)))
-
-
-def _fates_of_next_edits(mentions: DataFrame, edits: DataFrame) -> DataFrame:
-    """The mentions that an edit of their id follows, with the fate of the first such edit."""
-    daily = (
-        _edit_fates(edits)
-        .groupBy(*_ID, "day")
-        .agg(F.expr("min_by(fate, moment) AS next_fate"))
-        .withColumn("is_edit", F.lit(True))
-    )
-    timeline = daily.union(mentions.selectExpr(*_ID, "batch_date", "NULL", "false"))
-    # An id has at most one mention and one edit per day, which bounds each window.
-    backwards = Window.partitionBy(*_ID).orderBy(F.desc("day"), F.desc("is_edit"))
-    return (
-        timeline.withColumn("next_fate", F.last("next_fate", ignorenulls=True).over(backwards))
-        .where("NOT is_edit AND next_fate IS NOT NULL")
-        .selectExpr(*_ID, "day AS batch_date", "next_fate AS fate")
-    )
-
-
-def _edit_fates(edits: DataFrame) -> DataFrame:
-    """Each edit with the fate of the row that it meets, found at the end of its chain of edits."""
-    arrivals = edits.selectExpr("entity", "new_id AS id", "moment AS source")
-    successors = (
-        edits.join(arrivals, _ID)
-        .where("moment > source")
-        .groupBy("source")
-        .agg(F.expr("min(moment) AS target"))
-    )
-    last_edits = follow_chains(successors).selectExpr("source AS moment", "target")
-    outcomes = edits.selectExpr(
-        "moment AS last_edit",
-        "struct(new_id AS final_id, if(new_id IS NULL, moment.number, NULL) AS removal) AS fate",
-    )
-    return (
-        edits.join(last_edits, "moment", "left")
-        .withColumn("last_edit", F.coalesce("target", "moment"))
-        .join(outcomes, "last_edit")
-    )
+        mentions = rows.selectExpr(f"{self._key} AS id", "batch_date", "NULL", "false")
+        timeline = self._ends.union(mentions.join(self._ends, "id", "left_semi"))
+        # An id has at most one mention and one edit per day, which bounds each window.
+        backwards = Window.partitionBy("id").orderBy(F.desc("day"), F.desc("is_edit"))
+        edited = (
+            timeline.withColumn("fate", F.last("fate", ignorenulls=True).over(backwards))
+            .where("NOT is_edit AND fate IS NOT NULL")
+            .selectExpr(f"id AS {self._key}", "day AS batch_date", "fate")
+        )
+        unchanged = f"struct({self._key} AS final_id, CAST(NULL AS BIGINT) AS removal)"
+        return rows.join(materialize(edited), [self._key, "batch_date"], "left").selectExpr(
+            *rows.columns, f"coalesce(fate, {unchanged}) AS {self._fate}"
+        )
+
+    def of_children(self, children: DataFrame, hot: HotKeys, own_key: tuple[str, ...]) -> DataFrame:
+        """Add the parent's fate, and ``has_parent``: whether it was stored then, or is null.
+
+        Each reference is looked up once, and meets its children in one salted join.
+        """
+        references = materialize(children.select(self._key, "batch_date").distinct())
+        parents = self.of(references).join(self._stored, self._fate, "left")
+        has_parent = F.expr(f"{self._key} IS NULL OR (stored_on <= batch_date) IS TRUE")
+        placed = hot.join(children, parents, "left", own_key, also_on=["batch_date"])
+        return placed.withColumn("has_parent", has_parent).drop("stored_on")
+
+    def refusals(self) -> DataFrame:
+        """The requests that changed nothing, each with its ``refusal``."""
+        effective = self._stored.selectExpr(f"{self._fate}.removal AS number").dropna()
+        removals = self._asked.where(f"kind = {REMOVED}").join(effective, "number", "left_anti")
+        return removals.withColumn("refusal", F.lit("unknown_id")).unionByName(
+            self._changes.where("refusal IS NOT NULL").drop("final_id", "removal")
+        )
+
+    @cached_property
+    def _stored(self) -> DataFrame:
+        """Each fate, with the batch that first stored a row of it."""
+        sent = self.of(self._sent.select(self._key, "batch_date"))
+        return materialize(sent.groupBy(self._fate).agg(F.min("batch_date").alias("stored_on")))
+
+    def _first_edit_of_each_day(self) -> DataFrame:
+        moment, allowed = "struct(time, kind, number)", self._changes.where("refusal IS NULL")
+        removals = self._asked.where(f"kind = {REMOVED}")
+        return (
+            allowed.selectExpr("id", f"{moment} AS moment", "final_id", "removal")
+            .union(allowed.selectExpr("new_id", moment, "NULL", "NULL"))
+            .union(removals.selectExpr("id", moment, "NULL", "number"))
+            .groupBy("id", F.expr("CAST(moment.time AS DATE) AS day"))
+            .agg(F.expr("min_by(struct(final_id, removal), moment) AS fate"))
+            .withColumn("is_edit", F.lit(True))
+        )

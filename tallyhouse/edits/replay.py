@@ -7,10 +7,11 @@ The result is that of replaying all events in time order, under these rules:
 * An order row whose customer is not stored is left out, and so is an item row without its order.
 * Removing a customer takes the id off its orders. Removing an order removes its items. A later
   batch may send either again, as a new row.
-* An id change reaches the children. Ids are never reused: a change is refused if a batch has
-  sent its new id, or an earlier change has asked for it.
+* An id change reaches the children. It is refused if, at that moment, its old id is not stored
+  or its new id is.
 
-No event is applied singly, though: ``Fates`` tells at once where every row that was sent ends up.
+Refused edits and rows left out are stored with their reasons. No event is applied to a table
+singly, though: ``Fates`` tells at once where every row that was sent ends up.
 """
 
 from __future__ import annotations
@@ -21,11 +22,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType
 
-from tallyhouse.edits.fates import Fates
+from tallyhouse.edits.fates import Fates, Requests
+from tallyhouse.edits.rulings import REMOVED
 from tallyhouse.operators.keyed import latest
 from tallyhouse.plans.batches import Batches
-from tallyhouse.plans.builders import customer_dimension, item_facts, order_facts
+from tallyhouse.plans.builders import CUSTOMER_IN_BATCH, customer_dimension, item_facts, order_facts
 from tallyhouse.schemas import (
     CUSTOMER_KEY,
     DIM_CUSTOMER,
@@ -33,12 +36,35 @@ from tallyhouse.schemas import (
     FACT_ORDER_ITEM,
     ITEM_KEY,
     ORDER_KEY,
+    TableSpec,
 )
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import materialize
 from tallyhouse.warehouse.batch_load import refresh_mart
 from tallyhouse.warehouse.catalog import Warehouse
 
+REFUSED_EDITS = TableSpec(
+    "refused_edits",
+    {
+        "edit": StringType(),
+        "number": LongType(),
+        "entity": StringType(),
+        "id": StringType(),
+        "new_id": StringType(),
+        "refusal": StringType(),
+    },
+)
+
+LEFT_OUT_ROWS = TableSpec(
+    "left_out_rows",
+    {
+        "batch_date": DateType(),
+        "order_id": StringType(),
+        "order_item_id": IntegerType(),
+        "reason": StringType(),
+    },
+)
+
 
 def replay(
     warehouse: Warehouse,
@@ -50,26 +76,48 @@ def replay(
     """Fill an empty warehouse with the dimension, facts and mart as of the end of a day."""
     batches = batches.through(as_of)
     facts = order_facts(batches.orders, batches.items).select(*FACT_ORDER.columns, "batch_date")
-    facts, fates = concurrently(
+    requests = Requests(removals, key_changes, as_of)
+    facts, customer_fates = concurrently(
         warehouse.spark,
         partial(materialize, facts),
-        partial(Fates, batches, removals, key_changes, as_of),
+        partial(Fates, "customer", batches.customers, requests),
     )
-    customers = fates.of(customer_dimension(batches.customers, facts), "customer")
-    orders = fates.with_stored_parent(facts, fates.of(batches.customers, "customer"), "customer")
-    orders = fates.of(orders, "order").withColumn("customer_id", F.col("customer_fate.final_id"))
-    orders = materialize(orders.drop("customer_fate"))
-    items = fates.with_stored_parent(item_facts(batches.items), orders, "order")
+    placed = customer_fates.of_children(facts, batches.hot_customers, ORDER_KEY)
+    orders = materialize(placed.withColumn("customer_id", F.col("customer_fate.final_id")))
+    stored_orders = orders.where("has_parent")
+    order_fates = Fates("order", stored_orders, requests)
+    items = order_fates.of_children(item_facts(batches.items), batches.hot_orders, ITEM_KEY)
+    items = materialize(items)
 
+    customers = customer_fates.of(batches.customers)
+    dimension = customer_dimension(batches.customers, facts).join(
+        customers.select(*CUSTOMER_IN_BATCH, "customer_fate"), CUSTOMER_IN_BATCH
+    )
+    refusals = (
+        requests.incomplete.withColumn("refusal", F.lit("incomplete"))
+        .unionByName(customer_fates.refusals())
+        .unionByName(order_fates.refusals())
+    )
+    tables = {
+        DIM_CUSTOMER: _survivors(dimension, "customer", CUSTOMER_KEY),
+        FACT_ORDER: _survivors(order_fates.of(stored_orders), "order", ORDER_KEY),
+        FACT_ORDER_ITEM: _survivors(items.where("has_parent"), "order", ITEM_KEY),
+        REFUSED_EDITS: refusals.selectExpr("*", f"if(kind = {REMOVED}, 'removal', 'change') edit"),
+        LEFT_OUT_ROWS: _left_out(orders, items),
+    }
     concurrently(
-        warehouse.spark,
-        partial(warehouse[DIM_CUSTOMER].replace, _survivors(customers, "customer", CUSTOMER_KEY)),
-        partial(warehouse[FACT_ORDER].replace, _survivors(orders, "order", ORDER_KEY)),
-        partial(warehouse[FACT_ORDER_ITEM].replace, _survivors(items, "order", ITEM_KEY)),
+        warehouse.spark, *(partial(warehouse[spec].replace, rows) for spec, rows in tables.items())
     )
     refresh_mart(warehouse)
 
 
+def _left_out(orders: DataFrame, items: DataFrame) -> DataFrame:
+    orders, items = (rows.where("NOT has_parent") for rows in (orders, items))
+    return items.selectExpr("batch_date", *ITEM_KEY, "'unknown_order' AS reason").union(
+        orders.selectExpr("batch_date", *ORDER_KEY, "NULL", "'unknown_customer'")
+    )
+
+
 def _survivors(rows: DataFrame, entity: str, key: Sequence[str]) -> DataFrame:
     final = rows.withColumn(f"{entity}_id", F.col(f"{entity}_fate.final_id"))
     return latest(final.where(f"{entity}_id IS NOT NULL"), key)

@@ -1,18 +1,20 @@
 """Edits leave every stored table right, and a replay equals applying each event in turn."""
 
+import random
 from collections import defaultdict
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timedelta
 
 import pytest
 
 from tallyhouse.edits.mart_purge import CUSTOMER_COLUMNS, purge_mart
 from tallyhouse.edits.queries import warehouse_replay_with_edits
 from tallyhouse.edits.relations import CUSTOMER_ORDERS, ORDER_ITEMS
-from tallyhouse.edits.replay import replay
+from tallyhouse.edits.replay import LEFT_OUT_ROWS, REFUSED_EDITS, replay
 from tallyhouse.schemas import DIM_CUSTOMER, FACT_ORDER, FACT_ORDER_ITEM, FINAL_ORDERS
 from tallyhouse.sources.archive import read_batches, read_table
 from tallyhouse.warehouse.batch_load import BatchLoad, refresh_mart
-from tests.support import duck, in_order, rows_of
+from tests.awkward import BATCH_DATES, CUSTOMER_IDS, ORDER_IDS, awkward_tables
+from tests.support import duck, in_order, rows_of, write_archive
 
 
 @pytest.fixture
@@ -60,7 +62,7 @@ class OneByOne:
 
     def __init__(self, archive: str, as_of: date):
         self.customers, self.orders, self.items = {}, {}, defaultdict(dict)
-        self.used = set()
+        self.refused, self.left_out = [], []
         handlers = {
             "customer_batches": self.send_customer,
             "order_batches": self.send_order,
@@ -79,25 +81,33 @@ class OneByOne:
                 apply(*fields)
 
     def send_customer(self, customer, person, zip_code, city, state):
-        self.used.add(("customer", customer))
         self.customers[customer] = (person, city, state)
 
     def send_order(self, order, customer, status, *times):
-        self.used.add(("order", order))
         if customer is None or customer in self.customers:
             self.orders[order] = (customer, status)
+        else:
+            self.left_out.append((order, None))
 
     def send_item(self, order, number, product, seller, limit, price, freight):
         if order in self.orders:
             self.items[order][number] = (product, seller, price or 0)
+        else:
+            self.left_out.append((order, number))
+
+    def stored(self, entity):
+        return {"customer": self.customers, "order": self.orders}.get(entity, {})
 
     def remove(self, number, entity, old):
+        if old not in self.stored(entity):
+            self.refused.append(("removal", number))
         self.move(entity, old, None)
 
     def change(self, number, entity, old, new):
-        if None not in (old, new) and old != new and (entity, new) not in self.used:
-            self.used.add((entity, new))
+        if old in self.stored(entity) and new is not None and new not in self.stored(entity):
             self.move(entity, old, new)
+        else:
+            self.refused.append(("change", number))
 
     def move(self, entity, old, new):
         if entity == "customer" and old in self.customers:
@@ -110,10 +120,22 @@ class OneByOne:
             table.pop(None, None)
 
 
+@pytest.fixture
+def tangled_archive(tmp_path) -> str:
+    """Awkward rows whose ids are swapped, taken over and changed back, again and again."""
+    tables, dice = awkward_tables(seed=1), random.Random(0)
+    for number in range(100, 500):
+        entity, ids = dice.choice([("customer", CUSTOMER_IDS), ("order", ORDER_IDS[:20])])
+        moment = datetime.combine(dice.choice(BATCH_DATES), time.min) + timedelta(dice.random())
+        pair = dice.sample([*ids, "stranger", "never", "n1", "n2"], 2)
+        tables["key_changes"].append((number, entity, *pair, moment))
+    return write_archive(tmp_path / "tangled", tables)
+
+
 @pytest.mark.parametrize(
     "which, as_of",
     [
-        ("awkward_archive", date.max),
+        ("tangled_archive", date.max),
         ("awkward_archive", date(2024, 8, 1)),
         ("medium_archive", date.max),
     ],
@@ -134,6 +156,27 @@ def test_a_replay_equals_applying_each_event_in_turn(spark, warehouse, request,
         for order, rows in expected.items.items()
         for number, row in rows.items()
     )
+    refused, left_out = (warehouse[spec].read() for spec in (REFUSED_EDITS, LEFT_OUT_ROWS))
+    assert rows_of(refused.select("edit", "number")) == in_order(expected.refused)
+    assert rows_of(left_out.select("order_id", "order_item_id")) == in_order(expected.left_out)
+
+
+def test_an_id_can_be_changed_back_and_a_void_request_reserves_none(spark, warehouse, tmp_path):
+    day, asked = date(2024, 1, 1), ["A B", "B A", "ghost N", "C N", "A N"]
+    tables = {
+        "customer_batches": [(name, f"person {name}", 1, "", "", day) for name in "AC"],
+        "key_changes": [
+            (number, "customer", *ids.split(), datetime(2024, 1, 2, number))
+            for number, ids in enumerate(asked)
+        ],
+    }
+    archive = write_archive(tmp_path / "archive", tables)
+    edits = (read_table(spark, archive, name) for name in ("removal_requests", "key_changes"))
+    replay(warehouse, read_batches(spark, archive), *edits)
+    customers = [row[:2] for row in rows_of(warehouse[DIM_CUSTOMER].read())]
+    assert customers == [("A", "person A"), ("N", "person C")]
+    refused = warehouse[REFUSED_EDITS].read().select("number", "refusal")
+    assert rows_of(refused) == [(2, "unknown_id"), (4, "new_id_taken")]
 
 
 def test_a_replay_of_nothing_is_an_empty_mart(spark, empty_archive):
