@@ -14,17 +14,17 @@ from tallyhouse.plans.batches import Batches
 from tallyhouse.plans.current import current_items, current_orders, with_current_customer
 from tallyhouse.schemas import ORDER_KEY
 from tallyhouse.session import concurrently
-from tallyhouse.sources.scratch import materialize, materialize_measured
+from tallyhouse.sources.scratch import materialize
 
-# Longer spans come from placeholder dates, and are not learned from.
-MAX_PLAUSIBLE_DAYS = 120
+# A span counts half when it lies so many interquartile ranges from the median.
+OUTLIER_RANGES = 5.0
 # A state's, seller's or week's own record counts half once it has this many orders.
 SHRINKAGE_ORDERS = 10
 
 FEATURES = (
     "expected_days",
     "ln(expected_days)",
-    "ln(coalesce(promised_days, 2 * expected_days) + 1)",
+    "atan(ln((greatest(promised_days, 0) + 1) / (2 * expected_days)))",
     "promised_days IS NULL",
     "week_delay",
     "week_delay * expected_days",
@@ -35,11 +35,13 @@ FEATURES = (
     "log1p(sellers)",
 )
 
+_STAGES = ("handling", "transit", "total")
+
 
 def predicted_delivery_days(batches: Batches, cutoff: date) -> DataFrame:
     """Learn from the orders purchased before the cutoff, and predict the days for the others."""
     orders = order_features(batches, cutoff)
-    days = fit_value(orders.where("is_history"), FEATURES, _plausible("actual_days"))
+    days = fit_value(orders.where("is_history"), FEATURES, "actual_days", "total_weight")
     return orders.where("NOT is_history").select(
         "order_id", "actual_days", F.greatest(days, F.lit(0.0)).alias("predicted_days")
     )
@@ -54,16 +56,23 @@ def late_delivery_risk(batches: Batches, cutoff: date) -> DataFrame:
     )
 
 
-def order_features(batches: Batches, cutoff: date) -> DataFrame:
+def order_features(
+    batches: Batches, cutoff: date, outlier_ranges: float = OUTLIER_RANGES
+) -> DataFrame:
     """Each purchased order with its outcome and with what could be known about it at purchase.
 
     ``expected_days`` adds the usual handling time of its slowest seller to the usual transit time
     to its state. These, and each calendar week's delay, come from orders before the cutoff only.
+    Every span counts, with the weight of a Cauchy loss: a slow delivery nearly in full, and one
+    with a placeholder date, decades off, hardly at all.
     """
-    stages = ("handling", "transit", "total")
-    orders, usual = materialize_measured(
-        _timed_orders(batches, cutoff), *(F.avg(stage).alias(stage) for stage in stages)
-    )
+    orders = materialize(_timed_orders(batches, cutoff))
+    quartiles = orders.agg(*(F.percentile(stage, [0.25, 0.5, 0.75]) for stage in _STAGES)).first()
+    for stage, (low, median, high) in zip(_STAGES, (q or [0.0] * 3 for q in quartiles)):
+        distance = (F.col(stage) - median) / (outlier_ranges * max(high - low, 1))
+        orders = orders.withColumn(f"{stage}_weight", 1 / (1 + distance * distance))
+    mean = "round(coalesce(try_divide(sum({0} * {0}_weight), sum({0}_weight)), 0), 6) AS {0}"
+    usual = orders.selectExpr(*map(mean.format, _STAGES)).first()
     shipments = materialize(
         current_items(batches)
         .groupBy("order_id", "seller_id")
@@ -71,8 +80,9 @@ def order_features(batches: Batches, cutoff: date) -> DataFrame:
     )
 
     def delays(rows: DataFrame, group: str, stage: str, name: str) -> DataFrame:
-        excess = F.sum(stage) - F.count(stage) * (usual[stage] or 0.0)
-        delay = excess / (F.count(stage) + SHRINKAGE_ORDERS)
+        weight = F.col(f"{stage}_weight")
+        excess = F.sum(weight * (F.col(stage) - usual[stage]))
+        delay = F.round(excess / (F.sum(weight) + SHRINKAGE_ORDERS), 6)
         return materialize(rows.groupBy(group).agg(delay.alias(name)))
 
     handled = batches.hot_orders.join(shipments, orders, "inner", spread_by=["seller_id"])
@@ -97,13 +107,13 @@ def order_features(batches: Batches, cutoff: date) -> DataFrame:
         orders.join(states, "state", "left")
         .join(weeks, "week", "left")
         .join(contents, "order_id", "left")
-        .withColumn("expected_days", F.greatest(delay + (usual["total"] or 0.0), F.lit(1.0)))
+        .withColumn("expected_days", F.greatest(delay + usual["total"], F.lit(1.0)))
     )
 
 
 def _timed_orders(batches: Batches, cutoff: date) -> DataFrame:
     def learned_span(start: str, end: str) -> str:
-        return f"if(is_history, {_plausible(f'datediff(date({end}), date({start}))')}, NULL)"
+        return f"if(is_history, datediff(date({end}), date({start})), NULL)"
 
     carrier = "order_delivered_carrier_date"
     return (
@@ -123,7 +133,7 @@ def _timed_orders(batches: Batches, cutoff: date) -> DataFrame:
             "promised_day",
             "weekofyear(order_date) AS week",
             "upper(trim(customer_state)) AS state",
-            f"{_plausible('datediff(promised_day, order_date)')} AS promised_days",
+            "datediff(promised_day, order_date) AS promised_days",
             "if(arrived, datediff(delivered_date, order_date), NULL) AS actual_days",
             "if(arrived, delivered_date > promised_day, NULL) AS was_late",
             f"{learned_span('order_date', carrier)} AS handling",
@@ -131,7 +141,3 @@ def _timed_orders(batches: Batches, cutoff: date) -> DataFrame:
             f"{learned_span('order_date', 'delivered_date')} AS total",
         )
     )
-
-
-def _plausible(days: str) -> str:
-    return f"if({days} BETWEEN 0 AND {MAX_PLAUSIBLE_DAYS}, {days}, NULL)"

@@ -5,41 +5,55 @@ Most states have too few orders a day for a pattern of their own, so they share
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.batches import Batches
 from tallyhouse.plans.current import current_orders, with_current_customer
 from tallyhouse.sources.scratch import materialize
 
-HISTORY_WEEKS = 26
+HALF_LIFE_WEEKS = 26.0
 
+_TREND_ROUNDS = 100
 
-def forecast_daily_orders(batches: Batches, cutoff: date, days: int = 28) -> DataFrame:
+
+def forecast_daily_orders(
+    batches: Batches, cutoff: date, days: int = 28, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """Forecast and actual orders for each state known at the cutoff and each day from then on.
 
-    Batches after the cutoff only fill ``actual_orders``.
+    All orders before the cutoff are learned from, with weights that halve every
+    ``half_life_weeks``. Batches after the cutoff only fill ``actual_orders``.
     """
-    known, start = batches.through(cutoff), cutoff - timedelta(weeks=HISTORY_WEEKS)
-    history = materialize(_orders_by_state_and_day(known, start, cutoff))
-    daily = np.zeros(7 * HISTORY_WEEKS)
-    for day, orders in history.groupBy("order_date").agg(F.sum("orders")).collect():
-        daily[(day - start).days] = orders
-    per_past_order = project_daily(daily, days) / max(daily.sum(), 1)
+    known = batches.through(cutoff)
+    history = materialize(
+        _orders_by_state_and_day(known, F.col("order_date") < cutoff)
+        .withColumn("age", F.datediff(F.lit(cutoff), "order_date"))
+        .withColumn("weighted", F.col("orders") * F.pow(0.5, F.col("age") / 7 / half_life_weeks))
+        .withColumn("weighted", F.col("weighted").cast("decimal(20, 6)"))
+    )
+    by_age = history.groupBy("age").sum("orders", "weighted").collect()
+    daily = np.zeros(7 * math.ceil(max((age for age, *_ in by_age), default=0) / 7))
+    for age, orders, _ in by_age:
+        daily[-age] = orders
+    all_weighted = float(sum(weighted for *_, weighted in by_age)) or 1.0
+    per_past_order = project_daily(daily, days, half_life_weeks) / all_weighted
 
     forecast = (
-        known.customers.selectExpr("customer_state", "0L AS orders")
-        .union(history.select("customer_state", "orders"))
+        known.customers.selectExpr("customer_state", "0 AS weighted")
+        .union(history.select("customer_state", "weighted"))
         .where("customer_state IS NOT NULL")
         .groupBy("customer_state")
-        .agg(F.expr("sum(orders) AS past_orders"))
+        .agg(F.expr("sum(weighted) AS past_orders"))
         .select("*", F.posexplode(F.lit(per_past_order.tolist())).alias("ahead", "rate"))
         .withColumn("order_date", F.date_add(F.lit(cutoff), F.col("ahead")))
     )
-    actual = _orders_by_state_and_day(batches, cutoff, cutoff + timedelta(days))
+    last_day = cutoff + timedelta(days - 1)
+    actual = _orders_by_state_and_day(batches, F.col("order_date").between(cutoff, last_day))
     return forecast.join(actual, ["customer_state", "order_date"], "left").selectExpr(
         "customer_state",
         "order_date",
@@ -48,26 +62,32 @@ def forecast_daily_orders(batches: Batches, cutoff: date, days: int = 28) -> Dat
     )
 
 
-def project_daily(daily: np.ndarray, days: int) -> np.ndarray:
-    """Continue a series of whole weeks.
+def project_daily(
+    daily: np.ndarray, days: int, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> np.ndarray:
+    """Continue a series of whole weeks, of which recent ones count most.
 
-    The trend is a Theil-Sen line through the weekly totals, which a few sale weeks do not tilt.
-    Weeks before the first order are not part of it.
+    The trend is the line of least absolute deviations through the weekly totals, which a few sale
+    weeks do not tilt. Weeks before the first order are not part of it.
     """
     weeks = daily.reshape(-1, 7)
-    totals = np.trim_zeros(weeks.sum(axis=1), "f")
-    if not len(totals):
+    weeks = weeks[weeks.sum(axis=1).cumsum() > 0]
+    if not len(weeks):
         return np.zeros(days)
-    earlier, later = np.triu_indices(len(totals), 1)
-    slope = np.median((totals[later] - totals[earlier]) / (later - earlier)) if len(later) else 0.0
-    level = np.median(totals - slope * np.arange(len(totals)))
-    ahead = np.arange(days)
-    weekly = np.maximum(level + slope * (len(totals) + ahead // 7), 0)
-    return weekly * (weeks.sum(axis=0) / totals.sum())[ahead % 7]
+    totals, when = weeks.sum(axis=1), np.arange(-len(weeks), 0)
+    recency = 0.5 ** (-when / half_life_weeks)
+    design, misses = np.column_stack([np.ones(len(when)), when]), np.ones(len(when))
+    for _ in range(_TREND_ROUNDS):
+        roots = np.sqrt(recency / np.maximum(misses, 1e-9))
+        level, slope = np.linalg.lstsq(design * roots[:, None], totals * roots)[0]
+        misses = np.abs(totals - level - slope * when)
+    ahead, rhythm = np.arange(days), recency @ weeks
+    weekly = np.maximum(level + slope * (ahead // 7), 0) if len(weeks) > 1 else totals[0]
+    return weekly * (rhythm / (rhythm.sum() or 1))[ahead % 7]
 
 
-def _orders_by_state_and_day(batches: Batches, start: date, end: date) -> DataFrame:
-    orders = current_orders(batches).where(F.col("order_date").between(start, end - timedelta(1)))
+def _orders_by_state_and_day(batches: Batches, in_period: Column) -> DataFrame:
+    orders = current_orders(batches).where(in_period)
     return (
         with_current_customer(orders, batches, "customer_state")
         .groupBy("customer_state", "order_date")

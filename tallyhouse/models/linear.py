@@ -19,12 +19,15 @@ _RIDGE = 1e-3
 _WEIGHT_DECIMALS = 6
 
 
-def fit_value(training: DataFrame, features: Sequence[str], label: str) -> Column:
-    """A least-squares estimate of the label. Rows whose label is null are not learned from."""
-    examples, constant = _examples(training, features, label)
+def fit_value(
+    training: DataFrame, features: Sequence[str], label: str, weight: str = "1"
+) -> Column:
+    """A weighted least-squares estimate of the label. Null labels are not learned from."""
+    examples, constant = _examples(training, features, label, weight)
     if constant is not None:
         return F.lit(constant)
-    return _weighted_sum(LinearRegression(regParam=_RIDGE).fit(examples), features)
+    model = LinearRegression(regParam=_RIDGE, weightCol="weight").fit(examples)
+    return _weighted_sum(model, features)
 
 
 def fit_probability(training: DataFrame, features: Sequence[str], label: str) -> Column:
@@ -37,12 +40,14 @@ def fit_probability(training: DataFrame, features: Sequence[str], label: str) ->
 
 
 def _examples(
-    training: DataFrame, features: Sequence[str], label: str
+    training: DataFrame, features: Sequence[str], label: str, weight: str = "1"
 ) -> tuple[DataFrame, float | None]:
     """The labelled vectors, and the answer itself if the labels leave nothing to learn."""
     vector = F.expr(f"array({', '.join(map(_as_number, features))})")
     examples = training.select(
-        array_to_vector(vector).alias("features"), F.expr(f"double({label}) AS label")
+        array_to_vector(vector).alias("features"),
+        F.expr(f"double({label}) AS label"),
+        F.expr(f"double({weight}) AS weight"),
     ).where("label IS NOT NULL")
     lowest, highest = examples.selectExpr("min(label)", "max(label)").collect()[0]
     return examples, (lowest or 0.0) if lowest == highest else None

@@ -24,17 +24,22 @@ SIGNALS = {
 
 # Signals that hardly vary, such as list prices, still get this much room on the log scale.
 MIN_SPREAD = 0.1
-# A product's own median price is trusted from this many units on.
 MIN_PRODUCT_UNITS = 3
 
 # The distance from the 5th to the 95th percentile of a standard normal distribution.
 _NORMAL_RANGE = 3.29
 
 
-def score_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
-    """Each order's partial scores, the greatest as ``score``, and its signal as ``reason``."""
+def score_orders(
+    orders: DataFrame, items: DataFrame, min_product_units: int = MIN_PRODUCT_UNITS
+) -> DataFrame:
+    """Each order's partial scores, the greatest as ``score``, and its signal as ``reason``.
+
+    A price is held against its product's median once ``min_product_units`` are sold; among fewer
+    than three, none stands out. Rarer products' prices still count through the order's value.
+    """
     items = materialize(items.select(*ITEM_KEY, "product_id", "price"))
-    signals = materialize(_signals(orders, items))
+    signals = materialize(_signals(orders, items, min_product_units))
     names = [name for group in SIGNALS.values() for name in group]
     percentiles = signals.agg(*(F.percentile(n, [0.05, 0.5, 0.95]).alias(n) for n in names)).first()
 
@@ -55,13 +60,13 @@ def score_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def _signals(orders: DataFrame, items: DataFrame) -> DataFrame:
+def _signals(orders: DataFrame, items: DataFrame, min_product_units: int) -> DataFrame:
     priced = items.withColumn("log_price", _log_scale(F.col("price")))
     usual = (
         priced.where("product_id <> ''")
         .groupBy("product_id")
         .agg(F.expr("median(log_price) AS usual_price"), F.expr("count(price) AS units"))
-        .where(f"units >= {MIN_PRODUCT_UNITS}")
+        .where(f"units >= {min_product_units}")
     )
     contents = (
         HotKeys.find(items, "product_id")

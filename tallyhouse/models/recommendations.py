@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.running import with_preceding
+from tallyhouse.operators.skew import HotKeys
 from tallyhouse.plans.batches import Batches
 from tallyhouse.plans.current import HAS_PRODUCT
 from tallyhouse.schemas import ITEM_KEY
@@ -28,11 +29,14 @@ SHRINKAGE_ORDERS = 5
 _RANKS_PER_ROW = 1024
 
 
-def recommend(batches: Batches, offers: int = 10) -> DataFrame:
+def recommend(
+    batches: Batches, offers: int = 10, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
     """Each buyer's best ``offers`` among the products that somebody bought and they did not.
 
     A product's ``score`` sums the confidence of the rules that lead to it from the customer's
-    products. Without a rule it scores below any rule, by its popularity.
+    products. Without a rule it scores below any rule, by its popularity. Rules below
+    ``min_confidence``, which must be above 0, are taken for chance and not used.
     """
     sales = materialize(
         batches.hot_orders.join(
@@ -45,10 +49,13 @@ def recommend(batches: Batches, offers: int = 10) -> DataFrame:
     )
     owned = materialize(sales.select("customer_id", "product_id").distinct())
     rules, fillers = concurrently(
-        sales.sparkSession, partial(_rules, sales), partial(_popular_products, owned, offers)
+        sales.sparkSession,
+        partial(_rules, sales, min_confidence),
+        partial(_popular_products, owned, offers),
     )
     evidence = (
-        owned.join(rules, "product_id")
+        HotKeys.find(owned, "product_id")
+        .join(owned, rules, "inner", spread_by=["customer_id"])
         .selectExpr("customer_id", "offer AS product_id", "confidence")
         .unionByName(fillers, allowMissingColumns=True)
         .unionByName(owned.selectExpr("*", "true AS owned"), allowMissingColumns=True)
@@ -59,7 +66,7 @@ def recommend(batches: Batches, offers: int = 10) -> DataFrame:
         .agg(
             F.expr("count(owned) AS owned"),
             F.expr(
-                f"coalesce(double(sum(confidence)), {MIN_CONFIDENCE}D / (2 + min(rank))) AS score"
+                f"coalesce(double(sum(confidence)), {min_confidence}D / (2 + min(rank))) AS score"
             ),
         )
         .where("owned = 0")
@@ -69,7 +76,7 @@ def recommend(batches: Batches, offers: int = 10) -> DataFrame:
     )
 
 
-def _rules(sales: DataFrame) -> DataFrame:
+def _rules(sales: DataFrame, min_confidence: float) -> DataFrame:
     pairs = Baskets(sales, "order_id", "product_id").frequent_pairs(MIN_RULE_ORDERS)
     return materialize(
         pairs.selectExpr(
@@ -82,7 +89,7 @@ def _rules(sales: DataFrame) -> DataFrame:
             "offer",
             f"CAST(baskets / (orders + {SHRINKAGE_ORDERS}) AS DECIMAL(7, 6)) AS confidence",
         )
-        .where(f"confidence >= {MIN_CONFIDENCE}")
+        .where(f"confidence >= {min_confidence}")
     )
 
 
@@ -94,7 +101,7 @@ def _popular_products(owned: DataFrame, offers: int) -> DataFrame:
         [F.desc("count"), "product_id"],
         {"rank": F.lit(1)},
     )
-    return (
+    wanted = materialize(
         owned.groupBy("customer_id")
         .agg(F.expr(f"count(1) + {offers - 1} AS last"))
         .selectExpr("*", f"explode(sequence(0L, last, {_RANKS_PER_ROW}L)) AS first")
@@ -102,5 +109,7 @@ def _popular_products(owned: DataFrame, offers: int) -> DataFrame:
             "customer_id",
             f"explode(sequence(first, least(first + {_RANKS_PER_ROW - 1}, last))) AS rank",
         )
-        .join(materialize(ranked.select("rank", "product_id")), "rank")
     )
+    # Every customer wants the first ranks.
+    hot_ranks = HotKeys.find(wanted, "rank")
+    return hot_ranks.join(wanted, ranked.select("rank", "product_id"), "inner", ["customer_id"])

@@ -29,14 +29,17 @@ FEATURES = (
 )
 
 
-def repeat_purchase_scores(batches: Batches, cutoff: date) -> DataFrame:
+def repeat_purchase_scores(
+    batches: Batches, cutoff: date, training_periods: int = TRAINING_PERIODS
+) -> DataFrame:
     """Each customer's ``probability`` of buying in the quarter from the cutoff, and if it did.
 
-    The model learns from the quarters before the cutoff, each seen as it was known at its start.
-    Batches after the cutoff only fill ``bought_again``.
+    Its labels come from the ``training_periods`` quarters before the cutoff, and their features
+    from all history as it was known at each one's start. Batches after the cutoff only fill
+    ``bought_again``.
     """
     known = batches.through(cutoff)
-    starts = [F.add_months(F.lit(cutoff), -HORIZON_MONTHS * n) for n in range(TRAINING_PERIODS + 1)]
+    starts = [F.add_months(F.lit(cutoff), -HORIZON_MONTHS * n) for n in range(training_periods + 1)]
     training = materialize(reduce(DataFrame.union, (_period(known, start) for start in starts[1:])))
     probability = fit_probability(training, FEATURES, "bought_again")
     return _period(batches, starts[0]).select(

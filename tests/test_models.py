@@ -173,6 +173,21 @@ def test_a_sale_week_does_not_tilt_the_trend():
     assert projected == pytest.approx(np.outer([170, 180], rhythm).ravel())
 
 
+def test_old_orders_and_slow_deliveries_are_learned_from_but_placeholders_hardly(spark, tmp_path):
+    day, bought = date(2024, 1, 1), [datetime(2023, 1, 1) + timedelta(n) for n in range(640)]
+    arrived = [datetime(2099, 1, 1), *(time + timedelta(150) for time in bought[1:])]
+    orders = [(str(b), "c", "", b, b, b, a, a, day) for b, a in zip(bought, arrived)]
+    tables = {"order_batches": orders, "customer_batches": [("c", "u", 1, "", "SP", day)]}
+    batches = read_batches(spark, write_archive(tmp_path, tables))
+    predicted = predicted_delivery_days(batches, DELIVERY_CUTOFF).toPandas().predicted_days
+    assert predicted.to_numpy() == pytest.approx(150, abs=1)
+
+    # A state whose orders are all over a year old still has a share.
+    moved = F.expr("if(order_purchase_timestamp < '2023-06-01', customer_id, NULL)")
+    older = Batches.of(batches.customers, batches.orders.withColumn("customer_id", moved), None)
+    assert 0 < forecast_daily_orders(older, SALES_CUTOFF).first().forecast_orders < 151 / 639
+
+
 def test_corrupt_orders_score_highest_and_for_the_right_reason(spark, tmp_path):
     bought, day = datetime(2024, 5, 1), date(2024, 6, 1)
 
