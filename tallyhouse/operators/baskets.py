@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
 BLOCK_ITEMS = 128
+# Up to so many sets of one basket are simply joined in twos. This changes no result.
+FEW_SETS = 16
 
 
 class Baskets:
@@ -77,12 +79,13 @@ class Baskets:
                 "array(item_a) AS prefix", "item_b AS item", "baskets"
             )
         )
-        levels, held = [frequent], self._held_pairs(frequent)
+        links = frequent.selectExpr("prefix[0] AS item", "item AS partner")
+        levels, held = [frequent], self._held_pairs(links)
         # A frequent set of n items has n frequent subsets that are one smaller.
         while measured["row_count"] >= len(levels) + 2:
             choices = frequent.groupBy("prefix").agg(F.expr("count(1) AS choices"))
             extensible = frequent.join(choices.where("choices > 1"), "prefix")
-            held = materialize(_grow(held.join(extensible, ["prefix", "item"])))
+            held = materialize(_grow(held.join(extensible, ["prefix", "item"]), links))
             frequent, measured = materialize_measured(
                 held.groupBy("prefix", "item")
                 .agg(F.expr("count(1) AS baskets"))
@@ -92,10 +95,10 @@ class Baskets:
         sets = reduce(DataFrame.union, levels)
         return sets.selectExpr("array_append(prefix, item) AS items", "baskets")
 
-    def _held_pairs(self, frequent_pairs: DataFrame) -> DataFrame:
+    def _held_pairs(self, links: DataFrame) -> DataFrame:
         """Each basket's pairs of those items that could be in a frequent set of three."""
         linked, measured = materialize_measured(
-            frequent_pairs.selectExpr("explode(array_append(prefix, item)) AS item")
+            links.selectExpr("explode(array(item, partner)) AS item")
             .groupBy("item")
             .count()
             .where("count > 1")
@@ -104,14 +107,26 @@ class Baskets:
             self.members.join(linked, "item")
             .join(self.sizes.where("size > 2"), "basket")
             .withColumn("prefix", F.expr("CAST(array() AS ARRAY<STRING>)"))
-            .withColumn("choices", F.lit(measured["row_count"]))
+            .withColumn("choices", F.lit(measured["row_count"])),
+            links,
         )
 
 
-def _grow(held: DataFrame) -> DataFrame:
-    """Join in twos each basket's sets of one ``prefix``, which number ``choices`` at most."""
-    bounded = held.withColumn("size", F.least("size", "choices"))
-    return _pairs_within(bounded, ["basket", "prefix"]).selectExpr(
+def _grow(held: DataFrame, links: DataFrame) -> DataFrame:
+    """Join in twos each basket's sets of one ``prefix``, which number ``choices`` at most.
+
+    Where they may be many, only the frequent pairs in ``links`` are tried, so a bulk order costs
+    rows in proportion to its frequent pairs and not to the square of its size.
+    """
+    held = materialize(held.selectExpr("basket", "prefix", "item", "least(size, choices) AS size"))
+    few, many = held.where(f"size <= {FEW_SETS}"), held.where(f"size > {FEW_SETS}")
+    linked = (
+        many.join(links, "item")
+        .join(many.withColumnRenamed("item", "partner"), ["basket", "prefix", "partner"], "semi")
+        .select("basket", "prefix", "size", "item", "partner")
+    )
+    pairs = _pairs_within(few, ["basket", "prefix"]).union(linked)
+    return pairs.selectExpr(
         "basket", "size", "array_append(prefix, item_a) AS prefix", "item_b AS item"
     )
 

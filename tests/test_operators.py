@@ -94,6 +94,7 @@ def test_components_cover_paths_stars_and_tangles(spark):
 @pytest.fixture
 def contents(monkeypatch) -> list[list[str]]:
     monkeypatch.setattr(baskets, "BLOCK_ITEMS", 3)
+    monkeypatch.setattr(baskets, "FEW_SETS", 4)
     dice, items = random.Random(0), [f"p{n}" for n in range(14)]
     sizes = [1, 2, 2, 3, 4] * 8 + [7, 7, 12]
     return [sorted(dice.sample(items, size)) for size in sizes] + [["x", "y", "z"]] * 3
@@ -138,3 +139,21 @@ def test_each_refused_key_change_has_its_reason(spark):
     stored = frame(spark, "id string", [(name,) for name in "aabcd"])
     judged = judge_key_changes(frame(spark, "old_id string, new_id string", requests), stored)
     assert rows_of(judged) == verdicts
+
+
+def test_a_bulk_order_is_not_squared_to_grow_its_frequent_sets(spark, monkeypatch):
+    ring = [f"p{number:04}" for number in range(1000)]
+    contents = [ring, *([a, b] for a, b in zip(ring, [*ring[1:], ring[0]]))]
+    contents += [[ring[0], other] for other in ring[2:-1]]
+    stored_rows = []
+
+    def counting(rows):
+        stored, measured = baskets.materialize_measured(rows)
+        stored_rows.append(measured["row_count"])
+        return stored
+
+    pairs_within = baskets._pairs_within
+    monkeypatch.setattr(baskets, "materialize", counting)
+    monkeypatch.setattr(baskets, "_pairs_within", lambda *given: counting(pairs_within(*given)))
+    assert as_baskets(spark, contents).frequent_sets(2).count() == len(contents) - 1
+    assert max(stored_rows) < 10_000
