@@ -10,7 +10,12 @@ SIEVE_WORDS = 2**21
 
 
 def sieved(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """All rows whose value in the column is also a wanted row's, and a few others.
+    """All rows whose value in the column is also a wanted row's, and a few others."""
+    return sieve_apart(rows, wanted, column)[0]
+
+
+def sieve_apart(rows: DataFrame, wanted: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose value in the column may be a wanted row's, and those whose value is not.
 
     Each wanted value sets one of 134 million bits, which are broadcast. So a million values let
     under 1% of the other rows through, and far more values only make the sieve less useful.
@@ -18,4 +23,5 @@ def sieved(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     value = f"xxhash64(CAST(`{column}` AS {dict(rows.dtypes)[column]}))"
     word, bit = f"pmod(shiftright({value}, 6), {SIEVE_WORDS})", f"shiftleft(1L, int({value} & 63))"
     sieve = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
-    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND _bits & {bit} <> 0"), "semi")
+    is_set = F.expr(f"{word} = _word AND _bits & {bit} <> 0")
+    return tuple(rows.join(F.broadcast(sieve), is_set, how) for how in ("semi", "anti"))
