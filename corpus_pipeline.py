@@ -6,7 +6,7 @@ All but the last return the columns of ``documents``.
 
 from __future__ import annotations
 
-from functools import partial
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,7 +82,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's documents, through Parquet tables in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = run_stored(partial(stage, spark), docs, sf_dir)
-    return docs
+    return run_stored(_apply, read_table(spark, sf_dir, "documents"), STAGES, sf_dir)
+
+
+def _apply(docs: DataFrame, stages: Sequence[tuple[str, Callable]], sf_dir: str) -> DataFrame:
+    """As the stored steps are nested, each stage's table goes once the next one is written."""
+    *earlier, (_, last) = stages
+    kept = run_stored(_apply, docs, earlier, sf_dir) if earlier else docs
+    return last(docs.sparkSession, kept, sf_dir)
