@@ -177,7 +177,8 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
 
 def _sample(labelled: DataFrame, size: int) -> DataFrame:
     """The n-gram counts of up to ``size`` texts per language, thinned out before any shuffle."""
-    totals = labelled.groupBy("language").count().take(MAX_LANGUAGES + 1)
+    distinct_texts = F.approx_count_distinct("text")
+    totals = labelled.groupBy("language").agg(distinct_texts).take(MAX_LANGUAGES + 1)
     if len(totals) > MAX_LANGUAGES:
         raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
     share = F.map_from_arrays(

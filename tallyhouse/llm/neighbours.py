@@ -83,12 +83,7 @@ class NeighbourIndex:
             ids, units = block["vec_id"].to_numpy(), _directions(block["embedding"], dimension)
             projected = (one for part in family.in_parts(units) for one in family.projections(part))
             for query_id, unit, own in zip(ids, units, projected, strict=True):
-                count = probes
-                while len(candidates := tables.rows_in(family.probes(own, count))) <= k:
-                    if len(candidates) == len(shard):
-                        break
-                    count *= 4
-                yield rows.nearest(query_id, unit, k, candidates)
+                yield rows.nearest(query_id, unit, k, tables.candidates(own, probes, k + 1))
 
         return best_per_query(in_blocks(sought, self.vectors, probe, _FOUND), k)
 
@@ -113,12 +108,21 @@ class _Tables:
     """One shard's hash tables: its rows' numbers, sorted by table and bucket."""
 
     def __init__(self, buckets: np.ndarray, family: CrossPolytopeHash):
+        self._family, self._row_count = family, len(buckets)
         self._firsts = np.arange(family.tables) * family.buckets_per_table
         keys = (buckets + self._firsts).ravel()
         order = np.argsort(keys)
         self._keys, self._rows = keys[order], order // family.tables
 
-    def rows_in(self, probes: np.ndarray) -> np.ndarray:
+    def candidates(self, projections: np.ndarray, probes: int, at_least: int) -> np.ndarray:
+        """The rows in a query's buckets. If too few, it probes on until a scan would be cheaper."""
+        while len(rows := self._rows_in(self._family.probes(projections, probes))) < at_least:
+            if probes >= self._row_count:
+                return np.arange(self._row_count)
+            probes *= 4
+        return rows
+
+    def _rows_in(self, probes: np.ndarray) -> np.ndarray:
         keys = np.sort(probes + self._firsts[:, None]).ravel()
         begins, ends = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
         rows = np.sort(self._rows[ranges(begins, ends - begins)])

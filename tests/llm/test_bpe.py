@@ -8,9 +8,9 @@ from random import Random
 import pytest
 import tiktoken
 
+from tallyhouse.llm.__main__ import main
 from tallyhouse.llm.bpe import SPLIT_PATTERN, ByteBpe
 from tallyhouse.llm.corpus import multilingual_tokenizer, read_table
-from tallyhouse.llm.queries import token_digests
 from tests.llm.corpora import documents, prose
 from tests.support import frame, in_order, rows_of
 
@@ -55,13 +55,15 @@ def test_a_vocabulary_needs_every_byte():
         ByteBpe({b"a": 0})
 
 
-def test_digests(spark, small_archive):
+def test_digests_from_the_command_line(spark, small_archive, tmp_path):
     encode, expected = by_tiktoken(multilingual_tokenizer()), []
     for row in read_table(spark, small_archive, "documents").collect():
         ids = encode(row.text)
         contents = struct.pack(f"<{len(ids)}I", *ids), row.text.encode()
         expected.append((row.doc_id, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
-    assert rows_of(token_digests(spark, small_archive)) == in_order(expected)
+    output = str(tmp_path / "digests")
+    main(["token_digests", "--corpus", small_archive, "--output", output])
+    assert rows_of(spark.read.parquet(output)) == in_order(expected)
 
 
 def test_empty_table(spark):

@@ -84,16 +84,16 @@ def test_languages_of_odd_rows_and_of_a_language_with_two_scripts(spark):
     random = Random(0)
     styles = [("ba ko ri tum", "x"), ("ба ко ри тум", "x"), ("whe sly ng ff", "y"), ("qz", None)]
     rows = [(None, prose(random, 50, parts), lang) for parts, lang in styles * 30]
-    rows += [rows[0], (1, None, "x"), (2, "123", "digits")]
+    rows += [rows[0], (1, None, "x"), (2, "123", "digits"), *[(3, "ωμέγα", "z")] * 50_000]
     identifier = LanguageIdentifier.fit(documents(spark, rows, "lang string"))
-    assert set(identifier.languages) == {"x", "y"} and identifier.languages.count("x") > 1
+    assert set(identifier.languages) == {"x", "y", "z"} and identifier.languages.count("x") > 1
 
     late_change = f"{prose(random, 3, 'ba ko')} {prose(random, 100_000, styles[2][0])}"
     texts = [prose(random, 80, parts).upper() for parts, _ in styles]
     table = documents(spark, enumerate([*texts, late_change, None, "", "1!"]))
     found = [row[0] for row in table.select(identifier.identify("text")).collect()]
     assert [row.language for row in found] == ["x", "x", "y", "und", "y", "und", "und", "und"]
-    assert found[3].rejected and found[3].nearest in "xy"
+    assert found[3].rejected and found[3].nearest in "xyz"
     assert set(found[5:]) == {("und", "und", 0.0, True)}
 
 
