@@ -60,8 +60,8 @@ def write_archive(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
 def duck(archive: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with the archive's tables as views."""
     connection = duckdb.connect()
-    for name in ARCHIVE_TABLES:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{archive}/{name}.parquet'")
+    for path in Path(archive).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return connection
 
 
