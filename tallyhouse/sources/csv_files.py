@@ -58,7 +58,7 @@ def read_csv(spark: SparkSession, paths: list[str], names: Sequence[str], label:
             "closes": line.contains(quote) & ~ends_inside_quotes(F.concat(quote, line)),
         }
     )
-    splits = _survey(lines, names[0])
+    splits = _summaries(lines, names[0])
     starts = list(_starts(splits, label))
     headers = [start.header for start in starts if start.header]
     places = _places(headers, names, label)
@@ -75,7 +75,7 @@ def read_csv(spark: SparkSession, paths: list[str], names: Sequence[str], label:
     )
 
 
-def _survey(lines: DataFrame, a_name: str) -> list[Row]:
+def _summaries(lines: DataFrame, a_name: str) -> list[Row]:
     """One row per split, in order.
 
     A line that both opens and closes flips the state, and one that does only either sets it.

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType
 
 from tallyhouse.errors import WarehouseError

@@ -53,12 +53,12 @@ def check_files(
 ) -> list[CheckedFile]:
     """Type and check files side by side, without touching any table. Stage them in this order.
 
-    Each file is parsed once: its forms and lengths are checked while it is typed, and its key on
-    the typed key columns alone.
+    Each file is cut into fields once: its forms and lengths are checked while it is typed, and
+    its key on the typed key columns alone.
     """
     checks = [
-        partial(_check_file, landing, batch_date, feed, warehouse[feed.staging].draft(bucketed=False))
-        for batch_date in batch_dates
+        partial(_check_file, landing, day, feed, warehouse[feed.staging].draft(bucketed=False))
+        for day in batch_dates
         for feed in feeds
     ]
     return concurrently(warehouse.spark, *checks)
