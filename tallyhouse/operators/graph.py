@@ -6,6 +6,7 @@ The joins read such tables on both sides, which lets adaptive execution split a
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 from itertools import count
 
@@ -48,19 +49,27 @@ def follow_chains(links: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def _into_least_neighbour(edges: DataFrame, edge_count: int, step: int) -> DataFrame:
+    neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
+    least = f"min_by(neighbour, struct(xxhash64(neighbour, {step}), neighbour)) AS component"
+    return neighbours.groupBy("node").agg(F.expr(least))
+
+
+def connected_components(
+    edges: DataFrame, merge: Callable[[DataFrame, int, int], DataFrame] = _into_least_neighbour
+) -> DataFrame:
     """Each ``node`` of the undirected edges ``a``-``b``, with one node of its ``component``.
 
     This is randomised contraction (Boegeholz, Brand and Todor, 2020): each node merges into the
     neighbour with the least hash, or stays if its own is less. The graph shrinks by a constant
     share per step, and neighbours are only ever aggregated, never collected.
+
+    Another ``merge`` may give each node of a step any ``component`` that it is connected to.
     """
     merges: list[DataFrame] = []
     edges, measured = materialize_measured(edges.select("a", "b"))
     for step in count():
-        neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        least = f"min_by(neighbour, struct(xxhash64(neighbour, {step}), neighbour)) AS component"
-        merges.append(materialize(neighbours.groupBy("node").agg(F.expr(least))))
+        merges.append(materialize(merge(edges, measured["row_count"], step)))
         edges, measured = materialize_measured(
             edges.join(merges[-1].toDF("a", "to_a"), "a")
             .join(merges[-1].toDF("b", "to_b"), "b")
