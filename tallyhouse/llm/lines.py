@@ -6,7 +6,7 @@ Wilkerson and Aiken, 2003). Each selected position is joined to the earliest one
 fingerprint, and the match is extended both ways over the neighbouring lines' hashes. Where those
 differ from the earliest's, the position is matched again among the others that differ.
 
-Only hashes are shuffled to find the runs. Texts move once, to meet the runs they lose.
+Only hashes are shuffled to find the runs. The texts that lose some move once, to meet them.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import KEY, keyed
-from tallyhouse.llm.steps import later_occurrences, run_stored
+from tallyhouse.llm.steps import later_occurrences, run_stored, with_findings
 from tallyhouse.sources.scratch import materialize
 
 _BLANKS = " \t\v\f\r"
@@ -43,7 +43,7 @@ def remove_repeated_lines(
     runs = run_stored(_repeated_runs, rows, min_lines)
     shortened = F.when(F.col("runs").isNotNull(), _without(F.col("row.text"), F.col("runs")))
     return (
-        rows.join(runs, list(KEY), "left")
+        with_findings(rows, runs)
         .select("row", shortened.alias("cut"))
         .select(
             F.col("row")

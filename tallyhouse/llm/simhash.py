@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import KEY, keyed, map_rows, utf8, without_repeats
-from tallyhouse.llm.steps import later_occurrences, run_stored
+from tallyhouse.llm.steps import affected_and_others, later_occurrences, run_stored
 from tallyhouse.llm.vantage import close_pairs
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.skew import HotKeys
@@ -63,9 +63,12 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """One row of each of the ``near_duplicate_groups``, with the least id and all its columns."""
-    _, followers = _find_followers(documents, shingle_words, max_distance)
-    leaders = keyed(documents).join(followers, list(KEY), "left_anti")
-    return without_repeats(leaders).select("row.*")
+    marked, followers = _find_followers(documents, shingle_words, max_distance)
+    repeated = marked.groupBy(*KEY).count().where("count > 1")
+    doubtful = materialize(followers.select(*KEY).union(repeated.select(*KEY)))
+    affected, others = affected_and_others(keyed(documents), doubtful)
+    leaders = without_repeats(affected.join(followers, list(KEY), "left_anti"))
+    return leaders.union(others).select("row.*")
 
 
 def _find_followers(

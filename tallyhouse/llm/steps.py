@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.documents import KEY
+from tallyhouse.operators.sieve import SIEVE_WORDS, sieve_apart
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.sources.scratch import (
     materialize_measured,
@@ -37,6 +39,22 @@ def run_stored(step: Callable[..., DataFrame], rows: DataFrame, *arguments) -> D
     return spark.read.schema(result.schema).parquet(path)
 
 
+def affected_and_others(rows: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keyed rows that a stored table of findings may concern, and those that it does not.
+
+    The others then need not be shuffled. Findings that would fill the sieve concern all rows.
+    """
+    if findings.count() > 64 * SIEVE_WORDS:
+        return rows, rows.where(F.lit(False))
+    return sieve_apart(rows, findings, "place")
+
+
+def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
+    """A left join by ``KEY`` that moves little more than the documents that have findings."""
+    affected, others = affected_and_others(rows, findings)
+    return affected.join(findings, list(KEY), "left").unionByName(others, allowMissingColumns=True)
+
+
 def later_occurrences(rows: DataFrame, value: str, *order: str) -> DataFrame:
     """The rows that come after another with the same ``value``, by the columns ``order``.
 
