@@ -11,6 +11,7 @@ from tallyhouse.llm.documents import KEY
 from tallyhouse.operators.sieve import SIEVE_WORDS, sieve_apart
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.sources.scratch import (
+    materialize,
     materialize_measured,
     scratch_folder,
     scratch_scope,
@@ -60,10 +61,11 @@ def later_occurrences(rows: DataFrame, value: str, *order: str) -> DataFrame:
 
     Each gets the struct ``earliest``, which holds those columns of the value's first row. So a
     value that occurs n times gives n - 1 rows, never all pairs. The first rows are found by an
-    aggregate and joined with salt, so that no task gets all rows of a frequent value.
+    aggregate. The most frequent values are joined with salt, and as both sides are stored,
+    adaptive execution can split any other that crowds a task.
     """
     rows, measured = materialize_measured(rows)
-    earliest = (
+    earliest = materialize(
         rows.groupBy(value)
         .agg(F.min(F.struct(*order)).alias("earliest"), F.count("*").alias("occurrences"))
         .where("occurrences > 1")
