@@ -11,21 +11,33 @@ can then be joined split by split. A record ends at LF, CRLF or CR, and quoted t
 from __future__ import annotations
 
 import csv
-from collections.abc import Iterator, Sequence
+import operator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import reduce
 from itertools import groupby
 from typing import NamedTuple
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StringType
 
 from tallyhouse.errors import MissingColumnsError, UnreadableFileError
 from tallyhouse.functions.csv_text import csv_fields, ends_inside_quotes, records_of_line
+from tallyhouse.schemas import schema_of
 from tallyhouse.session import small_frame
 
 _SPLIT = ["file", "split"]
 _TEXT = r"btrim(line, '\r')"
-_START = "file string, split long, header string, begins_inside boolean, begun_in long"
+_START = schema_of(
+    {
+        "file": StringType(),
+        "split": LongType(),
+        "header": StringType(),
+        "begins_inside": BooleanType(),
+        "begun_in": LongType(),
+    }
+)
 
 
 class _Start(NamedTuple):
@@ -38,27 +50,27 @@ class _Start(NamedTuple):
     begun_in: int
 
 
-def read_csv(spark: SparkSession, paths: list[str], names: Sequence[str], label: str) -> DataFrame:
+Summaries = Mapping[str, Sequence[Row]]
+
+
+def read_csv(
+    spark: SparkSession,
+    paths: list[str],
+    names: Sequence[str],
+    label: str,
+    summaries: Summaries | None = None,
+) -> DataFrame:
     """The named fields of all records, as text that is never null. ``label`` is for errors.
 
     Other columns are ignored, and of a name given twice the last counts. A file without even a
     header has no records. Refused are files that are not UTF-8, end inside quotes, lack a name,
-    or differ in their headers.
+    or differ in their headers. ``summaries`` of the files save a scan.
     """
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS number",
-        "value AS line",
-    )
-    line, quote = F.col("line"), F.lit('"')
-    lines = lines.withColumns(
-        {
-            "opens": ends_inside_quotes(line),
-            "closes": line.contains(quote) & ~ends_inside_quotes(F.concat(quote, line)),
-        }
-    )
-    splits = _summaries(lines, names[0])
+    lines = _lines(spark, paths)
+    files = sorted(map(_path_of, lines.inputFiles()))
+    if summaries is None or not all(file in summaries for file in files):
+        summaries = summarise(spark, paths, names[:1])
+    splits = [split for file in files for split in summaries[file]]
     starts = list(_starts(splits, label))
     headers = [start.header for start in starts if start.header]
     places = _places(headers, names, label)
@@ -67,7 +79,7 @@ def read_csv(spark: SparkSession, paths: list[str], names: Sequence[str], label:
     if all(split.plain for split in splits) and sum(s.headings for s in splits) == len(headers):
         records = lines.selectExpr(f"{_TEXT} AS record").where(~F.col("record").isin(headers))
     else:
-        records = _assembled(lines, small_frame(spark, starts, StructType.fromDDL(_START)))
+        records = _assembled(_with_quoting(lines), small_frame(spark, starts, _START))
     return (
         records.where("record <> ''")
         .select(csv_fields(F.col("record")).alias("fields"))
@@ -75,11 +87,12 @@ def read_csv(spark: SparkSession, paths: list[str], names: Sequence[str], label:
     )
 
 
-def _summaries(lines: DataFrame, a_name: str) -> list[Row]:
-    """One row per split, in order.
+def summarise(spark: SparkSession, paths: list[str], header_words: Iterable[str]) -> Summaries:
+    """One row for each split of each file, from a single scan of any number of exports.
 
-    A line that both opens and closes flips the state, and one that does only either sets it.
+    Every header must hold one of the ``header_words``.
     """
+    lines = _with_quoting(_lines(spark, paths))
     measures = (
         "count(1) AS lines",
         "min(number) FILTER (WHERE NOT is_valid_utf8(line)) - min(number) AS before_invalid",
@@ -90,10 +103,42 @@ def _summaries(lines: DataFrame, a_name: str) -> list[Row]:
         "max_by(opens, number) FILTER (WHERE opens <> closes) AS set_inside",
         "collect_list(number) FILTER (WHERE opens AND closes) AS flips",
     )
-    headings = F.count_if(F.col("line").contains(a_name)).alias("headings")
+    like_a_header = reduce(operator.or_, map(F.col("line").contains, header_words))
     flipped = F.expr("size(filter(flips, number -> number > coalesce(last_set, -1))) % 2 = 1")
-    summary = lines.groupBy(*_SPLIT).agg(headings, *map(F.expr, measures))
-    return sorted(summary.withColumn("flips", flipped).collect())
+    splits = (
+        lines.groupBy(*_SPLIT)
+        .agg(F.count_if(like_a_header).alias("headings"), *map(F.expr, measures))
+        .withColumn("flips", flipped)
+    )
+    summaries = {_path_of(file): [] for file in lines.inputFiles()}
+    for split in sorted(splits.collect()):
+        summaries[_path_of(split.file)].append(split)
+    return summaries
+
+
+def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    return spark.read.text(paths, lineSep="\n").selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line"
+    )
+
+
+def _with_quoting(lines: DataFrame) -> DataFrame:
+    """Number the lines and say whether each ``opens`` quotes, or ``closes`` them if they are open.
+
+    A line that does both flips the state, and one that does only either sets it.
+    """
+    line, quote = F.col("line"), F.lit('"')
+    return lines.withColumns(
+        {
+            "number": F.monotonically_increasing_id(),
+            "opens": ends_inside_quotes(line),
+            "closes": line.contains(quote) & ~ends_inside_quotes(F.concat(quote, line)),
+        }
+    )
+
+
+def _path_of(uri: str) -> str:
+    return urlsplit(uri).path
 
 
 def _starts(splits: Sequence[Row], label: str) -> Iterator[_Start]:

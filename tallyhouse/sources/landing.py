@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -21,7 +21,7 @@ from pyspark.sql.types import DateType
 from tallyhouse.errors import WarehouseError
 from tallyhouse.schemas import FEEDS, Feed, schema_of
 from tallyhouse.session import concurrently, small_frame
-from tallyhouse.sources.csv_files import read_csv
+from tallyhouse.sources.csv_files import Summaries, read_csv, summarise
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -69,10 +69,15 @@ class LandingArea:
         present = self.folder.names(batch_date.isoformat())
         return [name for name in REQUIRED_FILES if name not in present]
 
-    def read(self, batch_date: date, feed: Feed) -> DataFrame:
+    def summarise(self, batch_dates: Sequence[date], feeds: Sequence[Feed]) -> Summaries:
+        """Prepare to ``read`` many exports, in one job."""
+        paths = [self.folder.path(f"{day}/{f.file_name}") for day in batch_dates for f in feeds]
+        return summarise(self.spark, paths, [feed.key[0] for feed in feeds]) if paths else {}
+
+    def read(self, batch_date: date, feed: Feed, summaries: Summaries | None = None) -> DataFrame:
         """An export's records as text, bound by header name: see ``read_csv``."""
         name = f"{batch_date}/{feed.file_name}"
-        return read_csv(self.spark, [self.folder.path(name)], list(feed.forms), name)
+        return read_csv(self.spark, [self.folder.path(name)], list(feed.forms), name, summaries)
 
     def watch(self, feed: Feed, **options: str) -> DataFrame:
         """A stream of the ``path`` and ``batch_date`` of a feed's files as they land.

@@ -16,6 +16,7 @@ from tallyhouse.plans.batches import Batches
 from tallyhouse.plans.current import since_always
 from tallyhouse.schemas import CUSTOMERS, DIM_CUSTOMER, FEEDS, FINAL_ORDERS, ITEMS, ORDERS, Feed
 from tallyhouse.session import concurrently
+from tallyhouse.sources.csv_files import Summaries
 from tallyhouse.sources.landing import LandingArea
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.warehouse.batch_load import BatchLoad, refresh_mart
@@ -68,7 +69,9 @@ class QuarantineLoad:
         """Load the given batches, or else all that are pending."""
         self.warehouse.create_tables()
         batch_dates = batches_to_load(self.landing, self.warehouse, batch_dates)
-        opened = concurrently(self.spark, *(partial(self._open, day) for day in batch_dates))
+        complete = [day for day in batch_dates if not self.landing.missing_files(day)]
+        open_batch = partial(self._open, self.landing.summarise(complete, FEEDS))
+        opened = concurrently(self.spark, *(partial(open_batch, day) for day in batch_dates))
         outcomes = [result for result in opened if isinstance(result, BatchOutcome)]
         backlog = {day: raw for day, raw in zip(batch_dates, opened) if isinstance(raw, Mapping)}
         if backlog:
@@ -81,12 +84,12 @@ class QuarantineLoad:
         self.warehouse.compact()
         return outcomes
 
-    def _open(self, day: date) -> RawBatch | BatchOutcome:
+    def _open(self, summaries: Summaries, day: date) -> RawBatch | BatchOutcome:
         """A batch's raw records, or the outcome that says why it has none."""
         if missing := self.landing.missing_files(day):
             return BatchOutcome.skipped(day, missing)
         try:
-            return {feed: self.landing.read(day, feed) for feed in FEEDS}
+            return {feed: self.landing.read(day, feed, summaries) for feed in FEEDS}
         except (UnreadableFileError, MissingColumnsError) as refusal:
             return BatchOutcome(day, BAD_INPUT, str(refusal))
 

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import (
@@ -28,6 +28,7 @@ from tallyhouse.warehouse.catalog import Warehouse
 log = logging.getLogger(__name__)
 
 _REFUSALS = (UnreadableFileError, MissingColumnsError, IllFormedFieldError, PrimaryKeyError)
+_Reader = Callable[[date, Feed], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -56,27 +57,28 @@ def check_files(
     Each file is cut into fields once: its forms and lengths are checked while it is typed, and
     its key on the typed key columns alone.
     """
+    read = partial(landing.read, summaries=landing.summarise(batch_dates, feeds))
     checks = [
-        partial(_check_file, landing, day, feed, warehouse[feed.staging].draft(bucketed=False))
+        partial(_check_file, read, day, feed, warehouse[feed.staging].draft(bucketed=False))
         for day in batch_dates
         for feed in feeds
     ]
     return concurrently(warehouse.spark, *checks)
 
 
-def _check_file(landing: LandingArea, batch_date: date, feed: Feed, draft: Draft) -> CheckedFile:
+def _check_file(read: _Reader, batch_date: date, feed: Feed, draft: Draft) -> CheckedFile:
     try:
-        _type_strictly(landing, batch_date, feed, draft)
+        _type_strictly(read, batch_date, feed, draft)
     except _REFUSALS as refusal:
         return CheckedFile(batch_date, feed, draft, str(refusal))
     return CheckedFile(batch_date, feed, draft, None)
 
 
-def _type_strictly(landing: LandingArea, batch_date: date, feed: Feed, draft: Draft) -> None:
+def _type_strictly(read: _Reader, batch_date: date, feed: Feed, draft: Draft) -> None:
     name = f"{batch_date}/{feed.file_name}"
     faults = Observation()
     draft.write(
-        landing.read(batch_date, feed)
+        read(batch_date, feed)
         .select(*typed_fields(feed), record_faults(feed).alias("faults"))
         .observe(
             faults, F.expr("count_if(faults <> '') AS records"), F.expr("max(faults) AS example")

@@ -40,7 +40,7 @@ def by_python(text: str) -> list[tuple]:
 @pytest.mark.parametrize("case", TEXTS)
 def test_a_file_and_its_parts_give_the_same_records_at_any_size(spark, tmp_path, case):
     text = TEXTS[case]
-    for name in ("first.csv", "second.csv"):
+    for name in ("first.csv", "2nd é #%41.csv"):
         (tmp_path / name).write_bytes(text.encode())
     whole = read_csv(spark, [str(tmp_path / "first.csv")], NAMES, "file")
     assert rows_of(whole) == in_order(by_python(text))
