@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import KEY, keyed, map_rows, utf8, without_repeats
+from tallyhouse.llm.forests import linked_groups
 from tallyhouse.llm.steps import affected_and_others, later_occurrences, run_stored
 from tallyhouse.llm.vantage import close_pairs
-from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.skew import HotKeys
 from tallyhouse.sources.scratch import materialize
 
@@ -83,7 +83,7 @@ def _find_followers(
 def _followers(marked: DataFrame, max_distance: int) -> DataFrame:
     # The graph is one of distinct fingerprints, so any number of copies is one node.
     links = close_pairs(marked, max_distance, spanning=True)
-    components = connected_components(links).toDF("fingerprint", "component")
+    components = linked_groups(links).toDF("fingerprint", "component")
     grouped = (
         HotKeys.find(marked, "fingerprint")
         .join(marked, components, "left", KEY)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import run_starts
+from tallyhouse.llm.forests import spanning_forest
 from tallyhouse.sources.scratch import materialize_measured
 
 SHARD_FINGERPRINTS = 1 << 20
@@ -156,20 +157,6 @@ class _Shard:
                 yield a, b
 
 
-def spanning_forest(a: np.ndarray, b: np.ndarray) -> Pairs:
-    """Links from the least value of each connected group to its other values."""
-    values, ends = np.unique(np.stack([a, b]), return_inverse=True)
-    roots = np.arange(len(values))
-    ends = ends.reshape(2, -1)
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        ends = roots[ends]
-    linked = roots != np.arange(len(values))
-    return values[roots[linked]], values[linked]
-
-
 def _forest_of_all(found: Iterator[Pairs]) -> Pairs:
     forests = [np.empty((2, 0), np.uint64), *(spanning_forest(a, b) for a, b in found)]
     return spanning_forest(*np.concatenate(forests, axis=1))

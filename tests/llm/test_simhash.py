@@ -7,6 +7,7 @@ from random import Random
 import numpy as np
 import xxhash
 
+from tallyhouse.llm.forests import linked_groups
 from tallyhouse.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tallyhouse.llm.vantage import VantageTree, close_pairs
 from tests.llm.corpora import documents, keeps_clashes, prose
@@ -56,6 +57,13 @@ def test_pairs_are_exact_and_a_dense_group_gives_few_links(spark, at_scale):
     assert least_reachable(distinct, links) == least_reachable(distinct, expected)
 
 
+def test_groups_are_whole_when_their_links_are_dealt_to_many_tasks(spark):
+    links = [(n, n + 1) for n in range(-300, 300) if n % 200] + [(999, n) for n in range(400, 600)]
+    found = dict(linked_groups(frame(spark, "a long, b long", links), task_links=50).collect())
+    least = least_reachable({node for link in links for node in link}, links)
+    assert len({(found[node], least[node]) for node in least}) == len(set(found.values())) == 5
+
+
 def test_the_triangle_bounds_prune_most_leaves():
     values = np.random.default_rng(0).integers(2**64, size=50_000, dtype=np.uint64)
     tree = VantageTree.grow(values, 10)
