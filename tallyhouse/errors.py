@@ -25,10 +25,6 @@ class LimitError(WarehouseError):
     """Rows hold a text that is too long, or a number that is too large, for their table."""
 
 
-class IllFormedFieldError(WarehouseError):
-    """A file holds values that do not have their declared form."""
-
-
 class PrimaryKeyError(WarehouseError):
     """Rows repeat a primary key, or leave part of it null."""
 

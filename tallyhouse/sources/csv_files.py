@@ -6,93 +6,150 @@ rewrites line endings. So files are read as lines, which splits, and are cut by
 A line leaves the reader inside or outside quotes, depending only on which it was before. One scan
 sums up that effect for each split, which tells every split how it begins. The lines of a record
 can then be joined split by split. A record ends at LF, CRLF or CR, and quoted text is kept as is.
+
+Both scans must split the files alike. Spark sizes splits by all the files of a scan and by the
+cores it has at that moment, so both get the same files, and the least number of splits is pinned.
 """
 
 from __future__ import annotations
 
 import csv
-import operator
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
-from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType
+from pyspark.sql.types import BooleanType, IntegerType, LongType, StringType
 
-from tallyhouse.errors import MissingColumnsError, UnreadableFileError
+from tallyhouse.errors import MissingColumnsError, UnreadableFileError, WarehouseError
 from tallyhouse.functions.csv_text import csv_fields, ends_inside_quotes, records_of_line
 from tallyhouse.schemas import schema_of
 from tallyhouse.session import small_frame
 
+_MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 _SPLIT = ["file", "split"]
 _TEXT = r"btrim(line, '\r')"
 _START = schema_of(
     {
         "file": StringType(),
         "split": LongType(),
+        "length": LongType(),
+        "_export": IntegerType(),
         "header": StringType(),
         "begins_inside": BooleanType(),
         "begun_in": LongType(),
     }
 )
 
+_Summaries = Mapping[str, Sequence[Row]]
+
+
+class _Export(NamedTuple):
+    number: int
+    label: str
+    paths: list[str]
+    files: list[str]
+
 
 class _Start(NamedTuple):
     """How a split begins: with its file's header, or in a record ``begun_in`` an earlier split."""
 
     file: str
     split: int
+    length: int
+    export: int
     header: str | None
     begins_inside: bool
     begun_in: int
 
 
-Summaries = Mapping[str, Sequence[Row]]
+class _Layout(NamedTuple):
+    """Where the wanted fields are. If ``plain``, each line but the ``headers`` is one record."""
 
+    places: tuple[int, ...]
+    headers: frozenset[str]
+    plain: bool
 
-def read_csv(
-    spark: SparkSession,
-    paths: list[str],
-    names: Sequence[str],
-    label: str,
-    summaries: Summaries | None = None,
-) -> DataFrame:
+
+def read_csv(spark: SparkSession, paths: list[str], names: Sequence[str], label: str) -> DataFrame:
     """The named fields of all records, as text that is never null. ``label`` is for errors.
 
     Other columns are ignored, and of a name given twice the last counts. A file without even a
     header has no records. Refused are files that are not UTF-8, end inside quotes, lack a name,
-    or differ in their headers. ``summaries`` of the files save a scan.
+    or differ in their headers.
     """
-    lines = _lines(spark, paths)
-    files = sorted(map(_path_of, lines.inputFiles()))
-    if summaries is None or not all(file in summaries for file in files):
-        summaries = summarise(spark, paths, names[:1])
-    splits = [split for file in files for split in summaries[file]]
-    starts = list(_starts(splits, label))
-    headers = [start.header for start in starts if start.header]
-    places = _places(headers, names, label)
+    records, refusals = read_exports(spark, {label: paths}, names)
+    if refusals:
+        raise refusals[0]
+    return records.drop("_export")
 
+
+def read_exports(
+    spark: SparkSession, paths_by_label: Mapping[str, list[str]], names: Sequence[str]
+) -> tuple[DataFrame, dict[int, WarehouseError]]:
+    """``read_csv`` for any number of exports at once. Those of one layout share a scan.
+
+    Exports are numbered from 0. Returns the records, each with the number of its ``_export``, and
+    by number the errors of the refused exports, which give no records.
+    """
+    exports = [
+        _Export(number, label, paths, sorted(map(_path_of, spark.read.text(paths).inputFiles())))
+        for number, (label, paths) in enumerate(paths_by_label.items())
+    ]
+    summaries = _summarise(_lines(spark, exports), names[0]) if exports else {}
+    alike, refusals = defaultdict(list), {}
+    for export in exports:
+        try:
+            alike[_layout(export, summaries, names)].append(export)
+        except (UnreadableFileError, MissingColumnsError) as refusal:
+            refusals[export.number] = refusal
+
+    def read(layout: _Layout, group: Sequence[_Export]) -> DataFrame:
+        lines = _lines(spark, group)
+        own = summaries if layout.plain or group == exports else _summarise(lines, names[0])
+        starts = [start for export in group for start in _starts(export, own)]
+        return _fields(lines, small_frame(spark, starts, _START), layout, names)
+
+    if not alike:
+        columns = {**dict.fromkeys(names, StringType()), "_export": IntegerType()}
+        return small_frame(spark, [], schema_of(columns)), refusals
+    return reduce(DataFrame.union, map(read, alike, alike.values())), refusals
+
+
+def _layout(export: _Export, summaries: _Summaries, names: Sequence[str]) -> _Layout:
+    splits = [split for file in export.files for split in summaries[file]]
+    headers = [start.header for start in _starts(export, summaries) if start.header]
+    plain = all(s.plain for s in splits) and sum(s.headings for s in splits) == len(headers)
+    return _Layout(_places(headers, names, export.label), frozenset(headers), plain)
+
+
+def _fields(
+    lines: DataFrame, starts: DataFrame, layout: _Layout, names: Sequence[str]
+) -> DataFrame:
+    """Cut lines into fields. ``starts`` has a row per split, as a scan has a task."""
     # Both ways give the same records; the first needs no shuffle.
-    if all(split.plain for split in splits) and sum(s.headings for s in splits) == len(headers):
-        records = lines.selectExpr(f"{_TEXT} AS record").where(~F.col("record").isin(headers))
+    if layout.plain:
+        records = (
+            lines.join(F.broadcast(starts.where("header <> ''").select("file", "_export")), "file")
+            .selectExpr("_export", f"{_TEXT} AS record")
+            .where(~F.col("record").isin(sorted(layout.headers)))
+        )
     else:
-        records = _assembled(_with_quoting(lines), small_frame(spark, starts, _START))
+        records = _assembled(_with_quoting(lines), starts)
+    named = zip(names, layout.places, strict=True)
     return (
         records.where("record <> ''")
-        .select(csv_fields(F.col("record")).alias("fields"))
-        .selectExpr(*(f"coalesce(get(fields, {places[name]}), '') AS `{name}`" for name in names))
+        .select("_export", csv_fields(F.col("record")).alias("fields"))
+        .selectExpr(*(f"coalesce(get(fields, {at}), '') AS `{n}`" for n, at in named), "_export")
     )
 
 
-def summarise(spark: SparkSession, paths: list[str], header_words: Iterable[str]) -> Summaries:
-    """One row for each split of each file, from a single scan of any number of exports.
-
-    Every header must hold one of the ``header_words``.
-    """
-    lines = _with_quoting(_lines(spark, paths))
+def _summarise(lines: DataFrame, header_word: str) -> _Summaries:
+    """One row for each split of each file. Every header must hold the ``header_word``."""
     measures = (
         "count(1) AS lines",
         "min(number) FILTER (WHERE NOT is_valid_utf8(line)) - min(number) AS before_invalid",
@@ -103,11 +160,12 @@ def summarise(spark: SparkSession, paths: list[str], header_words: Iterable[str]
         "max_by(opens, number) FILTER (WHERE opens <> closes) AS set_inside",
         "collect_list(number) FILTER (WHERE opens AND closes) AS flips",
     )
-    like_a_header = reduce(operator.or_, map(F.col("line").contains, header_words))
+    headings = F.count_if(F.col("line").contains(header_word))
     flipped = F.expr("size(filter(flips, number -> number > coalesce(last_set, -1))) % 2 = 1")
     splits = (
-        lines.groupBy(*_SPLIT)
-        .agg(F.count_if(like_a_header).alias("headings"), *map(F.expr, measures))
+        _with_quoting(lines)
+        .groupBy(*_SPLIT, "length")
+        .agg(headings.alias("headings"), *map(F.expr, measures))
         .withColumn("flips", flipped)
     )
     summaries = {_path_of(file): [] for file in lines.inputFiles()}
@@ -116,9 +174,15 @@ def summarise(spark: SparkSession, paths: list[str], header_words: Iterable[str]
     return summaries
 
 
-def _lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _lines(spark: SparkSession, exports: Sequence[_Export]) -> DataFrame:
+    if spark.conf.get(_MIN_SPLITS_SETTING, None) is None:
+        spark.conf.set(_MIN_SPLITS_SETTING, spark.sparkContext.defaultParallelism)
+    paths = [path for export in exports for path in export.paths]
     return spark.read.text(paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file", "_metadata.file_block_start AS split", "value AS line"
+        "_metadata.file_path AS file",
+        "_metadata.file_block_start AS split",
+        "_metadata.file_block_length AS length",
+        "value AS line",
     )
 
 
@@ -141,16 +205,17 @@ def _path_of(uri: str) -> str:
     return urlsplit(uri).path
 
 
-def _starts(splits: Sequence[Row], label: str) -> Iterator[_Start]:
-    for file, own_splits in groupby(splits, key=lambda split: split.file):
-        name = file.rpartition("/")[2]
+def _starts(export: _Export, summaries: _Summaries) -> Iterator[_Start]:
+    for file in export.files:
+        label, name = export.label, file.rpartition("/")[2]
         inside, begun_in, lines_before, headed = False, 0, 0, False
-        for split in own_splits:
+        for split in summaries[file]:
             if split.before_invalid is not None:
                 line = lines_before + split.before_invalid + 1
                 raise UnreadableFileError(f"{label}: line {line} of {name} is not valid UTF-8")
             header = None if headed or not split.first_text else split.first_text.split("\r")[0]
-            yield _Start(file, split.split, header, inside, begun_in)
+            place = split.file, split.split, split.length
+            yield _Start(*place, export.number, header, inside, begun_in)
             if split.ever_closes or not inside:
                 begun_in = split.split
             inside = (inside if split.set_inside is None else split.set_inside) != split.flips
@@ -159,8 +224,8 @@ def _starts(splits: Sequence[Row], label: str) -> Iterator[_Start]:
             raise UnreadableFileError(f"{label}: {name} ends inside a quoted field")
 
 
-def _places(headers: Sequence[str], names: Sequence[str], label: str) -> dict[str, int]:
-    """The position of each column, by the header that all files share."""
+def _places(headers: Sequence[str], names: Sequence[str], label: str) -> tuple[int, ...]:
+    """The position of each named column, by the header that all files share."""
     try:
         distinct = {tuple(next(csv.reader([header], strict=True))) for header in set(headers)}
     except csv.Error as error:
@@ -170,11 +235,12 @@ def _places(headers: Sequence[str], names: Sequence[str], label: str) -> dict[st
     places = {column: at for at, column in enumerate(distinct.pop() if distinct else names)}
     if missing := [name for name in names if name not in places]:
         raise MissingColumnsError(label, missing)
-    return places
+    return tuple(places[name] for name in names)
 
 
 def _assembled(lines: DataFrame, starts: DataFrame) -> DataFrame:
-    """Each ``record`` but the headers. ``starts`` has a row per split, as a scan has a task."""
+    """Each ``record`` but the headers, with its ``_export``. An unknown split fails the job."""
+    unknown = F.raise_error("the files or Spark's split settings changed while they were read")
     split = Window.partitionBy(*_SPLIT)
     in_order = split.orderBy("number")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -184,7 +250,8 @@ def _assembled(lines: DataFrame, starts: DataFrame) -> DataFrame:
     unflipped = F.last(F.expr("if(opens <> closes, opens <> odd_flips, NULL)"), True).over(so_far)
     placed = (
         lines.repartition(*_SPLIT)
-        .join(F.broadcast(starts), _SPLIT, "left")
+        .join(F.broadcast(starts), [*_SPLIT, "length"], "left")
+        .withColumn("begins_inside", F.coalesce("begins_inside", unknown))
         .withColumn("odd_flips", F.count_if(F.expr("opens AND closes")).over(so_far) % 2 == 1)
         .withColumn("inside", F.coalesce(unflipped, "begins_inside") != odd)
         .withColumn("begins", ~F.coalesce(F.lag("inside").over(in_order), "begins_inside"))
@@ -198,9 +265,9 @@ def _assembled(lines: DataFrame, starts: DataFrame) -> DataFrame:
         placed.where("inside OR NOT begins")
         .withColumn("begun_in", F.when(begun > 0, F.col("split")).otherwise(F.col("begun_in")))
         .withColumn("after", F.when(begun > 0, after).otherwise(0))
-        .groupBy("file", "begun_in", "after")
+        .groupBy("_export", "file", "begun_in", "after")
         .agg(F.sort_array(F.collect_list(F.struct("number", "line"))).alias("lines"))
-        .select(F.array_join("lines.line", "\n"))
+        .select("_export", F.array_join("lines.line", "\n"))
     )
-    whole = placed.where("begins AND NOT inside").select("line").union(joined)
-    return whole.select(F.explode(records_of_line(F.col("line"))).alias("record"))
+    whole = placed.where("begins AND NOT inside").select("_export", "line").union(joined)
+    return whole.select("_export", F.explode(records_of_line(F.col("line"))).alias("record"))

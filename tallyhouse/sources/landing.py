@@ -12,16 +12,16 @@ import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from tallyhouse.errors import WarehouseError
-from tallyhouse.schemas import FEEDS, Feed, schema_of
-from tallyhouse.session import concurrently, small_frame
-from tallyhouse.sources.csv_files import Summaries, read_csv, summarise
+from tallyhouse.schemas import FEEDS, Feed
+from tallyhouse.session import concurrently
+from tallyhouse.sources.csv_files import read_csv, read_exports
 from tallyhouse.sources.folders import Folder
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -45,6 +45,13 @@ _BATCH_FOLDER = r"\d{4}-\d\d-\d\d"
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
+class Exports(NamedTuple):
+    """Text records with their ``batch_date``, and why some batches' files could not be read."""
+
+    records: DataFrame
+    refusals: dict[date, WarehouseError]
+
+
 class LandingArea:
     """Reads batches from a landing area."""
 
@@ -69,15 +76,15 @@ class LandingArea:
         present = self.folder.names(batch_date.isoformat())
         return [name for name in REQUIRED_FILES if name not in present]
 
-    def summarise(self, batch_dates: Sequence[date], feeds: Sequence[Feed]) -> Summaries:
-        """Prepare to ``read`` many exports, in one job."""
-        paths = [self.folder.path(f"{day}/{f.file_name}") for day in batch_dates for f in feeds]
-        return summarise(self.spark, paths, [feed.key[0] for feed in feeds]) if paths else {}
-
-    def read(self, batch_date: date, feed: Feed, summaries: Summaries | None = None) -> DataFrame:
+    def read(self, batch_date: date, feed: Feed) -> DataFrame:
         """An export's records as text, bound by header name: see ``read_csv``."""
         name = f"{batch_date}/{feed.file_name}"
-        return read_csv(self.spark, [self.folder.path(name)], list(feed.forms), name, summaries)
+        return read_csv(self.spark, [self.folder.path(name)], list(feed.forms), name)
+
+    def read_all(self, batch_dates: Sequence[date], feed: Feed) -> Exports:
+        """A feed's exports of any number of batches, which are read together."""
+        paths = {day: [self.folder.path(f"{day}/{feed.file_name}")] for day in batch_dates}
+        return _read_batches(self.spark, paths, feed)
 
     def watch(self, feed: Feed, **options: str) -> DataFrame:
         """A stream of the ``path`` and ``batch_date`` of a feed's files as they land.
@@ -126,12 +133,22 @@ class LandingArea:
 
 def read_landed(files: DataFrame, feed: Feed) -> DataFrame:
     """The records, with their ``batch_date``, of one micro-batch of ``LandingArea.watch``."""
-    spark = files.sparkSession
-    batches = [small_frame(spark, [], schema_of({**feed.raw_columns, "batch_date": DateType()}))]
-    for day, paths in files.groupBy("batch_date").agg(F.collect_list("path")).collect():
-        records = read_csv(spark, paths, list(feed.forms), f"{day}/{feed.file_name}")
-        batches.append(records.withColumn("batch_date", F.lit(day)))
-    return reduce(DataFrame.union, batches)
+    paths = dict(files.groupBy("batch_date").agg(F.collect_list("path")).collect())
+    records, refusals = _read_batches(files.sparkSession, paths, feed)
+    if refusals:
+        raise refusals[min(refusals)]
+    return records
+
+
+def _read_batches(spark: SparkSession, paths: Mapping[date, list[str]], feed: Feed) -> Exports:
+    days = sorted(paths)
+    labelled = {f"{day}/{feed.file_name}": paths[day] for day in days}
+    records, refusals = read_exports(spark, labelled, list(feed.forms))
+    batch_date = F.get(F.lit(days).cast("array<date>"), "_export").alias("batch_date")
+    return Exports(
+        records.select(*feed.forms, batch_date),
+        {days[number]: refusal for number, refusal in refusals.items()},
+    )
 
 
 def required_file_status(listing: DataFrame) -> DataFrame:

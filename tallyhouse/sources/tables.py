@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -180,6 +180,19 @@ class Table:
         self.folder.make(_folder_name(number))
         return Draft(self, number, self.is_empty() if bucketed is None else bucketed)
 
+    def write_drafts(self, rows: DataFrame, by: str, drafts: Mapping[object, Draft]) -> DataFrame:
+        """Fill a draft for each value of the column ``by``, in one job, and read the rows back.
+
+        They must fit the table already, which ignores any further columns. It is for the caller
+        to check them, and to put each draft's ``row_count`` in its ``measures``.
+        """
+        numbers = [draft.number for draft in drafts.values()]
+        number_of = F.map_from_arrays(F.lit(list(drafts)), F.lit(numbers))
+        numbered = rows.withColumn(_VERSION, number_of[F.col(by)])
+        write_measured(numbered, self.folder.uri, partition_by=[_VERSION, *self.partition_by])
+        reader = self.spark.read.schema(numbered.schema).option("basePath", self.folder.uri)
+        return reader.parquet(*(self.folder.path(_folder_name(n)) for n in numbers)).drop(_VERSION)
+
     def compact(self, keep: str | None = None) -> None:
         """Fold many upserts or appends into a snapshot, unless run ``keep`` is underway."""
         additions = self._live(None)[1:]

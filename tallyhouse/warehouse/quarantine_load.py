@@ -11,12 +11,11 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import LimitError, MissingColumnsError, UnreadableFileError
+from tallyhouse.errors import LimitError
 from tallyhouse.plans.batches import Batches
 from tallyhouse.plans.current import since_always
 from tallyhouse.schemas import CUSTOMERS, DIM_CUSTOMER, FEEDS, FINAL_ORDERS, ITEMS, ORDERS, Feed
 from tallyhouse.session import concurrently
-from tallyhouse.sources.csv_files import Summaries
 from tallyhouse.sources.landing import LandingArea
 from tallyhouse.sources.scratch import materialize, scratch_scope
 from tallyhouse.warehouse.batch_load import BatchLoad, refresh_mart
@@ -41,7 +40,7 @@ from tallyhouse.warehouse.screening import (
 
 log = logging.getLogger(__name__)
 
-RawBatch = Mapping[Feed, DataFrame]
+RawRecords = Mapping[Feed, DataFrame]
 
 
 class QuarantineLoad:
@@ -69,14 +68,14 @@ class QuarantineLoad:
         """Load the given batches, or else all that are pending."""
         self.warehouse.create_tables()
         batch_dates = batches_to_load(self.landing, self.warehouse, batch_dates)
-        complete = [day for day in batch_dates if not self.landing.missing_files(day)]
-        open_batch = partial(self._open, self.landing.summarise(complete, FEEDS))
-        opened = concurrently(self.spark, *(partial(open_batch, day) for day in batch_dates))
-        outcomes = [result for result in opened if isinstance(result, BatchOutcome)]
-        backlog = {day: raw for day, raw in zip(batch_dates, opened) if isinstance(raw, Mapping)}
-        if backlog:
+        missing = {day: self.landing.missing_files(day) for day in batch_dates}
+        complete = [day for day, files in missing.items() if not files]
+        records, refusals = self._open(complete)
+        outcomes = [BatchOutcome.skipped(day, files) for day, files in missing.items() if files]
+        outcomes += [BatchOutcome(day, BAD_INPUT, cause) for day, cause in refusals.items()]
+        if backlog := [day for day in complete if day not in refusals]:
             with scratch_scope():
-                outcomes += self._load(backlog)
+                outcomes += self._load(backlog, records)
 
         mart_rows = self.warehouse[FINAL_ORDERS].count()
         outcomes = sorted(outcome._replace(mart_rows=mart_rows) for outcome in outcomes)
@@ -84,19 +83,18 @@ class QuarantineLoad:
         self.warehouse.compact()
         return outcomes
 
-    def _open(self, summaries: Summaries, day: date) -> RawBatch | BatchOutcome:
-        """A batch's raw records, or the outcome that says why it has none."""
-        if missing := self.landing.missing_files(day):
-            return BatchOutcome.skipped(day, missing)
-        try:
-            return {feed: self.landing.read(day, feed, summaries) for feed in FEEDS}
-        except (UnreadableFileError, MissingColumnsError) as refusal:
-            return BatchOutcome(day, BAD_INPUT, str(refusal))
+    def _open(self, days: Sequence[date]) -> tuple[RawRecords, dict[date, str]]:
+        """The raw records of the readable batches, and the first refusal of each other one."""
+        reads = (partial(self.landing.read_all, days, feed) for feed in FEEDS)
+        exports = concurrently(self.spark, *reads)
+        refusals = {day: str(error) for one in exports[::-1] for day, error in one.refusals.items()}
+        readable = ~F.col("batch_date").isin(list(refusals))
+        return {feed: one.records.where(readable) for feed, one in zip(FEEDS, exports)}, refusals
 
-    def _load(self, backlog: Mapping[date, RawBatch]) -> list[BatchOutcome]:
+    def _load(self, backlog: list[date], records: RawRecords) -> list[BatchOutcome]:
         # Named by its first batch, a restarted run keeps its name even if more have landed since.
         run, newest = f"from {min(backlog)}", max(backlog)
-        screened = self._screen(backlog, run)
+        screened = self._screen(records, run)
         try:
             load = self._load_customers_and_orders(screened, run)
         except LimitError:
@@ -107,7 +105,7 @@ class QuarantineLoad:
         kept = load.batches
         orphans, *_ = concurrently(
             self.spark,
-            partial(self._quarantine, screened, load, list(backlog)),
+            partial(self._quarantine, screened, load, backlog),
             *(partial(self._stage, feed, kept, newest) for feed in FEEDS),
         )
         counted = {feed.name: kept.rows_of(feed) for feed in FEEDS} | {"orphans": orphans}
@@ -133,12 +131,9 @@ class QuarantineLoad:
 
         return [outcome(day) for day in backlog]
 
-    def _screen(self, backlog: Mapping[date, RawBatch], run: str) -> dict[Feed, Screened]:
-        def screen(feed: Feed) -> Screened:
-            dated = (raw[feed].withColumn("batch_date", F.lit(day)) for day, raw in backlog.items())
-            return screen_records(reduce(DataFrame.union, dated), feed)
-
-        screened = dict(zip(FEEDS, concurrently(self.spark, *(partial(screen, f) for f in FEEDS))))
+    def _screen(self, records: RawRecords, run: str) -> dict[Feed, Screened]:
+        screenings = (partial(screen_records, records[feed], feed) for feed in FEEDS)
+        screened = dict(zip(FEEDS, concurrently(self.spark, *screenings)))
         known_customers = since_always(self.warehouse[DIM_CUSTOMER].keys(before=run)).union(
             screened[CUSTOMERS].kept.select("customer_id", "batch_date")
         )

@@ -3,33 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tallyhouse.errors import (
-    IllFormedFieldError,
-    MissingColumnsError,
-    PrimaryKeyError,
-    UnreadableFileError,
-)
-from tallyhouse.operators.constraints import require_primary_key
 from tallyhouse.plans.records import record_faults, typed_fields
 from tallyhouse.schemas import Feed
 from tallyhouse.session import concurrently
 from tallyhouse.sources.landing import LandingArea
-from tallyhouse.sources.tables import Draft
+from tallyhouse.sources.tables import Draft, Table
 from tallyhouse.warehouse.catalog import Warehouse
 
 log = logging.getLogger(__name__)
 
-_REFUSALS = (UnreadableFileError, MissingColumnsError, IllFormedFieldError, PrimaryKeyError)
-_Reader = Callable[[date, Feed], DataFrame]
-
 
 @dataclass(frozen=True)
 class CheckedFile:
@@ -52,43 +42,56 @@ class CheckedFile:
 def check_files(
     landing: LandingArea, warehouse: Warehouse, batch_dates: Sequence[date], feeds: Sequence[Feed]
 ) -> list[CheckedFile]:
-    """Type and check files side by side, without touching any table. Stage them in this order.
+    """Type and check files without touching any table. Stage them in this order.
 
-    Each file is cut into fields once: its forms and lengths are checked while it is typed, and
-    its key on the typed key columns alone.
+    A feed takes one write and one check, however many batches are pending. Forms and lengths are
+    judged while the records are typed, so the check reads only those verdicts and the keys.
     """
-    read = partial(landing.read, summaries=landing.summarise(batch_dates, feeds))
-    checks = [
-        partial(_check_file, read, day, feed, warehouse[feed.staging].draft(bucketed=False))
-        for day in batch_dates
-        for feed in feeds
-    ]
-    return concurrently(warehouse.spark, *checks)
-
-
-def _check_file(read: _Reader, batch_date: date, feed: Feed, draft: Draft) -> CheckedFile:
-    try:
-        _type_strictly(read, batch_date, feed, draft)
-    except _REFUSALS as refusal:
-        return CheckedFile(batch_date, feed, draft, str(refusal))
-    return CheckedFile(batch_date, feed, draft, None)
-
-
-def _type_strictly(read: _Reader, batch_date: date, feed: Feed, draft: Draft) -> None:
-    name = f"{batch_date}/{feed.file_name}"
-    faults = Observation()
-    draft.write(
-        read(batch_date, feed)
-        .select(*typed_fields(feed), record_faults(feed).alias("faults"))
-        .observe(
-            faults, F.expr("count_if(faults <> '') AS records"), F.expr("max(faults) AS example")
+    if not batch_dates:
+        return []
+    checks = [partial(_check_feed, landing, warehouse[f.staging], batch_dates, f) for f in feeds]
+    by_feed = concurrently(warehouse.spark, *checks)
+    return [file for batch in zip(*by_feed, strict=True) for file in batch]
+
+
+def _check_feed(
+    landing: LandingArea, staging: Table, batch_dates: Sequence[date], feed: Feed
+) -> list[CheckedFile]:
+    drafts = {day: staging.draft(bucketed=False) for day in batch_dates}
+    records, unreadable = landing.read_all(batch_dates, feed)
+    typed = records.select(*typed_fields(feed), "batch_date", record_faults(feed).alias("faults"))
+    findings = _findings(staging.write_drafts(typed, "batch_date", drafts), feed.key).collect()
+
+    row_counts = {found.batch_date: found.records for found in findings}
+    for day, draft in drafts.items():
+        draft.measures["row_count"] = row_counts.get(day, 0)
+    refusals = {found.batch_date: _refusal(found, feed) for found in findings}
+    refusals |= {day: str(error) for day, error in unreadable.items()}
+    return [CheckedFile(day, feed, draft, refusals.get(day)) for day, draft in drafts.items()]
+
+
+def _findings(typed: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each batch's numbers of records, with an example of its faults and of its repeated keys."""
+    return (
+        typed.groupBy("batch_date", *key)
+        .agg(
+            F.expr("count(1) AS records"),
+            F.expr("count_if(faults <> '') AS ill_formed"),
+            F.expr("max(faults) AS faults"),
         )
-    )
-    if draft.row_count == 0:
-        return
-    found = faults.get
-    if found["records"]:
-        raise IllFormedFieldError(
-            f"{name}: {found['records']} ill-formed record(s), such as {found['example']}"
+        .groupBy("batch_date")
+        .agg(
+            F.expr(f"min(struct({', '.join(key)})) FILTER (WHERE records > 1) AS repeated"),
+            F.expr("sum(records) AS records"),
+            F.expr("sum(ill_formed) AS ill_formed"),
+            F.expr("max(faults) AS faults"),
         )
-    require_primary_key(draft.read(), feed.key, name)
+    )
+
+
+def _refusal(found: Row, feed: Feed) -> str | None:
+    """A key can only be null if it is ill-formed."""
+    name = f"{found.batch_date}/{feed.file_name}"
+    if found.ill_formed:
+        return f"{name}: {found.ill_formed} ill-formed record(s), such as {found.faults}"
+    return f"{name}: repeated key {found.repeated.asDict()}" if found.repeated else None

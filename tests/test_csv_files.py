@@ -5,6 +5,7 @@ import io
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tallyhouse.errors import UnreadableFileError
 from tallyhouse.quality.encoding import check_encoding
@@ -58,6 +59,14 @@ def test_a_file_with_line_breaks_in_fields_is_read_by_several_tasks(spark, at_sc
     assert sum(per_task) == 900 and max(per_task) < 450
 
 
+def test_splits_that_change_between_the_scans_fail_the_read(spark, tmp_path):
+    (tmp_path / "file.csv").write_text(f"{HEADER}\n" + 'c,"x\ny",SP\n' * 90)
+    records = read_csv(spark, [str(tmp_path)], NAMES, "file")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        with pytest.raises(PySparkException, match="changed while they were read"):
+            records.collect()
+
+
 def test_the_first_line_that_is_not_utf8_is_named(spark, tmp_path):
     (tmp_path / "file.csv").write_bytes(f"{HEADER}\n".encode() + b"c\n" * 200 + b"s\xe3o\n" * 99)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):

@@ -30,7 +30,8 @@ from tallyhouse.warehouse.load_log import BatchOutcome
 from tallyhouse.warehouse.publishing import CatalogTarget, DatabaseTarget
 from tallyhouse.warehouse.quarantine_load import QuarantineLoad
 from tallyhouse.warehouse.screening import QUARANTINE
-from tests.support import Stopped, rows_of, stop_after_write, typed_rows
+from tallyhouse.warehouse.staging import check_files
+from tests.support import Stopped, rows_of, settings, stop_after_write, typed_rows
 
 MARCH, APRIL = date(2024, 3, 31), date(2024, 4, 30)
 CUSTOMER_FILE, ORDER_FILE, ITEM_FILE = (feed.file_name for feed in (CUSTOMERS, ORDERS, ITEMS))
@@ -367,6 +368,32 @@ def test_parts_with_different_headers_are_refused(land, landing, warehouse, othe
     assert outcome.outcome == "bad_input" and "share one header" in outcome.cause
 
 
+def test_exports_of_unlike_sizes_and_layouts_lose_no_record_when_staged_together(
+    spark, land, landing, warehouse
+):
+    may, june = date(2024, 5, 31), date(2024, 6, 30)
+    cities = {f"c{n}": "two\nlines" if n % 40 == 0 else "recife" for n in range(400)}
+    quoted = {"two\nlines": '"two\nlines"', "recife": "recife"}
+    broken_lines = "".join(f"{key},u,1,{quoted[city]},PE\n" for key, city in cities.items())
+    plain_lines = "".join(f"c{n},u,1,PE,natal\n" for n in range(1500))
+    swapped = export(CUSTOMERS, plain_lines).replace("city,customer_state", "state,customer_city")
+    land(MARCH, {CUSTOMER_FILE: export(CUSTOMERS, broken_lines)})
+    land(APRIL, {CUSTOMER_FILE: swapped})
+    land(may, {CUSTOMER_FILE: "customer_id\nc1\n"})
+    land(june, {CUSTOMER_FILE: export(CUSTOMERS)})
+
+    with settings(spark, {"spark.sql.files.openCostInBytes": "100"}):
+        files = check_files(landing, warehouse, [MARCH, APRIL, may, june], [CUSTOMERS])
+    staging = warehouse[CUSTOMERS.staging]
+    staged = {
+        file.batch_date: rows_of(staging.read().select("customer_id", "customer_city"))
+        for file in files
+        if file.stage()
+    }
+    assert {day: len(rows) for day, rows in staged.items()} == {MARCH: 400, APRIL: 1500, june: 0}
+    assert dict(staged[MARCH]) == cities and {city for _, city in staged[APRIL]} == {"natal"}
+
+
 def test_a_mistyped_landing_area_is_an_error(landing, warehouse):
     with pytest.raises(WarehouseError, match="no landing area"):
         LandingLoad(landing, warehouse).run()
