@@ -12,9 +12,11 @@ care. A null text is empty, and so is a null list of ids. Texts of any length ar
 from __future__ import annotations
 
 import base64
+import re
 import struct
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import filterfalse
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +30,17 @@ from tallyhouse.llm.documents import map_slices, utf8
 # Pre-tokens: contractions, then runs of letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers added after Unicode 16. Tiktoken splits them like any unassigned sign.
+_NEWER_SIGNS = re.compile(
+    "[՘֋֌࢏౜೜₏₝-₟꟎꟏꟒꟔꟝꟢"
+    "꟱꭬꭭\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011df1\U0001246f\U00012475-\U0001247f"
+    "\U00012550-\U00012686\U00016ea0-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff"
+    "\U00018cd6-\U00018cda\U00018d09-\U000191d2\U0001b123-\U0001b128\U0001b168\U0001d6a6"
+    "\U0001df1f-\U0001df24\U0001df2b-\U0001dfff\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f"
+    "\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U0003ffff]"
+)
+
 PACKED_ID = np.dtype("<u4")
 
 # Byte b is the character U+0100 + b. None of these is special to sentencepiece.
@@ -112,7 +125,7 @@ class _Codec:
     def __init__(self, tokenizer: ByteBpe):
         self._ranks = {token: rank for token, rank in tokenizer.ranks.items() if token}
         self._rank_of_piece = list(self._ranks.values())
-        self._split = regex.compile(tokenizer.split_pattern).findall
+        self._pattern = regex.compile(tokenizer.split_pattern)
         model = sentencepiece_model(self._ranks)
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = self._processor.id_to_piece(list(range(len(self._ranks))))
@@ -124,8 +137,8 @@ class _Codec:
         """The packed ids of each text. Bytes that are not UTF-8 count as U+FFFD."""
         if len(self._known) > _CACHED_PRE_TOKENS or self._known_characters > _CACHED_CHARACTERS:
             self._known, self._known_characters = {}, 0
-        split_texts = [self._split(text.decode(errors="replace")) for text in texts]
-        self._merge(list(set().union(*split_texts).difference(self._known)))
+        split_texts, pre_tokens = self._split([text.decode(errors="replace") for text in texts])
+        self._merge(list(pre_tokens.difference(self._known)))
         return [b"".join(map(self._known.__getitem__, split)) for split in split_texts]
 
     def decode(self, ids: Sequence[int]) -> bytes | None:
@@ -134,6 +147,20 @@ class _Codec:
         except KeyError:
             return None
 
+    def _split(self, texts: Sequence[str]) -> tuple[list[list[str]], set[str]]:
+        """Each text's pre-tokens, and the distinct ones, by the character classes of Unicode 16."""
+
+        def with_newer_signs_masked(text: str) -> list[str]:
+            matches = self._pattern.finditer(_NEWER_SIGNS.sub("￿", text))
+            return [text[match.start() : match.end()] for match in matches]
+
+        split_texts = list(map(self._pattern.findall, texts))
+        pre_tokens = set().union(*split_texts)
+        if _NEWER_SIGNS.search("".join(filterfalse(str.isascii, pre_tokens))):
+            split_texts = list(map(with_newer_signs_masked, texts))
+            pre_tokens = set().union(*split_texts)
+        return split_texts, pre_tokens
+
     def _merge(self, pre_tokens: list[str]) -> None:
         raw = [pre_token.encode() for pre_token in pre_tokens]
         merged = self._processor.encode([_as_piece(token) for token in raw], num_threads=1)

@@ -6,6 +6,7 @@ import unicodedata
 from random import Random
 
 import pytest
+import regex
 import tiktoken
 
 from tallyhouse.llm.__main__ import main
@@ -39,6 +40,13 @@ def test_odd_texts(spark):
     assert_like_tiktoken(spark, multilingual_tokenizer(), texts)
 
 
+def test_letters_newer_than_pythons_unicode_are_split_as_tiktoken_splits_them(spark):
+    letters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x110000))))
+    newer = [f"{sign}'s {sign}1'll" for sign in letters if unicodedata.category(sign) == "Cn"]
+    texts = [" ".join(newer[at : at + 500]) for at in range(0, len(newer), 500)]
+    assert_like_tiktoken(spark, multilingual_tokenizer(), texts)
+
+
 def test_ties_go_left_and_a_token_that_no_merge_reaches_is_still_used(spark):
     tokenizer = ByteBpe({**SINGLE_BYTES, b"aa": 300, b"ab": 290, b"aab": 280, b"xyz": 270})
     assert_like_tiktoken(spark, tokenizer, ["aaa", "aaab", "abaab", "xyz", "xyzxyz"])
