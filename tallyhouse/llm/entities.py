@@ -5,6 +5,7 @@ from __future__ import annotations
 import ipaddress
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,12 +26,14 @@ GIVEN_NAMES = tuple(
     )
 )
 # Forms of address, after which a capitalised word is a name.
-TITLES = tuple("Mr Mrs Ms Dr Prof Herr Frau Mme Mlle Sr Sra г-н г-жа".split())
+TITLES = frozenset("Mr Mrs Ms Dr Prof Herr Frau Mme Mlle Sr Sra г-н г-жа".split())
+# Words that may stand before a family name.
+PARTICLES = tuple("van von der den de del la le di da du dos".split())
 
 _KEY_PREFIX = r"AKIA|gh[pousr]_|xox[abp]-|sk_live_"
-_NAME = re.compile(r"[^\W\d_]{2,}(?:-[^\W\d_]{2,})?")
-_LEAD = re.compile(r"(?<![\w-])([\w-]+)(\.?) \Z")
-_LONGEST_LEAD = 24
+_WORD = re.compile(r"[^\W\d_]+-[^\W\d_]+|[^\W\d_]{2,}")
+_WITHIN_NAME = re.compile(rf"(\.?) (?:[A-ZА-ЯΑ-Ω]\. ?|(?:{'|'.join(PARTICLES)}) |[DdO]['’]){{0,3}}")
+_SHORTEST_IBAN = 15
 
 
 class Mention(NamedTuple):
@@ -64,7 +67,15 @@ def _secret(found: str) -> str | None:
 
 
 def _iban(found: str) -> str | None:
-    return iban if iban_remainder(iban := _compact(found)) == 1 else None
+    iban = _compact(found)
+    return iban if len(iban) >= _SHORTEST_IBAN and iban_remainder(iban) == 1 else None
+
+
+def _up_to_checksum(found: str) -> str:
+    """A bank account without the words after it that look like more of its groups, such as BIC."""
+    while found and not _iban(found):
+        found = found.rpartition(" ")[0]
+    return found
 
 
 def _card(found: str) -> str | None:
@@ -135,22 +146,31 @@ class Detector:
     def _identifiers(self, text: str) -> Iterator[Mention]:
         for kind, pattern, value_of in self._patterns:
             for match in pattern.finditer(text):
-                if any(map(str.isalnum, match[1])) and (value := value_of(match[1])):
-                    yield Mention(*match.span(1), kind, value)
+                begin, found = match.start(1), match[1]
+                if kind == "iban":
+                    found = _up_to_checksum(found)
+                if any(map(str.isalnum, found)) and (value := value_of(found)):
+                    yield Mention(begin, begin + len(found), kind, value)
 
     def _names(self, text: str) -> Iterator[Mention]:
-        """A person is a capitalised word after a title or a given name.
-
-        Once a text names a person, its given names and that family name count on their own too.
-        """
-        words = [word for word in _NAME.finditer(text) if word[0][0].isupper()]
-        named = {_folded(word[0]) for word in words if self._is_introduced(text, word.start())}
+        """Once a text names a person, its given names and that family name count on their own."""
+        words = [word for word in _WORD.finditer(text) if word[0][0].isupper() or word[0] in TITLES]
+        named = {_folded(word) for word in self._introduced(text, words)}
         for word in words if named else ():
             if word[0] in self._given_names:
                 yield Mention(*word.span(), "given_name", word[0].title())
             elif _folded(word[0]) in named and word[0] not in TITLES:
                 yield Mention(*word.span(), "family_name", _folded(word[0]))
 
-    def _is_introduced(self, text: str, begin: int) -> bool:
-        lead = _LEAD.search(text, max(0, begin - _LONGEST_LEAD), begin)
-        return bool(lead) and (lead[1] in TITLES or lead[1] in self._given_names and not lead[2])
+    def _introduced(self, text: str, words: Sequence[re.Match]) -> Iterator[str]:
+        """Up to two capitalised words after a title or given name, past initials and particles."""
+        expected = 0
+        for lead, word in pairwise(words):
+            if lead[0] in TITLES or lead[0] in self._given_names:
+                expected = 2
+            gap = expected and _WITHIN_NAME.fullmatch(text, lead.end(), word.start())
+            if gap and (lead[0] in TITLES or not gap[1]):
+                expected -= 1
+                yield word[0]
+            else:
+                expected = 0
