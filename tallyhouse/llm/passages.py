@@ -4,7 +4,7 @@
 2. They are sorted by head. Those that equal no neighbour are unique, and most end here.
 3. The others fetch the words around them and are sorted in full. Neighbours are compared and their
    matches extended left and right, which finds every passage that occurred before.
-4. The texts lose those passages.
+4. The texts lose those passages. Texts without a match are sieved out before any shuffle.
 
 Both sorts are by range, so a passage that a third of the documents share is spread over as many
 tasks, and a task looks at one bounded block of the array at a time.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import run_starts
 from tallyhouse.llm.documents import KEY, WORD, keyed, map_rows, utf8, without_repeats
-from tallyhouse.llm.steps import later_occurrences, run_stored
+from tallyhouse.llm.steps import affected_and_others, later_occurrences, run_stored, with_findings
 from tallyhouse.llm.suffixes import Minimisers
 from tallyhouse.sources.scratch import materialize
 
@@ -49,7 +49,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = 50) -> DataF
     affected = F.when(F.col("spans").isNotNull(), utf8("row.text"))
     cut = map_rows(_cut, f"struct<text: string, words: int, spans: {_SPANS}>", affected, "spans")
     return (
-        rows.join(spans, list(KEY), "left")
+        with_findings(rows, spans)
         .select("row", cut.alias("cut"))
         .select(
             F.col("row")
@@ -66,7 +66,8 @@ def _repeated_spans(texts: DataFrame, minimisers: Minimisers) -> DataFrame:
     """Per document, overlapping ``spans`` of words that occurred before."""
     matched = run_stored(_matched_positions, texts, minimisers)
     suffix = "array<struct<position: int, head: long, before: binary, after: binary>>"
-    suffixes = without_repeats(texts.join(matched, list(KEY))).select(
+    suspects, _ = affected_and_others(texts, matched)
+    suffixes = without_repeats(suspects.join(matched, list(KEY))).select(
         *KEY, F.inline(map_rows(minimisers.suffixes, suffix, "text", "positions"))
     )
 
