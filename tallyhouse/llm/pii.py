@@ -3,7 +3,7 @@
 A first pass lists the distinct entities. Each proposes a keyed surrogate, which is refused if it
 is itself in the corpus or belongs to another entity, and proposes again until it has its own. The
 second pass rewrites the texts. It derives first proposals from the key again, so only the few
-entities that needed another one are joined to their documents.
+entities that needed another one are joined to their documents, and other texts are not shuffled.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.documents import KEY, keyed, map_rows, map_slices, utf8
 from tallyhouse.llm.entities import GIVEN_NAMES, Detector, Mention
-from tallyhouse.llm.steps import run_stored
+from tallyhouse.llm.steps import run_stored, with_findings
 from tallyhouse.llm.surrogates import Surrogates, spelt_like
 from tallyhouse.sources.scratch import materialize, materialize_measured
 
@@ -49,7 +49,7 @@ def replace_personal_data(
     retried = run_stored(_retries_by_document, rows, detector, surrogates)
     rewritten = map_slices(lambda: rewrite, _REWRITTEN, utf8("row.text"), "retries")
     return (
-        rows.join(retried, list(KEY), "left")
+        with_findings(rows, retried)
         .select("row", rewritten.alias("new"))
         .select(
             F.col("row")
