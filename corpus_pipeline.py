@@ -31,13 +31,13 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of runs of lines, and the documents of which this leaves no word.
+    """Delete every later repeat of a line, and the documents of which this leaves no word.
 
     ``n_chars`` is counted again where lines went. Texts that came null or empty stay.
     """
     removed = unused_name(docs, "removed_lines")
     untouched = F.col(removed) == 0
-    cleaned = remove_repeated_lines(docs, count_column=removed)
+    cleaned = remove_repeated_lines(docs, min_lines=1, count_column=removed)
     if "n_chars" in docs.columns:
         n_chars = F.when(untouched, F.col("n_chars")).otherwise(F.length("text"))
         cleaned = cleaned.withColumn("n_chars", n_chars)

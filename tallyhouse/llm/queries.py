@@ -86,8 +86,9 @@ def simhash_groups(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document's text without the runs of lines that came earlier, and how many lines went."""
-    return remove_repeated_lines(read_table(spark, corpus, "documents").select("doc_id", "text"))
+    """Each document's text without the lines that came earlier, and how many lines went."""
+    documents = read_table(spark, corpus, "documents").select("doc_id", "text")
+    return remove_repeated_lines(documents, min_lines=1)
 
 
 def passage_dedup(spark: SparkSession, corpus: str) -> DataFrame:

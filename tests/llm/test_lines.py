@@ -5,6 +5,7 @@ from random import Random
 import pytest
 
 from tallyhouse.llm.lines import remove_repeated_lines
+from tallyhouse.llm.queries import line_dedup
 from tests.llm.corpora import documents, keeps_clashes, plan_of, repeated_positions, with_clashes
 from tests.support import in_order, rows_of
 
@@ -31,6 +32,19 @@ def test_every_later_run_goes_and_nothing_else(spark, at_scale, min_lines):
     assert found == by_brute_force(texts, min_lines)
 
 
+def test_the_job_deletes_lines_that_are_repeated_singly(spark, tmp_path):
+    texts = ["a\nmenu\nb", "c\nmenu\nd", "alone", "alone", "e\n\nf\n\ne", "a\nmenu\ng"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(line_dedup(spark, str(tmp_path))) == [
+        (0, "a\nmenu\nb", 0),
+        (1, "c\nd", 1),
+        (2, "alone", 0),
+        (3, "", 1),
+        (4, "e\n\nf\n", 1),
+        (5, "g", 2),
+    ]
+
+
 def test_odd_rows(spark):
     long = "\n".join(map(str, range(40_000)))
     rows = [

@@ -7,7 +7,7 @@ import pytest
 import corpus_pipeline
 from tallyhouse.sources.scratch import materialize
 from tests.llm.corpora import documents, keeps_clashes, prose, with_clashes
-from tests.support import frame
+from tests.support import frame, rows_of
 
 
 @pytest.fixture
@@ -52,5 +52,12 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, write_corpus
     assert coded == mixed and all(row.decodes_to_text and row.n_tokens for row in after[4])
 
 
+def test_a_single_repeated_line_goes_and_so_does_a_copy_of_a_one_line_text(spark):
+    texts = ["a\nmenu\nb", "c\nmenu\nd", "alone", "alone"]
+    docs = documents(spark, [(n, text, len(text)) for n, text in enumerate(texts)], "n_chars long")
+    kept = corpus_pipeline.drop_repeated_lines(spark, docs, "").select("doc_id", "text", "n_chars")
+    assert rows_of(kept) == [(0, "a\nmenu\nb", 8), (1, "c\nd", 3), (2, "alone", 5)]
+
+
 def test_an_empty_corpus(spark, write_corpus):
     assert corpus_pipeline.run(spark, write_corpus([], [])).collect() == []
