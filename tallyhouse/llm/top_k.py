@@ -27,17 +27,24 @@ from tallyhouse.llm.vectors import (
 )
 from tallyhouse.sources.scratch import materialize
 
-MAX_SQUARED_NORM = 2.0**61
-
+_LONG_BITS = 63
 _HISTOGRAM = pa.schema({"vec_id": pa.int64(), "bin": pa.int64(), "scores": pa.int64()})
 
 
 def quantised(embedding: Column | str, scale: int = 256) -> Column:
-    """Each component x as ``floor(scale * x)``; null where that is not finite or too large."""
+    """Each component x as ``floor(scale * x)``; null where x is not finite.
+
+    The whole numbers stay doubles, which hold them exactly also where a long would overflow.
+    """
 
     def component(x: Column) -> Column:
         scaled = scale * x.cast("double")
-        return F.when(F.abs(scaled) < MAX_SQUARED_NORM, F.floor(scaled))
+        overflow = F.raise_error(F.lit("a scaled component does not fit a double"))
+        return (
+            F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double"))
+            .when(F.abs(scaled) < math.inf, scaled)
+            .when(F.abs(x.cast("double")) < math.inf, overflow)
+        )
 
     return F.transform(embedding, component)
 
@@ -47,18 +54,15 @@ def top_k_inner_products(
 ) -> DataFrame:
     """Each query's k highest scores, or all if fewer: ``query_id, rank, vec_id, score``.
 
-    Both tables hold integer vectors. A query is not scored against the row of its own id, and ties
-    go to the smaller id. ``Vectors.of`` says which rows take part; vectors whose squared norm
-    exceeds ``MAX_SQUARED_NORM`` do not, as their scores would not fit 64 bits. If either table is
-    empty, so is the result.
+    Both tables hold vectors of whole numbers. A query is not scored against the row of its own id,
+    and ties go to the smaller id. ``Vectors.of`` says which rows take part. A score that does not
+    fit 64 bits fails the job, naming its two ids. If either table is empty, so is the result.
     """
-    squared_norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    sought, rows = (
-        Vectors.of(table.where(squared_norm <= MAX_SQUARED_NORM)) for table in (queries, candidates)
-    )
-    # By the Cauchy-Schwarz inequality, no score is larger in size than the largest squared norm.
-    bound = sought.rows.union(rows.rows).agg(F.max(squared_norm)).first()[0] or 0
-    scorer = _Scorer(max(sought.dimension, rows.dimension), math.ceil(bound * 1.001).bit_length())
+    sought, rows = Vectors.of(queries), Vectors.of(candidates)
+    # By the Cauchy-Schwarz inequality, no score is larger in size than the product of the norms.
+    bound = _largest_norm(sought) * _largest_norm(rows) * 1.001
+    size_bits = math.ceil(bound).bit_length() if bound < 2**_LONG_BITS else _LONG_BITS
+    scorer = _Scorer(max(sought.dimension, rows.dimension), size_bits)
 
     state = sought.rows.withColumns({"prefix": F.lit(0).cast("long"), "missing": F.lit(k)})
     for open_bits in range(scorer.size_bits + 1, 0, -bits_per_round):
@@ -71,6 +75,11 @@ def top_k_inner_products(
     return best_per_query(found, k)
 
 
+def _largest_norm(vectors: Vectors) -> float:
+    squared_norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
+    return math.sqrt(vectors.rows.agg(F.max(squared_norm)).first()[0] or 0)
+
+
 def _refined(state: DataFrame, histograms: DataFrame, bits: int) -> DataFrame:
     """Append to each ``prefix`` the bin of the kth score; the rows above it count as found."""
     higher = Window.partitionBy("vec_id").orderBy(F.desc("bin"))
@@ -93,16 +102,17 @@ def _refined(state: DataFrame, histograms: DataFrame, bits: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Scorer:
-    """The passes over a block and a shard. Adding ``2 ** size_bits`` makes scores positive."""
+    """The passes over a block and a shard. Adding ``2 ** size_bits`` makes scores unsigned."""
 
     dimension: int
     size_bits: int
 
     def histograms(self, open_bits: int, bits: int):
         def count(block: pa.Table, shard: pa.Table) -> Iterator[tuple]:
-            for part, scores in self._scores(block, shard):
-                query, row = np.nonzero(scores >> open_bits == _column(part, "prefix"))
-                cells = query << bits | scores[query, row] >> (open_bits - bits) & (1 << bits) - 1
+            for part, scores, others in self._scores(block, shard):
+                query, row = np.nonzero(others & (scores >> open_bits == _prefix(part)))
+                next_bits = scores[query, row] >> (open_bits - bits) & (1 << bits) - 1
+                cells = query << bits | next_bits.astype(np.int64)
                 counts = np.bincount(cells, minlength=len(part) << bits).reshape(len(part), -1)
                 # The kth score overall is not below this shard's own, so lower bins stay here.
                 above = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
@@ -113,25 +123,53 @@ class _Scorer:
 
     def select(self, block: pa.Table, shard: pa.Table) -> Iterator[tuple]:
         ids = shard["vec_id"].to_numpy()
-        for part, scores in self._scores(block, shard):
-            kth = _column(part, "prefix")
-            tied = scores == kth
+        for part, scores, others in self._scores(block, shard):
+            kth = _prefix(part)
+            above, tied = others & (scores > kth), others & (scores == kth)
             # Rows are in order of id, so the first ties are the ones that can win.
-            wanted = (scores > kth) | tied & (tied.cumsum(axis=1) <= _column(part, "missing"))
+            wanted = above | tied & (tied.cumsum(axis=1) <= _column(part, "missing"))
             query, row = np.nonzero(wanted)
-            plain = scores[query, row] - (1 << self.size_bits)
+            plain = (scores[query, row] - (1 << self.size_bits)).view(np.int64)
             yield part["vec_id"].to_numpy()[query], ids[row], plain
 
-    def _scores(self, block: pa.Table, shard: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    def _scores(self, block: pa.Table, shard: pa.Table) -> Iterator[tuple]:
+        """Each part of the block with its scores, and which of them are against other ids."""
         # Doubles multiply much faster, and are exact for sums of up to 53 bits.
         number = np.float64 if self.size_bits <= 53 else np.int64
-        rows = as_matrix(shard["embedding"], self.dimension, number)
-        ids = shard["vec_id"].to_numpy()
+        rows, ids = self._matrix(shard, number), shard["vec_id"].to_numpy()
+        norms = self._norms(shard) if self.size_bits == _LONG_BITS else None
         for part in query_slices(block, shard):
-            products = as_matrix(part["embedding"], self.dimension, number) @ rows.T
-            scores = products.astype(np.int64) + (1 << self.size_bits)
-            scores[_column(part, "vec_id") == ids] = -1
-            yield part, scores
+            products = (self._matrix(part, number) @ rows.T).astype(np.int64)
+            others = _column(part, "vec_id") != ids
+            if norms is not None:
+                may_overflow = np.outer(self._norms(part), norms) >= 2.0 ** (_LONG_BITS - 1)
+                for query, row in np.argwhere(others & may_overflow):
+                    products[query, row] = _checked_score(part.slice(query, 1), shard.slice(row, 1))
+            yield part, products.view(np.uint64) + (1 << self.size_bits), others
+
+    def _matrix(self, table: pa.Table, number: type) -> np.ndarray:
+        # A component beyond a long meets a zero vector, or else has its scores checked.
+        with np.errstate(invalid="ignore"):
+            return as_matrix(table["embedding"], self.dimension, number)
+
+    def _norms(self, table: pa.Table) -> np.ndarray:
+        """The norms, kept finite by counting no component as larger than the range of a long."""
+        sizes = np.abs(self._matrix(table, np.float64))
+        return np.linalg.norm(np.minimum(sizes, 2.0**_LONG_BITS), axis=1)
+
+
+def _checked_score(query: pa.Table, row: pa.Table) -> int:
+    """The score of two single rows, summed in unbounded integers."""
+    (one,), (other,) = query.to_pylist(), row.to_pylist()
+    score = sum(int(x) * int(y) for x, y in zip(one["embedding"], other["embedding"]))
+    if not -(2**_LONG_BITS) <= score < 2**_LONG_BITS:
+        pair = f"{one['vec_id']} and {other['vec_id']}"
+        raise OverflowError(f"the score of vectors {pair} does not fit 64 bits")
+    return score
+
+
+def _prefix(table: pa.Table) -> np.ndarray:
+    return _column(table, "prefix").astype(np.uint64)
 
 
 def _column(table: pa.Table, name: str) -> np.ndarray:

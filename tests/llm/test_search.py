@@ -5,6 +5,7 @@ import math
 import duckdb
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from tallyhouse.llm import vectors as blocks
 from tallyhouse.llm.corpus import read_table
@@ -53,10 +54,29 @@ def test_top_scores_with_many_ties_or_many_bits(spark, at_scale, monkeypatch, si
 
 
 def test_top_scores_of_odd_rows(spark):
-    rows = [(0, [1.0, -0.001]), *[(1, [-1.0, 1.0])] * 2, (2, [0.5]), (3, []), (4, [1e30])]
+    rows = [(0, [1.0, -0.001]), *[(1, [-1.0, 1.0])] * 2, (2, [0.5]), (3, []), (4, [0.0, 0.0, 1e30])]
     table = vectors(spark, rows + UNUSABLE).withColumn("embedding", quantised("embedding"))
     found = top_k_inner_products(table.where("vec_id IN (0, 90, 92)"), table, 5)
-    assert rows_of(found) == [(0, 1, 2, 256 * 128), (0, 2, 3, 0), (0, 3, 1, -256 * 256 - 256)]
+    assert rows_of(found) == [
+        (0, 1, 2, 256 * 128),
+        (0, 2, 3, 0),
+        (0, 3, 4, 0),
+        (0, 4, 1, -256 * 256 - 256),
+    ]
+
+
+@pytest.mark.parametrize("large", [[256 * 7_000_000, 1], [2**63 - 1, -(2**63)]])
+def test_a_large_vector_takes_part_as_query_and_as_candidate(spark, large):
+    rows = {0: [1, 0], 1: [0, 1], 2: [1, 1], 3: [0, 0], 4: large}
+    table = vectors(spark, rows.items(), "long")
+    assert rows_of(top_k_inner_products(table, table, 4, 16)) == best(rows, rows, 4, inner_product)
+
+
+def test_a_score_beyond_64_bits_is_an_error(spark):
+    table = vectors(spark, [(0, [1.0, -0.001]), (4, [1e30])])
+    table = table.withColumn("embedding", quantised("embedding"))
+    with pytest.raises(PythonException, match="vectors 0 and 4 does not fit 64 bits"):
+        top_k_inner_products(table.where("vec_id = 0"), table, 5).collect()
 
 
 def test_the_transform_is_orthogonal_and_probes_come_in_order_of_promise():
