@@ -1,8 +1,9 @@
 """Which id changes the keys allow, and where each changed row ends up.
 
 A change is allowed if its old id is stored at that moment and its new id is not. That depends on
-the changes before it, so ids that changes link are walked through together, in time order. Only
-their events are shuffled, and a task holds just the rows that one such group has at a time.
+the changes before it, within the group of ids that changes link. A small group is walked through
+in time order by one task. A large one is settled by joins and windows over slices of its events,
+so no task gets all of them, even if they all name one id.
 """
 
 from __future__ import annotations
@@ -11,13 +12,20 @@ from collections.abc import Iterable, Iterator
 from itertools import chain, groupby, islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.graph import follow_chains
+from tallyhouse.sources.scratch import materialize, materialize_measured
+
 # Of events with the same time, batches come first, then removals, then changes.
 SENT, REMOVED, CHANGED = range(3)
 
+# The most events of one group, or of one id, that must meet in a task.
+EVENTS_TOGETHER = 1 << 15
+
 _RULING = "number long, refusal string, final_id string, removal long"
 _RULINGS_AT_ONCE = 10_000
 
@@ -28,6 +36,19 @@ def rule_on_changes(events: DataFrame) -> DataFrame:
     ``events`` have the ``component`` of their ``id``, a ``time``, ``kind`` and ``number``, and
     for changes a ``new_id``.
     """
+    events = materialize(events)
+    large, measured = materialize_measured(
+        events.groupBy("component").count().where(F.col("count") > EVENTS_TOGETHER)
+    )
+    if not measured["row_count"]:
+        return _walked(events)
+    of_small, of_large = (
+        events.join(F.broadcast(large), "component", how) for how in ("left_anti", "left_semi")
+    )
+    return _walked(of_small).unionByName(_settled(of_large), allowMissingColumns=True)
+
+
+def _walked(events: DataFrame) -> DataFrame:
     schema = to_arrow_schema(StructType.fromDDL(_RULING))
 
     def walk(group: Iterable[dict]) -> Iterator[dict]:
@@ -60,3 +81,94 @@ def rule_on_changes(events: DataFrame) -> DataFrame:
         .sortWithinPartitions("component", "time", "kind", "number")
         .mapInArrow(walk_all, _RULING)
     )
+
+
+def _settled(events: DataFrame) -> DataFrame:
+    in_order = events.orderBy("time", "kind", "number", "id").drop("component", "time")
+    events = materialize(in_order.withColumn("position", F.monotonically_increasing_id()))
+    changes = _with_stored_ids(events).withColumn(
+        "refusal", F.when(~F.col("has_old"), "unknown_id").when(F.col("has_new"), "new_id_taken")
+    )
+    allowed = changes.where("refusal IS NULL").select(*events.columns)
+    refused = changes.where("refusal IS NOT NULL").select("number", "refusal")
+    ends = _ends(allowed, events.where(f"kind = {REMOVED}"))
+    return refused.unionByName(ends, allowMissingColumns=True)
+
+
+def _with_stored_ids(events: DataFrame) -> DataFrame:
+    """The changes with ``has_old`` and ``has_new``: whether their ids are stored just before.
+
+    Allowed or not, a change leaves its new id stored if the old one was, and its old id free if the
+    new one was. So one pass settles all requests for an id, given the other ids that they name.
+    At first every change is taken as allowed. Each pass corrects at least the earliest wrong ones,
+    so a pass that corrects none is the last. It takes one per link of a chain of corrections.
+    """
+    facts = events.where(f"kind <> {CHANGED}").selectExpr(
+        "id", "position", f"kind = {SENT} AS value", "CAST(NULL AS BOOLEAN) AS is_old"
+    )
+    changes = events.where(f"kind = {CHANGED}").selectExpr("*", "true has_old", "false has_new")
+    while True:
+        old = changes.selectExpr(
+            "id", "position", "if(has_new OR id = new_id, NULL, false)", "true"
+        )
+        new = changes.selectExpr(
+            "new_id", "position", "if(has_old AND id <> new_id, true, NULL)", "false"
+        )
+        found = (
+            _with_previous(facts.union(old).union(new))
+            .where("is_old IS NOT NULL")
+            .groupBy("position")
+            .agg(
+                F.expr("any(is_old AND previous IS TRUE) AS old_found"),
+                F.expr("any(NOT is_old AND previous IS TRUE) AS new_found"),
+            )
+        )
+        changes, measured = materialize_measured(
+            changes.join(found, "position").selectExpr(
+                *events.columns,
+                "old_found AS has_old",
+                "new_found AS has_new",
+                "has_old <> old_found OR has_new <> new_found AS corrected",
+            ),
+            F.expr("count_if(corrected) AS corrected"),
+        )
+        if not measured["corrected"]:
+            return changes
+
+
+def _ends(allowed: DataFrame, removals: DataFrame) -> DataFrame:
+    """Follow each changed row to the edit that next takes it off its id, and on to the last."""
+    edits = allowed.union(removals)
+    leaving = edits.selectExpr("id", "-position AS position", "position AS value")
+    links = (
+        _with_previous(leaving.union(allowed.selectExpr("new_id", "-position", "NULL")))
+        .where("value IS NULL AND previous IS NOT NULL")
+        .selectExpr("-position AS source", "previous AS target")
+    )
+    last_edits = materialize(
+        allowed.selectExpr("number", "position AS source")
+        .join(follow_chains(links), "source", "left")
+        .selectExpr("number", "coalesce(target, source) AS position")
+    )
+    outcomes = edits.selectExpr(
+        "position", "new_id AS final_id", f"if(kind = {REMOVED}, number, NULL) AS removal"
+    )
+    return last_edits.join(outcomes, "position").drop("position")
+
+
+def _with_previous(marks: DataFrame) -> DataFrame:
+    """Add ``previous``: the id's last ``value`` that is not null at an earlier ``position``."""
+
+    def last_before(order: str, *within: str) -> Column:
+        window = Window.partitionBy(*within).orderBy(order)
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last("value", ignorenulls=True).over(earlier)
+
+    marks = marks.withColumn("slice", F.expr(f"position DIV {EVENTS_TOGETHER}"))
+    carried = (
+        marks.groupBy("id", "slice")
+        .agg(F.expr("max_by(value, if(value IS NULL, NULL, position)) AS value"))
+        .select("id", "slice", last_before("slice", "id").alias("carried"))
+    )
+    previous = F.coalesce(last_before("position", "id", "slice"), "carried")
+    return marks.join(carried, ["id", "slice"]).withColumn("previous", previous)
