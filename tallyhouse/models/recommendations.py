@@ -6,19 +6,17 @@ these give too few, the most widely bought products fill up.
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.baskets import Baskets
 from tallyhouse.operators.running import with_preceding
-from tallyhouse.operators.skew import HotKeys
+from tallyhouse.operators.skew import HotKeys, tasks_for
 from tallyhouse.plans.batches import Batches
 from tallyhouse.plans.current import HAS_PRODUCT
 from tallyhouse.schemas import ITEM_KEY
 from tallyhouse.session import concurrently
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_measured
 
 # A rule needs this many orders, and this share of the orders of the product that it starts from.
 MIN_RULE_ORDERS = 2
@@ -47,18 +45,21 @@ def recommend(
             also_on=["batch_date"],
         ).select("customer_id", "order_id", "product_id")
     )
-    owned = materialize(sales.select("customer_id", "product_id").distinct())
-    rules, fillers = concurrently(
-        sales.sparkSession,
-        partial(_rules, sales, min_confidence),
-        partial(_popular_products, owned, offers),
+    spark = sales.sparkSession
+    owned, measured = materialize_measured(sales.select("customer_id", "product_id").distinct())
+    buyers = materialize(owned.groupBy("product_id").count())
+    (related, related_count), (fillers, filler_count) = concurrently(
+        spark,
+        lambda: _related_products(owned, buyers, _rules(sales, min_confidence)),
+        lambda: _popular_products(owned, buyers, offers),
     )
+    # Few rows of one task share a customer and a product, so summing them before the shuffle would
+    # only hold all that the joins give in memory.
+    tasks = tasks_for(spark, related_count + filler_count + measured["row_count"])
     evidence = (
-        HotKeys.find(owned, "product_id")
-        .join(owned, rules, "inner", spread_by=["customer_id"])
-        .selectExpr("customer_id", "offer AS product_id", "confidence")
-        .unionByName(fillers, allowMissingColumns=True)
+        related.unionByName(fillers, allowMissingColumns=True)
         .unionByName(owned.selectExpr("*", "true AS owned"), allowMissingColumns=True)
+        .repartition(tasks, "customer_id", "product_id")
     )
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
@@ -93,15 +94,24 @@ def _rules(sales: DataFrame, min_confidence: float) -> DataFrame:
     )
 
 
-def _popular_products(owned: DataFrame, offers: int) -> DataFrame:
-    """For each customer, enough of the most popular products that ``offers`` of them are new."""
-    ranked = with_preceding(
-        materialize(owned.groupBy("product_id").count()),
-        [],
-        [F.desc("count"), "product_id"],
-        {"rank": F.lit(1)},
-    )
-    wanted = materialize(
+def _related_products(
+    owned: DataFrame, buyers: DataFrame, rules: DataFrame
+) -> tuple[DataFrame, int]:
+    """Where each rule leads each buyer of the product it starts from, and the number of rows."""
+    row_count = rules.join(buyers, "product_id").agg(F.sum("count")).first()[0] or 0
+    tasks = tasks_for(owned.sparkSession, row_count)
+    hot_products = HotKeys.find(owned, "product_id")
+    related = hot_products.join(owned, rules, "inner", ["customer_id"], tasks=tasks)
+    return related.selectExpr("customer_id", "offer AS product_id", "confidence"), row_count
+
+
+def _popular_products(owned: DataFrame, buyers: DataFrame, offers: int) -> tuple[DataFrame, int]:
+    """For each customer, enough of the most popular products that ``offers`` of them are new.
+
+    Also returns the most rows that these can be.
+    """
+    ranked = with_preceding(buyers, [], [F.desc("count"), "product_id"], {"rank": F.lit(1)})
+    wanted, measured = materialize_measured(
         owned.groupBy("customer_id")
         .agg(F.expr(f"count(1) + {offers - 1} AS last"))
         .selectExpr("*", f"explode(sequence(0L, last, {_RANKS_PER_ROW}L)) AS first")
@@ -112,4 +122,7 @@ def _popular_products(owned: DataFrame, offers: int) -> DataFrame:
     )
     # Every customer wants the first ranks.
     hot_ranks = HotKeys.find(wanted, "rank")
-    return hot_ranks.join(wanted, ranked.select("rank", "product_id"), "inner", ["customer_id"])
+    tasks = tasks_for(owned.sparkSession, measured["row_count"])
+    products = ranked.select("rank", "product_id")
+    fillers = hot_ranks.join(wanted, products, "inner", ["customer_id"], tasks=tasks)
+    return fillers, measured["row_count"]

@@ -13,11 +13,12 @@ from tallyhouse.models import queries
 from tallyhouse.models.delivery import late_delivery_risk, predicted_delivery_days
 from tallyhouse.models.forecast import forecast_daily_orders, project_daily
 from tallyhouse.models.queries import DELIVERY_CUTOFF, SALES_CUTOFF
+from tallyhouse.models.recommendations import recommend
 from tallyhouse.models.repeat_purchase import repeat_purchase_scores
 from tallyhouse.plans.batches import Batches
 from tallyhouse.plans.sql import CURRENT_STATE_CTES
 from tallyhouse.sources.archive import read_batches
-from tests.support import assert_matches_sql, duck, rows_of, write_archive
+from tests.support import assert_matches_sql, duck, frame, rows_of, settings, write_archive
 
 ARRIVED = "order_delivered_customer_date >= order_purchase_timestamp"
 
@@ -145,6 +146,40 @@ def test_recommendations_are_new_complete_and_beat_popularity(spark, request, wh
     assert hits >= popular_hits * (1.5 if len(popular) > 10 else 1)
 
 
+@pytest.mark.parametrize(
+    "joins",
+    [{}, {"spark.tallyhouse.hotKeyRows": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}],
+    ids=["broadcast", "salted"],
+)
+def test_recommendations_take_tasks_by_their_candidates_not_their_input(spark, joins):
+    context, day, task_rows = spark.sparkContext, date(2024, 1, 1), 100
+    products = [f"p{n:02}" for n in range(21)]
+    bought = {f"c{n}": products[n % 21] for n in range(21 * context.defaultParallelism)}
+    # Two orders of everything link each product to the 20 others.
+    sales = [*bought.items(), *((buyer, product) for buyer in "ab" for product in products)]
+    items = frame(spark, "order_id string, product_id string", sales)
+    items = items.withColumns({"order_item_id": F.hash("product_id"), "batch_date": F.lit(day)})
+    orders = items.selectExpr("order_id", "order_id AS customer_id", "batch_date").distinct()
+
+    with settings(spark, joins | {"spark.tallyhouse.taskRows": str(task_rows)}):
+        result = recommend(Batches.of(None, orders, items))
+        tracker = context.statusTracker()
+        earlier = set(tracker.getJobIdsForGroup())
+        offers = sorted(map(tuple, result.collect()))
+        jobs = set(tracker.getJobIdsForGroup()) - earlier
+
+    confidence = pytest.approx(2 / (context.defaultParallelism + 2 + 5), abs=1e-6)
+    assert offers == [
+        (customer, place, product, confidence)
+        for customer, own in sorted(bought.items())
+        for place, product in enumerate([other for other in products if other != own][:10], 1)
+    ]
+    # The last job lists all stages behind the result. The two widest make and sum the candidates.
+    stages = tracker.getJobInfo(max(jobs)).stageIds
+    tasks = sorted(tracker.getStageInfo(stage).numTasks for stage in stages)
+    assert min(tasks[-2:]) >= len(bought) * 20 / task_rows
+
+
 def test_forecast(spark, data_dir):
     archive = str(data_dir / "sf0.1")
     result = queries.daily_orders_forecast(spark, archive)
